@@ -1,0 +1,71 @@
+"""Joins that stay balanced when a few keys hold a large share of the rows.
+
+Most joins in this library follow an aggregation to one row per order and cannot be skewed. These are for the
+ones that must keep every row of a feed. Adaptive execution does not rescue them: it cannot split the optional
+side of an outer join, nor a join that reuses the partitioning of an aggregate.
+
+Hot keys are recognised from a sample. The sample only chooses the route that a key's rows take; every row is
+processed either way, and the result is the same.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A key with about this many rows or more is too large to share a task with others.
+HOT_KEY_SETTING = "spark.tallyward.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 100_000
+
+# Bounds what is collected and broadcast. Any key beyond the largest thousand holds under 0.1% of the rows.
+MAX_HOT_KEYS = 1_000
+
+_SAMPLED_ROWS_PER_HOT_KEY = 50
+_BYTES_PER_ROW = 32
+
+
+def find_hot_keys(rows: DataFrame, key: Column) -> Column | None:
+    """A condition that holds for the rows of hot keys, null included, or None if no key is hot.
+
+    This runs one narrow job, unless the input is too small for any key to matter.
+    """
+    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if _estimated_bytes(rows) < threshold * _BYTES_PER_ROW:
+        return None
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
+    counts = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
+    largest = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    keys = [row.key for row in largest.collect()]
+    if not keys:
+        return None
+    listed = key.isNotNull() & key.isin([value for value in keys if value is not None])
+    return listed | key.isNull() if None in keys else listed
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join many `rows` per key to at most one `lookup` row per key.
+
+    The rows of hot keys stay where they were read and meet their few lookup rows by broadcast.
+    """
+    hot = find_hot_keys(rows, F.col(key))
+    if hot is None:
+        return rows.join(lookup, key, how)
+    ordinary = rows.where(~hot).join(lookup, key, how)
+    return ordinary.unionByName(rows.where(hot).join(F.broadcast(lookup.where(hot)), key, how))
+
+
+def fan_out(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """Left join one `parents` row per key to any number of `children`.
+
+    A hot key is known to have children, so its share of the outer join is an inner join with a broadcast parent.
+    """
+    children = children.where(F.col(key).isNotNull())
+    hot = find_hot_keys(children, F.col(key))
+    if hot is None:
+        return parents.join(children, key, "left")
+    ordinary = parents.where(~hot).join(children.where(~hot), key, "left")
+    return ordinary.unionByName(children.where(hot).join(F.broadcast(parents.where(hot)), key))
