@@ -7,7 +7,6 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tallyward.functions.money import MONEY
 from tallyward.operators.staging import stg_payments
@@ -31,24 +30,24 @@ _AMOUNT = (r"\A-?[0-9]{1,16}\.[0-9]{2}\z", MONEY)
 _TIME = (r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z", "timestamp_ntz")
 _TYPED_MEMBERS = {"amount": _AMOUNT, "gateway_fee": _AMOUNT, "attempted_at": _TIME, "processed_at": _TIME}
 
-_SEAL = "tallyward seal"
-_SEALED_SCHEMA = ArrayType(StructType([StructField(name, StringType()) for name in (*MEMBERS, _SEAL)]))
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OBJECT = ", ".join(f"{name}: string" for name in (*MEMBERS, "body_seal"))
+_SEALED_SCHEMA = f"pair array<struct<{_OBJECT}>>, damaged string"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
 def _with_members(deliveries: DataFrame) -> DataFrame:
     """Add `members`, which is null unless the body is exactly one JSON object.
 
     `from_json` stops at the end of the first value and overlooks anything after it. So the body is parsed as
-    the first element of an array whose second holds the body's own hash. That seal turns up in second and last
-    place only if the body ended where it should.
+    the first element of a pair whose second holds the body's own hash. That seal turns up in second and last
+    place only if the body ended where it should. `damaged` tells when the parser skipped over an error.
     """
     seal = F.xxhash64("body").cast("string")
-    sealed = F.concat(F.lit("["), "body", F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    sealed = F.concat(F.lit('{"pair":['), "body", F.lit(',{"body_seal":"'), seal, F.lit('"}]}'))
     # Passing through a generator keeps the optimiser from parsing again in every filter and column.
-    parsed = deliveries.withColumn("pair", F.explode(F.array(F.from_json(sealed, _SEALED_SCHEMA, _STRICT_JSON))))
-    intact = (F.array_size("pair") == 2) & (F.get("pair", 1)[_SEAL] == seal)
-    return parsed.withColumn("members", F.when(intact, F.get("pair", 0))).drop("pair")
+    parsed = deliveries.select("*", F.inline_outer(F.array(F.from_json(sealed, _SEALED_SCHEMA, _STRICT_JSON))))
+    intact = F.col("damaged").isNull() & (F.array_size("pair") == 2) & (F.get("pair", 1)["body_seal"] == seal)
+    return parsed.withColumn("members", F.when(intact, F.get("pair", 0))).drop("pair", "damaged")
 
 
 def judge_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.sources.tables import Table
+from tallyward.sources.tables import Table, open_table
 from tallyward.sources.workspace import target_folder
 
 
@@ -21,5 +21,5 @@ def sink_table(rows: DataFrame, name: str, target: str | None = None) -> DataFra
 
 
 def read_table(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """The current rows of a table that `sink_table` wrote."""
-    return Table(spark, f"{target}/{name}").read()
+    """The current rows of any table that a job stored under `target`."""
+    return open_table(spark, f"{target}/{name}").read()

@@ -34,22 +34,21 @@ MAX_DELTAS = 24
 
 
 class Commit(NamedTuple):
-    """One write. `batch_id` is set when it holds the effect of a micro-batch that must not be applied twice."""
+    """One write. The `note` of a full version is its micro-batch, if any; that of an upsert is the table's key."""
 
     version: int
     kind: str
     token: str
-    batch_id: int | None = None
+    note: str = ""
 
     @classmethod
     def parse(cls, name: str) -> Commit:
-        version, kind, token, *batch_id = name.split("-")
-        return cls(int(version), kind, token, *map(int, batch_id))
+        version, *rest = name.split("-", 3)
+        return cls(int(version), *rest)
 
     @property
     def name(self) -> str:
-        suffix = "" if self.batch_id is None else f"-{self.batch_id}"
-        return f"{self.version:08d}-{self.kind}-{self.token}{suffix}"
+        return f"{self.version:08d}-{self.kind}-{self.token}-{self.note}".removesuffix("-")
 
 
 class Table:
@@ -69,9 +68,9 @@ class Table:
         return bool(self._commits())
 
     def last_batch_id(self) -> int | None:
-        """The micro-batch that the latest write belonged to."""
-        commits = self._commits()
-        return commits[-1].batch_id if commits else None
+        """The micro-batch that last replaced the table."""
+        notes = [commit.note for commit in self._current() if commit.kind == FULL]
+        return int(notes[0]) if any(notes) else None
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the returned frame."""
@@ -84,7 +83,7 @@ class Table:
 
         `verify` sees the stored rows before readers do. If it raises, the table stays as it was.
         """
-        commit = self._stage(rows, FULL, batch_id)
+        commit = self._stage(rows, FULL, "" if batch_id is None else str(batch_id))
         stored = self._scan([commit], rows.schema)
         if verify is not None:
             verify(stored)
@@ -115,9 +114,11 @@ class Table:
         commits = self._current()
         if commits and commits[0].kind == FULL:
             return self._scan(commits[:1], self._schema), commits[1:]
-        if self._initial is None:
+        if self._initial is not None:
+            return self._initial, commits
+        if not commits:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return self._initial, commits
+        return self._scan(commits[:1], None).drop("_deleted").limit(0), commits
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/{commit.name}"
@@ -129,9 +130,9 @@ class Table:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*map(self._folder, commits))
 
-    def _stage(self, rows: DataFrame, kind: str, batch_id: int | None = None) -> Commit:
+    def _stage(self, rows: DataFrame, kind: str, note: str) -> Commit:
         version = max((commit.version for commit in self._commits()), default=0) + 1
-        commit = Commit(version, kind, uuid4().hex[:8], batch_id)
+        commit = Commit(version, kind, uuid4().hex[:8], note)
         rows.write.parquet(self._folder(commit))
         return commit
 
@@ -141,10 +142,10 @@ class Table:
         self._marker(commit).create_empty_file()
         self._written.append(commit)
 
-    def _add_delta(self, rows: DataFrame) -> DataFrame:
+    def _add_delta(self, rows: DataFrame, note: str = "") -> DataFrame:
         if len(self._current()) > MAX_DELTAS:
             self.replace(self.read())
-        commit = self._stage(rows, DELTA)
+        commit = self._stage(rows, DELTA, note)
         self._commit(commit)
         return self._scan([commit], rows.schema)
 
@@ -196,7 +197,7 @@ class KeyedTable(Table):
         delta = rows.withColumn("_deleted", F.lit(False))
         if delete is not None:
             delta = union_all([delta, delete.select(*self.key, F.lit(True).alias("_deleted"))])
-        self._add_delta(delta)
+        self._add_delta(delta, ".".join(self.key))
 
     def _resolve(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         base, deltas = self._base_and_deltas()
@@ -213,6 +214,13 @@ class KeyedTable(Table):
         return untouched.unionByName(changes.where(~F.col("_deleted")).select(*base.columns))
 
 
+def open_table(spark: SparkSession, path: str) -> Table:
+    """An existing table of any kind, for reading."""
+    table = LogTable(spark, path)
+    keys = [commit.note for commit in table._current() if commit.kind == DELTA]
+    return KeyedTable(spark, path, keys[0].split(".")) if any(keys) else table
+
+
 def _match(rows: DataFrame, keys: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
     """Semi or anti join in which null is a key like any other."""
     wanted = keys.select(*(F.col(name).alias(f"_key_{name}") for name in columns)).distinct()
