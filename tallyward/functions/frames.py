@@ -24,6 +24,11 @@ def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*(F.struct(*named(record)) for record in records)))
 
 
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns. Coming from a generator, they are not copied into each filter and column that uses them."""
+    return rows.select("*", as_rows([columns]))
+
+
 def empty_like(rows: DataFrame) -> DataFrame:
     """A static frame without rows that has the same columns, also if `rows` is a stream."""
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)

@@ -33,7 +33,7 @@ def verdict_amounts() -> dict[str, Column]:
     }
 
 
-def _totals(revenue: DataFrame, payments: DataFrame, settled: DataFrame, *by: str) -> DataFrame:
+def bridge_totals(revenue: DataFrame, payments: DataFrame, settled: DataFrame, *by: str) -> DataFrame:
     """All totals in one aggregation over the three inputs laid end to end, so that no join is needed."""
     paid = F.col("payment_amount")
     entries = union_all(
@@ -86,7 +86,7 @@ def step_amount(step: int) -> Column:
 
 def revenue_bridge(revenue: DataFrame, payments: DataFrame, settled: DataFrame) -> DataFrame:
     """The ten-line bridge. It adds currencies unconverted; see `revenue_bridge_by_currency` for true amounts."""
-    return bridge_lines(_totals(revenue, payments, settled))
+    return bridge_lines(bridge_totals(revenue, payments, settled))
 
 
 def revenue_bridge_by_currency(revenue: DataFrame, payments: DataFrame, settled: DataFrame) -> DataFrame:
@@ -94,6 +94,11 @@ def revenue_bridge_by_currency(revenue: DataFrame, payments: DataFrame, settled:
 
     Gateway total and duplicates go by the payment's currency, everything else by the order's.
     """
+    return currency_lines(bridge_totals(revenue, payments, settled, "currency"))
+
+
+def currency_lines(totals: DataFrame) -> DataFrame:
+    """The bridge by currency from `bridge_totals` by currency."""
     deductions = ("cancelled_but_charged", "placed_but_charged", "no_shipping_evidence", "refunds")
     amounts = {
         "gateway_total": F.col("gateway_total"),
@@ -103,8 +108,7 @@ def revenue_bridge_by_currency(revenue: DataFrame, payments: DataFrame, settled:
         "overstatement": F.col("gateway_total") - as_total("defensible_revenue"),
     }
     return (
-        _totals(revenue, payments, settled, "currency")
-        .where(F.col("currency").isNotNull() & (F.col("settlements") > 0) & (F.col("ledger_rows") > 0))
+        totals.where(F.col("currency").isNotNull() & (F.col("settlements") > 0) & (F.col("ledger_rows") > 0))
         .select("currency", *(as_total(amount).alias(name) for name, amount in amounts.items()))
         .orderBy(F.desc("defensible_revenue"), "currency")
     )

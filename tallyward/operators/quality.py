@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tallyward.functions.frames import as_rows, named, union_all
+from tallyward.functions.frames import union_all
 from tallyward.functions.money import or_zero
 from tallyward.operators import checks
 from tallyward.operators.policy import CATEGORIES
@@ -23,6 +25,8 @@ ORDER_STATUSES = ("completed", "confirmed", "cancelled", "placed")
 CURRENCIES = ("USD", "GBP", "EUR")
 PAYMENT_STATUSES = ("succeeded", "failed")
 
+_SIGHTING = "struct<check: int, in_parent: boolean, id: bigint, text: string>"
+
 
 @dataclass(frozen=True)
 class Check:
@@ -100,83 +104,76 @@ def select_checks(patterns: Iterable[str], suite: Sequence[Check] = SUITE) -> li
     return [check for check in suite if check in chosen or not chosen]
 
 
-def _row_test(check: Check) -> Column | None:
-    """The condition for a violation, if a row can be judged on its own."""
+def _concerns(check: Check) -> Column:
+    """The rows that the check has to hear of: violations, or values to compare with those of other rows."""
     match check.check_type:
         case "not_null":
-            return F.col(check.column).isNull()
+            return F.isnull(check.column)
         case "accepted_values":
             return checks.unexpected(check.column, check.accepted)
         case "timestamp_order":
             return checks.updated_before_created()
-    return None
-
-
-def _observation(number: int, check: Check, relation: str, rows: DataFrame) -> dict[str, object]:
-    """What one row of `relation` tells the check: a value that occurs, or occurs in the parent."""
-    value = F.col(check.column)
-    test = _row_test(check)
-    by_value = check.check_type in ("unique", "accepted_values", "relationships")
-    is_id = by_value and isinstance(rows.schema[check.column].dataType, IntegralType)
-    return {
-        "check": number,
-        "id": (value if is_id else F.lit(None)).cast("bigint"),
-        "text": (value if by_value and not is_id else F.lit(None)).cast("string"),
-        "occurrences": int(relation == check.relation),
-        "in_parent": relation == check.parent,
-        "counts": value.isNotNull() if test is None else test,
-    }
-
-
-def _observations(relations: Mapping[str, DataFrame], suite: Sequence[Check]) -> Iterable[DataFrame]:
-    numbered = list(enumerate(suite))
-    for number, check in numbered:
+    return F.isnotnull(check.column)
+
+
+def _sightings(relation: str, rows: DataFrame, suite: Mapping[int, Check]) -> DataFrame:
+    """In one pass over the relation, a row for each of its rows and each check that it concerns.
+
+    Ids travel as numbers and any other value as text. Checks that only count rows need no value.
+    """
+    no_id, no_text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+    records = []
+    for number, check in suite.items():
+        value = (no_id, no_text)
+        if check.check_type in ("unique", "accepted_values", "relationships"):
+            is_id = isinstance(rows.schema[check.column].dataType, IntegralType)
+            value = (F.col(check.column), no_text) if is_id else (no_id, F.col(check.column).cast("string"))
+        records.append(F.when(_concerns(check), F.struct(F.lit(number), F.lit(relation == check.parent), *value)))
+    sightings = F.array(*(record.cast(_SIGHTING) for record in records))
+    return rows.select(F.explode(sightings).alias("seen")).where(F.isnotnull("seen")).select("seen.*")
+
+
+def _all_sightings(relations: Mapping[str, DataFrame], suite: Sequence[Check]) -> Iterator[DataFrame]:
+    by_relation: dict[str, dict[int, Check]] = defaultdict(dict)
+    for number, check in enumerate(suite):
         if check.check_type == "bridge_balances":
-            imbalance = checks.check_bridge_balances(relations[check.relation])
-            yield imbalance.select(*named(dict(check=number, id=0, text="", occurrences=1, in_parent=False)))
-    for relation, rows in relations.items():
-        wanted = [
-            _observation(number, check, relation, rows)
-            for number, check in numbered
-            if relation in (check.relation, check.parent) and check.check_type != "bridge_balances"
-        ]
-        if wanted:
-            yield rows.select(as_rows(wanted)).where("counts").drop("counts")
+            sighting = F.struct(F.lit(number), F.lit(False), F.lit(None), F.lit(None)).cast(_SIGHTING)
+            yield checks.check_bridge_balances(relations[check.relation]).select(F.inline(F.array(sighting)))
+        else:
+            for relation in filter(None, (check.relation, check.parent)):
+                by_relation[relation][number] = check
+    for relation, its_checks in by_relation.items():
+        yield _sightings(relation, relations[relation], its_checks)
 
 
 def quality_report(relations: Mapping[str, DataFrame], suite: Sequence[Check] = SUITE) -> DataFrame:
     """One row per check with its number of failures and its verdict.
 
-    Each model is read once. Its rows emit what every check needs to know about them, and a single aggregation
-    by check and value finds repeats, orphans and unexpected values together.
+    Each model is read once, however many checks it has, and a single aggregation by check and value finds
+    repeats, orphans and unexpected values together.
     """
-    values = (
-        union_all(_observations(relations, suite))
-        .groupBy("check", "id", "text")
-        .agg(F.sum("occurrences").alias("occurrences"), F.bool_or("in_parent").alias("in_parent"))
-    )
 
-    def of_type(check_type: str) -> Column:
-        return F.col("check").isin([number for number, check in enumerate(suite) if check.check_type == check_type])
+    def of_type(wanted: str) -> Column:
+        return F.col("check").isin([number for number, check in enumerate(suite) if check.check_type == wanted])
 
+    occurrences = F.count("*")
     failures = (
-        F.when(of_type("unique"), (F.col("occurrences") > 1).cast("bigint"))
+        F.when(of_type("unique"), (occurrences > 1).cast("bigint"))
         .when(of_type("accepted_values"), 1)
-        .when(~F.col("in_parent"), F.col("occurrences"))
-    )
-    counts = values.select("check", failures.alias("failures")).where(F.col("failures") > 0).agg(
-        *(or_zero(F.sum(F.when(F.col("check") == number, F.col("failures")))).alias(f"check_{number}") for number in range(len(suite)))
+        .when(~F.bool_or("in_parent"), occurrences)
     )
-    report = counts.select(
-        as_rows(
-            {
-                "relation": check.relation,
-                "column_name": check.column,
-                "check_type": check.check_type,
-                "severity": check.severity,
-                "failures": F.col(f"check_{number}"),
-            }
-            for number, check in enumerate(suite)
-        )
+    values = union_all(_all_sightings(relations, suite)).groupBy("check", "id", "text").agg(failures.alias("failures"))
+    failing = values.where(F.col("failures") > 0).groupBy("check").agg(F.sum("failures").alias("failures"))
+
+    listing = [
+        dict(check=number, relation=it.relation, column_name=it.column, check_type=it.check_type, severity=it.severity)
+        for number, it in enumerate(suite)
+    ]
+    status = F.when(F.isnull("failures"), PASS).otherwise(F.col("severity"))
+    return (
+        failing.sparkSession.createDataFrame(pa.Table.from_pylist(listing))
+        .join(failing, "check", "left")
+        .withColumns({"failures": or_zero("failures"), "status": status})
+        .orderBy("check")
+        .drop("check")
     )
-    return report.withColumn("status", F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity")))

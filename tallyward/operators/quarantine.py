@@ -1,8 +1,11 @@
-"""Deciding which staged rows are fit for use, and why the others are not."""
+"""Splitting the staged feeds into rows that pass every error-severity check and rows set aside with a reason."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyward.operators.checks import unexpected
 from tallyward.operators.quality import CURRENCIES, ORDER_STATUSES, PAYMENT_STATUSES
 from tallyward.operators.skew import attach
+from tallyward.sources.workspace import materialise
 
 CLEAN, REPEAT = "clean", "repeat"
 
@@ -17,72 +21,85 @@ CLEAN, REPEAT = "clean", "repeat"
 COPIES_PER_CHUNK = 100_000
 
 
-def _judge(rows: DataFrame, columns: list[str], faults: Mapping[str, Column]) -> DataFrame:
-    """The `columns` of each row with the first fault that applies to it."""
-    disposition = F.coalesce(*(F.when(test, name) for name, test in faults.items()), F.lit(CLEAN))
-    return rows.select(*columns, disposition.alias("disposition"))
+class Split(NamedTuple):
+    """A staged feed in two parts that together hold exactly its rows. The quarantined ones have a `disposition`."""
 
+    clean: DataFrame
+    quarantined: DataFrame
 
-def _count_copies(judged: DataFrame) -> DataFrame:
-    return judged.groupBy(*judged.columns).agg(F.count("*").alias("copies"))
 
+def _disposition(faults: Mapping[str, Column]) -> Column:
+    """The first fault that applies."""
+    return F.coalesce(*(F.when(test, name) for name, test in faults.items()), F.lit(CLEAN)).alias("disposition")
 
-def _with_clean_order(rows: DataFrame, judged_orders: DataFrame) -> DataFrame:
-    return attach(rows, clean_rows(judged_orders).select("order_id", F.lit(True).alias("clean_order")), "order_id")
 
+def _is_clean() -> Column:
+    return F.col("disposition") == CLEAN
 
-def judge_feeds(
-    orders: DataFrame, payments: DataFrame, refunds: DataFrame, shipping: DataFrame
-) -> dict[str, DataFrame]:
-    """For each staged feed, its distinct rows with a `disposition` and their number of `copies`.
 
-    The clean rows pass every error-severity check on the staged feeds. Orders and shipments come with unique
-    ids, so they need no shuffle to look for copies.
+def _lacks(*columns: str) -> Column:
+    return reduce(or_, (F.col(name).isNull() for name in columns))
+
+
+def _further_copies(counted: DataFrame) -> DataFrame:
+    """Each row one time less than its number of `copies`, as a repeat."""
+    copies, written = F.col("copies"), F.col("written")
+    chunks = counted.where(copies > 1).withColumn(
+        "written", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_CHUNK)))
+    )
+    chunk = F.array_repeat(F.lit(REPEAT), F.least(copies - written, F.lit(COPIES_PER_CHUNK)).cast("int"))
+    return chunks.repartition(*chunks.columns).withColumn("disposition", F.explode(chunk)).drop("written")
+
+
+def _split(rows: DataFrame, row_id: str, per_order: DataFrame, faults: Mapping[str, Column]) -> Split:
+    """Split rows whose faults depend on facts `per_order`. Rows with the same id are copies of each other.
+
+    Only ids are shuffled to find the exceptions. Those are normally few enough to be brought to the rows, so the
+    bulk of the feed goes from the scan straight to its clean table.
     """
-    no_order_id, no_clean_order = F.col("order_id").isNull(), F.col("clean_order").isNull()
-    once = F.lit(1).cast("bigint")
+    judged = attach(rows, per_order, "order_id").groupBy("order_id", row_id, _disposition(faults))
+    counted = judged.agg(F.count("*").alias("copies")).drop("order_id")
+    exceptions = materialise(counted.where(~_is_clean() | (F.col("copies") > 1)))
+    flagged = materialise(rows.join(exceptions, row_id).distinct())
+    first_copies = flagged.where(_is_clean()).select(*rows.columns)
+    return Split(
+        clean=rows.join(exceptions, row_id, "left_anti").unionByName(first_copies),
+        quarantined=flagged.where(~_is_clean()).unionByName(_further_copies(flagged)).drop("copies"),
+    )
+
 
-    order_faults = {
-        "missing_value": no_order_id | F.col("order_amount").isNull(),
+def split_orders(orders: DataFrame) -> Split:
+    """Sets aside orders without an amount or with an unknown status or currency."""
+    faults = {
+        "missing_value": _lacks("order_id", "order_amount"),
         "unknown_value": unexpected("order_status", ORDER_STATUSES) | unexpected("currency", CURRENCIES),
     }
-    payment_faults = {
-        "missing_value": no_order_id,
+    judged = orders.select("*", _disposition(faults))
+    return Split(clean=judged.where(_is_clean()).drop("disposition"), quarantined=judged.where(~_is_clean()))
+
+
+def _clean_orders(orders: DataFrame) -> DataFrame:
+    return split_orders(orders).clean.select("order_id", F.lit(True).alias("clean_order"))
+
+
+def split_payments(payments: DataFrame, orders: DataFrame) -> Split:
+    """Sets aside repeats, attempts with an unknown status and attempts without a clean order."""
+    faults = {
+        "missing_value": _lacks("order_id"),
         "unknown_value": unexpected("payment_status", PAYMENT_STATUSES),
-        "no_clean_order": no_clean_order,
-    }
-    refund_faults = {"missing_value": no_order_id | F.col("refund_amount").isNull(), "no_clean_order": no_clean_order}
-    shipment_faults = {"missing_value": no_order_id, "extra_shipment": F.col("shipment_id") != F.col("first_id")}
-
-    judged_orders = _judge(orders, orders.columns, order_faults).withColumn("copies", once)
-    first_shipments = shipping.groupBy("order_id").agg(F.min("shipment_id").alias("first_id"))
-    return {
-        "stg_orders": judged_orders,
-        "stg_payments": _count_copies(
-            _judge(_with_clean_order(payments, judged_orders), payments.columns, payment_faults)
-        ),
-        "stg_refunds": _count_copies(
-            _judge(_with_clean_order(refunds, judged_orders), refunds.columns, refund_faults)
-        ),
-        "stg_shipping": _judge(
-            attach(shipping, first_shipments, "order_id"), shipping.columns, shipment_faults
-        ).withColumn("copies", once),
+        "no_clean_order": _lacks("clean_order"),
     }
+    return _split(payments, "payment_id", _clean_orders(orders), faults)
 
 
-def clean_rows(judged: DataFrame) -> DataFrame:
-    """One copy of each row without a fault, in the feed's own columns."""
-    return judged.where(F.col("disposition") == CLEAN).drop("disposition", "copies")
+def split_refunds(refunds: DataFrame, orders: DataFrame) -> Split:
+    """Sets aside repeats, refunds without an amount and refunds without a clean order."""
+    faults = {"missing_value": _lacks("order_id", "refund_amount"), "no_clean_order": _lacks("clean_order")}
+    return _split(refunds, "refund_id", _clean_orders(orders), faults)
 
 
-def quarantined_rows(judged: DataFrame) -> DataFrame:
-    """All other rows, whole and with their disposition: one copy of each faulty row, and every further copy."""
-    copies, written = F.col("copies"), F.col("written")
-    chunks = judged.where(copies > 1).withColumn(
-        "written", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_CHUNK)))
-    )
-    chunk_size = F.least(copies - written, F.lit(COPIES_PER_CHUNK)).cast("int")
-    repeats = chunks.repartition(*chunks.columns).withColumn(
-        "disposition", F.explode(F.array_repeat(F.lit(REPEAT), chunk_size))
-    )
-    return judged.where(F.col("disposition") != CLEAN).unionByName(repeats.drop("written")).drop("copies")
+def split_shipping(shipping: DataFrame) -> Split:
+    """Sets aside shipments without an order id and all but the first shipment of an order."""
+    faults = {"missing_value": _lacks("order_id"), "extra_shipment": F.col("shipment_id") != F.col("first_id")}
+    firsts = shipping.groupBy("order_id").agg(F.min("shipment_id").alias("first_id"))
+    return _split(shipping, "shipment_id", firsts, faults)

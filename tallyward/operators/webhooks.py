@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions.frames import with_columns_once
 from tallyward.functions.money import MONEY
 from tallyward.operators.staging import stg_payments
 
@@ -44,10 +45,10 @@ def _with_members(deliveries: DataFrame) -> DataFrame:
     """
     seal = F.xxhash64("body").cast("string")
     sealed = F.concat(F.lit('{"pair":['), "body", F.lit(',{"body_seal":"'), seal, F.lit('"}]}'))
-    # Passing through a generator keeps the optimiser from parsing again in every filter and column.
-    parsed = deliveries.select("*", F.inline_outer(F.array(F.from_json(sealed, _SEALED_SCHEMA, _STRICT_JSON))))
-    intact = F.col("damaged").isNull() & (F.array_size("pair") == 2) & (F.get("pair", 1)["body_seal"] == seal)
-    return parsed.withColumn("members", F.when(intact, F.get("pair", 0))).drop("pair", "damaged")
+    pair = F.col("parsed.pair")
+    intact = F.col("parsed.damaged").isNull() & (F.array_size(pair) == 2) & (F.get(pair, 1)["body_seal"] == seal)
+    parsed = with_columns_once(deliveries, {"parsed": F.from_json(sealed, _SEALED_SCHEMA, _STRICT_JSON)})
+    return with_columns_once(parsed, {"members": F.when(intact, F.get(pair, 0))})
 
 
 def judge_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -67,13 +68,9 @@ def judge_deliveries(deliveries: DataFrame) -> DataFrame:
         .when(unreadable, "bad_value")
         .otherwise(ACCEPTED)
     )
-    judged = (
-        _with_members(deliveries)
-        .withColumns(sent | typed)
-        .withColumn("verdict", verdict)
-        .withColumns({name: F.when(accepted(), F.col(name)) for name in MEMBERS})
-    )
-    return stg_payments(judged, "issuer_region", "delivery_id", "received_at", "verdict", "body")
+    judged = with_columns_once(with_columns_once(_with_members(deliveries), sent | typed), {"verdict": verdict})
+    content = judged.withColumns({name: F.when(accepted(), F.col(name)) for name in MEMBERS})
+    return stg_payments(content, "issuer_region", "delivery_id", "received_at", "verdict", "body")
 
 
 def accepted() -> Column:

@@ -7,6 +7,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyward.operators import bridge, ledger, payments, periods, staging
 from tallyward.operators.policy import STANDARD, Policy, order_revenue, recognisable_sales
@@ -66,19 +67,9 @@ class Books:
         return {name: self.model(name) for name in names}
 
     def shared_by(self, names: Collection[str]) -> Books:
-        """Books from which to compute these models together.
-
-        If several of them need the verdicts, settlements and verdicts are computed once into scratch storage,
-        which spares each further model the shuffles of the ledger.
-        """
-        if sum(model.reads_ledger for name, model in MODELS.items() if name in names) < 2:
-            return self
-        shared = Books(self.spark, self.source, self.policy)
-        shared.orders, shared.payments = self.orders, self.payments
-        shared.refunds, shared.shipping = self.refunds, self.shipping
-        shared.settled = materialise(self.settled)
-        shared.revenue = materialise(shared.revenue)
-        return shared
+        """The cheapest books from which to build or check these models together."""
+        readers = sum(model.reads_ledger for name, model in MODELS.items() if name in names)
+        return SharedBooks(self.spark, self.source, self.policy) if readers > 1 else self
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -135,3 +126,33 @@ class Books:
     @cached_property
     def attempt_report(self) -> DataFrame:
         return payments.payment_attempts(self.attempts)
+
+
+class SharedBooks(Books):
+    """Books for several reports at once, which would otherwise each repeat the shuffles of the ledger.
+
+    What they have in common is computed on first use into scratch storage, with only the columns that the
+    reports and their checks read.
+    """
+
+    @cached_property
+    def settled(self) -> DataFrame:
+        return materialise(super().settled.drop("attempted_at"))
+
+    @cached_property
+    def revenue(self) -> DataFrame:
+        amounts = ("payment_amount", "gateway_fee", "refund_amount", "recognised_revenue")
+        return materialise(super().revenue.select("order_id", "currency", "paid_at", "revenue_category", *amounts))
+
+    @cached_property
+    def currency_totals(self) -> DataFrame:
+        return materialise(bridge.bridge_totals(self.revenue, self.payments, self.settled, "currency"))
+
+    @cached_property
+    def bridge(self) -> DataFrame:
+        totals = self.currency_totals.drop("currency")
+        return bridge.bridge_lines(totals.agg(*(F.sum(name).alias(name) for name in totals.columns)))
+
+    @cached_property
+    def bridge_by_currency(self) -> DataFrame:
+        return bridge.currency_lines(self.currency_totals)

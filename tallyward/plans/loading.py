@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,9 +67,10 @@ def load_raw_feeds(spark: SparkSession, source: str, target: str | None = None)
     )
 
 
-def _split_feed(relation: str, judged: DataFrame, target: str) -> DataFrame:
-    clean = sink_table(quarantine.clean_rows(judged), f"clean/{relation}", target)
-    set_aside = sink_table(quarantine.quarantined_rows(judged), f"quarantine/{relation}", target)
+def _store_split(relation: str, split: Callable[[], quarantine.Split], target: str) -> DataFrame:
+    parts = split()
+    clean = sink_table(parts.clean, f"clean/{relation}", target)
+    set_aside = sink_table(parts.quarantined, f"quarantine/{relation}", target)
     dispositions = clean.select(F.lit(quarantine.CLEAN).alias("disposition")).union(set_aside.select("disposition"))
     return dispositions.withColumn("relation", F.lit(relation))
 
@@ -76,8 +78,13 @@ def _split_feed(relation: str, judged: DataFrame, target: str) -> DataFrame:
 def quarantine_bad_rows(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Split each staged feed into a clean table and a quarantine with reasons, and count what went where."""
     books, folder = Books(spark, source), target_folder(spark, target)
-    judged = quarantine.judge_feeds(books.orders, books.payments, books.refunds, books.shipping)
-    stored = side_by_side(spark, {name: partial(_split_feed, name, rows, folder) for name, rows in judged.items()})
+    splits = {
+        "stg_orders": partial(quarantine.split_orders, books.orders),
+        "stg_payments": partial(quarantine.split_payments, books.payments, books.orders),
+        "stg_refunds": partial(quarantine.split_refunds, books.refunds, books.orders),
+        "stg_shipping": partial(quarantine.split_shipping, books.shipping),
+    }
+    stored = side_by_side(spark, {name: partial(_store_split, name, split, folder) for name, split in splits.items()})
     return union_all(stored.values()).groupBy("relation", "disposition").agg(F.count("*").alias("row_count"))
 
 

@@ -74,19 +74,20 @@ SHIPPING = LiveFeed(
     stage_messages=changes.shipment_versions,
     merge=changes.merge_shipments,
 )
+LIVE_FEEDS = (ORDERS, PAYMENTS, SHIPPING)
 
 
-def _contenders(feed: LiveFeed, books: Books, table: KeyedTable) -> DataFrame:
-    """The batch reduced to one version per record, together with the table's version of those records."""
-    batch = materialise(feed.merge(feed.messages(books)))
-    return table.lookup(batch).unionByName(batch)
+def _batch(feed: LiveFeed, books: Books) -> DataFrame:
+    """The messages reduced to one version per record. Stored, their true size decides how they are joined."""
+    return materialise(feed.merge(feed.messages(books)))
 
 
 def _merge_into_table(feed: LiveFeed, books: Books, first_rows: DataFrame, folder: str) -> DataFrame:
     table = KeyedTable(books.spark, f"{folder}/merged_{feed.name}", [feed.key])
     if not table.exists():
         table.replace(first_rows)
-    table.upsert(feed.merge(_contenders(feed, books, table)))
+    batch = _batch(feed, books)
+    table.upsert(feed.merge(table.lookup(batch).unionByName(batch)))
     return table.read()
 
 
@@ -129,36 +130,43 @@ def _verdict_table(books: Books, folder: str) -> KeyedTable:
     return verdicts
 
 
-def _refresh(verdicts: KeyedTable, books: Books) -> None:
-    """Judge again the orders that the batch touches.
+class _Revision:
+    """One batch on its way into one input of the verdicts.
 
-    The inputs are kept as revisions on top of the stored feeds, which are not copied. They are written after
-    the verdicts: until then they still show the order that a payment or shipment is leaving, so a run that is
-    repeated after a stop revisits it too.
+    The input is kept as revisions on top of the stored feed, which is not copied.
     """
-    feeds = (ORDERS, PAYMENTS, SHIPPING)
-    tables = {
-        feed: KeyedTable(books.spark, f"{verdicts.path}_inputs/{feed.name}", [feed.key], initial=feed.stored(books))
-        for feed in feeds
-    }
 
-    def contenders_of(feed: LiveFeed) -> DataFrame:
-        return materialise(_contenders(feed, books, tables[feed]))
+    def __init__(self, feed: LiveFeed, books: Books, folder: str):
+        self._key = feed.key
+        self._table = KeyedTable(books.spark, f"{folder}/{feed.name}", [feed.key], initial=feed.stored(books))
+        batch = _batch(feed, books)
+        self._contenders = materialise(self._table.lookup(batch)).unionByName(batch)
+        self.pending = self._table.prepare_upsert(feed.merge(self._contenders))
 
-    contenders = side_by_side(books.spark, {feed: partial(contenders_of, feed) for feed in feeds})
-    revised = {feed: feed.merge(rows) for feed, rows in contenders.items()}
-    touched = union_all(rows.select("order_id") for rows in contenders.values()).distinct()
+    def touched_orders(self) -> DataFrame:
+        """The orders that the mentioned records belong to, and those that they belonged to before."""
+        return self._contenders.select("order_id")
 
-    def of_touched_orders(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, "order_id", "left_semi")
+    def records_of(self, orders: DataFrame) -> DataFrame:
+        """All records of the touched `orders`, with the batch applied."""
+        stored = self._table.read().join(orders, "order_id", "left_semi")
+        return stored.join(self.pending.rows, self._key, "left_anti").unionByName(self.pending.rows)
 
-    orders, payments, shipping = (
-        of_touched_orders(tables[feed].read()).join(revised[feed], feed.key, "left_anti").unionByName(revised[feed])
-        for feed in feeds
-    )
-    ledger = order_ledger(orders, payments_deduplicated(payments), of_touched_orders(books.refunds), shipping)
-    verdicts.upsert(order_revenue(ledger, books.policy))
-    side_by_side(books.spark, {feed: partial(tables[feed].upsert, revised[feed]) for feed in feeds})
+
+def _refresh(verdicts: KeyedTable, books: Books) -> None:
+    """Judge again the orders that the batch touches.
+
+    The inputs take effect after the verdicts. Until then they still show the order that a payment or shipment
+    is leaving, so a run that is repeated after a stop revisits that order too.
+    """
+    prepare = {feed: partial(_Revision, feed, books, f"{verdicts.path}_inputs") for feed in LIVE_FEEDS}
+    revisions = side_by_side(books.spark, prepare).values()
+    touched = materialise(union_all(revision.touched_orders() for revision in revisions).distinct())
+    orders, payments, shipping = (revision.records_of(touched) for revision in revisions)
+    refunds = books.refunds.join(touched, "order_id", "left_semi")
+    verdicts.upsert(order_revenue(order_ledger(orders, payments_deduplicated(payments), refunds, shipping)))
+    for revision in revisions:
+        revision.pending.commit()
 
 
 def refresh_order_revenue(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -172,6 +180,6 @@ def refresh_order_revenue(spark: SparkSession, source: str, target: str | None =
 def monthly_restatement(spark: SparkSession, source: str) -> DataFrame:
     """Show how the live messages restate the months that were reported from the stored feeds."""
     books = Books(spark, source)
-    orders, payments, shipping = (feed.merge(feed.versions(books)) for feed in (ORDERS, PAYMENTS, SHIPPING))
+    orders, payments, shipping = (feed.merge(feed.versions(books)) for feed in LIVE_FEEDS)
     revised = order_revenue(order_ledger(orders, payments_deduplicated(payments), books.refunds, shipping))
     return periods.monthly_restatement(books.monthly, periods.revenue_by_month(revised, books.refunds))

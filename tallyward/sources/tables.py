@@ -51,6 +51,13 @@ class Commit(NamedTuple):
         return f"{self.version:08d}-{self.kind}-{self.token}-{self.note}".removesuffix("-")
 
 
+class PendingWrite(NamedTuple):
+    """Rows that are stored and can be read, but belong to the table only once `commit` is called."""
+
+    rows: DataFrame
+    commit: Callable[[], None]
+
+
 class Table:
     """A table that is replaced whole.
 
@@ -142,12 +149,11 @@ class Table:
         self._marker(commit).create_empty_file()
         self._written.append(commit)
 
-    def _add_delta(self, rows: DataFrame, note: str = "") -> DataFrame:
+    def _prepare_delta(self, rows: DataFrame, note: str = "") -> PendingWrite:
         if len(self._current()) > MAX_DELTAS:
             self.replace(self.read())
         commit = self._stage(rows, DELTA, note)
-        self._commit(commit)
-        return self._scan([commit], rows.schema)
+        return PendingWrite(self._scan([commit], rows.schema), lambda: self._commit(commit))
 
     def _remove_own_superseded(self) -> None:
         """Keep a long-running writer from piling up versions.
@@ -171,7 +177,9 @@ class LogTable(Table):
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows and return just them, as stored."""
-        return self._add_delta(rows)
+        pending = self._prepare_delta(rows)
+        pending.commit()
+        return pending.rows
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Append the rows whose key the table does not hold yet, which makes a repeated call harmless."""
@@ -194,10 +202,15 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """Insert or replace the keys of `rows`, and drop those keys of `delete` that `rows` lacks."""
+        self.prepare_upsert(rows, delete).commit()
+
+    def prepare_upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> PendingWrite:
+        """The first half of `upsert`, for callers that need the new rows beside those they will replace."""
         delta = rows.withColumn("_deleted", F.lit(False))
         if delete is not None:
             delta = union_all([delta, delete.select(*self.key, F.lit(True).alias("_deleted"))])
-        self._add_delta(delta, ".".join(self.key))
+        pending = self._prepare_delta(delta, ".".join(self.key))
+        return PendingWrite(pending.rows.where(~F.col("_deleted")).drop("_deleted"), pending.commit)
 
     def _resolve(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         base, deltas = self._base_and_deltas()

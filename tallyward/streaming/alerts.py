@@ -14,6 +14,7 @@ from tallyward.operators.skew import attach
 from tallyward.operators.staging import stg_orders, stg_payments
 from tallyward.operators.webhooks import judge_deliveries
 from tallyward.operators.wrong_charges import PLACED_LIMIT_HOURS
+from tallyward.sources.workspace import cached
 from tallyward.streaming.runner import StreamJob
 
 
@@ -112,8 +113,8 @@ def stream_stuck_placed_alerts(
     def apply(batch: DataFrame, _batch_id: int) -> None:
         # Only minima and maxima are taken from the events, so a replayed batch changes nothing.
         touched = events.append(batch).select("order_id").distinct()
-        history = attach(events.read(), touched, "order_id", "left_semi")
-        watched.upsert(_overstaying(history, limit_hours), delete=touched)
+        with cached(attach(events.read(), touched, "order_id", "left_semi")) as history:
+            watched.upsert(_overstaying(history, limit_hours), delete=touched)
         alerts.replace(watched.read().where(F.col("deadline") < events.read().agg(F.max("clock")).scalar()))
 
     job.run(alerts=news.writeStream.foreachBatch(apply))
@@ -122,21 +123,13 @@ def stream_stuck_placed_alerts(
 
 def _overstaying(events: DataFrame, limit_hours: float) -> DataFrame:
     """The paid orders that are not known to have left `placed` by their deadline, be it past or still ahead."""
-    starts = (
-        events.groupBy("order_id")
-        .agg(F.min("placed_at").alias("placed_at"), F.min("paid_at").alias("paid_at"))
-        .dropna()
-    )
-    moves = events.where(F.col("moved_at").isNotNull()).select("order_id", "moved_at")
-    first_moves = (
-        attach(moves, starts, "order_id", "inner")
-        .where(F.col("moved_at") >= F.col("placed_at"))
-        .groupBy("order_id")
-        .agg(F.min("moved_at").alias("resolved_at"))
-    )
-    deadline, resolved_at = F.col("placed_at") + F.lit(timedelta(hours=limit_hours)), F.col("resolved_at")
+    starts = events.groupBy("order_id").agg(*(F.min(name).alias(name) for name in ("placed_at", "paid_at")))
+    moved_at, placed_at, resolved_at = F.col("moved_at"), F.col("placed_at"), F.col("resolved_at")
+    deadline = placed_at + F.lit(timedelta(hours=limit_hours))
     return (
-        starts.join(first_moves, "order_id", "left")
+        attach(events.select("order_id", "moved_at"), starts.dropna(), "order_id", "inner")
+        .groupBy(*starts.columns)
+        .agg(F.min(F.when(moved_at >= placed_at, moved_at)).alias("resolved_at"))
         .where(resolved_at.isNull() | (resolved_at > deadline))
-        .select("order_id", "placed_at", deadline.alias("deadline"), "paid_at", resolved_at)
+        .select("order_id", placed_at, deadline.alias("deadline"), "paid_at", resolved_at)
     )

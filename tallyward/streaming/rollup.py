@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import union_all
-from tallyward.sources.workspace import cached
 from tallyward.streaming.runner import StreamJob
 
 
@@ -37,12 +36,12 @@ def maintain_rollup(
     report = job.table("report", present(totals.read()))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # The totals go first and carry the batch's id: a replay skips them, and may safely repeat the rest.
-        with cached(batch):
-            if totals.last_batch_id() != batch_id:
-                taken_back = counted.lookup(batch).withColumns({name: -F.col(name) for name in measures})
-                totals.replace(add_up(union_all([totals.read(), taken_back, batch])), batch_id=batch_id)
-            counted.upsert(batch)
+        # The totals take effect first and carry the batch's id: a replay skips them and safely repeats the rest.
+        revised = counted.prepare_upsert(batch)
+        if totals.last_batch_id() != batch_id:
+            taken_back = counted.lookup(revised.rows).withColumns({name: -F.col(name) for name in measures})
+            totals.replace(add_up(union_all([totals.read(), taken_back, revised.rows])), batch_id=batch_id)
+        revised.commit()
         report.replace(present(totals.read()))
 
     job.run(contributions=contributions.writeStream.outputMode("update").foreachBatch(apply))
