@@ -76,6 +76,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         flag = "--" + parameter.name.replace("_", "-")
         command.add_argument(flag, type=reader, default=argparse.SUPPRESS, help=explanation)
     command.add_argument("--save", metavar="TABLE", help="also store the whole result as a table in this folder")
+    command.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[], help="a Spark setting")
     command.add_argument("--show", metavar="ROWS", type=int, default=50, help="rows to print (default: 50)")
 
 
@@ -90,11 +91,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(argv))
-    name, save, show = (options.pop(key) for key in ("job", "save", "show"))
+    name, save, show, settings = (options.pop(key) for key in ("job", "save", "show", "conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
 
-    spark = build_session(f"tallyward {name}")
+    spark = build_session(f"tallyward {name}", settings=dict(setting.split("=", 1) for setting in settings))
     result = JOBS[name](spark, **options)
     if save:
         result = Table(spark, save).replace(result)

@@ -6,12 +6,12 @@ cause. Every combination of up to three dimensions is tested, from a single pass
 
 from __future__ import annotations
 
-from itertools import combinations, pairwise
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.functions.frames import as_rows, named
+from tallyward.functions.frames import as_rows, band_label, named
 from tallyward.functions.money import as_total, or_zero, ratio, total_or_zero
 from tallyward.functions.times import month_label, month_of
 from tallyward.operators.ledger import charged, refunds_per_order
@@ -29,13 +29,6 @@ DIMENSIONS = ("currency", "payment_method", "carrier", "amount_band", "period")
 AMOUNT_BAND_EDGES = (25, 50, 100, 250)
 
 
-def _amount_band(amount: Column) -> Column:
-    band = F.when(amount < AMOUNT_BAND_EDGES[0], f"under {AMOUNT_BAND_EDGES[0]}")
-    for low, high in pairwise(AMOUNT_BAND_EDGES):
-        band = band.when(amount < high, f"{low} to {high}")
-    return band.otherwise(f"{AMOUNT_BAND_EDGES[-1]} or more")
-
-
 def _charged_orders(orders: DataFrame, payments: DataFrame, refunds: DataFrame, shipping: DataFrame) -> DataFrame:
     """One row per charged order with its verdict. Any of its shipments is evidence; the first names the carrier."""
     settlements = (
@@ -71,17 +64,14 @@ def _segments(charged_orders: DataFrame, max_depth: int) -> DataFrame:
     }
     codes = {name: F.coalesce(F.trim(name), F.lit("unknown")) for name in ("currency", "payment_method", "carrier")}
     cells = charged_orders.groupBy(
-        *named({**codes, "amount_band": _amount_band(paid), "period": month_of("ordered_at")})
+        *named({**codes, "amount_band": band_label(paid, AMOUNT_BAND_EDGES), "period": month_of("ordered_at")})
     ).agg(
         F.count("*").alias("orders"),
         *(F.count_if(leaks).alias(f"{kind}_orders") for kind, (leaks, _) in kinds.items()),
         *(total_or_zero(amount, where=leaks).alias(f"{kind}_amount") for kind, (leaks, amount) in kinds.items()),
     )
-    per_kind = cells.withColumn("period", month_label("period")).select(
-        *DIMENSIONS,
-        "orders",
-        as_rows({"leak": kind, "leaking": F.col(f"{kind}_orders"), "amount": F.col(f"{kind}_amount")} for kind in kinds),
-    )
+    figures = (dict(leak=kind, leaking=F.col(f"{kind}_orders"), amount=F.col(f"{kind}_amount")) for kind in kinds)
+    per_kind = cells.withColumn("period", month_label("period")).select(*DIMENSIONS, "orders", as_rows(figures))
     sets = [["leak", *chosen] for depth in range(max_depth + 1) for chosen in combinations(DIMENSIONS, depth)]
     segments = per_kind.groupingSets(sets, "leak", *DIMENSIONS).agg(
         F.sum("orders").alias("charged_orders"),

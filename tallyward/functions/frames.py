@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,14 @@ def named(columns: Mapping[str, object]) -> list[Column]:
     return [F.lit(value).alias(name) for name, value in columns.items()]
 
 
+def band_label(number: Column, edges: Sequence[int]) -> Column:
+    """The band that the number falls in, such as `30 to 90`. A band includes its lower edge; null is `unknown`."""
+    band = F.when(number.isNull(), "unknown").when(number < edges[0], f"under {edges[0]}")
+    for low, high in pairwise(edges):
+        band = band.when(number < high, f"{low} to {high}")
+    return band.otherwise(f"{edges[-1]} or more")
+
+
 def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     """A generator that turns each input row into one row per record, without reading the input again."""
     return F.inline(F.array(*(F.struct(*named(record)) for record in records)))

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from tallyward.plans import audits, diagnostics, estimates, findings, loading, models, quality, review, upserts
 from tallyward.streaming import alerts, payments, revenue
 
-_MODULES = (review, loading, models, quality, diagnostics, findings, audits, upserts, estimates, payments, alerts, revenue)
+_BATCH = (review, loading, models, quality, diagnostics, findings, audits, upserts, estimates)
+_STREAMING = (payments, alerts, revenue)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in _MODULES
+    for module in _BATCH + _STREAMING
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__

@@ -6,6 +6,8 @@ own and never derived from the steps above it, so that a bridge that does not ba
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +21,9 @@ GATEWAY_STEP, DEFENSIBLE_STEP, NET_OF_FEES_STEP = 1, 7, 9
 
 
 def verdict_amounts() -> dict[str, Column]:
-    """What one judged ledger row adds to each total of the bridge; null where it adds nothing."""
+    """What the amounts under one verdict add to each total of the bridge; null where they add nothing."""
     category, paid, fee = F.col("revenue_category"), F.col("payment_amount"), F.col("gateway_fee")
     return {
-        "ledger_rows": F.lit(1),
         "cancelled_but_charged": F.when(category == CANCELLED_BUT_CHARGED, paid),
         "placed_but_charged": F.when(category == PLACED_BUT_CHARGED, paid),
         "no_shipping_evidence": F.when(category == CHARGED_NOT_SHIPPED, paid),
@@ -34,16 +35,23 @@ def verdict_amounts() -> dict[str, Column]:
 
 
 def bridge_totals(revenue: DataFrame, payments: DataFrame, settled: DataFrame, *by: str) -> DataFrame:
-    """All totals in one aggregation over the three inputs laid end to end, so that no join is needed."""
-    paid = F.col("payment_amount")
-    entries = union_all(
+    """The totals of the bridge. The three inputs are summed apart and laid end to end, so no join is needed."""
+
+    def sums(names: Iterable[str]) -> list[Column]:
+        return [F.sum(name).alias(name) for name in names]
+
+    paid, rows = F.sum("payment_amount"), F.count("*")
+    per_verdict = revenue.groupBy(*by, "revenue_category").agg(
+        rows.alias("ledger_rows"), *sums(["payment_amount", "gateway_fee", "refund_amount", "recognised_revenue"])
+    )
+    parts = union_all(
         [
-            payments.where(succeeded()).select(*by, paid.alias("gateway_total")),
-            settled.select(*by, paid.alias("settled_total"), F.lit(1).alias("settlements")),
-            revenue.select(*by, *named(verdict_amounts())),
+            payments.where(succeeded()).groupBy(*by).agg(paid.alias("gateway_total")),
+            settled.groupBy(*by).agg(paid.alias("settled_total"), rows.alias("settlements")),
+            per_verdict.select(*by, "ledger_rows", *named(verdict_amounts())),
         ]
     )
-    return entries.groupBy(*by).agg(*(F.sum(name).alias(name) for name in entries.columns if name not in by))
+    return parts.groupBy(*by).agg(*sums(name for name in parts.columns if name not in by))
 
 
 def _duplicates() -> Column:
@@ -51,7 +59,7 @@ def _duplicates() -> Column:
 
 
 def bridge_lines(totals: DataFrame) -> DataFrame:
-    """The ten lines from one row holding `gateway_total`, `settled_total` and the summed `verdict_amounts`."""
+    """The ten lines from one row of `bridge_totals`."""
 
     def of_orders(name: str) -> Column:
         return F.when(F.col("ledger_rows") > 0, or_zero(as_total(name)))
@@ -107,11 +115,9 @@ def currency_lines(totals: DataFrame) -> DataFrame:
         "defensible_revenue": F.col("defensible_revenue"),
         "overstatement": F.col("gateway_total") - as_total("defensible_revenue"),
     }
-    return (
-        totals.where(F.col("currency").isNotNull() & (F.col("settlements") > 0) & (F.col("ledger_rows") > 0))
-        .select("currency", *(as_total(amount).alias(name) for name, amount in amounts.items()))
-        .orderBy(F.desc("defensible_revenue"), "currency")
-    )
+    on_both_sides = F.col("currency").isNotNull() & (F.col("settlements") > 0) & (F.col("ledger_rows") > 0)
+    columns = (as_total(amount).alias(name) for name, amount in amounts.items())
+    return totals.where(on_both_sides).select("currency", *columns)
 
 
 def bridge_by_order(revenue: DataFrame, payments: DataFrame) -> DataFrame:

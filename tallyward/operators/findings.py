@@ -119,7 +119,5 @@ def cross_report_reconciliation(
         "distortion_zero": ("distortion", F.lit(0)),
         "never_charged": ("unpaid_orders", "never_charged"),
     }
-    sides = sums.select(
-        as_rows({"invariant": name, "lhs": as_total(lhs), "rhs": as_total(rhs)} for name, (lhs, rhs) in identities.items())
-    )
-    return sides.withColumn("holds", F.col("lhs") == F.col("rhs"))
+    sides = (dict(invariant=name, lhs=as_total(lhs), rhs=as_total(rhs)) for name, (lhs, rhs) in identities.items())
+    return sums.select(as_rows(sides)).withColumn("holds", F.col("lhs") == F.col("rhs"))

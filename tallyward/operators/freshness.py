@@ -75,7 +75,7 @@ def feed_silence_gaps(feeds: Mapping[str, DataFrame], limits: Mapping[str, Limit
         feed.select(
             F.lit(name).alias("source"),
             F.col(limit.column).alias("at"),
-            F.lit(timedelta(hours=limit.warn_hours)).alias("slot_length"),
+            F.lit(max(timedelta(hours=limit.warn_hours), timedelta.resolution)).alias("slot_length"),
         )
         for name, feed, limit in monitored
     )
@@ -91,5 +91,9 @@ def feed_silence_gaps(feeds: Mapping[str, DataFrame], limits: Mapping[str, Limit
     silence = F.col("gap_end") - F.col("gap_start")
     status = F.coalesce(*(F.when(F.col("source") == name, limit.status(silence)) for name, _, limit in monitored))
     return gaps.where(F.col("gap_start").isNotNull() & (status != PASS)).select(
-        "source", "gap_start", "gap_end", hours_between("gap_start", "gap_end").alias("gap_hours"), status.alias("status")
+        "source",
+        "gap_start",
+        "gap_end",
+        hours_between("gap_start", "gap_end").alias("gap_hours"),
+        status.alias("status"),
     )

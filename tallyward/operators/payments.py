@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import first_per_key
 from tallyward.functions.money import or_zero, percent, ratio, rounded_quotient, total, total_or_zero
+from tallyward.operators.skew import attach
 
 SETTLEMENT_COLUMNS = (
     "payment_id",
@@ -84,15 +85,11 @@ def order_attempts(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def payment_attempts(attempts: DataFrame) -> DataFrame:
     """Retry behaviour and order value per outcome; the value of all-failed orders is uncollected demand."""
     average = rounded_quotient(F.sum("total_attempts"), F.count("*"), places=2)
-    return (
-        attempts.groupBy("attempt_outcome")
-        .agg(
-            F.count("*").alias("orders"),
-            F.sum("failed_attempts").alias("failed_attempts"),
-            average.cast("decimal(18,2)").alias("avg_attempts_per_order"),
-            total("order_amount").alias("order_value"),
-        )
-        .orderBy(F.desc("orders"), "attempt_outcome")
+    return attempts.groupBy("attempt_outcome").agg(
+        F.count("*").alias("orders"),
+        F.sum("failed_attempts").alias("failed_attempts"),
+        average.cast("decimal(18,2)").alias("avg_attempts_per_order"),
+        total("order_amount").alias("order_value"),
     )
 
 
@@ -107,6 +104,39 @@ def retry_recovery_rate(attempts: DataFrame) -> DataFrame:
     return counts.withColumn("recovery_pct", percent("recovered", "orders_with_failure"))
 
 
+def _attempt_order() -> Column:
+    return F.struct(F.col("attempted_at").isNull().alias("undated"), "attempted_at", "payment_id")
+
+
+def _first_method() -> Column:
+    return F.min_by("payment_method", _attempt_order()).alias("payment_method")
+
+
+def retry_attempt_curve(payments: DataFrame) -> DataFrame:
+    """By the method first tried: how many orders got to their nth attempt, and how many paid or gave up there.
+
+    A success rate that stays high on later attempts means that failures are transient and retries worth
+    prompting. Only failures before an order's first success count, each once. An attempt number at which no
+    order ended has no row.
+    """
+    decided = payments.where(F.col("order_id").isNotNull() & (succeeded() | failed()))
+    per_order = decided.groupBy("order_id").agg(
+        _first_method(), F.min(F.when(succeeded(), _attempt_order())).alias("success")
+    )
+    tries = (
+        attach(decided.select("order_id", _attempt_order().alias("position")), per_order, "order_id", "inner")
+        .where(F.col("success").isNull() | (F.col("position") <= F.col("success")))
+        .groupBy("order_id", "payment_method", F.col("success").isNotNull().alias("is_paid"))
+        .agg(F.count_distinct("position.payment_id").alias("attempt"))
+    )
+    endings = tries.groupBy("payment_method", "attempt").agg(
+        F.count_if("is_paid").alias("paid"), F.count_if(~F.col("is_paid")).alias("gave_up")
+    )
+    this_far_or_further = Window.partitionBy("payment_method").orderBy(F.desc("attempt"))
+    trying = F.sum(F.col("paid") + F.col("gave_up")).over(this_far_or_further)
+    return endings.withColumn("orders_trying", trying).withColumn("success_rate", ratio("paid", "orders_trying"))
+
+
 def _failure_counts(never_recovered: Column) -> list[Column]:
     return [
         F.count("*").alias("orders_with_failure"),
@@ -117,8 +147,7 @@ def _failure_counts(never_recovered: Column) -> list[Column]:
 
 def unrecovered_by_method(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders that met a failure and those that never paid, by the method first tried and the order's currency."""
-    attempt_order = F.struct(F.col("attempted_at").isNull(), "attempted_at", "payment_id")
-    attempts = with_attempts(orders, payments, F.min_by("payment_method", attempt_order).alias("payment_method"))
+    attempts = with_attempts(orders, payments, _first_method())
     lost = F.col("attempt_outcome") == ALL_FAILED
     return (
         attempts.where(F.col("attempt_outcome").isin(RECOVERED, ALL_FAILED))

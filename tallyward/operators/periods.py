@@ -48,22 +48,11 @@ def revenue_by_month(revenue: DataFrame, refunds: DataFrame) -> DataFrame:
     A positive distortion means that the month was understated. Undated sales or refunds give one row of zeros
     with a null month, which fails the check on that column.
     """
-    nothing = as_total(F.lit(None))
-    refunded = F.col("refunded")
-    entries = _sales_with_refunds(revenue, refunds).select(
-        as_rows(
-            [
-                dict(month=F.col("sale_month"), gross=F.col("gross"), booked=nothing, matched=refunded, keep=True),
-                dict(
-                    month=month_of("booked_on"),
-                    gross=nothing,
-                    booked=refunded,
-                    matched=nothing,
-                    keep=F.col("refunds") > 0,
-                ),
-            ]
-        )
-    )
+    refunded, nothing = F.col("refunded"), as_total(F.lit(None))
+    was_refunded = F.col("refunds") > 0
+    at_sale = dict(month=F.col("sale_month"), gross=F.col("gross"), booked=nothing, matched=refunded, keep=True)
+    at_refund = dict(month=month_of("booked_on"), gross=nothing, booked=refunded, matched=nothing, keep=was_refunded)
+    entries = _sales_with_refunds(revenue, refunds).select(as_rows([at_sale, at_refund]))
     dated = F.col("month").isNotNull()
     gross, booked, matched = (total_or_zero(name, where=dated) for name in ("gross", "booked", "matched"))
     amounts = {
@@ -74,7 +63,7 @@ def revenue_by_month(revenue: DataFrame, refunds: DataFrame) -> DataFrame:
         "net_matched": as_total(gross - matched),
         "distortion": as_total(booked - matched),
     }
-    return entries.where("keep").groupBy("month").agg(*named(amounts)).orderBy(F.asc_nulls_last("month"))
+    return entries.where("keep").groupBy("month").agg(*named(amounts))
 
 
 def refund_period_spill(revenue: DataFrame, refunds: DataFrame, period_end: date) -> DataFrame:
@@ -123,7 +112,7 @@ def monthly_growth_distortion(monthly: DataFrame) -> DataFrame:
 def monthly_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two editions of the monthly report side by side, with the change in matched net revenue."""
     editions = union_all(
-        edition.select("month", F.col("gross_revenue").alias(f"gross_{side}"), F.col("net_matched").alias(f"net_{side}"))
+        edition.withColumnsRenamed({"gross_revenue": f"gross_{side}", "net_matched": f"net_{side}"})
         for side, edition in (("before", before), ("after", after))
     )
     figures = ("gross_before", "gross_after", "net_before", "net_after")
@@ -136,6 +125,36 @@ def monthly_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def deferred_revenue_rollforward(sales: DataFrame) -> DataFrame:
+    """The balance of sales that are paid but not yet delivered, rolled forward by currency and month.
+
+    This is what would be deferred if revenue waited for delivery. An order counts once, at its first delivery.
+    If the carrier lost that time but the order is completed, its last update stands in for it.
+    """
+    completed_at = F.when(F.col("order_status") == "completed", F.col("status_updated_at"))
+    per_order = (
+        sales.where(F.col("paid_at").isNotNull())
+        .groupBy("order_id", "currency", "payment_amount", "paid_at")
+        .agg(F.coalesce(F.min("delivered_at"), F.min(completed_at)).alias("fulfilled_at"))
+    )
+    released_at = F.when(F.col("fulfilled_at").isNotNull(), F.greatest("paid_at", "fulfilled_at"))
+    moves = as_rows([{"month": month_of("paid_at"), "is_in": True}, {"month": month_of(released_at), "is_in": False}])
+    months = (
+        per_order.select("currency", "payment_amount", moves)
+        .where(F.col("month").isNotNull())
+        .groupBy("currency", "month")
+        .agg(
+            total_or_zero("payment_amount", where=F.col("is_in")).alias("paid"),
+            total_or_zero("payment_amount", where=~F.col("is_in")).alias("delivered"),
+        )
+    )
+    change = as_total(F.col("paid") - F.col("delivered"))
+    closing = as_total(F.sum(change).over(Window.partitionBy("currency").orderBy("month")))
+    return months.select(
+        "currency", "month", as_total(closing - change).alias("opening"), "paid", "delivered", closing.alias("closing")
+    )
+
+
 def _cohort_cells(revenue: DataFrame, refunds: DataFrame) -> DataFrame:
     """Sales and refunds per currency, month of sale and lag. Sales without a dated refund have a null lag."""
     rows = _sales_with_refunds(revenue.where(F.col("paid_at").isNotNull()), refunds, "currency")

@@ -70,20 +70,18 @@ def approx_retry_storms(payments: DataFrame, share: float = 0.01) -> DataFrame:
 
 def _profile(source: str, feed: DataFrame) -> DataFrame:
     measured = feed.agg(
-        F.count("*").alias("_rows"),
-        *(
-            F.struct(F.count(name).alias("filled"), F.hll_sketch_estimate(_distinct_sketch(name)).alias("values")).alias(name)
-            for name in feed.columns
-        ),
+        F.count("*").alias("row_count"),
+        *(F.count_if(F.isnull(name)).alias(f"{name}_nulls") for name in feed.columns),
+        *(F.hll_sketch_estimate(_distinct_sketch(name)).alias(f"{name}_values") for name in feed.columns),
     )
     return measured.select(
         as_rows(
             {
                 "source": source,
                 "column_name": name,
-                "row_count": F.col("_rows"),
-                "null_count": F.col("_rows") - F.col(name)["filled"],
-                "distinct_values": F.col(name)["values"],
+                "row_count": F.col("row_count"),
+                "null_count": F.col(f"{name}_nulls"),
+                "distinct_values": F.col(f"{name}_values"),
             }
             for name in feed.columns
         )

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.functions.money import total, total_or_zero
+from tallyward.functions.frames import band_label
+from tallyward.functions.money import percent, total, total_or_zero
 from tallyward.functions.times import day_of, moment, whole_hours_between
-from tallyward.operators.ledger import charged, still_held
+from tallyward.operators.ledger import charged, completed, still_held
+from tallyward.operators.skew import attach
 from tallyward.operators.treasury import running_balance
 
 # The statuses in which an order should not have been charged.
@@ -22,6 +24,10 @@ UNFULFILLED_STATUSES = ("cancelled", "placed")
 # How long a charged order may stay in `placed`.
 PLACED_LIMIT_HOURS = 48
 
+AGE_BAND_DAYS = (30, 90, 180)
+
+_REASON_CODE = r"\A[a-z_]{1,40}\z"
+
 
 def stuck_placed_alerts(cash: DataFrame, as_of: datetime, limit_hours: float = PLACED_LIMIT_HOURS) -> DataFrame:
     """Charged orders that are still `placed` more than `limit_hours` after they were ordered."""
@@ -37,21 +43,62 @@ def stuck_placed_alerts(cash: DataFrame, as_of: datetime, limit_hours: float = P
     )
 
 
+def _owed(cash: DataFrame) -> DataFrame:
+    """The unfulfilled orders on which money is still held. An over-refund on one order offsets no other."""
+    unfulfilled = F.col("order_status").isin(*UNFULFILLED_STATUSES)
+    return cash.where(unfulfilled & charged()).withColumn("owed", still_held()).where(F.col("owed") > 0)
+
+
 def customer_refunds_owed(cash: DataFrame) -> DataFrame:
-    """What each customer is still owed in each currency. An over-refund on one order offsets no other."""
+    """What each customer is still owed in each currency."""
     status = F.col("order_status")
     return (
-        cash.where(status.isin(*UNFULFILLED_STATUSES) & charged() & (still_held() > 0))
+        _owed(cash)
         .groupBy("customer_id", "currency")
         .agg(
             F.count("*").alias("orders"),
-            *(total_or_zero(still_held(), where=status == name).alias(f"owed_{name}") for name in UNFULFILLED_STATUSES),
-            total(still_held()).alias("amount_owed"),
+            *(total_or_zero("owed", where=status == name).alias(f"owed_{name}") for name in UNFULFILLED_STATUSES),
+            total("owed").alias("amount_owed"),
             F.min("ordered_at").alias("first_ordered_at"),
         )
     )
 
 
+def refunds_owed_ageing(cash: DataFrame, as_of: datetime) -> DataFrame:
+    """The money owed by currency, status and days since it was taken.
+
+    A young balance may be a refund on its way; an old one will not be returned unless someone acts.
+    """
+    days_held = F.datediff(day_of(moment(as_of)), day_of("paid_at"))
+    return (
+        _owed(cash)
+        .groupBy("currency", "order_status", band_label(days_held, AGE_BAND_DAYS).alias("days_held"))
+        .agg(F.count("*").alias("orders"), total("owed").alias("amount_owed"))
+    )
+
+
+def refund_reason_breakdown(refunds: DataFrame, orders: DataFrame) -> DataFrame:
+    """Completed refunds of known orders by order status, refund currency and reason.
+
+    It shows whether wrong charges are put right on purpose, or money only goes back as ordinary returns. Reasons
+    that are not a code are pooled as `free_text`.
+    """
+    given = F.trim("refund_reason")
+    reason = (
+        F.when(given.isNull() | (given == ""), "not_given")
+        .when(given.rlike(_REASON_CODE), given)
+        .otherwise("free_text")
+    )
+    paid_out = refunds.where(completed()).select("order_id", "currency", "refund_amount", reason.alias("reason"))
+    all_reasons = Window.partitionBy("order_status", "currency")
+    return (
+        attach(paid_out, orders.select("order_id", "order_status"), "order_id", "inner")
+        .groupBy("order_status", "currency", "reason")
+        .agg(F.count("*").alias("refunds"), total_or_zero("refund_amount").alias("refunded"))
+        .withColumn("share_pct", percent("refunded", F.sum("refunded").over(all_reasons)))
+    )
+
+
 def daily_cancellation_reconciliation(cash: DataFrame) -> DataFrame:
     """Each day's cancellations against what was charged and refunded on them, with the balance to return."""
     return (

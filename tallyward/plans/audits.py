@@ -32,6 +32,17 @@ def customer_refunds_owed(spark: SparkSession, source: str) -> DataFrame:
     return wrong_charges.customer_refunds_owed(Books(spark, source).cash)
 
 
+def refunds_owed_ageing(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Show for how long the money owed on cancelled and stalled orders has been held."""
+    return wrong_charges.refunds_owed_ageing(Books(spark, source).cash, as_of)
+
+
+def refund_reason_breakdown(spark: SparkSession, source: str) -> DataFrame:
+    """Show for each order status why money went back, to tell corrections from ordinary returns."""
+    books = Books(spark, source)
+    return wrong_charges.refund_reason_breakdown(books.refunds, books.orders)
+
+
 def daily_cancellation_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Reconcile each day's cancellations against settled payments and refunds."""
     return wrong_charges.daily_cancellation_reconciliation(Books(spark, source).cash)

@@ -50,6 +50,11 @@ def retry_recovery_rate(spark: SparkSession, source: str) -> DataFrame:
     return payments.retry_recovery_rate(Books(spark, source).attempts)
 
 
+def retry_attempt_curve(spark: SparkSession, source: str) -> DataFrame:
+    """Show the chance of success on each further attempt, to tell transient failures from hard declines."""
+    return payments.retry_attempt_curve(Books(spark, source).payments)
+
+
 def unrecovered_by_method(spark: SparkSession, source: str) -> DataFrame:
     """Show whether the orders that never managed to pay share a payment method or currency."""
     books = Books(spark, source)
@@ -76,6 +81,11 @@ def policy_scenarios(spark: SparkSession, source: str) -> DataFrame:
     return policy.policy_scenarios(books.ledger, books.feed("recognition_rules"))
 
 
+def deferred_revenue_rollforward(spark: SparkSession, source: str) -> DataFrame:
+    """Roll forward the balance of paid but undelivered sales, which waiting for delivery would defer."""
+    return periods.deferred_revenue_rollforward(Books(spark, source).sales)
+
+
 def refund_period_spill(spark: SparkSession, source: str, period_end: date = PERIOD_END) -> DataFrame:
     """Measure the refunds that leave the month of their sale, and the amount booked after the period."""
     books = Books(spark, source)

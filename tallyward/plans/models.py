@@ -122,8 +122,10 @@ def _publish(name: str, rows: DataFrame, target: str) -> DataFrame:
 def publish_models(books: Books, shared: Books, names: Sequence[str], target: str) -> dict[str, DataFrame]:
     """Publish the views over `books`, so that they store nothing, and write the tables from `shared`."""
     tables = {name for name, model in MODELS.items() if model.is_table}
-    definitions = {name: (shared if name in tables else books).model(name) for name in names}
-    return side_by_side(books.spark, {name: partial(_publish, name, rows, target) for name, rows in definitions.items()})
+    actions = {
+        name: partial(_publish, name, (shared if name in tables else books).model(name), target) for name in names
+    }
+    return side_by_side(books.spark, actions)
 
 
 def build_revenue_models(

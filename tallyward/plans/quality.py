@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.frames import named, union_all
+from tallyward.functions.frames import union_all
 from tallyward.operators import checks, findings, freshness, quality
 from tallyward.operators.freshness import LIMITS, Limits
 from tallyward.operators.quality import ERROR, PASS, SUITE, WARN, Check
@@ -72,7 +72,9 @@ def _row_level(check_type: str) -> list[Check]:
 
 def _violations(books: Books, check_type: str, find: Callable[[DataFrame, Check], DataFrame]) -> DataFrame:
     return union_all(
-        find(books.model(check.relation), check).select(*named({"relation": check.relation, "column_name": check.column}), "*")
+        find(books.model(check.relation), check).select(
+            F.lit(check.relation).alias("relation"), F.lit(check.column).alias("column_name"), "*"
+        )
         for check in _row_level(check_type)
     )
 

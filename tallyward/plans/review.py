@@ -15,7 +15,6 @@ from tallyward.plans.books import MODELS, Books
 from tallyward.plans.calendar import AS_OF
 from tallyward.plans.loading import load_raw_feeds
 from tallyward.plans.models import publish_models
-from tallyward.session import side_by_side
 from tallyward.sources.sinks import sink_table
 from tallyward.sources.workspace import target_folder
 
@@ -50,11 +49,12 @@ def _summary(bridge: DataFrame, checks: DataFrame, feeds: DataFrame) -> DataFram
     )
     check, feed = F.col("check"), F.col("feed")
     status = F.coalesce(check, feed)
+    worst = F.when(F.bool_or(status == ERROR), ERROR).when(F.bool_or(status == WARN), WARN).otherwise(PASS)
     return parts.agg(
         *(F.max(name).alias(name) for name in headline.columns),
         F.count_if(check == PASS).alias("checks_passed"),
         F.count_if(check == WARN).alias("checks_warned"),
         F.count_if(check == ERROR).alias("checks_failed"),
         F.count_if(feed == ERROR).alias("stale_feeds"),
-        F.when(F.bool_or(status == ERROR), ERROR).when(F.bool_or(status == WARN), WARN).otherwise(PASS).alias("run_status"),
+        worst.alias("run_status"),
     )

@@ -9,7 +9,7 @@ judged AS (
                 WHEN list_bool_or([NOT regexp_full_match(text, '-?[0-9]{1,16}\.[0-9]{2}')
                                    FOR text IN [sent ->> 'amount', sent ->> 'gateway_fee']]) THEN 'bad_value'
                 WHEN list_bool_or([text LIKE '0000%'
-                                   OR text <> ifnull(strftime(try_cast(text AS TIMESTAMP), '%Y-%m-%dT%H:%M:%S'), text || '?')
+                                   OR text IS DISTINCT FROM strftime(try_cast(text AS TIMESTAMP), '%Y-%m-%dT%H:%M:%S')
                                    FOR text IN [sent ->> 'attempted_at', sent ->> 'processed_at']]) THEN 'bad_value'
                 ELSE 'accepted' END AS verdict,
            if(verdict = 'accepted', sent, NULL) AS content

@@ -8,7 +8,8 @@ FROM (
     UNION ALL BY NAME
     SELECT date_trunc('month', paid_at)::DATE AS month, payment_amount, recognised_revenue FROM revised_sales
     UNION ALL BY NAME
-    SELECT date_trunc('month', refunded_at)::DATE AS month FROM completed_refunds SEMI JOIN revised_sales USING (order_id)
+    SELECT date_trunc('month', refunded_at)::DATE AS month
+    FROM completed_refunds SEMI JOIN revised_sales USING (order_id)
 )
 WHERE month IS NOT NULL
 GROUP BY month

@@ -19,6 +19,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The reports share most of their generated code, but far more than the default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Scheduled jobs have no one to watch a web page; the event log holds the same figures.
+    "spark.ui.enabled": "false",
 }
 
 

@@ -58,7 +58,10 @@ def read_feed(spark: SparkSession, source: str, feed: str) -> DataFrame:
 def stream_feed(spark: SparkSession, source: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
     """The delivered feed as a stream that picks up each new file once."""
     path = _delivered_path(source, feed)
-    if not Location(spark, path).is_folder():
+    location = Location(spark, path)
+    if not location.exists():
+        raise FeedError(f"There is nothing to stream at {path}")
+    if not location.is_folder():
         # The file stream source takes a folder or a pattern, but not the path of a single file.
         path = f"{source}/{{{feed}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[feed])

@@ -12,6 +12,9 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
@@ -27,7 +30,7 @@ class Location:
 
     def create_temporary_folder(self) -> None:
         """Create a new folder that is removed again when the application ends."""
-        if self._system.exists(self._path):
+        if self.exists():
             raise FileExistsError(self._path.toString())
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)

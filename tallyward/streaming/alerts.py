@@ -48,15 +48,14 @@ def stream_cancelled_charges(
     def apply(batch: DataFrame, _batch_id: int) -> None:
         # A replayed batch may store its sides twice, which the final deduplication absorbs.
         earlier_charges = paid.read()
-        new_cancellations = cancelled.append(batch.where(~F.col("is_charge")).select(*cancellations.columns))
-        new_charges = paid.append(batch.where("is_charge").select(*charges.columns))
+        new_cancellations = cancelled.append(batch.where(F.isnull("payment_id")).select(*cancellations.columns))
+        new_charges = paid.append(batch.where(F.isnotnull("payment_id")).select(*charges.columns))
         found = attach(new_charges, cancelled.read().distinct(), "order_id", "inner").unionByName(
             attach(earlier_charges, new_cancellations, "order_id", "inner")
         )
         matches.append_new(_as_matches(found).distinct(), "payment_id")
 
-    sides = union_all([cancellations.withColumn("is_charge", F.lit(False)), charges.withColumn("is_charge", F.lit(True))])
-    job.run(matches=sides.writeStream.foreachBatch(apply))
+    job.run(matches=union_all([cancellations, charges]).writeStream.foreachBatch(apply))
     return matches.read()
 
 

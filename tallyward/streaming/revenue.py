@@ -13,7 +13,7 @@ from tallyward.functions.times import EPOCH, moment, month_of
 from tallyward.operators.bridge import bridge_lines, verdict_amounts
 from tallyward.operators.ledger import charged, completed
 from tallyward.operators.payments import settlement_order, succeeded
-from tallyward.operators.policy import order_revenue, recognisable
+from tallyward.operators.policy import order_revenue
 from tallyward.operators.skew import attach
 from tallyward.operators.staging import stg_orders, stg_payments, stg_refunds, stg_shipping
 from tallyward.plans.books import Books
@@ -85,11 +85,11 @@ def stream_revenue_bridge(
 
 def _order_states(job: StreamJob) -> DataFrame:
     """One fixed-size state per order id. The feeds are aggregated together, so none has to wait for another."""
-    settlement = F.struct(F.struct(*settlement_order()).alias("order"), "payment_amount", "gateway_fee")
+    settlement = F.struct(F.struct(*settlement_order()), "payment_amount", "gateway_fee").alias("settlement")
     facts = union_all(
         [
             stg_orders(job.feed("raw_orders")).select("order_id", "order_status", F.lit(True).alias("is_order")),
-            stg_payments(job.feed("raw_payments")).where(succeeded()).select("order_id", settlement.alias("settlement")),
+            stg_payments(job.feed("raw_payments")).where(succeeded()).select("order_id", settlement),
             stg_refunds(job.feed("raw_refunds")).where(completed()).select("order_id", "refund_amount"),
             stg_shipping(job.feed("raw_shipping")).select(
                 "order_id",
@@ -98,9 +98,8 @@ def _order_states(job: StreamJob) -> DataFrame:
             ),
         ]
     )
-    shipments = (
-        F.count_if((F.col("shipped") == shipped) & (F.col("delivered") == delivered)) for shipped, delivered in _EVIDENCE
-    )
+    shipped, delivered = F.col("shipped"), F.col("delivered")
+    shipments = (F.count_if((shipped == first) & (delivered == second)) for first, second in _EVIDENCE)
     return facts.groupBy("order_id").agg(
         F.count("is_order").alias("orders"),
         F.max("order_status").alias("order_status"),

@@ -105,11 +105,13 @@ def as_arrow(feed: str, rows: Sequence[Mapping]) -> pa.Table:
 
 
 def deliver(source: str | Path, feed: str, rows: Sequence[Mapping] | pa.Table) -> None:
-    """Add one more file to a feed's folder."""
+    """Add one more file to a feed's folder, hidden from running streams until it is complete."""
     folder = Path(source, f"{feed}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else as_arrow(feed, rows)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    name = f"part-{len(list(folder.iterdir())):03d}.parquet"
+    pq.write_table(table, folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def write_feeds(source: Path, tables: Mapping[str, Sequence[Mapping] | pa.Table]) -> str:

@@ -138,5 +138,5 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             dict(currency=currency, rate_type=rate_type, rate_date=day, usd_rate=f"{draw.uniform(1, 2):.6f}")
             for currency, rate_type, day in draw.sample(rate_keys, 18)
         ],
-        "recognition_rules": [draw.rule(name, position) for name in "abcde" for position in draw.sample(range(-5, 9), 4)],
+        "recognition_rules": [draw.rule(name, nth) for name in "abcde" for nth in draw.sample(range(-5, 9), 4)],
     }

@@ -45,8 +45,9 @@ def test_checks_fail_the_command_on_errors_only(source, feeds, caplog):
     assert main(["quality_report", feeds(raw_orders=[order(1, "lost")]), "--select", "stg_orders"]) == 1
 
 
-@pytest.mark.parametrize(("as_of", "status"), [("2024-02-12T00:30", 0), ("2024-02-12T01:30", 0), ("2024-02-12T02:30", 1)])
-def test_only_a_stale_feed_fails_the_command(source, as_of, status):
+@pytest.mark.parametrize(("time", "status"), [("00:30", 0), ("01:30", 0), ("02:30", 1)])
+def test_only_a_stale_feed_fails_the_command(source, time, status):
+    as_of = f"2024-02-12T{time}"
     assert main(["source_freshness", source, "--as-of", as_of, "--limits", '{"raw_orders": [1, 2]}']) == status
 
 

@@ -30,8 +30,8 @@ def exact_percent(part, whole):
 @given(st.lists(st.tuples(CENTS, CENTS), min_size=1, max_size=60))
 @example([(1, 2000), (-1, 2000), (1, -2000), (10**15 - 1, 2 * 10**18), (5, 0), (0, 5)])
 def test_percentages_round_once_and_away_from_zero(spark, pairs):
-    columns = [pa.array([Decimal(n).scaleb(-2) for n in side], pa.decimal128(28, 2)) for side in zip(*pairs, strict=True)]
-    frame = spark.createDataFrame(pa.table(columns, names=["part", "whole"]))
+    records = [{"part": Decimal(part).scaleb(-2), "whole": Decimal(whole).scaleb(-2)} for part, whole in pairs]
+    frame = spark.createDataFrame(pa.Table.from_pylist(records))
     assert rows(frame.select(percent("part", "whole"))) == [(exact_percent(*pair),) for pair in pairs]
 
 

@@ -126,7 +126,8 @@ def assert_fits_best(spark, source):
     groups = defaultdict(list)
     for row in defined_rows(source, "payments_deduplicated"):
         if row["payment_amount"] is not None and row["gateway_fee"] is not None:
-            groups[row["payment_method"], row["currency"]].append((float(row["payment_amount"]), float(row["gateway_fee"])))
+            point = float(row["payment_amount"]), float(row["gateway_fee"])
+            groups[row["payment_method"], row["currency"]].append(point)
     fits = {row[:2]: row for row in estimates.fee_schedule_fit(spark, source).collect()}
     assert fits.keys() == {key for key, points in groups.items() if len({amount for amount, _ in points}) > 1}
     for key, fit in fits.items():

@@ -46,7 +46,8 @@ def test_recovery_covers_late_first_failures_and_ignores_their_outcome(spark, me
 
     tables = messy_tables(seed=1)
     tables["raw_payments"] += [payment(1000 + order_id, order_id) for order_id in late]
-    assert_same_rows(estimates.payment_recovery_model(spark, feeds(**tables)).drop("recovered"), result.drop("recovered"))
+    again = estimates.payment_recovery_model(spark, feeds(**tables))
+    assert_same_rows(again.drop("recovered"), result.drop("recovered"))
 
 
 @pytest.mark.parametrize(
@@ -60,12 +61,21 @@ def test_recovery_with_next_to_no_history(spark, feeds, earlier, chance):
 def test_a_perfectly_separable_history_gives_moderate_chances(spark, feeds):
     history = [failure(n, n, method="card" if n % 2 else "wallet") for n in range(40)]
     recoveries = [payment(100 + n, n) for n in range(1, 40, 2)]
-    late = [failure(200 + n, 200 + n, method=method, tried="2024-11-01") for n, method in enumerate(["wallet", None, "card"])]
+    methods = {201: "wallet", 202: None, 203: "card"}
+    late = [failure(n, n, method=method, tried="2024-11-01") for n, method in methods.items()]
     result = estimates.payment_recovery_model(spark, feeds(raw_payments=history + recoveries + late))
     wallet, unknown, card = (chance for _, chance in sorted(rows(result, "order_id", "p_recovered")))
     assert 0 < wallet < unknown < card < 1
 
 
+@pytest.mark.parametrize("orders", [2, 12])
+def test_a_history_without_usable_inputs_gives_the_overall_share(spark, feeds, orders):
+    history = [failure(n, n, method=f"method {n}", amount=None) for n in range(orders)]
+    recoveries = [payment(100 + n, n) for n in range(orders // 2)]
+    source = feeds(raw_payments=[*history, *recoveries, failure(200, 200, tried="2024-11-01")])
+    assert rows(estimates.payment_recovery_model(spark, source), "p_recovered") == [(pytest.approx(0.5, abs=0.01),)]
+
+
 def test_refund_risk_is_predicted_on_held_out_orders(spark, sample):
     assert_discriminates(estimates.refund_risk_model(spark, sample), least_auc=0.62, calibration=0.01)
 
@@ -79,7 +89,8 @@ def test_refund_risk_covers_late_sales_and_ignores_their_refunds(spark, messy, f
 
     tables = messy_tables(seed=1)
     tables["raw_refunds"] += [refund(1000 + order_id, order_id) for order_id in late]
-    assert_same_rows(estimates.refund_risk_model(spark, feeds(**tables)).drop("refunded"), result.drop("refunded"))
+    again = estimates.refund_risk_model(spark, feeds(**tables))
+    assert_same_rows(again.drop("refunded"), result.drop("refunded"))
 
 
 def complete(row):
@@ -108,7 +119,8 @@ def test_ship_dates_cover_lost_and_late_shipments_and_ignore_held_out_times(spar
 
     for row in held_out:
         row["shipped_at"] -= timedelta(days=30)
-    assert_same_rows(estimates.ship_date_imputation(spark, feeds(**tables)).drop("shipped_at"), result.drop("shipped_at"))
+    again = estimates.ship_date_imputation(spark, feeds(**tables))
+    assert_same_rows(again.drop("shipped_at"), result.drop("shipped_at"))
 
 
 def test_no_ship_date_is_estimated_without_history(spark, feeds):
@@ -150,10 +162,11 @@ def test_the_forecast_follows_the_week_and_ignores_promotions_and_later_sales(sp
 
     def forecast(surprises):
         days = [ORIGIN + timedelta(days=offset) for offset in range(-200, 29)]
+        sold = {day: surprises.get(day, usual(day)) for day in days}
         source = feeds(
             raw_orders=[order(n) for n in range(len(days))],
             raw_shipping=[shipment(n, n) for n in range(len(days))],
-            raw_payments=[payment(n, n, amount=surprises.get(day, usual(day)), at=str(day)) for n, day in enumerate(days)],
+            raw_payments=[payment(n, n, amount=sold[day], at=str(day)) for n, day in enumerate(days)],
         )
         return dict(rows(estimates.revenue_forecast(spark, source), "sale_date", "forecast"))
 

@@ -45,7 +45,7 @@ DAMAGE = {
 
 
 def failures(report):
-    return {f"{row.relation}.{row.column_name}.{row.check_type}": row.failures for row in report if row.status != "pass"}
+    return {".".join(row[:3]): row.failures for row in report if row.status != "pass"}
 
 
 @pytest.mark.parametrize(("extra", "expected"), DAMAGE.values(), ids=DAMAGE)
@@ -94,11 +94,13 @@ def test_clock_skew_counts_hour_boundaries(spark, feeds):
             order(3, created="2024-02-10 10:00", updated="2024-02-10 10:00"),
         ]
     )
-    assert sorted(rows(quality.check_timestamp_order(spark, source), "order_id", "hours_difference")) == [(1, -1), (2, 0)]
+    skewed = quality.check_timestamp_order(spark, source)
+    assert sorted(rows(skewed, "order_id", "hours_difference")) == [(1, -1), (2, 0)]
 
 
 @pytest.mark.parametrize(
-    ("hours", "micros", "status"), [(-1, 0, "pass"), (36, 0, "pass"), (36, 1, "warn"), (48, 0, "warn"), (48, 1, "error")]
+    ("hours", "micros", "status"),
+    [(-1, 0, "pass"), (36, 0, "pass"), (36, 1, "warn"), (48, 0, "warn"), (48, 1, "error")],
 )
 def test_freshness_limits_are_strict_and_feeds_without_them_are_skipped(spark, feeds, hours, micros, status):
     newest = datetime(2024, 3, 9)

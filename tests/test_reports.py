@@ -63,7 +63,8 @@ def test_a_misspelt_rule_is_refused(spark, source):
 
 
 def test_bridge(spark, source):
-    assert rows(models.revenue_bridge(spark, source), "step", "amount") == list(enumerate(amounts(nine_orders.BRIDGE), 1))
+    bridge = models.revenue_bridge(spark, source)
+    assert rows(bridge, "step", "amount") == list(enumerate(amounts(nine_orders.BRIDGE), 1))
 
 
 def test_bridge_by_currency(spark, source):
@@ -116,7 +117,8 @@ def test_clean_feeds_satisfy_every_identity(spark, source):
 
 
 def test_an_imbalance_is_traced_to_its_orders(spark, feeds):
-    damaged = feeds(**nine_orders.with_extra(raw_payments=[payment(99, 404, amount="7")], raw_shipping=[shipment(7, 1)]))
+    orphan, second_shipment = payment(99, 404, amount="7"), shipment(7, 1)
+    damaged = feeds(**nine_orders.with_extra(raw_payments=[orphan], raw_shipping=[second_shipment]))
     unexplained = audits.bridge_by_order(spark, damaged).where("unexplained <> 0 OR cause IS NOT NULL")
     assert sorted(rows(unexplained, "order_id", "unexplained", "cause")) == [
         (1, -100, "several_shipments"),

@@ -31,7 +31,8 @@ def facts(spark):
     """A third of the rows have one key and a sixth have none."""
     number = F.col("id")
     key = F.when(number % 3 == 0, HOT).when(number % 6 != 1, number % 200)
-    return spark.range(0, 6000, numPartitions=8).select(number, key.alias("key"), F.nullif(number % 5, F.lit(0)).alias("value"))
+    value = F.nullif(number % 5, F.lit(0))
+    return spark.range(0, 6000, numPartitions=8).select(number, key.alias("key"), value.alias("value"))
 
 
 @pytest.fixture
@@ -67,7 +68,8 @@ def test_joins_keep_a_hot_key_spread_out(facts, lookup):
 
 
 def test_ordered_groups_equal_plain_windows(facts):
-    groups, window, value = OrderedGroups(["key"], ["id"], facts), Window.partitionBy("key").orderBy("id"), F.col("value")
+    groups, window = OrderedGroups(["key"], ["id"], facts), Window.partitionBy("key").orderBy("id")
+    value = F.col("value")
     assert_same_rows(groups.with_next(facts, value, "x"), facts.withColumn("x", F.lead(value).over(window)))
     assert_same_rows(groups.with_previous(facts, value, "x"), facts.withColumn("x", F.lag(value).over(window)))
     assert_same_rows(

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from functools import partial
 
 import pytest
 
 from tallyward.jobs import JOBS
+from tallyward.sources.feeds import FeedError
 from tallyward.sources.sinks import read_table
 from tallyward.streaming import alerts, payments, revenue
 from tests.compare import assert_as_defined, rows
@@ -59,6 +62,26 @@ def test_a_late_but_earlier_settlement_replaces_the_kept_one(spark, feeds, targe
     assert rows(read_table(spark, target, "stream_settlement_dedup/quarantine"), "payment_id") == [(2,)]
 
 
+def test_with_an_interval_the_job_keeps_picking_up_files(spark, feeds, target):
+    source = feeds(raw_payments=[payment(1, 7)])
+    with ThreadPoolExecutor(1) as background:
+        job = background.submit(payments.stream_settlement_dedup, spark, source, target, interval="1 second")
+        while len(spark.streams.active) < 2 and not job.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+        deliver(source, "raw_payments", [payment(2, 8)])
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert sorted(rows(job.result(), "order_id")) == [(7,), (8,)]
+
+
+def test_a_missing_feed_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FeedError, match="nothing to stream"):
+        payments.stream_settlement_dedup(spark, str(tmp_path))
+
+
 def test_an_earlier_failure_moves_the_order_and_empties_its_day(spark, feeds, target):
     source = feeds(raw_payments=[failure(1, 7, tried="2024-06-02")])
     assert rows(payments.stream_retry_recovery(spark, source, target)) == [(date(2024, 6, 2), 1, 0, 1, 0.0)]

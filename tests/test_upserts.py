@@ -38,7 +38,8 @@ def test_an_older_message_fills_a_gap_but_overwrites_nothing(spark, feeds, targe
     newer = change(2, shipment(1, None, None, None, cost="7"))
     older = change(1, shipment(1, None, None, "2025-01-02", cost="6"))
     for message in (newer, older):
-        merged = upserts.merge_shipping_changes(spark, feeds(raw_shipping=stored, raw_shipping_changes=[message]), target)
+        source = feeds(raw_shipping=stored, raw_shipping_changes=[message])
+        merged = upserts.merge_shipping_changes(spark, source, target)
     assert rows(merged, "order_id", "shipping_cost", "shipped_at", "delivered_at") == [
         (1, 7, datetime(2024, 12, 30), datetime(2025, 1, 2))
     ]
@@ -67,7 +68,8 @@ def test_a_refresh_writes_only_the_orders_it_touches(spark, moved_payment, targe
 def test_a_stopped_refresh_still_corrects_the_order_that_a_payment_left(spark, feeds, moved_payment, target, table):
     upserts.refresh_order_revenue(spark, feeds(**nine_orders.TABLES), target)
     run_until(lambda: upserts.refresh_order_revenue(spark, moved_payment, target), table)
-    assert_as_defined(upserts.refresh_order_revenue(spark, moved_payment, target), moved_payment, "refresh_order_revenue")
+    refreshed = upserts.refresh_order_revenue(spark, moved_payment, target)
+    assert_as_defined(refreshed, moved_payment, "refresh_order_revenue")
 
 
 def test_without_messages_nothing_is_restated(spark, feeds):

@@ -88,7 +88,8 @@ def test_damaged_bodies(spark, feeds):
     bodies = {intact[:end] for end in range(len(intact))} | {intact[start:] for start in range(len(intact))}
     for _ in range(4000):
         position = draw.randrange(len(intact) + 1)
-        bodies.add(intact[:position] + draw.choice(["", *'{}[]",:\\ 09.-ex\n']) + intact[position + draw.randrange(3) :])
+        noise = draw.choice(["", *'{}[]",:\\ 09.-ex\n'])
+        bodies.add(intact[:position] + noise + intact[position + draw.randrange(3) :])
     assert judge(spark, feeds, sorted(bodies)) == {body: verdict_by_hand(body) for body in bodies}
 
 
