@@ -17,8 +17,9 @@ from tallyward.operators.wrong_charges import UNFULFILLED_STATUSES
 
 SIGMAS = 3
 
+# Days travel as numbers, because a corrupted year can lie beyond what Python's dates hold.
 _SCHEMA = (
-    "currency string, order_date date, charged_orders long, leaking_orders long, "
+    "currency string, order_date int, charged_orders long, leaking_orders long, "
     "baseline_rate double, excluded_round int"
 )
 
@@ -60,7 +61,8 @@ def leakage_control_limits(orders: DataFrame, payments: DataFrame) -> DataFrame:
     days = (
         orders.where(F.col("ordered_at").isNotNull())
         .join(settlements.where(charged()), "order_id")
-        .groupBy("currency", day_of("ordered_at").alias("order_date"))
+        .groupBy("currency", F.unix_date(day_of("ordered_at")).alias("order_date"))
         .agg(F.count("*").alias("charged_orders"), F.count_if(leaks).alias("leaking_orders"))
     )
-    return days.groupBy("currency").applyInPandas(_refine_baseline, _SCHEMA)
+    chart = days.groupBy("currency").applyInPandas(_refine_baseline, _SCHEMA)
+    return chart.withColumn("order_date", F.date_from_unix_date("order_date"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.frames import union_all
 from tallyward.operators.audits import TARIFF_FIXED_FEE, TARIFF_RATE
+from tallyward.operators.skew import attach
 from tallyward.sources.workspace import materialise
 
 # How far the mean error may stay above the least possible: a share of it, plus an amount of money.
@@ -116,7 +117,7 @@ def fee_schedule_fit(settled: DataFrame) -> DataFrame:
     published = {"rates": F.lit([float(TARIFF_RATE)]), "fixed": F.lit([float(TARIFF_FIXED_FEE)])}
     passes = [_try_lines(points.withColumns(published))]
     while not (unfinished := passes[-1].where(~F.col("done"))).isEmpty():
-        passes.append(_try_lines(points.join(unfinished.select("group", "rates", "fixed"), "group")))
+        passes.append(_try_lines(attach(points, unfinished.select("group", "rates", "fixed"), "group", "inner")))
 
     spread = points.groupBy("group").agg((F.min("payment_amount") < F.max("payment_amount")).alias("has_slope"))
     return (

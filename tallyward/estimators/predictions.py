@@ -57,11 +57,11 @@ def payment_recovery_model(payments: DataFrame, cutoff: date) -> DataFrame:
     return failures.where(~earlier).select("order_id", "recovered", chance.alias("p_recovered"))
 
 
-def refund_risk_model(sale_rows: DataFrame, refunds: DataFrame, cutoff: date) -> DataFrame:
-    """For the orders in `policy.recognisable_sales` that were paid on or after `cutoff`: the chance of a refund."""
+def refund_risk_model(sales: DataFrame, refunds: DataFrame, cutoff: date) -> DataFrame:
+    """For the orders among the sales that were paid on or after `cutoff`: the chance of a refund."""
     refunded = refunds.where(completed()).select("order_id").distinct().withColumn("refunded", F.lit(True))
-    paid = first_per_key(sale_rows.where(F.col("paid_at").isNotNull()), ["order_id"], [F.col("shipment_id")])
-    sales = materialise(
+    paid = first_per_key(sales.where(F.col("paid_at").isNotNull()), ["order_id"], [F.col("shipment_id")])
+    sold = materialise(
         paid.join(refunded, "order_id", "left").select(
             "order_id",
             F.col("refunded").isNotNull().alias("refunded"),
@@ -84,8 +84,8 @@ def refund_risk_model(sale_rows: DataFrame, refunds: DataFrame, cutoff: date) ->
         numbers={"size": _amount_size(), "wait": F.log1p(weeks_waited) * 3},
     )
     earlier = day_of("paid_at") < cutoff
-    chance = fit_probability(sales.where(earlier), F.col("refunded"), features)
-    return sales.where(~earlier).select("order_id", "refunded", chance.alias("p_refunded"))
+    chance = fit_probability(sold.where(earlier), F.col("refunded"), features)
+    return sold.where(~earlier).select("order_id", "refunded", chance.alias("p_refunded"))
 
 
 def ship_date_imputation(shipping: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:

@@ -1,6 +1,8 @@
 """The business logic, as functions from DataFrames to DataFrames.
 
 Arguments are named for what they hold: `orders`, `payments`, `refunds` and `shipping` are staged feeds,
-`settled` has one settlement per order, `ledger` is the order ledger and `revenue` is the ledger with verdicts.
+`settled` has one settlement per order, `ledger` is the order ledger, `revenue` is the ledger with verdicts, and
+`sales` are its recognisable rows in full detail.
+
 Unless a result is split by currency, its sums add currencies unconverted.
 """

@@ -78,11 +78,15 @@ def order_cash(orders: DataFrame, settled: DataFrame, refunds: DataFrame) -> Dat
     return cash.withColumn("refund_amount", or_zero("refund_amount"))
 
 
-def order_ledger(orders: DataFrame, settled: DataFrame, refunds: DataFrame, shipping: DataFrame) -> DataFrame:
-    """One row per order and shipment, or one for an order without shipments.
+def detailed_ledger(orders: DataFrame, settled: DataFrame, refunds: DataFrame, shipping: DataFrame) -> DataFrame:
+    """One row per order and shipment, or one for an order without shipments, with all that is known of them.
 
     A second shipment repeats the order with its full amounts. That is deliberate: the uniqueness and balance
     checks then expose the defect, where picking one shipment would hide it.
     """
-    evidence = shipping.select("order_id", "shipped_at", "delivered_at")
-    return fan_out(order_cash(orders, settled, refunds), evidence, "order_id").select(*LEDGER_COLUMNS)
+    return fan_out(order_cash(orders, settled, refunds), shipping, "order_id")
+
+
+def order_ledger(orders: DataFrame, settled: DataFrame, refunds: DataFrame, shipping: DataFrame) -> DataFrame:
+    """The detailed ledger cut down to the columns on which revenue is recognised."""
+    return detailed_ledger(orders, settled, refunds, shipping).select(*LEDGER_COLUMNS)

@@ -60,10 +60,10 @@ def _split(rows: DataFrame, row_id: str, per_order: DataFrame, faults: Mapping[s
     judged = attach(rows, per_order, "order_id").groupBy("order_id", row_id, _disposition(faults))
     counted = judged.agg(F.count("*").alias("copies")).drop("order_id")
     exceptions = materialise(counted.where(~_is_clean() | (F.col("copies") > 1)))
-    flagged = materialise(rows.join(exceptions, row_id).distinct())
+    flagged = materialise(attach(rows, exceptions, row_id, "inner").distinct())
     first_copies = flagged.where(_is_clean()).select(*rows.columns)
     return Split(
-        clean=rows.join(exceptions, row_id, "left_anti").unionByName(first_copies),
+        clean=attach(rows, exceptions, row_id, "left_anti").unionByName(first_copies),
         quarantined=flagged.where(~_is_clean()).unionByName(_further_copies(flagged)).drop("copies"),
     )
 

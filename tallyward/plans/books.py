@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.operators import bridge, ledger, payments, periods, staging
-from tallyward.operators.policy import STANDARD, Policy, order_revenue, recognisable_sales
+from tallyward.operators.policy import STANDARD, Policy, order_revenue, recognisable
 from tallyward.sources.feeds import read_feed
 from tallyward.sources.schemas import STORED_FEEDS
 from tallyward.sources.workspace import materialise
@@ -109,7 +109,9 @@ class Books:
 
     @cached_property
     def sales(self) -> DataFrame:
-        return recognisable_sales(self.orders, self.settled, self.shipping)
+        """The recognisable rows of the detailed ledger."""
+        detailed = ledger.detailed_ledger(self.orders, self.settled, self.refunds, self.shipping)
+        return order_revenue(detailed, self.policy).where(recognisable())
 
     @cached_property
     def bridge(self) -> DataFrame:

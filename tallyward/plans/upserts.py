@@ -18,9 +18,9 @@ from tallyward.operators import changes, periods
 from tallyward.operators.ledger import order_ledger
 from tallyward.operators.payments import payments_deduplicated
 from tallyward.operators.policy import order_revenue
+from tallyward.operators.skew import attach
 from tallyward.plans.books import Books
 from tallyward.session import side_by_side
-from tallyward.sources.sinks import sink_table
 from tallyward.sources.tables import KeyedTable, LogTable
 from tallyward.sources.workspace import materialise, target_folder
 
@@ -118,9 +118,22 @@ def merge_shipping_changes(spark: SparkSession, source: str, target: str | None
 
 
 def order_status_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the periods that each order spent in each status, from all its versions at `source`."""
-    history = changes.order_status_history(ORDERS.versions(Books(spark, source)))
-    return sink_table(history, "order_status_history", target)
+    """Keep the periods that each order spent in each status.
+
+    Every message is logged, since a late one can split a period that earlier ones had merged.
+    """
+    books = Books(spark, source)
+    history = KeyedTable(spark, f"{target_folder(spark, target)}/order_status_history", ["order_id"])
+    facts = ("order_id", "order_status", "status_updated_at", "change_id")
+    messages = ORDERS.messages(books).select(*facts).distinct()
+    versions = LogTable(spark, f"{history.path}_inputs", initial=ORDERS.stored(books).select(*facts))
+    versions.append_new(messages, "change_id")
+    if history.exists():
+        touched = attach(versions.read(), messages.select("order_id").distinct(), "order_id", "left_semi")
+        history.upsert(changes.order_status_history(touched))
+    else:
+        history.replace(changes.order_status_history(versions.read()))
+    return history.read()
 
 
 def _verdict_table(books: Books, folder: str) -> KeyedTable:
@@ -149,7 +162,7 @@ class _Revision:
 
     def records_of(self, orders: DataFrame) -> DataFrame:
         """All records of the touched `orders`, with the batch applied."""
-        stored = self._table.read().join(orders, "order_id", "left_semi")
+        stored = attach(self._table.read(), orders, "order_id", "left_semi")
         return stored.join(self.pending.rows, self._key, "left_anti").unionByName(self.pending.rows)
 
 
@@ -163,7 +176,7 @@ def _refresh(verdicts: KeyedTable, books: Books) -> None:
     revisions = side_by_side(books.spark, prepare).values()
     touched = materialise(union_all(revision.touched_orders() for revision in revisions).distinct())
     orders, payments, shipping = (revision.records_of(touched) for revision in revisions)
-    refunds = books.refunds.join(touched, "order_id", "left_semi")
+    refunds = attach(books.refunds, touched, "order_id", "left_semi")
     verdicts.upsert(order_revenue(order_ledger(orders, payments_deduplicated(payments), refunds, shipping)))
     for revision in revisions:
         revision.pending.commit()

@@ -1,12 +1,14 @@
-"""Every job that has a SQL definition returns exactly what that says."""
+"""Every job that has a SQL definition returns exactly what that says, on three very different inputs."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyward.definitions import defined_names
 from tallyward.jobs import JOBS
-from tallyward.session import session_settings
+from tallyward.operators.skew import HOT_KEY_SETTING
 from tests.compare import assert_as_defined
 
 DEFINED = [name for name in JOBS if name in defined_names()]
@@ -14,27 +16,40 @@ DEFINED = [name for name in JOBS if name in defined_names()]
 # The other jobs that return rows even without input: the bridge as a view, and one row per profiled column.
 FIXED_LENGTHS = {"publish_as_view": 10, "approx_feed_profile": 32}
 
-# A zone with daylight saving, and the joins that large inputs get.
-AWKWARD_SESSION = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# A zone with daylight saving, and the joins and hot-key routes that large inputs get.
+AWKWARD_SESSION = {
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    HOT_KEY_SETTING: "3",
+}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, data_dir, name):
-    source = str(data_dir / "sf0.001")
-    assert_as_defined(JOBS[name](spark, source), source, name)
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+def comparisons(request, spark, data_dir, messy, feeds):
+    """Compares the selected jobs several at a time, as a job this small leaves most cores idle."""
+    source = {"sample": str(data_dir / "sf0.001"), "messy": messy, "empty": feeds()}[request.param]
+    settings = AWKWARD_SESSION if request.param == "messy" else {}
+
+    def compare(name):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        assert_as_defined(JOBS[name](session, source), source, name)
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = [case["name"] for case in cases if case["comparisons"] == request.param]
+    batches, streams = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
+    yield {name: (streams if name.startswith("stream_") else batches).submit(compare, name) for name in selected}
+    for pool in (batches, streams):
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_messy_feeds_with_hot_keys(spark, messy, hot_keys, name):
-    with session_settings(spark, AWKWARD_SESSION):
-        assert_as_defined(JOBS[name](spark, messy), messy, name)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_feeds(spark, feeds, name):
-    source = feeds()
-    result = JOBS[name](spark, source)
-    if name in DEFINED:
-        assert_as_defined(result, source, name)
-    else:
-        assert result.count() == FIXED_LENGTHS.get(name, 0)
+def test_job_matches_its_definition(comparisons, name):
+    comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED])
+def test_other_jobs_accept_empty_feeds(spark, feeds, name):
+    assert JOBS[name](spark, feeds()).count() == FIXED_LENGTHS.get(name, 0)

@@ -22,7 +22,14 @@ LIVE_FEEDS = ("raw_order_changes", "raw_shipping_changes", "payment_webhooks")
 
 
 @pytest.mark.parametrize(
-    "name", ["merge_payment_webhooks", "merge_order_changes", "merge_shipping_changes", "refresh_order_revenue"]
+    "name",
+    [
+        "merge_payment_webhooks",
+        "merge_order_changes",
+        "merge_shipping_changes",
+        "order_status_history",
+        "refresh_order_revenue",
+    ],
 )
 def test_shuffled_and_repeated_batches_end_like_one(spark, feeds, target, name):
     tables, draw = messy_tables(seed=2), random.Random(2)
