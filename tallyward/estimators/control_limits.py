@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.times import day_of
+from tallyward.operators.joins import join_orders
 from tallyward.operators.ledger import charged
 from tallyward.operators.payments import of_settlement, succeeded
 from tallyward.operators.wrong_charges import UNFULFILLED_STATUSES
@@ -59,8 +60,7 @@ def leakage_control_limits(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
     leaks = F.col("order_status").isin(*UNFULFILLED_STATUSES) | (F.col("successes") > 1)
     days = (
-        orders.where(F.col("ordered_at").isNotNull())
-        .join(settlements.where(charged()), "order_id")
+        join_orders(orders.where(F.col("ordered_at").isNotNull()), settlements.where(charged()), "inner")
         .groupBy("currency", F.unix_date(day_of("ordered_at")).alias("order_date"))
         .agg(F.count("*").alias("charged_orders"), F.count_if(leaks).alias("leaking_orders"))
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.frames import union_all
 from tallyward.operators.audits import TARIFF_FIXED_FEE, TARIFF_RATE
-from tallyward.operators.skew import attach
+from tallyward.operators.joins import attach
 from tallyward.sources.workspace import materialise
 
 # How far the mean error may stay above the least possible: a share of it, plus an amount of money.
@@ -54,7 +54,7 @@ def best_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
 
 
 def _step(cells: pd.DataFrame) -> pd.DataFrame:
-    """Judge one group's latest line by its cells and, unless it is good enough, add a better one."""
+    """Measure one group's latest line by its cells and, unless it is good enough, add a better one."""
     weight, residual = cells["payments"].to_numpy(float), cells["residual"].to_numpy()
     error = float(np.average(np.abs(residual), weights=weight))
     slope, intercept, floor = best_line(cells["amount"].to_numpy(), residual, weight)

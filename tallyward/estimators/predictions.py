@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tallyward.estimators.linear import Features, fit_mean, fit_probability
 from tallyward.functions.frames import first_per_key
 from tallyward.functions.times import SECONDS_PER_HOUR, day_of, hours_between
+from tallyward.operators.joins import attach, join_orders
 from tallyward.operators.ledger import completed
 from tallyward.operators.payments import failed, succeeded
-from tallyward.operators.skew import attach
 from tallyward.sources.workspace import materialise
 
 # A longer wait from order to delivery is taken for a corrupted time and treated as unknown.
@@ -62,7 +62,7 @@ def refund_risk_model(sales: DataFrame, refunds: DataFrame, cutoff: date) -> Dat
     refunded = refunds.where(completed()).select("order_id").distinct().withColumn("refunded", F.lit(True))
     paid = first_per_key(sales.where(F.col("paid_at").isNotNull()), ["order_id"], [F.col("shipment_id")])
     sold = materialise(
-        paid.join(refunded, "order_id", "left").select(
+        join_orders(paid, refunded).select(
             "order_id",
             F.col("refunded").isNotNull().alias("refunded"),
             "paid_at",

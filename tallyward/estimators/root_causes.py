@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.frames import as_rows, band_label, named
 from tallyward.functions.money import as_total, or_zero, ratio, total_or_zero
 from tallyward.functions.times import month_label, month_of
+from tallyward.operators.joins import join_orders
 from tallyward.operators.ledger import charged, refunds_per_order
 from tallyward.operators.payments import of_settlement, succeeded
 from tallyward.operators.policy import (
@@ -46,12 +47,9 @@ def _charged_orders(orders: DataFrame, payments: DataFrame, refunds: DataFrame,
         F.min("shipped_at").alias("shipped_at"),
         F.min("delivered_at").alias("delivered_at"),
     )
-    return (
-        orders.join(settlements.where(charged()), "order_id")
-        .join(refunds_per_order(refunds), "order_id", "left")
-        .join(shipments, "order_id", "left")
-        .withColumn("revenue_category", verdict(STANDARD))
-    )
+    paid = join_orders(orders, settlements.where(charged()), "inner")
+    facts = join_orders(join_orders(paid, refunds_per_order(refunds)), shipments)
+    return facts.withColumn("revenue_category", verdict(STANDARD))
 
 
 def _segments(charged_orders: DataFrame, max_depth: int) -> DataFrame:

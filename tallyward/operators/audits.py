@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.frames import as_rows
 from tallyward.functions.money import as_total, total_or_zero
+from tallyward.operators.joins import attach
 from tallyward.operators.ledger import charged, completed, has_settlement, with_settlement
 from tallyward.operators.sequences import OrderedGroups
-from tallyward.operators.skew import attach
 
 # The gateway's published tariff: a share of the amount plus a fixed fee per settlement.
 TARIFF_RATE = Decimal("0.029")

@@ -34,7 +34,7 @@ def _restore(count: Column) -> tuple[Column, Column]:
 def repair_timestamp_units(export: DataFrame) -> DataFrame:
     """Each distinct exported order with its restored times, their units, and whether it is beyond repair.
 
-    The two counts are judged separately, as the unit can differ within a row. A missing count is no fault.
+    The two counts are treated separately, as the unit can differ within a row. A missing count is no fault.
     """
     created_at, created_unit = _restore(F.col("created_epoch"))
     updated_at, updated_unit = _restore(F.col("updated_epoch"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.frames import as_rows, named, union_all
 from tallyward.functions.money import as_total, or_zero, total, total_or_zero
+from tallyward.operators.joins import join_orders
 from tallyward.operators.payments import of_settlement, succeeded
 from tallyward.operators.policy import CANCELLED_BUT_CHARGED, CHARGED_NOT_SHIPPED, PLACED_BUT_CHARGED, recognisable
 
@@ -130,7 +131,7 @@ def bridge_by_order(revenue: DataFrame, payments: DataFrame) -> DataFrame:
             or_zero(of_settlement("payment_amount")).alias("settled_total"),
         )
     )
-    judged = revenue.groupBy("order_id").agg(
+    classified = revenue.groupBy("order_id").agg(
         F.count("*").alias("ledger_rows"),
         total("payment_amount", where=~recognisable()).alias("written_off"),
         total("refund_amount", where=recognisable()).alias("refunded"),
@@ -138,7 +139,7 @@ def bridge_by_order(revenue: DataFrame, payments: DataFrame) -> DataFrame:
     )
     written_off, refunded, recognised = map(or_zero, ("written_off", "refunded", "recognised"))
     ledger_rows = F.col("ledger_rows")
-    return logged.join(judged, "order_id", "left").select(
+    return join_orders(logged, classified).select(
         "order_id",
         "gateway_total",
         as_total(_duplicates()).alias("duplicate_webhooks"),

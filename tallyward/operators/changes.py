@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.frames import first_per_key
 from tallyward.operators.sequences import OrderedGroups
 from tallyward.operators.staging import stg_orders, stg_payments, stg_shipping
-from tallyward.operators.webhooks import accepted_deliveries, judge_deliveries
+from tallyward.operators.webhooks import accepted_deliveries, validate_deliveries
 
 _SHIPMENT_FACTS = ("order_id", "carrier", "shipping_cost", "shipment_status", "shipped_at", "delivered_at")
 
@@ -41,7 +41,7 @@ def payment_versions(raw_payments: DataFrame) -> DataFrame:
 
 def webhook_versions(deliveries: DataFrame) -> DataFrame:
     """The accepted webhooks in the same shape, with their `delivery_id`."""
-    return accepted_deliveries(judge_deliveries(deliveries)).drop("issuer_region", "received_at")
+    return accepted_deliveries(validate_deliveries(deliveries)).drop("issuer_region", "received_at")
 
 
 def merge_payments(versions: DataFrame) -> DataFrame:

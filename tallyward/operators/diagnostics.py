@@ -12,8 +12,8 @@ from tallyward.functions.frames import as_rows, union_all
 from tallyward.functions.money import ratio, total, total_or_zero
 from tallyward.functions.times import month_of, week_of
 from tallyward.operators.checks import check_timestamp_order, updated_before_created
+from tallyward.operators.joins import attach, fan_out, join_orders
 from tallyward.operators.ledger import charged, has_settlement, order_cash, still_held, with_settlement
-from tallyward.operators.skew import attach, fan_out
 
 
 def source_preview(feed: DataFrame, key: str, n: int = 20) -> DataFrame:
@@ -133,11 +133,8 @@ def feed_anomalies(orders: DataFrame, settled: DataFrame, shipping: DataFrame) -
         "cancelled_charged_no_shipment": (F.col("order_status") == "cancelled") & charged() & no_shipment,
         "never_charged": ~charged(),
     }
-    counts = (
-        with_settlement(orders, settled)
-        .join(shipments, "order_id", "left")
-        .agg(*(F.count_if(condition).alias(name) for name, condition in anomalies.items()))
-    )
+    per_order = join_orders(with_settlement(orders, settled), shipments)
+    counts = per_order.agg(*(F.count_if(condition).alias(name) for name, condition in anomalies.items()))
     return counts.select(as_rows({"anomaly": name, "orders": F.col(name)} for name in anomalies))
 
 

@@ -1,7 +1,7 @@
-"""Joins that stay balanced when a few keys hold a large share of the rows.
+"""Joins between the feeds that stay balanced when a few keys hold a large share of the rows.
 
-Most joins in this library follow an aggregation to one row per order and cannot be skewed. These are for the
-ones that must keep every row of a feed. Adaptive execution does not rescue them: it cannot split the optional
+Most follow an aggregation per order and cannot be skewed; they use `join_orders`. `attach` and `fan_out` are for
+those that must keep every row of a feed. Adaptive execution does not rescue them: it cannot split the optional
 side of an outer join, nor a join that reuses the partitioning of an aggregate.
 
 Hot keys are recognised from a sample. The sample only chooses the route that a key's rows take; every row is
@@ -24,6 +24,15 @@ _SAMPLED_ROWS_PER_HOT_KEY = 50
 _BYTES_PER_ROW = 32
 
 
+def join_orders(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
+    """Join two frames that are already reduced per order.
+
+    Both grow with the number of orders, so neither is broadcast, however small its compressed files make it
+    look. A sort-merge join can spill, and reuses the partitioning that the aggregation left behind.
+    """
+    return left.join(right.hint("merge"), "order_id", how)
+
+
 def find_hot_keys(rows: DataFrame, key: Column) -> Column | None:
     """A condition that holds for the rows of hot keys, null included, or None if no key is hot.
 
@@ -66,6 +75,6 @@ def fan_out(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     children = children.where(F.col(key).isNotNull())
     hot = find_hot_keys(children, F.col(key))
     if hot is None:
-        return parents.join(children, key, "left")
-    ordinary = parents.where(~hot).join(children.where(~hot), key, "left")
+        return parents.join(children.hint("merge"), key, "left")
+    ordinary = parents.where(~hot).join(children.where(~hot).hint("merge"), key, "left")
     return ordinary.unionByName(children.where(hot).join(F.broadcast(parents.where(hot)), key))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.money import as_total, or_zero, total
-from tallyward.operators.skew import fan_out
+from tallyward.operators.joins import fan_out, join_orders
 
 LEDGER_COLUMNS = (
     "order_id",
@@ -68,13 +68,13 @@ def with_settlement(orders: DataFrame, settled: DataFrame) -> DataFrame:
         "gateway_fee",
         F.col("processed_at").alias("paid_at"),
     )
-    return orders.join(settlement, "order_id", "left")
+    return join_orders(orders, settlement)
 
 
 def order_cash(orders: DataFrame, settled: DataFrame, refunds: DataFrame) -> DataFrame:
     """One row per order with its settlement and its refund total, which is 0 if there is none."""
     refunded = refunds_per_order(refunds).withColumnRenamed("first_refunded_at", "refunded_at")
-    cash = with_settlement(orders, settled).join(refunded, "order_id", "left")
+    cash = join_orders(with_settlement(orders, settled), refunded)
     return cash.withColumn("refund_amount", or_zero("refund_amount"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.frames import first_per_key
 from tallyward.functions.money import or_zero, percent, ratio, rounded_quotient, total, total_or_zero
-from tallyward.operators.skew import attach
+from tallyward.operators.joins import attach, join_orders
 
 SETTLEMENT_COLUMNS = (
     "payment_id",
@@ -73,7 +73,7 @@ def with_attempts(orders: DataFrame, payments: DataFrame, *more: Column) -> Data
         .when(F.col("total_attempts") > 0, ALL_FAILED)
         .otherwise(NO_ATTEMPT)
     )
-    counted = orders.join(per_order, "order_id", "left").withColumns({name: or_zero(name) for name in counts})
+    counted = join_orders(orders, per_order).withColumns({name: or_zero(name) for name in counts})
     return counted.withColumn("attempt_outcome", outcome)
 
 
@@ -173,8 +173,7 @@ def unrecovered_by_issuer_region(deliveries: DataFrame, payments: DataFrame) ->
     )
     paid_before = payments.where(succeeded()).select("order_id").distinct().withColumn("paid_before", F.lit(True))
     return (
-        per_order.where(F.col("failures") > 0)
-        .join(paid_before, "order_id", "left")
+        join_orders(per_order.where(F.col("failures") > 0), paid_before)
         .groupBy("issuer_region")
         .agg(*_failure_counts((F.col("successes") == 0) & F.col("paid_before").isNull()))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.frames import as_rows, named, union_all
 from tallyward.functions.money import as_total, or_zero, percent, ratio, total, total_or_zero
 from tallyward.functions.times import day_of, month_of, months_apart
+from tallyward.operators.joins import join_orders
 from tallyward.operators.ledger import completed
 from tallyward.operators.policy import recognisable
 
@@ -32,7 +33,7 @@ def _sales_with_refunds(revenue: DataFrame, refunds: DataFrame, *by: str) -> Dat
         .agg(F.count("*").alias("refunds"), total("refund_amount").alias("refunded"))
         .withColumn("nth_day", F.row_number().over(Window.partitionBy("order_id").orderBy("booked_on")))
     )
-    return sales.join(refund_days, "order_id", "left").select(
+    return join_orders(sales, refund_days).select(
         *by,
         "sale_month",
         "booked_on",

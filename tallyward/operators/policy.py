@@ -87,8 +87,8 @@ def verdict(policy: Policy) -> Column:
 
 def order_revenue(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The ledger with each row's verdict and recognised amount: payment less refunds, or 0 if not recognisable."""
-    judged = ledger.withColumn("revenue_category", verdict(policy))
-    return judged.withColumn("recognised_revenue", or_zero(F.when(recognisable(), still_held())))
+    classified = ledger.withColumn("revenue_category", verdict(policy))
+    return classified.withColumn("recognised_revenue", or_zero(F.when(recognisable(), still_held())))
 
 
 def policy_comparison(ledger: DataFrame, policy_a: Policy = STRICT, policy_b: Policy = STANDARD) -> DataFrame:
@@ -136,12 +136,12 @@ def policy_scenarios(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     fallback = {"revenue_category": RECOGNISABLE, "last": True, "test": blank, "value": blank}
     all_rules = union_all([written, rules.select("policy_name", *named(fallback)).distinct()])
 
-    judged = (
+    classified = (
         passed.join(all_rules, ["last", "test", "value"])
         .groupBy("policy_name", *profiles.columns)
         .agg(F.min_by("revenue_category", F.struct("last", "rule_order")).alias("revenue_category"))
     )
-    return judged.groupBy("policy_name", "currency", "revenue_category").agg(
+    return classified.groupBy("policy_name", "currency", "revenue_category").agg(
         F.sum("orders").alias("orders"),
         total_or_zero("cash").alias("cash_collected"),
         total_or_zero("net", where=recognisable()).alias("recognised"),

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.checks import unexpected
+from tallyward.operators.joins import attach
 from tallyward.operators.quality import CURRENCIES, ORDER_STATUSES, PAYMENT_STATUSES
-from tallyward.operators.skew import attach
 from tallyward.sources.workspace import materialise
 
 CLEAN, REPEAT = "clean", "repeat"
@@ -57,8 +57,8 @@ def _split(rows: DataFrame, row_id: str, per_order: DataFrame, faults: Mapping[s
     Only ids are shuffled to find the exceptions. Those are normally few enough to be brought to the rows, so the
     bulk of the feed goes from the scan straight to its clean table.
     """
-    judged = attach(rows, per_order, "order_id").groupBy("order_id", row_id, _disposition(faults))
-    counted = judged.agg(F.count("*").alias("copies")).drop("order_id")
+    classified = attach(rows, per_order, "order_id").groupBy("order_id", row_id, _disposition(faults))
+    counted = classified.agg(F.count("*").alias("copies")).drop("order_id")
     exceptions = materialise(counted.where(~_is_clean() | (F.col("copies") > 1)))
     flagged = materialise(attach(rows, exceptions, row_id, "inner").distinct())
     first_copies = flagged.where(_is_clean()).select(*rows.columns)
@@ -74,8 +74,8 @@ def split_orders(orders: DataFrame) -> Split:
         "missing_value": _lacks("order_id", "order_amount"),
         "unknown_value": unexpected("order_status", ORDER_STATUSES) | unexpected("currency", CURRENCIES),
     }
-    judged = orders.select("*", _disposition(faults))
-    return Split(clean=judged.where(_is_clean()).drop("disposition"), quarantined=judged.where(~_is_clean()))
+    classified = orders.select("*", _disposition(faults))
+    return Split(clean=classified.where(_is_clean()).drop("disposition"), quarantined=classified.where(~_is_clean()))
 
 
 def _clean_orders(orders: DataFrame) -> DataFrame:

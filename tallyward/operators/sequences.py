@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyward.functions.money import or_zero
-from tallyward.operators.skew import find_hot_keys
+from tallyward.operators.joins import find_hot_keys
 from tallyward.sources.workspace import materialise
 
 

@@ -1,6 +1,6 @@
 """Staging: one spelling for codes and unambiguous column names.
 
-Staging never filters, trims, joins or judges, so every defect of a feed stays visible to the checks. The
+Staging never filters, trims, joins or classifies, so every defect of a feed stays visible to the checks. The
 functions work on streams too; `keep` names further columns to pass through, such as a message number.
 """
 

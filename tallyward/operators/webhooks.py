@@ -32,7 +32,7 @@ _TIME = (r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z", "
 _TYPED_MEMBERS = {"amount": _AMOUNT, "gateway_fee": _AMOUNT, "attempted_at": _TIME, "processed_at": _TIME}
 
 _OBJECT = ", ".join(f"{name}: string" for name in (*MEMBERS, "body_seal"))
-_SEALED_SCHEMA = f"pair array<struct<{_OBJECT}>>, damaged string"
+_SEALED_SCHEMA = f"parts array<struct<{_OBJECT}>>, damaged string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
@@ -40,18 +40,24 @@ def _with_members(deliveries: DataFrame) -> DataFrame:
     """Add `members`, which is null unless the body is exactly one JSON object.
 
     `from_json` stops at the end of the first value and overlooks anything after it. So the body is parsed as
-    the first element of a pair whose second holds the body's own hash. That seal turns up in second and last
-    place only if the body ended where it should. `damaged` tells when the parser skipped over an error.
+    the middle of an array, between two seals that hold its own hash. Both turn up in their places only if the
+    body ended where it should. `damaged` tells when the parser skipped over an error.
     """
-    seal = F.xxhash64("body").cast("string")
-    sealed = F.concat(F.lit('{"pair":['), "body", F.lit(',{"body_seal":"'), seal, F.lit('"}]}'))
-    pair = F.col("parsed.pair")
-    intact = F.col("parsed.damaged").isNull() & (F.array_size(pair) == 2) & (F.get(pair, 1)["body_seal"] == seal)
+    digest = F.xxhash64("body").cast("string")
+    seal = F.concat(F.lit('{"body_seal":"'), digest, F.lit('"}'))
+    sealed = F.concat(F.lit('{"parts":['), seal, F.lit(","), "body", F.lit(","), seal, F.lit("]}"))
+    first, middle, last = (F.get("parsed.parts", index) for index in range(3))
+    intact = (
+        F.isnull("parsed.damaged")
+        & (F.array_size("parsed.parts") == 3)
+        & (first["body_seal"] == digest)
+        & (last["body_seal"] == digest)
+    )
     parsed = with_columns_once(deliveries, {"parsed": F.from_json(sealed, _SEALED_SCHEMA, _STRICT_JSON)})
-    return with_columns_once(parsed, {"members": F.when(intact, F.get(pair, 0))})
+    return with_columns_once(parsed, {"members": F.when(intact, middle)})
 
 
-def judge_deliveries(deliveries: DataFrame) -> DataFrame:
+def validate_deliveries(deliveries: DataFrame) -> DataFrame:
     """Every delivery with a verdict and, if accepted, its content as a staged payment with `issuer_region`.
 
     The verdict is `no_payment_id`, `malformed`, `bad_value` or `accepted`. No body can fail the job.
@@ -68,8 +74,8 @@ def judge_deliveries(deliveries: DataFrame) -> DataFrame:
         .when(unreadable, "bad_value")
         .otherwise(ACCEPTED)
     )
-    judged = with_columns_once(with_columns_once(_with_members(deliveries), sent | typed), {"verdict": verdict})
-    content = judged.withColumns({name: F.when(accepted(), F.col(name)) for name in MEMBERS})
+    validated = with_columns_once(with_columns_once(_with_members(deliveries), sent | typed), {"verdict": verdict})
+    content = validated.withColumns({name: F.when(accepted(), F.col(name)) for name in MEMBERS})
     return stg_payments(content, "issuer_region", "delivery_id", "received_at", "verdict", "body")
 
 
@@ -77,11 +83,12 @@ def accepted() -> Column:
     return F.col("verdict") == ACCEPTED
 
 
-def accepted_deliveries(judged: DataFrame) -> DataFrame:
-    """The staged payment attempts that the judged deliveries carry."""
-    return judged.where(accepted()).drop("verdict", "body")
+def accepted_deliveries(validated: DataFrame) -> DataFrame:
+    """The staged payment attempts that the validated deliveries carry."""
+    return validated.where(accepted()).drop("verdict", "body")
 
 
-def rejected_deliveries(judged: DataFrame) -> DataFrame:
+def rejected_deliveries(validated: DataFrame) -> DataFrame:
     """The other deliveries as they came, with their verdict."""
-    return judged.where(~accepted()).select("delivery_id", "payment_id", "order_id", "received_at", "body", "verdict")
+    envelope = ("delivery_id", "payment_id", "order_id", "received_at")
+    return validated.where(~accepted()).select(*envelope, "body", "verdict")

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 PERIOD_END = date(2024, 12, 31)
 
-# The moment at which freshness and open alerts are judged.
+# The moment at which freshness and open alerts are assessed.
 AS_OF = datetime(2025, 1, 4, 18)
 
 # Predictions learn from the first three quarters and are tried on the fourth.

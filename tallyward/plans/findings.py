@@ -64,7 +64,7 @@ def unrecovered_by_method(spark: SparkSession, source: str) -> DataFrame:
 def unrecovered_by_issuer_region(spark: SparkSession, source: str) -> DataFrame:
     """Show whether the orders that never managed to pay share an issuing region."""
     books = Books(spark, source)
-    deliveries = webhooks.accepted_deliveries(webhooks.judge_deliveries(books.feed("payment_webhooks")))
+    deliveries = webhooks.accepted_deliveries(webhooks.validate_deliveries(books.feed("payment_webhooks")))
     return payments.unrecovered_by_issuer_region(deliveries, books.payments)
 
 
@@ -110,7 +110,7 @@ def refund_reserve(spark: SparkSession, source: str, closing_month: date = PERIO
 
 
 def approx_refund_lag(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate how long refunds take after payment, to judge how long a period should stay open."""
+    """Estimate how long refunds take after payment, to decide how long a period should stay open."""
     books = Books(spark, source)
     return sketches.approx_refund_lag(books.orders, books.settled, books.refunds)
 

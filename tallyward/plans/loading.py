@@ -100,12 +100,12 @@ def repair_timestamp_units(spark: SparkSession, source: str, target: str | None
 
 def ingest_payment_webhooks(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the valid webhooks as staged payments, quarantine the others, and return each delivery's verdict."""
-    judged = webhooks.judge_deliveries(read_feed(spark, source, "payment_webhooks"))
+    validated = webhooks.validate_deliveries(read_feed(spark, source, "payment_webhooks"))
     # Bodies are parsed once, and only those that will be quarantined are written out again.
-    judged = materialise(judged.withColumn("body", F.when(~webhooks.accepted(), F.col("body"))))
+    validated = materialise(validated.withColumn("body", F.when(~webhooks.accepted(), F.col("body"))))
     folder = target_folder(spark, target)
-    accepted = sink_table(webhooks.accepted_deliveries(judged), "webhook_payments", folder)
-    rejected = sink_table(webhooks.rejected_deliveries(judged), "quarantine/payment_webhooks", folder)
+    accepted = sink_table(webhooks.accepted_deliveries(validated), "webhook_payments", folder)
+    rejected = sink_table(webhooks.rejected_deliveries(validated), "quarantine/payment_webhooks", folder)
     content = accepted.drop("delivery_id", "received_at").columns
     stored = union_all([accepted.withColumn("verdict", F.lit(webhooks.ACCEPTED)), rejected])
     return stored.select("delivery_id", "verdict", *content)

@@ -61,7 +61,7 @@ def order_revenue(spark: SparkSession, source: str, policy: Policy = STANDARD) -
 
 
 def order_revenue_strict(spark: SparkSession, source: str) -> DataFrame:
-    """Judge the orders under the strict policy, which writes off any that lacks a ship date."""
+    """Classify the orders under the strict policy, which writes off any that lacks a ship date."""
     return Books(spark, source, STRICT).revenue
 
 

@@ -2,7 +2,7 @@ WITH parsed AS (
     SELECT *, if(json_type(try_cast(body AS JSON)) = 'OBJECT', try_cast(body AS JSON), NULL) AS sent
     FROM payment_webhooks
 ),
-judged AS (
+validated AS (
     SELECT *,
            CASE WHEN payment_id IS NULL THEN 'no_payment_id'
                 WHEN sent IS NULL THEN 'malformed'
@@ -24,4 +24,4 @@ SELECT delivery_id, verdict, payment_id, order_id,
        (content ->> 'attempted_at')::TIMESTAMP AS attempted_at,
        (content ->> 'processed_at')::TIMESTAMP AS processed_at,
        content ->> 'issuer_region' AS issuer_region
-FROM judged
+FROM validated

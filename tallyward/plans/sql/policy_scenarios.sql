@@ -1,5 +1,5 @@
 -- uses: order_ledger
-WITH judged AS (
+WITH classified AS (
     SELECT policy_name, currency, payment_amount, refund_amount,
            ifnull(arg_min(revenue_category, rule_order) FILTER (
                CASE rule_test WHEN 'no_payment' THEN payment_amount IS NULL
@@ -16,5 +16,5 @@ WITH judged AS (
 )
 SELECT policy_name, currency, revenue_category, count(*) AS orders, ifnull(sum(payment_amount), 0) AS cash_collected,
        ifnull(sum(payment_amount - refund_amount) FILTER (revenue_category = 'recognisable'), 0) AS recognised
-FROM judged
+FROM classified
 GROUP BY ALL

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.frames import union_all
 from tallyward.operators import changes, periods
+from tallyward.operators.joins import attach
 from tallyward.operators.ledger import order_ledger
 from tallyward.operators.payments import payments_deduplicated
 from tallyward.operators.policy import order_revenue
-from tallyward.operators.skew import attach
 from tallyward.plans.books import Books
 from tallyward.session import side_by_side
 from tallyward.sources.tables import KeyedTable, LogTable
@@ -167,7 +167,7 @@ class _Revision:
 
 
 def _refresh(verdicts: KeyedTable, books: Books) -> None:
-    """Judge again the orders that the batch touches.
+    """Reclassify the orders that the batch touches.
 
     The inputs take effect after the verdicts. Until then they still show the order that a payment or shipment
     is leaving, so a run that is repeated after a stop revisits that order too.

@@ -15,8 +15,6 @@ T = TypeVar("T")
 
 # Results do not depend on any of these; they only make the jobs cheaper.
 RECOMMENDED_SETTINGS = {
-    # Joins on order_id skip both sorts when every measured partition of one side fits a hash table.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The reports share most of their generated code, but far more than the default of 100 classes.

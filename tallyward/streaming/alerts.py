@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import union_all
+from tallyward.operators.joins import attach
 from tallyward.operators.ledger import charged
 from tallyward.operators.payments import succeeded
-from tallyward.operators.skew import attach
 from tallyward.operators.staging import stg_orders, stg_payments
-from tallyward.operators.webhooks import judge_deliveries
+from tallyward.operators.webhooks import validate_deliveries
 from tallyward.operators.wrong_charges import PLACED_LIMIT_HOURS
 from tallyward.sources.workspace import cached
 from tallyward.streaming.runner import StreamJob
@@ -98,7 +98,7 @@ def stream_stuck_placed_alerts(
         )
     )
     payments = (
-        judge_deliveries(job.feed("payment_webhooks"))
+        validate_deliveries(job.feed("payment_webhooks"))
         .where(succeeded() & charged() & F.col("order_id").isNotNull())
         .select("order_id", F.col("processed_at").alias("paid_at"))
     )

@@ -9,7 +9,7 @@ from tallyward.functions.money import ratio
 from tallyward.functions.times import day_of, hour_of
 from tallyward.operators.payments import SETTLEMENT_COLUMNS, failed, of_settlement, succeeded
 from tallyward.operators.staging import stg_payments
-from tallyward.operators.webhooks import accepted, judge_deliveries
+from tallyward.operators.webhooks import accepted, validate_deliveries
 from tallyward.streaming.rollup import maintain_rollup
 from tallyward.streaming.runner import StreamJob
 
@@ -63,7 +63,7 @@ def stream_gateway_health(
     # An hour's rejected deliveries form one group, under a null attempt.
     is_attempt = F.col("attempt").isNotNull()
     per_attempt = (
-        judge_deliveries(job.feed("payment_webhooks"))
+        validate_deliveries(job.feed("payment_webhooks"))
         .groupBy(hour_of("received_at").alias("hour_start"), F.when(accepted(), F.col("payment_id")).alias("attempt"))
         .agg(F.count("*").alias("deliveries"), (F.count_if(failed()) > 0).cast("bigint").alias("failed_attempts"))
         .withColumn("attempts", is_attempt.cast("bigint"))

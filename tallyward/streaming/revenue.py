@@ -11,10 +11,10 @@ from tallyward.functions.frames import empty_like, named, union_all
 from tallyward.functions.money import as_total, or_zero, total, total_or_zero
 from tallyward.functions.times import EPOCH, moment, month_of
 from tallyward.operators.bridge import bridge_lines, verdict_amounts
+from tallyward.operators.joins import attach
 from tallyward.operators.ledger import charged, completed
 from tallyward.operators.payments import settlement_order, succeeded
 from tallyward.operators.policy import order_revenue
-from tallyward.operators.skew import attach
 from tallyward.operators.staging import stg_orders, stg_payments, stg_refunds, stg_shipping
 from tallyward.plans.books import Books
 from tallyward.sources.workspace import materialise
@@ -113,7 +113,7 @@ def _order_states(job: StreamJob) -> DataFrame:
 def _bridge_contributions(states: DataFrame) -> DataFrame:
     """What each order adds to the bridge: one row per kind of shipment, weighted by the ledger rows it stands for."""
     counts = [F.col("shipments")[index] for index in range(len(_EVIDENCE))]
-    # An order without shipments is judged like one with a single shipment that has no dates.
+    # An order without shipments is treated like one with a single shipment that has no dates.
     counts[0] = F.when(sum(counts) == 0, 1).otherwise(counts[0])
     kinds = (
         F.struct(

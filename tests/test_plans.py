@@ -35,6 +35,10 @@ def test_the_ledger_shuffles_each_feed_once_and_on_order_id(books, plan):
     assert re.findall(r"Exchange (\w+\(\w+)", plan(books.revenue)) == ["hashpartitioning(order_id"] * 4
 
 
+def test_no_feed_is_broadcast_even_if_it_looks_small(spark, messy, plan):
+    assert "Broadcast" not in plan(Books(spark, messy).monthly)
+
+
 def test_feeds_bucketed_by_order_need_no_shuffle(spark, books, messy, plan):
     spark.sql("CREATE DATABASE IF NOT EXISTS bucketed")
     for name, feed in books.stored_feeds().items():
@@ -67,5 +71,5 @@ def test_reports_evaluate_the_ledger_once_without_cross_joins_or_python(books, p
 
 
 def test_a_webhook_body_is_parsed_and_validated_once(books, plan):
-    explained = plan(webhooks.accepted_deliveries(webhooks.judge_deliveries(books.feed("payment_webhooks"))))
+    explained = plan(webhooks.accepted_deliveries(webhooks.validate_deliveries(books.feed("payment_webhooks"))))
     assert (explained.count("from_json"), explained.count("RLIKE")) == (1, 4)

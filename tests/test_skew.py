@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyward.operators.joins import HOT_KEY_SETTING, attach, fan_out, find_hot_keys
 from tallyward.operators.sequences import OrderedGroups
-from tallyward.operators.skew import HOT_KEY_SETTING, attach, fan_out, find_hot_keys
 from tallyward.session import session_settings
 from tests.compare import assert_same_rows, rows
 

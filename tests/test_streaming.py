@@ -7,6 +7,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -77,6 +78,12 @@ def test_with_an_interval_the_job_keeps_picking_up_files(spark, feeds, target):
     assert sorted(rows(job.result(), "order_id")) == [(7,), (8,)]
 
 
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, feeds, target):
+    payments.stream_settlement_dedup(spark, feeds(raw_payments=[payment(1, 7)]), target)
+    assert list(Path(target).rglob("*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_missing_feed_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FeedError, match="nothing to stream"):
         payments.stream_settlement_dedup(spark, str(tmp_path))

@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 import random
+import tempfile
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyward.sources import tables
 from tallyward.sources.tables import KeyedTable, LogTable, Table
-from tallyward.sources.workspace import CHECKPOINT_SETTING, materialise
+from tallyward.sources.workspace import CHECKPOINT_SETTING, materialise, scratch_folder
 from tests.compare import assert_same_rows
 from tests.stops import run_until
 
@@ -94,10 +96,14 @@ def test_upserts_and_deletes_behave_like_a_dictionary_across_compactions(spark,
     assert_same_rows(table.lookup(wanted), [(key, value) for key in (None, 3) for value in expected.get(key, [])])
 
 
-def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
-    stored = materialise(session.range(3))
+def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or tempfile.gettempdir()
+    stored = materialise(spark.range(3))
     assert stored.count() == 3
-    assert all(str(tmp_path) in file for file in stored.inputFiles())
+    assert all(f"{folder.rstrip('/')}/tallyward-" in file for file in stored.inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(cluster)

@@ -30,6 +30,7 @@ VERDICTS = {
     "{},{}": "malformed",
     "{}]": "malformed",
     "{},{}]": "malformed",
+    '{}],"parts":[{},{}': "malformed",
     "{} x": "malformed",
     "{'amount': '1.00'}": "malformed",
     '{"amount": "1.00",}': "malformed",
@@ -53,7 +54,7 @@ VERDICTS = {
 }
 
 
-def judge(spark, feeds, bodies):
+def verdicts_on(spark, feeds, bodies):
     source = feeds(payment_webhooks=[webhook(number, 1, 1, body) for number, body in enumerate(bodies)])
     return {bodies[n]: verdict for n, verdict in rows(ingest_payment_webhooks(spark, source), "delivery_id", "verdict")}
 
@@ -79,7 +80,7 @@ def verdict_by_hand(body):
 
 
 def test_known_cases(spark, feeds):
-    assert judge(spark, feeds, list(VERDICTS)) == VERDICTS
+    assert verdicts_on(spark, feeds, list(VERDICTS)) == VERDICTS
 
 
 def test_damaged_bodies(spark, feeds):
@@ -90,7 +91,7 @@ def test_damaged_bodies(spark, feeds):
         position = draw.randrange(len(intact) + 1)
         noise = draw.choice(["", *'{}[]",:\\ 09.-ex\n'])
         bodies.add(intact[:position] + noise + intact[position + draw.randrange(3) :])
-    assert judge(spark, feeds, sorted(bodies)) == {body: verdict_by_hand(body) for body in bodies}
+    assert verdicts_on(spark, feeds, sorted(bodies)) == {body: verdict_by_hand(body) for body in bodies}
 
 
 def test_rejected_deliveries_are_quarantined_with_their_body(spark, feeds, target):
