@@ -15,6 +15,7 @@ from tallyward.session import side_by_side
 from tallyward.sources.feeds import load_feed, read_feed, require_declared_columns
 from tallyward.sources.schemas import SCHEMAS, STORED_FEEDS
 from tallyward.sources.sinks import sink_table
+from tallyward.sources.tables import LogTable
 from tallyward.sources.workspace import materialise, target_folder
 
 # The time by which a load is verified: a wrong unit shows in its range, while row counts still match.
@@ -99,13 +100,22 @@ def repair_timestamp_units(spark: SparkSession, source: str, target: str | None
 
 
 def ingest_payment_webhooks(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the valid webhooks as staged payments, quarantine the others, and return each delivery's verdict."""
+    """Add the valid webhooks to a table of staged payments and the others to a quarantine, each delivery once.
+
+    The result is the verdict on every delivery taken in so far.
+    """
     validated = webhooks.validate_deliveries(read_feed(spark, source, "payment_webhooks"))
     # Bodies are parsed once, and only those that will be quarantined are written out again.
     validated = materialise(validated.withColumn("body", F.when(~webhooks.accepted(), F.col("body"))))
     folder = target_folder(spark, target)
-    accepted = sink_table(webhooks.accepted_deliveries(validated), "webhook_payments", folder)
-    rejected = sink_table(webhooks.rejected_deliveries(validated), "quarantine/payment_webhooks", folder)
+
+    def add_to(name: str, deliveries: DataFrame) -> DataFrame:
+        table = LogTable(spark, f"{folder}/{name}", initial=deliveries.limit(0))
+        table.append_new(deliveries, "delivery_id")
+        return table.read()
+
+    accepted = add_to("webhook_payments", webhooks.accepted_deliveries(validated))
+    rejected = add_to("quarantine/payment_webhooks", webhooks.rejected_deliveries(validated))
     content = accepted.drop("delivery_id", "received_at").columns
     stored = union_all([accepted.withColumn("verdict", F.lit(webhooks.ACCEPTED)), rejected])
     return stored.select("delivery_id", "verdict", *content)

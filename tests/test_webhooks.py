@@ -94,12 +94,10 @@ def test_damaged_bodies(spark, feeds):
     assert verdicts_on(spark, feeds, sorted(bodies)) == {body: verdict_by_hand(body) for body in bodies}
 
 
-def test_rejected_deliveries_are_quarantined_with_their_body(spark, feeds, target):
-    source = feeds(
-        payment_webhooks=[webhook(1, 1, 1, settlement_body()), webhook(2, 2, 1, "timed out"), webhook(3, None, 1, "{}")]
-    )
-    for _ in range(2):
-        ingest_payment_webhooks(spark, source, target)
+def test_overlapping_batches_store_and_quarantine_each_delivery_once(spark, feeds, target):
+    valid, broken = webhook(1, 1, 1, settlement_body()), webhook(2, 2, 1, "timed out")
+    for batch in ([valid, broken], [valid, webhook(3, None, 1, "{}")], [broken]):
+        ingest_payment_webhooks(spark, feeds(payment_webhooks=batch), target)
     assert rows(read_table(spark, target, "webhook_payments"), "delivery_id", "currency") == [(1, "USD")]
     assert sorted(rows(read_table(spark, target, "quarantine/payment_webhooks"), "delivery_id", "body", "verdict")) == [
         (2, "timed out", "malformed"),
