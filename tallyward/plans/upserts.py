@@ -158,11 +158,11 @@ class _Revision:
 
     def touched_orders(self) -> DataFrame:
         """The orders that the mentioned records belong to, and those that they belonged to before."""
-        return self._contenders.select("order_id")
+        return self._contenders.select("order_id").dropna()
 
     def records_of(self, orders: DataFrame) -> DataFrame:
         """All records of the touched `orders`, with the batch applied."""
-        stored = attach(self._table.read(), orders, "order_id", "left_semi")
+        stored = self._table.matching(orders)
         return stored.join(self.pending.rows, self._key, "left_anti").unionByName(self.pending.rows)
 
 

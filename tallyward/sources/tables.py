@@ -15,8 +15,6 @@ A table is its latest full version plus the deltas committed since. It has one w
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -182,8 +180,12 @@ class LogTable(Table):
         return pending.rows
 
     def append_new(self, rows: DataFrame, key: str) -> None:
-        """Append the rows whose key the table does not hold yet, which makes a repeated call harmless."""
-        self.append(rows.join(self.read(), key, "left_anti"))
+        """Append the rows whose key the table does not hold yet, which makes a repeated call harmless.
+
+        The table is narrowed to the new keys first, so that a small batch has it scanned rather than shuffled.
+        """
+        known = self.read().join(rows.select(key), key, "left_semi")
+        self.append(rows.join(known, key, "left_anti"))
 
 
 class KeyedTable(Table):
@@ -194,11 +196,15 @@ class KeyedTable(Table):
         self.key = list(key)
 
     def read(self) -> DataFrame:
-        return self._resolve(lambda rows: rows)
+        return self._resolve()
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in `keys`."""
-        return self._resolve(lambda rows: _match(rows, keys, self.key, "left_semi"))
+        return self._resolve(keys.select(*self.key))
+
+    def matching(self, values: DataFrame) -> DataFrame:
+        """The current rows that agree with some row of `values` in all its columns."""
+        return self._resolve(values)
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """Insert or replace the keys of `rows`, and drop those keys of `delete` that `rows` lacks."""
@@ -212,19 +218,25 @@ class KeyedTable(Table):
         pending = self._prepare_delta(delta, ".".join(self.key))
         return PendingWrite(pending.rows.where(~F.col("_deleted")).drop("_deleted"), pending.commit)
 
-    def _resolve(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _resolve(self, wanted: DataFrame | None = None) -> DataFrame:
+        def narrow(rows: DataFrame) -> DataFrame:
+            return rows if wanted is None else _match(rows, wanted, "left_semi")
+
         base, deltas = self._base_and_deltas()
         if not deltas:
             return narrow(base)
         schema = StructType([*base.schema, StructField("_deleted", BooleanType())])
-        changes = narrow(
-            union_all(self._scan([delta], schema).withColumn("_version", F.lit(delta.version)) for delta in deltas)
+        changes = union_all(
+            self._scan([delta], schema).withColumn("_version", F.lit(delta.version)) for delta in deltas
         )
-        untouched = _match(narrow(base), changes, self.key, "left_anti")
+        # Only the key may narrow the changes this early: a row that stopped matching must still hide its past.
+        by_key = wanted is None or wanted.columns == self.key
+        changes = narrow(changes) if by_key else changes
+        untouched = _match(narrow(base), changes.select(*self.key), "left_anti")
         if len(deltas) > 1:
-            newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-            changes = _match(changes, newest, newest.columns, "left_semi")
-        return untouched.unionByName(changes.where(~F.col("_deleted")).select(*base.columns))
+            changes = _match(changes, changes.groupBy(*self.key).agg(F.max("_version").alias("_version")), "left_semi")
+        current = changes.where(~F.col("_deleted")).select(*base.columns)
+        return untouched.unionByName(current if by_key else narrow(current))
 
 
 def open_table(spark: SparkSession, path: str) -> Table:
@@ -234,7 +246,7 @@ def open_table(spark: SparkSession, path: str) -> Table:
     return KeyedTable(spark, path, keys[0].split(".")) if any(keys) else table
 
 
-def _match(rows: DataFrame, keys: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
-    """Semi or anti join in which null is a key like any other."""
-    wanted = keys.select(*(F.col(name).alias(f"_key_{name}") for name in columns)).distinct()
-    return rows.join(wanted, reduce(and_, (F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in columns)), how)
+def _match(rows: DataFrame, values: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on all columns of `values`, in which null is a value like any other."""
+    wanted = values.toDF(*(f"_wanted_{name}" for name in values.columns)).distinct()
+    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in values.columns], how)

@@ -50,10 +50,11 @@ def stream_cancelled_charges(
         earlier_charges = paid.read()
         new_cancellations = cancelled.append(batch.where(F.isnull("payment_id")).select(*cancellations.columns))
         new_charges = paid.append(batch.where(F.isnotnull("payment_id")).select(*charges.columns))
-        found = attach(new_charges, cancelled.read().distinct(), "order_id", "inner").unionByName(
+        found = attach(new_charges, cancelled.read(), "order_id", "inner").unionByName(
             attach(earlier_charges, new_cancellations, "order_id", "inner")
         )
-        matches.append_new(_as_matches(found).distinct(), "payment_id")
+        with cached(_as_matches(found).distinct()) as distinct_matches:
+            matches.append_new(distinct_matches, "payment_id")
 
     job.run(matches=union_all([cancellations, charges]).writeStream.foreachBatch(apply))
     return matches.read()
@@ -113,7 +114,7 @@ def stream_stuck_placed_alerts(
         # Only minima and maxima are taken from the events, so a replayed batch changes nothing.
         touched = events.append(batch).select("order_id").distinct()
         with cached(attach(events.read(), touched, "order_id", "left_semi")) as history:
-            watched.upsert(_overstaying(history, limit_hours), delete=touched)
+            watched.upsert(_overstaying(history, limit_hours), delete=watched.lookup(touched))
         alerts.replace(watched.read().where(F.col("deadline") < events.read().agg(F.max("clock")).scalar()))
 
     job.run(alerts=news.writeStream.foreachBatch(apply))

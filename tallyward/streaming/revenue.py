@@ -17,7 +17,7 @@ from tallyward.operators.payments import settlement_order, succeeded
 from tallyward.operators.policy import order_revenue
 from tallyward.operators.staging import stg_orders, stg_payments, stg_refunds, stg_shipping
 from tallyward.plans.books import Books
-from tallyward.sources.workspace import materialise
+from tallyward.sources.workspace import cached, materialise
 from tallyward.streaming.rollup import maintain_rollup
 from tallyward.streaming.runner import StreamJob
 
@@ -47,7 +47,10 @@ def stream_refund_matching(
     journal = job.log_table("journal", like=_postings(empty_like(refunds), sales))
 
     def post(batch: DataFrame, _batch_id: int) -> None:
-        journal.append_new(_postings(batch, sales).distinct(), "refund_id")
+        # Narrowing the sales to the batch first lets them be scanned rather than shuffled.
+        refunded_sales = sales.join(batch.select("order_id").distinct(), "order_id", "left_semi")
+        with cached(_postings(batch, refunded_sales).distinct()) as postings:
+            journal.append_new(postings, "refund_id")
 
     job.run(journal=refunds.writeStream.foreachBatch(post))
     return journal.read()

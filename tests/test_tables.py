@@ -96,6 +96,13 @@ def test_upserts_and_deletes_behave_like_a_dictionary_across_compactions(spark,
     assert_same_rows(table.lookup(wanted), [(key, value) for key in (None, 3) for value in expected.get(key, [])])
 
 
+def test_matching_sees_a_row_only_under_its_current_value(spark, target):
+    table = KeyedTable(spark, target, ["key"], initial=pairs(spark, [(1, 10), (2, 10), (3, 20)]))
+    table.upsert(pairs(spark, [(1, 20), (3, 10), (4, 10)]))
+    table.upsert(pairs(spark, [(4, 30)]))
+    assert_same_rows(table.matching(pairs(spark, [(0, 10)]).select("value")), [(2, 10), (3, 10)])
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or tempfile.gettempdir()
     stored = materialise(spark.range(3))
