@@ -81,6 +81,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="tallyward", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
@@ -90,6 +91,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name, and return the exit status."""
     options = vars(build_parser().parse_args(argv))
     name, save, show, settings = (options.pop(key) for key in ("job", "save", "show", "conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -24,6 +24,7 @@ def _statements() -> dict[str, str]:
 
 
 def defined_names() -> list[str]:
+    """The jobs and intermediate results that have a statement."""
     return sorted(_statements())
 
 

@@ -45,6 +45,7 @@ def best_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
         intercept = np.quantile(rest, 0.5, weights=weight, method="inverted_cdf")
         return slope, float(intercept), float(np.average(np.abs(rest - intercept), weights=weight))
 
+    # A best line passes through two payments, and their amounts are at least a cent apart.
     high = 4 * float(np.abs(y).max()) / _SMALLEST_STEP
     low, precision = -high, 1e-7 / max(float(np.abs(x).max()), 1.0)
     while high - low > max(precision, 1e-14 * max(abs(low), abs(high))):
@@ -54,7 +55,12 @@ def best_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
 
 
 def _step(cells: pd.DataFrame) -> pd.DataFrame:
-    """Measure one group's latest line by its cells and, unless it is good enough, add a better one."""
+    """Measure one group's latest line by its cells and, unless it is good enough, add a better one.
+
+    A group in which all amounts are equal has no slope to find, and yields nothing.
+    """
+    if cells["lowest"].min() == cells["highest"].max():
+        return pd.DataFrame()
     weight, residual = cells["payments"].to_numpy(float), cells["residual"].to_numpy()
     error = float(np.average(np.abs(residual), weights=weight))
     slope, intercept, floor = best_line(cells["amount"].to_numpy(), residual, weight)
@@ -77,6 +83,7 @@ def _band(value: Column, unit: float) -> Column:
 
 
 def _try_lines(points: DataFrame) -> DataFrame:
+    """One pass over points that carry their group's lines so far, giving one row per group."""
     amount, payments = F.col("amount"), F.col("payments")
     residuals = F.zip_with("rates", "fixed", lambda rate, fixed: F.col("fee") - (rate * amount + fixed))
     residual = F.element_at("residuals", -1)
@@ -94,6 +101,8 @@ def _try_lines(points: DataFrame) -> DataFrame:
             F.sum(payments).alias("payments"),
             (F.sum(payments * amount) / F.sum(payments)).alias("amount"),
             (F.sum(payments * residual) / F.sum(payments)).alias("residual"),
+            F.min("payment_amount").alias("lowest"),
+            F.max("payment_amount").alias("highest"),
         )
     )
     return materialise(cells.drop("sides").groupBy("group").applyInPandas(_step, _STEP_SCHEMA))
@@ -101,6 +110,7 @@ def _try_lines(points: DataFrame) -> DataFrame:
 
 def fee_schedule_fit(settled: DataFrame) -> DataFrame:
     """Rate and fixed fee for each method and currency that has at least two different amounts."""
+    # As JSON, method and currency make one join key in which null is a value like any other.
     keys = settled.select("payment_method", "currency")
     points = materialise(
         settled.dropna(subset=["payment_amount", "gateway_fee"])
@@ -119,11 +129,9 @@ def fee_schedule_fit(settled: DataFrame) -> DataFrame:
     while not (unfinished := passes[-1].where(~F.col("done"))).isEmpty():
         passes.append(_try_lines(attach(points, unfinished.select("group", "rates", "fixed"), "group", "inner")))
 
-    spread = points.groupBy("group").agg((F.min("payment_amount") < F.max("payment_amount")).alias("has_slope"))
     return (
         union_all(passes)
-        .join(spread, "group")
-        .where(F.col("done") & F.col("has_slope"))
+        .where("done")
         .withColumn("group", F.from_json("group", keys.schema))
         .select(
             "group.*",

@@ -36,6 +36,7 @@ class Features:
     numbers: Mapping[str, Column]
 
     def columns(self) -> dict[str, Column]:
+        """All inputs in the form in which the model sees them, without nulls."""
         codes = {name: F.coalesce(F.trim(value.cast("string")), F.lit("")) for name, value in self.categories.items()}
         numbers = {name: F.coalesce(F.rint(value * 10) / 10, F.lit(0.0)) for name, value in self.numbers.items()}
         return codes | numbers

@@ -60,6 +60,7 @@ def check_bridge_balances(bridge: DataFrame, tolerance: Decimal = BALANCE_TOLERA
 
 
 def updated_before_created() -> Column:
+    """The mark of clock drift or of a replayed record. Equal times pass."""
     return F.col("status_updated_at") < F.col("ordered_at")
 
 

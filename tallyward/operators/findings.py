@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import as_rows, union_all
@@ -16,11 +16,13 @@ from tallyward.operators.duplicates import dedup_row_reconciliation, duplicate_p
 from tallyward.operators.ledger import charged, still_held
 from tallyward.operators.payments import ALL_FAILED, NO_ATTEMPT
 from tallyward.operators.policy import CANCELLED_BUT_CHARGED, NEVER_CHARGED, PLACED_BUT_CHARGED, recognisable
+from tallyward.sources.workspace import materialise
 
 
-def _share_of_report(amount: str) -> Column:
-    """A line's percentage of the column total, in a report already reduced to one line per code."""
-    return percent(amount, F.sum(amount).over(Window.partitionBy()))
+def _with_share(report: DataFrame, amount: str, name: str) -> DataFrame:
+    """Add each line's percentage of the total. The report is stored first, or the total would compute it again."""
+    lines = materialise(report)
+    return lines.withColumn("whole", lines.agg(total(amount)).scalar()).withColumn(name, percent(amount, "whole"))
 
 
 def leakage_summary(bridge: DataFrame) -> DataFrame:
@@ -37,11 +39,11 @@ def leakage_summary(bridge: DataFrame) -> DataFrame:
 
 def currency_exposure(bridge_by_currency: DataFrame) -> DataFrame:
     """Each currency's leakage rate and share of revenue. Even rates point to a defect in shared systems."""
-    return bridge_by_currency.select(
+    return _with_share(bridge_by_currency, "defensible_revenue", "revenue_share_pct").select(
         "currency",
         "defensible_revenue",
         percent("overstatement", "gateway_total").alias("overstatement_pct"),
-        _share_of_report("defensible_revenue").alias("revenue_share_pct"),
+        "revenue_share_pct",
     )
 
 
@@ -52,8 +54,8 @@ def status_rates(revenue: DataFrame) -> DataFrame:
         percent(F.count_if(charged()), F.count("*")).alias("charged_pct"),
         percent(total("refund_amount", where=charged()), total("payment_amount")).alias("returned_pct"),
     )
-    return per_status.select(
-        "order_status", _share_of_report("value").alias("value_share_pct"), "charged_pct", "returned_pct"
+    return _with_share(per_status, "value", "value_share_pct").select(
+        "order_status", "value_share_pct", "charged_pct", "returned_pct"
     )
 
 

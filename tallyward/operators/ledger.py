@@ -35,6 +35,7 @@ def completed() -> Column:
 
 
 def has_settlement() -> Column:
+    """The order has a successful payment, even if its amount is missing."""
     return F.col("payment_id").isNotNull()
 
 

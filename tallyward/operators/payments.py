@@ -28,10 +28,12 @@ RECOVERED = "recovered_after_retry"
 
 
 def succeeded() -> Column:
+    """The attempt settled. A status with stray blanks does not count; the checks report it."""
     return F.col("payment_status") == "succeeded"
 
 
 def failed() -> Column:
+    """The attempt was declined. A pending one has neither failed nor succeeded."""
     return F.col("payment_status") == "failed"
 
 

@@ -49,6 +49,7 @@ class Rule(NamedTuple):
     value: str | None = None
 
     def condition(self) -> Column:
+        """The test as a condition on a ledger row."""
         if isinstance(self.test, Column):
             return self.test
         if self.test == STATUS_TEST:
@@ -74,6 +75,7 @@ STRICT: Policy = (*STANDARD[:-1], Rule(CHARGED_NOT_SHIPPED, "no_ship_date"))
 
 
 def recognisable() -> Column:
+    """The ledger row counts as a sale."""
     return F.col("revenue_category") == RECOGNISABLE
 
 

@@ -49,6 +49,7 @@ class Check:
 
     @property
     def name(self) -> str:
+        """What the check is selected by, such as `stg_orders.order_id.unique`."""
         return f"{self.relation}.{self.column}.{self.check_type}"
 
 

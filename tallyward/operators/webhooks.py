@@ -80,6 +80,7 @@ def validate_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def accepted() -> Column:
+    """The delivery passed validation."""
     return F.col("verdict") == ACCEPTED
 
 

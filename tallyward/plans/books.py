@@ -56,14 +56,17 @@ class Books:
         return read_feed(self.spark, self.source, name)
 
     def stored_feeds(self) -> dict[str, DataFrame]:
+        """The four raw feeds by name."""
         return {name: self.feed(name) for name in STORED_FEEDS}
 
     def model(self, name: str) -> DataFrame:
+        """One of `MODELS`, by the name it is published under."""
         if name not in MODELS:
             raise ValueError(f"Unknown model {name!r}; expected one of {list(MODELS)}")
         return getattr(self, MODELS[name].attribute)
 
     def models(self, names: Iterable[str] = MODELS) -> dict[str, DataFrame]:
+        """Several of `MODELS` by name; all ten by default."""
         return {name: self.model(name) for name in names}
 
     def shared_by(self, names: Collection[str]) -> Books:
@@ -73,38 +76,47 @@ class Books:
 
     @cached_property
     def orders(self) -> DataFrame:
+        """One row per order."""
         return staging.stg_orders(self.feed("raw_orders"))
 
     @cached_property
     def payments(self) -> DataFrame:
+        """One row per payment attempt."""
         return staging.stg_payments(self.feed("raw_payments"))
 
     @cached_property
     def refunds(self) -> DataFrame:
+        """One row per refund, of any status."""
         return staging.stg_refunds(self.feed("raw_refunds"))
 
     @cached_property
     def shipping(self) -> DataFrame:
+        """One row per shipment."""
         return staging.stg_shipping(self.feed("raw_shipping"))
 
     @cached_property
     def settled(self) -> DataFrame:
+        """Each order's earliest successful payment."""
         return payments.payments_deduplicated(self.payments)
 
     @cached_property
     def attempts(self) -> DataFrame:
+        """One row per order with its attempt counts and their outcome."""
         return payments.order_attempts(self.orders, self.payments)
 
     @cached_property
     def cash(self) -> DataFrame:
+        """One row per order with its settlement and refund total."""
         return ledger.order_cash(self.orders, self.settled, self.refunds)
 
     @cached_property
     def ledger(self) -> DataFrame:
+        """One row per order and shipment, with settlement and refund total."""
         return ledger.order_ledger(self.orders, self.settled, self.refunds, self.shipping)
 
     @cached_property
     def revenue(self) -> DataFrame:
+        """The ledger with each row's verdict and recognised amount."""
         return order_revenue(self.ledger, self.policy)
 
     @cached_property
@@ -115,18 +127,22 @@ class Books:
 
     @cached_property
     def bridge(self) -> DataFrame:
+        """The ten lines from the gateway's total to defensible revenue and fees."""
         return bridge.revenue_bridge(self.revenue, self.payments, self.settled)
 
     @cached_property
     def bridge_by_currency(self) -> DataFrame:
+        """The bridge as one row per currency."""
         return bridge.revenue_bridge_by_currency(self.revenue, self.payments, self.settled)
 
     @cached_property
     def monthly(self) -> DataFrame:
+        """One row per month, with refunds as booked and as matched to their sale."""
         return periods.revenue_by_month(self.revenue, self.refunds)
 
     @cached_property
     def attempt_report(self) -> DataFrame:
+        """One row per outcome of the orders' payment attempts."""
         return payments.payment_attempts(self.attempts)
 
 

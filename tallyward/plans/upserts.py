@@ -38,12 +38,15 @@ class LiveFeed:
     merge: Callable[[DataFrame], DataFrame]
 
     def stored(self, books: Books) -> DataFrame:
+        """The stored feed in the shape of the merged table."""
         return self.stage_stored(books.feed(self.stored_feed))
 
     def messages(self, books: Books) -> DataFrame:
+        """The batch of messages in the same shape."""
         return self.stage_messages(books.feed(self.message_feed))
 
     def versions(self, books: Books) -> DataFrame:
+        """Both together, not yet merged."""
         return self.stored(books).unionByName(self.messages(books))
 
 

@@ -14,7 +14,7 @@ from tallyward.operators.bridge import bridge_lines, verdict_amounts
 from tallyward.operators.joins import attach
 from tallyward.operators.ledger import charged, completed
 from tallyward.operators.payments import settlement_order, succeeded
-from tallyward.operators.policy import order_revenue
+from tallyward.operators.policy import STANDARD, Policy, order_revenue
 from tallyward.operators.staging import stg_orders, stg_payments, stg_refunds, stg_shipping
 from tallyward.plans.books import Books
 from tallyward.sources.workspace import cached, materialise
@@ -34,11 +34,8 @@ def stream_refund_matching(
 ) -> DataFrame:
     """Post each arriving refund once to a journal, against the month of its sale as known when the job starts."""
     job = StreamJob("stream_refund_matching", spark, source, target, files_per_batch, interval)
-    sales = materialise(
-        Books(spark, source)
-        .sales.groupBy("order_id")
-        .agg(F.min(month_of("paid_at")).alias("sale_month"), F.lit(True).alias("recognised"))
-    )
+    sale_months = Books(spark, source).sales.select("order_id", month_of("paid_at").alias("sale_month"))
+    sales = materialise(sale_months.distinct()).withColumn("recognised", F.lit(True))
     refunds = (
         stg_refunds(job.feed("raw_refunds"))
         .where(completed())
@@ -73,8 +70,12 @@ def stream_revenue_bridge(
     target: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    policy: Policy = STANDARD,
 ) -> DataFrame:
-    """Keep the ten lines of the revenue bridge current while all four feeds stream in, in any order."""
+    """Keep the ten lines of the revenue bridge current while all four feeds stream in, in any order.
+
+    The policy may use the named rule tests only, and must stay the same for as long as the `target` is used.
+    """
     job = StreamJob("stream_revenue_bridge", spark, source, target, files_per_batch, interval)
 
     def present(totals: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def stream_revenue_bridge(
         settled = F.when(F.col("settled_amounts") > 0, F.col("settled_total"))
         return bridge_lines(totals.withColumn("settled_total", settled))
 
-    contributions = _bridge_contributions(_order_states(job))
+    contributions = _bridge_contributions(_order_states(job), policy)
     return maintain_rollup(job, contributions, key=["order_id"], by=[], present=present).orderBy("step")
 
 
@@ -113,11 +114,12 @@ def _order_states(job: StreamJob) -> DataFrame:
     )
 
 
-def _bridge_contributions(states: DataFrame) -> DataFrame:
+def _bridge_contributions(states: DataFrame, policy: Policy) -> DataFrame:
     """What each order adds to the bridge: one row per kind of shipment, weighted by the ledger rows it stands for."""
     counts = [F.col("shipments")[index] for index in range(len(_EVIDENCE))]
     # An order without shipments is treated like one with a single shipment that has no dates.
     counts[0] = F.when(sum(counts) == 0, 1).otherwise(counts[0])
+    # Rules only ask whether a time is missing, so any time can stand for one that is known.
     kinds = (
         F.struct(
             (count * F.col("orders")).alias("weight"),
@@ -138,4 +140,4 @@ def _bridge_contributions(states: DataFrame) -> DataFrame:
         "settled_total": as_total(F.when(once, F.col("payment_amount"))),
         "settled_amounts": (once & charged()).cast("bigint"),
     }
-    return order_revenue(ledger).select("order_id", *named(amounts))
+    return order_revenue(ledger, policy).select("order_id", *named(amounts))

@@ -36,15 +36,19 @@ class StreamJob:
         self._trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
 
     def feed(self, name: str) -> DataFrame:
+        """A raw feed as a stream."""
         return stream_feed(self.spark, self._source, name, self._files_per_batch)
 
     def table(self, name: str, initial: DataFrame) -> Table:
+        """A table that each batch replaces, and that reads as `initial` before the first."""
         return Table(self.spark, f"{self.folder}/{name}", initial)
 
     def keyed_table(self, name: str, key: Sequence[str], like: DataFrame) -> KeyedTable:
+        """A table for upserts, at first empty, with the columns of `like`."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", key, empty_like(like))
 
     def log_table(self, name: str, like: DataFrame) -> LogTable:
+        """A table for appends, at first empty, with the columns of `like`."""
         return LogTable(self.spark, f"{self.folder}/{name}", empty_like(like))
 
     def run(self, **writers: DataStreamWriter) -> None:

@@ -55,7 +55,7 @@ def test_the_bridge_reads_only_the_columns_it_needs(books, plan):
 
 REPORTS = {
     "bridge": lambda books: books.bridge,
-    "currency exposure": lambda books: findings.currency_exposure(books.bridge_by_currency),
+    "bridge by currency": lambda books: books.bridge_by_currency,
     "monthly growth": lambda books: periods.monthly_growth_distortion(books.monthly),
     "cohorts": lambda books: periods.refund_cohort_matrix(books.revenue, books.refunds),
     "scenarios": lambda books: policy.policy_scenarios(books.ledger, books.feed("recognition_rules")),
@@ -70,6 +70,11 @@ def test_reports_evaluate_the_ledger_once_without_cross_joins_or_python(books, p
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python", explained)
 
 
+def test_shares_of_a_total_need_neither_a_global_window_nor_a_second_ledger(books, plan):
+    for report in (findings.currency_exposure(books.bridge_by_currency), findings.status_rates(books.revenue)):
+        assert not re.search("Window|Cartesian|NestedLoop|Broadcast|Python|raw_", plan(report, "formatted"))
+
+
 def test_a_webhook_body_is_parsed_and_validated_once(books, plan):
     explained = plan(webhooks.accepted_deliveries(webhooks.validate_deliveries(books.feed("payment_webhooks"))))
     assert (explained.count("from_json"), explained.count("RLIKE")) == (1, 4)

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyward import STRICT, Books
 from tallyward.jobs import JOBS
 from tallyward.sources.feeds import FeedError
 from tallyward.sources.sinks import read_table
@@ -103,6 +104,11 @@ def test_the_bridge_forgets_a_settlement_that_is_displaced_by_one_without_amount
     assert_as_defined(revenue.stream_revenue_bridge(spark, source, target), source, "revenue_bridge")
 
 
+def test_the_streamed_bridge_follows_the_policy(spark, messy):
+    streamed = revenue.stream_revenue_bridge(spark, messy, policy=STRICT)
+    assert rows(streamed) == rows(Books(spark, messy, STRICT).bridge) != rows(Books(spark, messy).bridge)
+
+
 def test_the_life_of_an_alert(spark, feeds, target):
     source = feeds(
         raw_order_changes=[change(1, order(7, "placed", updated="2025-01-10"))],
