@@ -132,8 +132,7 @@ def order_status_history(spark: SparkSession, source: str, target: str | None =
     versions = LogTable(spark, f"{history.path}_inputs", initial=ORDERS.stored(books).select(*facts))
     versions.append_new(messages, "change_id")
     if history.exists():
-        touched = attach(versions.read(), messages.select("order_id").distinct(), "order_id", "left_semi")
-        history.upsert(changes.order_status_history(touched))
+        history.upsert(changes.order_status_history(versions.matching(messages.select("order_id"))))
     else:
         history.replace(changes.order_status_history(versions.read()))
     return history.read()

@@ -81,6 +81,10 @@ class Table:
         """The rows as they are now; later writes do not change the returned frame."""
         return self._base_and_deltas()[0]
 
+    def matching(self, values: DataFrame) -> DataFrame:
+        """The current rows that agree with some row of `values` in all its columns."""
+        return _narrow(self.read(), values)
+
     def replace(
         self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None, batch_id: int | None = None
     ) -> DataFrame:
@@ -147,9 +151,12 @@ class Table:
         self._marker(commit).create_empty_file()
         self._written.append(commit)
 
+    def _compacted(self) -> DataFrame:
+        return self.read()
+
     def _prepare_delta(self, rows: DataFrame, note: str = "") -> PendingWrite:
         if len(self._current()) > MAX_DELTAS:
-            self.replace(self.read())
+            self.replace(self._compacted())
         commit = self._stage(rows, DELTA, note)
         return PendingWrite(self._scan([commit], rows.schema), lambda: self._commit(commit))
 
@@ -184,8 +191,7 @@ class LogTable(Table):
 
         The table is narrowed to the new keys first, so that a small batch has it scanned rather than shuffled.
         """
-        known = self.read().join(rows.select(key), key, "left_semi")
-        self.append(rows.join(known, key, "left_anti"))
+        self.append(rows.join(self.matching(rows.select(key)), key, "left_anti"))
 
 
 class KeyedTable(Table):
@@ -203,7 +209,6 @@ class KeyedTable(Table):
         return self._resolve(keys.select(*self.key))
 
     def matching(self, values: DataFrame) -> DataFrame:
-        """The current rows that agree with some row of `values` in all its columns."""
         return self._resolve(values)
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
@@ -218,9 +223,12 @@ class KeyedTable(Table):
         pending = self._prepare_delta(delta, ".".join(self.key))
         return PendingWrite(pending.rows.where(~F.col("_deleted")).drop("_deleted"), pending.commit)
 
+    def _compacted(self) -> DataFrame:
+        return self.read().repartitionByRange(*self.key)
+
     def _resolve(self, wanted: DataFrame | None = None) -> DataFrame:
         def narrow(rows: DataFrame) -> DataFrame:
-            return rows if wanted is None else _match(rows, wanted, "left_semi")
+            return rows if wanted is None else _narrow(rows, wanted)
 
         base, deltas = self._base_and_deltas()
         if not deltas:
@@ -246,6 +254,17 @@ def open_table(spark: SparkSession, path: str) -> Table:
     return KeyedTable(spark, path, keys[0].split(".")) if any(keys) else table
 
 
+def _narrow(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """The rows that match `values`.
+
+    The lowest wanted value reaches the Parquet scan as a filter. Where ids rise over time, that skips the files
+    which are older than anything in a batch.
+    """
+    leading = values.columns[0]
+    recent = F.isnull(leading) | (F.col(leading) >= values.agg(F.min(leading)).scalar())
+    return _match(rows.where(recent), values, "left_semi")
+
+
 def _match(rows: DataFrame, values: DataFrame, how: str) -> DataFrame:
     """Semi or anti join on all columns of `values`, in which null is a value like any other."""
     wanted = values.toDF(*(f"_wanted_{name}" for name in values.columns)).distinct()

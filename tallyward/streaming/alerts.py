@@ -47,11 +47,11 @@ def stream_cancelled_charges(
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         # A replayed batch may store its sides twice, which the final deduplication absorbs.
-        earlier_charges = paid.read()
         new_cancellations = cancelled.append(batch.where(F.isnull("payment_id")).select(*cancellations.columns))
+        waiting_charges = paid.matching(new_cancellations.select("order_id"))
         new_charges = paid.append(batch.where(F.isnotnull("payment_id")).select(*charges.columns))
-        found = attach(new_charges, cancelled.read(), "order_id", "inner").unionByName(
-            attach(earlier_charges, new_cancellations, "order_id", "inner")
+        found = attach(waiting_charges, new_cancellations, "order_id", "inner").unionByName(
+            attach(new_charges, cancelled.matching(new_charges.select("order_id")), "order_id", "inner")
         )
         with cached(_as_matches(found).distinct()) as distinct_matches:
             matches.append_new(distinct_matches, "payment_id")
@@ -112,8 +112,8 @@ def stream_stuck_placed_alerts(
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         # Only minima and maxima are taken from the events, so a replayed batch changes nothing.
-        touched = events.append(batch).select("order_id").distinct()
-        with cached(attach(events.read(), touched, "order_id", "left_semi")) as history:
+        touched = events.append(batch).select("order_id")
+        with cached(events.matching(touched)) as history:
             watched.upsert(_overstaying(history, limit_hours), delete=watched.lookup(touched))
         alerts.replace(watched.read().where(F.col("deadline") < events.read().agg(F.max("clock")).scalar()))
 
