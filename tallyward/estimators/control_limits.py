@@ -10,8 +10,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions.joins import join_orders
 from tallyward.functions.times import day_of
-from tallyward.operators.joins import join_orders
 from tallyward.operators.ledger import charged
 from tallyward.operators.payments import of_settlement, succeeded
 from tallyward.operators.wrong_charges import UNFULFILLED_STATUSES

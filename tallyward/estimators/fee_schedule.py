@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import union_all
+from tallyward.functions.joins import attach
 from tallyward.operators.audits import TARIFF_FIXED_FEE, TARIFF_RATE
-from tallyward.operators.joins import attach
 from tallyward.sources.workspace import materialise
 
 # How far the mean error may stay above the least possible: a share of it, plus an amount of money.

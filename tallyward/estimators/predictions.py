@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyward.estimators.linear import Features, fit_mean, fit_probability
 from tallyward.functions.frames import first_per_key
+from tallyward.functions.joins import attach, join_orders
 from tallyward.functions.times import SECONDS_PER_HOUR, day_of, hours_between
-from tallyward.operators.joins import attach, join_orders
 from tallyward.operators.ledger import completed
 from tallyward.operators.payments import failed, succeeded
 from tallyward.sources.workspace import materialise

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import as_rows, band_label, named
+from tallyward.functions.joins import join_orders
 from tallyward.functions.money import as_total, or_zero, ratio, total_or_zero
 from tallyward.functions.times import month_label, month_of
-from tallyward.operators.joins import join_orders
 from tallyward.operators.ledger import charged, refunds_per_order
 from tallyward.operators.payments import of_settlement, succeeded
 from tallyward.operators.policy import (

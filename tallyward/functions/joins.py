@@ -1,8 +1,8 @@
 """Joins between the feeds that stay balanced when a few keys hold a large share of the rows.
 
-Most follow an aggregation per order and cannot be skewed; they use `join_orders`. `attach` and `fan_out` are for
-those that must keep every row of a feed. Adaptive execution does not rescue them: it cannot split the optional
-side of an outer join, nor a join that reuses the partitioning of an aggregate.
+Most follow an aggregation per order and cannot be skewed; they use `join_orders`. The others must keep every
+row of a feed. Adaptive execution does not rescue them: it cannot split the optional side of an outer join, nor a
+join that reuses the partitioning of an aggregate.
 
 Hot keys are recognised from a sample. The sample only chooses the route that a key's rows take; every row is
 processed either way, and the result is the same.
@@ -78,3 +78,21 @@ def fan_out(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
         return parents.join(children.hint("merge"), key, "left")
     ordinary = parents.where(~hot).join(children.where(~hot).hint("merge"), key, "left")
     return ordinary.unionByName(children.where(hot).join(F.broadcast(parents.where(hot)), key))
+
+
+def match(rows: DataFrame, values: DataFrame, how: str, skewed: bool) -> DataFrame:
+    """Semi or anti join on all columns of `values`, in which null is a value like any other.
+
+    Hot keys are looked for only if `skewed` says that any number of rows may share a value.
+    """
+    names = values.columns
+    wanted = values.select(*(F.col(name).cast(rows.schema[name].dataType) for name in names)).distinct()
+
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        renamed = right.toDF(*(f"_wanted_{name}" for name in names))
+        return left.join(renamed, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in names], how)
+
+    hot = find_hot_keys(rows, F.xxhash64(*names)) if skewed else None
+    if hot is None:
+        return join(rows, wanted)
+    return join(rows.where(~hot), wanted).unionByName(join(rows.where(hot), F.broadcast(wanted.where(hot))))

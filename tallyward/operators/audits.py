@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import as_rows
+from tallyward.functions.joins import attach
 from tallyward.functions.money import as_total, total_or_zero
-from tallyward.operators.joins import attach
 from tallyward.operators.ledger import charged, completed, has_settlement, with_settlement
 from tallyward.operators.sequences import OrderedGroups
 

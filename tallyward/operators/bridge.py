@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import as_rows, named, union_all
+from tallyward.functions.joins import join_orders
 from tallyward.functions.money import as_total, or_zero, total, total_or_zero
-from tallyward.operators.joins import join_orders
 from tallyward.operators.payments import of_settlement, succeeded
 from tallyward.operators.policy import CANCELLED_BUT_CHARGED, CHARGED_NOT_SHIPPED, PLACED_BUT_CHARGED, recognisable
 

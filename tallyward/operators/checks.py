@@ -10,10 +10,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions.joins import attach
 from tallyward.functions.money import total_or_zero
 from tallyward.functions.times import hour_of, whole_hours_between
 from tallyward.operators.bridge import DEFENSIBLE_STEP, step_amount
-from tallyward.operators.joins import attach
 
 BALANCE_TOLERANCE = Decimal("0.01")
 

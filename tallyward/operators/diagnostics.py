@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import as_rows, union_all
+from tallyward.functions.joins import attach, fan_out, join_orders
 from tallyward.functions.money import ratio, total, total_or_zero
 from tallyward.functions.times import month_of, week_of
 from tallyward.operators.checks import check_timestamp_order, updated_before_created
-from tallyward.operators.joins import attach, fan_out, join_orders
 from tallyward.operators.ledger import charged, has_settlement, order_cash, still_held, with_settlement
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import union_all
+from tallyward.functions.joins import attach
 from tallyward.functions.money import as_total
 from tallyward.functions.times import seconds_between
-from tallyward.operators.joins import attach
 from tallyward.operators.payments import succeeded
 
 

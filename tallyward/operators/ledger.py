@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions.joins import fan_out, join_orders
 from tallyward.functions.money import as_total, or_zero, total
-from tallyward.operators.joins import fan_out, join_orders
 
 LEDGER_COLUMNS = (
     "order_id",

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import first_per_key
+from tallyward.functions.joins import attach, join_orders
 from tallyward.functions.money import or_zero, percent, ratio, rounded_quotient, total, total_or_zero
-from tallyward.operators.joins import attach, join_orders
 
 SETTLEMENT_COLUMNS = (
     "payment_id",

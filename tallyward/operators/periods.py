@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import as_rows, named, union_all
+from tallyward.functions.joins import join_orders
 from tallyward.functions.money import as_total, or_zero, percent, ratio, total, total_or_zero
 from tallyward.functions.times import day_of, month_of, months_apart
-from tallyward.operators.joins import join_orders
 from tallyward.operators.ledger import completed
 from tallyward.operators.policy import recognisable
 

@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions.joins import attach
 from tallyward.operators.checks import unexpected
-from tallyward.operators.joins import attach
 from tallyward.operators.quality import CURRENCIES, ORDER_STATUSES, PAYMENT_STATUSES
 from tallyward.sources.workspace import materialise
 

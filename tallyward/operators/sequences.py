@@ -12,8 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyward.functions.joins import find_hot_keys
 from tallyward.functions.money import or_zero
-from tallyward.operators.joins import find_hot_keys
 from tallyward.sources.workspace import materialise
 
 

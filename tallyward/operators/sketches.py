@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import as_rows, union_all
+from tallyward.functions.joins import attach
 from tallyward.functions.times import month_label, month_of, seconds_between
-from tallyward.operators.joins import attach
 from tallyward.operators.ledger import completed, with_settlement
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%, and all but exact for small counts.

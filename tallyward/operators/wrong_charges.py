@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import band_label
+from tallyward.functions.joins import attach
 from tallyward.functions.money import percent, total, total_or_zero
 from tallyward.functions.times import day_of, moment, whole_hours_between
-from tallyward.operators.joins import attach
 from tallyward.operators.ledger import charged, completed, still_held
 from tallyward.operators.treasury import running_balance
 

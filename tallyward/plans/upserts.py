@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import union_all
+from tallyward.functions.joins import attach
 from tallyward.operators import changes, periods
-from tallyward.operators.joins import attach
 from tallyward.operators.ledger import order_ledger
 from tallyward.operators.payments import payments_deduplicated
 from tallyward.operators.policy import order_revenue
@@ -27,7 +27,10 @@ from tallyward.sources.workspace import materialise, target_folder
 
 @dataclass(frozen=True)
 class LiveFeed:
-    """A stored feed, the messages that revise it, and how the two are merged."""
+    """A stored feed, the messages that revise it, and how the two are merged.
+
+    `repeats` says that the stored feed can hold any number of copies of a row.
+    """
 
     name: str
     key: str
@@ -36,6 +39,7 @@ class LiveFeed:
     stage_stored: Callable[[DataFrame], DataFrame]
     stage_messages: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
+    repeats: bool = False
 
     def stored(self, books: Books) -> DataFrame:
         """The stored feed in the shape of the merged table."""
@@ -67,6 +71,7 @@ PAYMENTS = LiveFeed(
     stage_stored=changes.payment_versions,
     stage_messages=changes.webhook_versions,
     merge=changes.merge_payments,
+    repeats=True,
 )
 SHIPPING = LiveFeed(
     name="shipping",
@@ -85,10 +90,11 @@ def _batch(feed: LiveFeed, books: Books) -> DataFrame:
     return materialise(feed.merge(feed.messages(books)))
 
 
-def _merge_into_table(feed: LiveFeed, books: Books, first_rows: DataFrame, folder: str) -> DataFrame:
+def _merge_into_table(feed: LiveFeed, books: Books, folder: str) -> DataFrame:
     table = KeyedTable(books.spark, f"{folder}/merged_{feed.name}", [feed.key])
     if not table.exists():
-        table.replace(first_rows)
+        stored = feed.stored(books)
+        table.replace(stored.distinct() if feed.repeats else stored)
     batch = _batch(feed, books)
     table.upsert(feed.merge(table.lookup(batch).unionByName(batch)))
     return table.read()
@@ -102,22 +108,21 @@ def _quarantine_keyless(feed: LiveFeed, books: Books, folder: str) -> None:
 
 def merge_payment_webhooks(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Upsert the accepted webhooks into the stored payment attempts, so that redelivery is harmless."""
-    books = Books(spark, source)
-    return _merge_into_table(PAYMENTS, books, PAYMENTS.stored(books).distinct(), target_folder(spark, target))
+    return _merge_into_table(PAYMENTS, Books(spark, source), target_folder(spark, target))
 
 
 def merge_order_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Upsert late and out-of-order versions into the stored orders, and quarantine those without an order id."""
     books, folder = Books(spark, source), target_folder(spark, target)
     _quarantine_keyless(ORDERS, books, folder)
-    return _merge_into_table(ORDERS, books, ORDERS.stored(books), folder)
+    return _merge_into_table(ORDERS, books, folder)
 
 
 def merge_shipping_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Upsert carrier messages into the stored shipments, and quarantine those without a shipment id."""
     books, folder = Books(spark, source), target_folder(spark, target)
     _quarantine_keyless(SHIPPING, books, folder)
-    return changes.shipment_facts(_merge_into_table(SHIPPING, books, SHIPPING.stored(books), folder))
+    return changes.shipment_facts(_merge_into_table(SHIPPING, books, folder))
 
 
 def order_status_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -126,7 +131,7 @@ def order_status_history(spark: SparkSession, source: str, target: str | None =
     Every message is logged, since a late one can split a period that earlier ones had merged.
     """
     books = Books(spark, source)
-    history = KeyedTable(spark, f"{target_folder(spark, target)}/order_status_history", ["order_id"])
+    history = KeyedTable(spark, f"{target_folder(spark, target)}/order_status_history", ["order_id"], skewed=True)
     facts = ("order_id", "order_status", "status_updated_at", "change_id")
     messages = ORDERS.messages(books).select(*facts).distinct()
     versions = LogTable(spark, f"{history.path}_inputs", initial=ORDERS.stored(books).select(*facts))
@@ -139,7 +144,7 @@ def order_status_history(spark: SparkSession, source: str, target: str | None =
 
 
 def _verdict_table(books: Books, folder: str) -> KeyedTable:
-    verdicts = KeyedTable(books.spark, f"{folder}/current_order_revenue", ["order_id"])
+    verdicts = KeyedTable(books.spark, f"{folder}/current_order_revenue", ["order_id"], skewed=True)
     if not verdicts.exists():
         verdicts.replace(books.revenue)
     return verdicts
@@ -152,8 +157,10 @@ class _Revision:
     """
 
     def __init__(self, feed: LiveFeed, books: Books, folder: str):
-        self._key = feed.key
-        self._table = KeyedTable(books.spark, f"{folder}/{feed.name}", [feed.key], initial=feed.stored(books))
+        self._merge = feed.merge
+        self._table = KeyedTable(
+            books.spark, f"{folder}/{feed.name}", [feed.key], initial=feed.stored(books), skewed=feed.repeats
+        )
         batch = _batch(feed, books)
         self._contenders = materialise(self._table.lookup(batch)).unionByName(batch)
         self.pending = self._table.prepare_upsert(feed.merge(self._contenders))
@@ -164,8 +171,7 @@ class _Revision:
 
     def records_of(self, orders: DataFrame) -> DataFrame:
         """All records of the touched `orders`, with the batch applied."""
-        stored = self._table.matching(orders)
-        return stored.join(self.pending.rows, self._key, "left_anti").unionByName(self.pending.rows)
+        return self._merge(self._table.matching(orders).unionByName(self.pending.rows))
 
 
 def _refresh(verdicts: KeyedTable, books: Books) -> None:

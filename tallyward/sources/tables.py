@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tallyward.functions.frames import union_all
+from tallyward.functions.joins import match
 from tallyward.sources.files import Location
 
 FULL, DELTA = "full", "delta"
@@ -83,7 +84,7 @@ class Table:
 
     def matching(self, values: DataFrame) -> DataFrame:
         """The current rows that agree with some row of `values` in all its columns."""
-        return _narrow(self.read(), values)
+        return _narrow(self.read(), values, skewed=True)
 
     def replace(
         self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None, batch_id: int | None = None
@@ -191,15 +192,22 @@ class LogTable(Table):
 
         The table is narrowed to the new keys first, so that a small batch has it scanned rather than shuffled.
         """
-        self.append(rows.join(self.matching(rows.select(key)), key, "left_anti"))
+        known = _narrow(self.read(), rows.select(key), skewed=False)
+        self.append(rows.join(known, key, "left_anti"))
 
 
 class KeyedTable(Table):
-    """A table in which a write replaces the rows of the keys it holds and touches no others."""
+    """A table in which a write replaces the rows of the keys it holds and touches no others.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], initial: DataFrame | None = None):
+    `skewed` declares that a key may have any number of rows.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], initial: DataFrame | None = None, skewed: bool = False
+    ):
         super().__init__(spark, path, initial)
         self.key = list(key)
+        self._skewed = skewed
 
     def read(self) -> DataFrame:
         return self._resolve()
@@ -224,11 +232,14 @@ class KeyedTable(Table):
         return PendingWrite(pending.rows.where(~F.col("_deleted")).drop("_deleted"), pending.commit)
 
     def _compacted(self) -> DataFrame:
-        return self.read().repartitionByRange(*self.key)
+        rows = self.read()
+        return rows.repartitionByRange(*self.key, F.xxhash64(*rows.columns))
 
     def _resolve(self, wanted: DataFrame | None = None) -> DataFrame:
+        by_key = wanted is None or wanted.columns == self.key
+
         def narrow(rows: DataFrame) -> DataFrame:
-            return rows if wanted is None else _narrow(rows, wanted)
+            return rows if wanted is None else _narrow(rows, wanted, self._skewed or not by_key)
 
         base, deltas = self._base_and_deltas()
         if not deltas:
@@ -238,11 +249,11 @@ class KeyedTable(Table):
             self._scan([delta], schema).withColumn("_version", F.lit(delta.version)) for delta in deltas
         )
         # Only the key may narrow the changes this early: a row that stopped matching must still hide its past.
-        by_key = wanted is None or wanted.columns == self.key
         changes = narrow(changes) if by_key else changes
-        untouched = _match(narrow(base), changes.select(*self.key), "left_anti")
+        untouched = match(narrow(base), changes.select(*self.key), "left_anti", self._skewed)
         if len(deltas) > 1:
-            changes = _match(changes, changes.groupBy(*self.key).agg(F.max("_version").alias("_version")), "left_semi")
+            newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
+            changes = match(changes, newest, "left_semi", self._skewed)
         current = changes.where(~F.col("_deleted")).select(*base.columns)
         return untouched.unionByName(current if by_key else narrow(current))
 
@@ -251,10 +262,10 @@ def open_table(spark: SparkSession, path: str) -> Table:
     """An existing table of any kind, for reading."""
     table = LogTable(spark, path)
     keys = [commit.note for commit in table._current() if commit.kind == DELTA]
-    return KeyedTable(spark, path, keys[0].split(".")) if any(keys) else table
+    return KeyedTable(spark, path, keys[0].split("."), skewed=True) if any(keys) else table
 
 
-def _narrow(rows: DataFrame, values: DataFrame) -> DataFrame:
+def _narrow(rows: DataFrame, values: DataFrame, skewed: bool) -> DataFrame:
     """The rows that match `values`.
 
     The lowest wanted value reaches the Parquet scan as a filter. Where ids rise over time, that skips the files
@@ -262,10 +273,4 @@ def _narrow(rows: DataFrame, values: DataFrame) -> DataFrame:
     """
     leading = values.columns[0]
     recent = F.isnull(leading) | (F.col(leading) >= values.agg(F.min(leading)).scalar())
-    return _match(rows.where(recent), values, "left_semi")
-
-
-def _match(rows: DataFrame, values: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join on all columns of `values`, in which null is a value like any other."""
-    wanted = values.toDF(*(f"_wanted_{name}" for name in values.columns)).distinct()
-    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in values.columns], how)
+    return match(rows.where(recent), values, "left_semi", skewed)

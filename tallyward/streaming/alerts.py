@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import union_all
-from tallyward.operators.joins import attach
+from tallyward.functions.joins import attach
 from tallyward.operators.ledger import charged
 from tallyward.operators.payments import succeeded
 from tallyward.operators.staging import stg_orders, stg_payments

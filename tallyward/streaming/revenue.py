@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import empty_like, named, union_all
+from tallyward.functions.joins import attach
 from tallyward.functions.money import as_total, or_zero, total, total_or_zero
 from tallyward.functions.times import EPOCH, moment, month_of
 from tallyward.operators.bridge import bridge_lines, verdict_amounts
-from tallyward.operators.joins import attach
 from tallyward.operators.ledger import charged, completed
 from tallyward.operators.payments import settlement_order, succeeded
 from tallyward.operators.policy import STANDARD, Policy, order_revenue

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyward.operators.joins import HOT_KEY_SETTING
+from tallyward.functions.joins import HOT_KEY_SETTING
 from tallyward.session import build_session, session_settings
 from tests.feeds import write_feeds
 from tests.messy import messy_tables

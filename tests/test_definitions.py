@@ -7,8 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyward.definitions import defined_names
+from tallyward.functions.joins import HOT_KEY_SETTING
 from tallyward.jobs import JOBS
-from tallyward.operators.joins import HOT_KEY_SETTING
 from tests.compare import assert_as_defined
 
 DEFINED = [name for name in JOBS if name in defined_names()]

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyward.operators.joins import HOT_KEY_SETTING, attach, fan_out, find_hot_keys
+from tallyward.functions.joins import HOT_KEY_SETTING, attach, fan_out, find_hot_keys
 from tallyward.operators.sequences import OrderedGroups
 from tallyward.session import session_settings
+from tallyward.sources.tables import KeyedTable
 from tests.compare import assert_same_rows, rows
 
 HOT = 7
@@ -67,6 +68,18 @@ def test_joins_keep_a_hot_key_spread_out(facts, lookup):
     assert largest_share_of_hot_key(fan_out(lookup, facts, "key")) < 0.2
 
 
+def test_stored_tables_keep_a_hot_key_spread_out(spark, facts, lookup, target):
+    by_key = KeyedTable(spark, f"{target}/by_key", ["key"], initial=facts, skewed=True)
+    by_id = KeyedTable(spark, f"{target}/by_id", ["id"], initial=facts)
+    for table in (by_key, by_id):
+        table.upsert(facts.where("key = 8"))
+        found = table.matching(lookup.select("key"))
+        assert_same_rows(table.read(), facts)
+        assert_same_rows(found, facts.where("key >= 5"))
+        assert largest_share_of_hot_key(table.read()) < 0.4
+        assert largest_share_of_hot_key(found) < 0.4
+
+
 def test_ordered_groups_equal_plain_windows(facts):
     groups, window = OrderedGroups(["key"], ["id"], facts), Window.partitionBy("key").orderBy("id")
     value = F.col("value")
