@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -40,7 +40,20 @@ def materialise(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives the loss of executors, and gives later joins a true size.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    return _written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialise` for the steps of a job, whose tables are removed as soon as the block ends."""
+    folder = scratch_folder(spark)
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}")
+    finally:
+        Location(spark, folder).remove()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
