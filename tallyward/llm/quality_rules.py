@@ -32,6 +32,7 @@ RATIOS = {
     "mean_word_length": ("word_chars", "n_words"),
     "symbols_per_word": ("n_symbols", "n_words"),
     "stop_word_ratio": ("n_stop_words", "n_words"),
+    "stutter_ratio": ("n_stutters", "n_words"),
     "repeat_word_ratio": ("n_repeat_words", "n_words"),
     "capital_ratio": ("n_capitals", "word_chars"),
     "non_letter_ratio": ("n_non_letters", "word_chars"),
@@ -64,6 +65,7 @@ WEB_PROSE = (
     Threshold("mean_word_length", minimum=2, maximum=15),
     Threshold("symbols_per_word", maximum=0.1),
     Threshold("stop_word_ratio", minimum=0.02),
+    Threshold("stutter_ratio", maximum=0.4),
     Threshold("repeat_word_ratio", maximum=0.3),
     Threshold("capital_ratio", maximum=0.4),
     Threshold("non_letter_ratio", maximum=0.5),
@@ -83,7 +85,8 @@ def assess(
     """Add a struct of all `COUNTS` and `RATIOS`, `failed` (the signals out of bounds, in table order) and `kept`.
 
     Lines are split at line feeds and count only if they hold a word; `n_dup_lines` are those equal to an earlier
-    one. `n_repeat_words` are the words inside any window of eight that occurs more than once in the text.
+    one. `n_repeat_words` are the words inside any window of eight that occurs more than once in the text, and
+    `n_stutters` those equal to the word before. Stop words count in lower case, capitalised or in capitals.
 
     A null or empty text has all signals at zero, and texts of any length are read whole. A value equal to a bound
     passes. Each row is judged by itself, so repeated rows stay and an empty table gives an empty one. All other
@@ -120,6 +123,8 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _counts(text: Column, stop_words: Collection[str]) -> Column:
+    spellings = sorted({form for word in stop_words for form in (word.lower(), word.capitalize(), word.upper())})
+
     def matches(pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern))
 
@@ -128,7 +133,8 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": matches(SYMBOL),
-            "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(sorted(stop_words)))),
+            "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
+            "n_stutters": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
             "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, _let(_windows(words), _repeated)).otherwise(0),
             "n_capitals": matches(r"\p{Lu}"),
             "n_non_letters": matches(r"[^\p{L}\p{M}\x20\x09-\x0D]"),
@@ -150,8 +156,11 @@ def _ends_in_ellipsis(line: Column) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
+    # Inside a lambda, `slice` copies the whole array on every call.
+    def window(start: Column) -> Column:
+        return F.concat_ws(" ", *(F.get(words, start + place) for place in range(REPEAT_WINDOW)))
+
+    return F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window)
 
 
 def _repeated(windows: Column) -> Column:
