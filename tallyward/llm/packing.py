@@ -165,7 +165,8 @@ class _Encoder:
     """A tokenizer that encodes each distinct word of a task once, where that cannot change the ids.
 
     That is so if it folds case, drops white space and ends words before punctuation, which a probe establishes.
-    Any other tokenizer is given whole texts, and so is any text that seems to spell out a special token.
+    Any other tokenizer is given whole texts. So is a text in which folding case early could matter: one that seems
+    to spell out a special token, or has a letter that Unicode normalisation might join with a mark.
     """
 
     _PROBE = " The  quick\tBROWN fox's den,\r\nÉtang. No.42 costs 3,50€... well-known\x0b(end).\x0c"
@@ -176,17 +177,15 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache: dict[str, bytes] = {}
-        self._special = "|".join(rf"\Q{token}\E" for token in self._tokenizer.get_added_tokens_decoder().values())
+        special = (rf"\Q{token}\E" for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._delicate = "|".join([r"[a-z]\pM", *special])
         self._wordwise = self._by_word(pa.array([self._PROBE])).equals(self._whole([self._PROBE]))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._wordwise:
             return self._whole(texts.to_pylist())
-        ids = self._by_word(texts)
-        if not self._special:
-            return ids
-        special = pc.match_substring_regex(texts, self._special, ignore_case=True)
-        return pc.replace_with_mask(ids, special, self._whole(texts.filter(special).to_pylist()))
+        delicate = pc.match_substring_regex(texts, self._delicate, ignore_case=True)
+        return pc.replace_with_mask(self._by_word(texts), delicate, self._whole(texts.filter(delicate).to_pylist()))
 
     def _whole(self, texts: list[str]) -> pa.Array:
         # One text at a time, since the batch call would start a thread for every core of the machine in each task.
