@@ -1,88 +1,81 @@
-"""Generalised linear models, fitted with MLlib and applied as plain column expressions."""
+"""Ridge regressions on sparse hashed features, fitted and applied with MLlib.
+
+Every value of every category gets a coefficient, and the penalty draws the rare ones towards the average.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.frames import as_rows, named
-from tallyward.sources.workspace import materialise
-
-# The commonest category values get a coefficient; rare and unseen ones take the average effect.
-MAX_LEVELS = 100
-MIN_LEVEL_ROWS = 10
+from tallyward.sources.workspace import cached
 
-# The ridge penalty pulls each coefficient towards zero as much as this many rows without any effect would.
-PRIOR_ROWS = 10.0
+# Each value is hashed to two of this many slots, so that it stays distinct if it has to share one.
+HASH_SLOTS = 1 << 16
 
-# Summation order moves the last digits of a fit. Dropping them makes predictions repeatable.
-_COEFFICIENT_PLACES = 8
-_ALL_ROWS = ""
+# Adds a column `prediction` to rows that have the model's inputs.
+Model = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Features:
     """The inputs of a model. A null category is a value of its own, and a null number counts as 0.
 
-    Numbers are rounded to one place, so they should be centred and of the order of one.
+    All coefficients share one penalty, so numbers should be centred and of the order of one.
     """
 
     categories: Mapping[str, Column]
     numbers: Mapping[str, Column]
 
-    def columns(self) -> dict[str, Column]:
-        """All inputs in the form in which the model sees them, without nulls."""
-        codes = {name: F.coalesce(F.trim(value.cast("string")), F.lit("")) for name, value in self.categories.items()}
-        numbers = {name: F.coalesce(F.rint(value * 10) / 10, F.lit(0.0)) for name, value in self.numbers.items()}
-        return codes | numbers
-
-
-def fit_probability(training: DataFrame, outcome: Column, features: Features) -> Column:
-    """The chance of a boolean outcome by logistic regression; null without training rows."""
-    return _fit(training, outcome.cast("double"), features, "binomial")
-
-
-def fit_mean(training: DataFrame, value: Column, features: Features) -> Column:
-    """The expected value by least squares; null without training rows."""
-    return _fit(training, value, features, "gaussian")
-
-
-def _fit(training: DataFrame, label: Column, features: Features, family: str) -> Column:
-    # Rows with the same inputs act as one weighted row, so the solver's passes never touch the feeds.
-    inputs = features.columns()
-    cells = materialise(
-        training.groupBy(*named(inputs)).agg(F.count("*").alias("weight"), F.avg(label).alias("label"))
-    )
-    values = [{"category": name, "level": F.col(name)} for name in features.categories]
-    commonest = (
-        cells.select("weight", "label", as_rows([{"category": _ALL_ROWS, "level": ""}, *values]))
-        .groupBy("category", "level")
-        .agg(F.sum("weight").alias("rows"), F.min("label").alias("lowest"), F.max("label").alias("highest"))
-        .orderBy(F.desc("rows"), "category", "level")
-        .limit(1 + MAX_LEVELS)
-        .collect()
-    )
-    if not commonest:
-        return F.lit(None).cast("double")
-    overall, *levels = commonest
-    if overall.lowest == overall.highest:
-        return F.lit(overall.lowest)
-
-    def terms(columns: Mapping[str, Column]) -> list[Column]:
-        flags = [columns[row.category] == row.level for row in levels if row.rows >= MIN_LEVEL_ROWS]
-        return [flag.cast("double") for flag in flags] + [columns[name] for name in features.numbers]
-
-    vector = array_to_vector(F.array(*terms({name: F.col(name) for name in inputs})))
-    solver = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=PRIOR_ROWS / overall.rows, tol=1e-4
-    )
-    model = solver.fit(cells.select("label", "weight", vector.alias("features")))
-    score = F.lit(round(model.intercept, _COEFFICIENT_PLACES))
-    for coefficient, term in zip(model.coefficients, terms(inputs), strict=True):
-        score += round(float(coefficient), _COEFFICIENT_PLACES) * term
-    return 1 / (1 + F.exp(-score)) if family == "binomial" else score
+    def added_to(self, rows: DataFrame) -> DataFrame:
+        """The rows with their inputs as a sparse vector, `features`."""
+        inputs = {f"_{name}": F.coalesce(value, F.lit(0.0)) for name, value in self.numbers.items()}
+        for name, value in self.categories.items():
+            inputs[f"_{name}_1"] = inputs[f"_{name}_2"] = F.coalesce(F.trim(value.cast("string")), F.lit(""))
+        hasher = FeatureHasher(numFeatures=HASH_SLOTS, inputCols=list(inputs), outputCol="features")
+        return hasher.transform(rows.withColumns(inputs)).drop(*inputs)
+
+
+def fit_probability(training: DataFrame, outcome: Column, features: Features, prior_rows: float = 20) -> Model:
+    """The chance of a boolean outcome by logistic regression; null without training rows.
+
+    `prior_rows` sets the ridge penalty, whose pull on a coefficient does not grow with the data.
+    """
+
+    def solve(examples: DataFrame, count: int) -> Model:
+        solver = LogisticRegression(regParam=prior_rows / count, standardization=False, predictionCol="_class")
+        model = solver.fit(examples)
+        return lambda rows: model.transform(rows).withColumn("prediction", vector_to_array(F.col("probability"))[1])
+
+    return _fit(training, outcome.cast("double"), features, solve)
+
+
+def fit_typical(training: DataFrame, value: Column, features: Features, spread: float, prior_rows: float = 2) -> Model:
+    """The typical value, by least squares refitted with Cauchy weights; null without training rows.
+
+    A row that the first fit misses by several times `spread` has next to no say in the second.
+    """
+
+    def solve(examples: DataFrame, count: int) -> Model:
+        solver = LinearRegression(regParam=prior_rows / count, standardization=False, tol=1e-4)
+        weight = 1 / (1 + ((F.col("label") - F.col("prediction")) / spread) ** 2)
+        weighted = solver.fit(examples).transform(examples).select("label", "features", weight.alias("weight"))
+        return solver.setWeightCol("weight").fit(weighted).transform
+
+    return _fit(training, value, features, solve)
+
+
+def _fit(training: DataFrame, label: Column, features: Features, solve: Callable[[DataFrame, int], Model]) -> Model:
+    with cached(features.added_to(training).select(label.alias("label"), "features")) as examples:
+        count, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
+        if lowest == highest:
+            return lambda rows: rows.withColumn("prediction", F.lit(lowest).cast("double"))
+        model = solve(examples, count)
+    return lambda rows: model(features.added_to(rows)).select(*rows.columns, "prediction")

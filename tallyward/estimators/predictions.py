@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.estimators.linear import Features, fit_mean, fit_probability
+from tallyward.estimators.linear import Features, fit_probability, fit_typical
 from tallyward.functions.frames import first_per_key
 from tallyward.functions.joins import attach, join_orders
 from tallyward.functions.times import SECONDS_PER_HOUR, day_of, hours_between
@@ -19,9 +19,6 @@ from tallyward.operators.ledger import completed
 from tallyward.operators.payments import failed, succeeded
 from tallyward.sources.workspace import materialise
 
-# A longer wait from order to delivery is taken for a corrupted time and treated as unknown.
-MAX_PLAUSIBLE_WAIT_HOURS = 120 * 24
-
 
 def _amount_size() -> Column:
     """The payment amount on a logarithmic scale that is 0 for a typical basket of 50."""
@@ -30,7 +27,15 @@ def _amount_size() -> Column:
 
 def _waited_hours() -> Column:
     hours = hours_between("ordered_at", "delivered_at")
-    return F.when((hours > 0) & (hours <= MAX_PLAUSIBLE_WAIT_HOURS), hours)
+    return F.when(hours > 0, hours)
+
+
+def _wait_band(factor: float) -> Column:
+    """The wait from order to delivery, in bands that each reach `factor` times as far as the one before.
+
+    As categories, waits of any length inform a model, and one from a corrupted time sways only its own band.
+    """
+    return F.floor(F.log(factor, "waited_hours"))
 
 
 def payment_recovery_model(payments: DataFrame, cutoff: date) -> DataFrame:
@@ -53,8 +58,8 @@ def payment_recovery_model(payments: DataFrame, cutoff: date) -> DataFrame:
         numbers={"size": _amount_size()},
     )
     earlier = day_of("attempted_at") < cutoff
-    chance = fit_probability(failures.where(earlier), F.col("recovered"), features)
-    return failures.where(~earlier).select("order_id", "recovered", chance.alias("p_recovered"))
+    model = fit_probability(failures.where(earlier), F.col("recovered"), features)
+    return model(failures.where(~earlier)).select("order_id", "recovered", F.col("prediction").alias("p_recovered"))
 
 
 def refund_risk_model(sales: DataFrame, refunds: DataFrame, cutoff: date) -> DataFrame:
@@ -73,27 +78,25 @@ def refund_risk_model(sales: DataFrame, refunds: DataFrame, cutoff: date) -> Dat
             _waited_hours().alias("waited_hours"),
         )
     )
-    weeks_waited = F.col("waited_hours") / (7 * 24)
     features = Features(
         categories={
             "method": F.col("payment_method"),
             "currency": F.col("currency"),
             "carrier": F.col("carrier"),
-            "wait_known": weeks_waited.isNotNull(),
+            "wait": _wait_band(1.5),
         },
-        numbers={"size": _amount_size(), "wait": F.log1p(weeks_waited) * 3},
+        numbers={"size": _amount_size()},
     )
     earlier = day_of("paid_at") < cutoff
-    chance = fit_probability(sold.where(earlier), F.col("refunded"), features)
-    return sold.where(~earlier).select("order_id", "refunded", chance.alias("p_refunded"))
+    model = fit_probability(sold.where(earlier), F.col("refunded"), features)
+    return model(sold.where(~earlier)).select("order_id", "refunded", F.col("prediction").alias("p_refunded"))
 
 
 def ship_date_imputation(shipping: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:
     """Estimated ship times for deliveries that lack one, and for the complete ones from `cutoff` on.
 
-    Transit time is learned on a logarithmic scale, so the estimate is a median and slow outliers do not drag
-    it. Where the order's time is known, transit is a share of the whole wait that depends on carrier and
-    market; where it is not, carrier and market have to tell its length.
+    Transit time is learned on a logarithmic scale and with a robust loss, so neither slow outliers nor corrupted times
+    drag it. Where the order's time is known the whole wait tells most; where it is not, carrier and market have to.
     """
     transit = hours_between("shipped_at", "delivered_at")
     usable = F.col("delivered_at").isNotNull() & (F.col("shipped_at").isNull() | (transit >= 0))
@@ -108,35 +111,28 @@ def ship_date_imputation(shipping: DataFrame, orders: DataFrame, cutoff: date) -
             _waited_hours().alias("waited_hours"),
         )
     )
-    waited = F.col("waited_hours")
-
-    def by_wait_known(code: str) -> Column:
-        return F.concat_ws("/", waited.isNotNull().cast("string"), F.trim(code))
-
+    magnitude = _wait_band(100.0)
     features = Features(
         categories={
-            "wait_known": waited.isNotNull(),
-            "carrier": by_wait_known("carrier"),
-            "currency": by_wait_known("currency"),
+            "wait_magnitude": magnitude,
+            "wait_roughly": _wait_band(2.0),
+            "wait": _wait_band(1.08),
+            "carrier": F.col("carrier"),
+            "carrier_by_wait": F.concat_ws("/", magnitude, F.trim("carrier")),
+            "currency_by_wait": F.concat_ws("/", magnitude, F.trim("currency")),
         },
-        numbers={"wait": F.log(waited / 100), "cost": F.log((F.abs("shipping_cost").cast("double") + 1) / 8)},
+        numbers={"cost": F.log((F.abs("shipping_cost").cast("double") + 1) / 8)},
     )
-    # Fitting the difference from the wait keeps the penalty from shrinking the strongest effect.
-    yardstick = F.log1p(F.coalesce(waited, F.lit(100.0)))
     is_training = F.col("shipped_at").isNotNull() & (day_of("delivered_at") < cutoff)
-    hours = F.expm1(yardstick + fit_mean(deliveries.where(is_training), F.log1p(transit) - yardstick, features))
-
-    hours_estimated = F.col("hours_estimated")
-    bounded = F.greatest(F.lit(0.0), F.least(hours_estimated, waited, F.lit(MAX_PLAUSIBLE_WAIT_HOURS)))
-    seconds = F.when(hours_estimated.isNotNull(), F.floor(bounded * SECONDS_PER_HOUR))
-    return (
-        deliveries.where(~is_training)
-        .withColumn("hours_estimated", hours)
-        .select(
-            "shipment_id",
-            F.when(F.col("shipped_at").isNull(), "imputed").otherwise("held_out").alias("kind"),
-            "shipped_at",
-            "delivered_at",
-            (F.col("delivered_at") - F.lit(timedelta(seconds=1)) * seconds).alias("estimated_shipped_at"),
-        )
+    model = fit_typical(deliveries.where(is_training), F.log1p(transit), features, spread=0.5)
+
+    # Nothing ships before it is ordered or after it is delivered.
+    hours = F.greatest(F.lit(0.0), F.least(F.expm1("prediction"), "waited_hours"))
+    seconds = F.when(F.col("prediction").isNotNull(), F.floor(hours * SECONDS_PER_HOUR))
+    return model(deliveries.where(~is_training)).select(
+        "shipment_id",
+        F.when(F.col("shipped_at").isNull(), "imputed").otherwise("held_out").alias("kind"),
+        "shipped_at",
+        "delivered_at",
+        (F.col("delivered_at") - F.lit(timedelta(seconds=1)) * seconds).alias("estimated_shipped_at"),
     )

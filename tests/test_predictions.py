@@ -123,6 +123,22 @@ def test_ship_dates_cover_lost_and_late_shipments_and_ignore_held_out_times(spar
     assert_same_rows(again.drop("shipped_at"), result.drop("shipped_at"))
 
 
+@pytest.mark.parametrize(
+    "transit_days", [[1 + n % 20 for n in range(600)], [130, 200]], ids=["many carriers", "very slow carriers"]
+)
+def test_every_carrier_and_any_transit_is_learned_despite_corrupted_times(spark, feeds, transit_days):
+    def delivery(n, delivered):
+        carrier = n % len(transit_days)
+        # Every hundredth ship time in the history is deliberately corrupted.
+        shipped = datetime(1970, 1, 1) if n % 101 == 0 and n < 6000 else delivered - timedelta(transit_days[carrier])
+        return shipment(n, n, shipped, delivered, carrier=f"carrier {carrier}")
+
+    shipping = [delivery(n, CUTOFF + timedelta(days=-9 if n < 6000 else 9)) for n in range(7200)]
+    held_out = estimates.ship_date_imputation(spark, feeds(raw_shipping=shipping)).collect()
+    error = mean(abs(row.estimated_shipped_at - row.shipped_at) / timedelta(days=1) for row in held_out)
+    assert error <= 0.3 * mean(abs(days - median(transit_days)) for days in transit_days)
+
+
 def test_no_ship_date_is_estimated_without_history(spark, feeds):
     result = estimates.ship_date_imputation(spark, feeds(raw_shipping=[shipment(1, 1, shipped=None)]))
     assert rows(result, "kind", "estimated_shipped_at") == [("imputed", None)]
