@@ -2,75 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.money import or_zero, total_or_zero
 from tallyward.operators.changes import merge_orders, status_periods
-from tallyward.sources.workspace import materialise
+from tallyward.sources.workspace import interim_tables, materialise
 
 FINAL_STATUSES = ("completed", "cancelled")
 
-# Up to this many distinct pairs of statuses the chain is solved directly; beyond it, by iterated joins.
-MAX_DIRECT_MOVES = 1_000
-_CONVERGED = 1e-12
 
+def _bypassed(moves: DataFrame, seed: int) -> DataFrame:
+    """The moves with some statuses cut out: a move into one of them is shared among the moves out of it.
 
-def _solve_directly(moves: Sequence[Row]) -> pa.Table:
-    seen = {status for move in moves for status in (move.order_status, move.next_status)}
-    statuses = sorted(seen.union(FINAL_STATUSES), key=repr)
-    place = {status: index for index, status in enumerate(statuses)}
-    chance = np.zeros((len(statuses), len(statuses)))
-    for move in moves:
-        chance[place[move.order_status], place[move.next_status]] = move.moves
-    chance /= np.maximum(chance.sum(axis=1, keepdims=True), 1)
+    No two of the chosen statuses are neighbours, so afterwards nothing leads to any of them.
+    """
 
-    columns = {"order_status": pa.array(statuses, pa.string())}
-    for final in FINAL_STATUSES:
-        goal = np.arange(len(statuses)) == place[final]
-        # Leaving out the statuses that cannot get there keeps closed loops from making the system singular.
-        can_reach = goal
-        while (wider := can_reach | (chance @ can_reach > 0)).sum() > can_reach.sum():
-            can_reach = wider
-        ending = np.zeros(len(statuses))
-        system = np.eye(can_reach.sum()) - chance[np.ix_(can_reach, can_reach)]
-        ending[can_reach] = np.linalg.solve(system, goal[can_reach])
-        columns[f"p_{final}"] = ending
-    return pa.table(columns)
+    def lot(status: str) -> Column:
+        return F.struct(F.xxhash64(status, F.lit(seed)).alias("draw"), F.col(status).alias("status"))
 
+    onward = moves.join(moves.select(F.col("to").alias("at")), "at", "left_semi")
+    between_stops = onward.join(moves.select(F.col("at").alias("to")), "to", "left_semi")
+    losers = between_stops.select(F.greatest(lot("at"), lot("to"))["status"].alias("at"))
+    exits = onward.join(losers, "at", "left_anti")
+    exits = exits.join(exits.groupBy("at").agg(F.sum("weight").alias("total")), "at").select(
+        F.col("at").alias("to"), F.col("to").alias("beyond"), (F.col("weight") / F.col("total")).alias("share")
+    )
+    return (
+        moves.join(exits, "to", "left")
+        .groupBy("at", F.coalesce("beyond", "to").alias("to"))
+        .agg(F.sum(F.col("weight") * F.coalesce("share", F.lit(1.0))).alias("weight"))
+    )
 
-def _solve_by_joins(moves: DataFrame) -> DataFrame:
-    """Each pass looks one move further ahead, until the chances stop growing."""
-    names = {final: f"p_{final}" for final in FINAL_STATUSES}
-    endings = moves.select("order_status", *(F.lit(0.0).alias(name) for name in names.values())).distinct()
-    settled_so_far = 0.0
-    while True:
-        known = endings.withColumnRenamed("order_status", "known_status")
-        ahead = moves.join(known, F.col("next_status").eqNullSafe(F.col("known_status")), "left").withColumns(
-            {name: F.when(F.col("next_status") == final, 1.0).otherwise(or_zero(name)) for final, name in names.items()}
-        )
-        endings = materialise(
-            ahead.groupBy("order_status").agg(
-                *((F.sum(F.col("moves") * F.col(name)) / F.sum("moves")).alias(name) for name in names.values())
-            )
-        )
-        settled = endings.agg(F.avg(sum(map(F.col, names.values())))).first()[0]
-        if settled - settled_so_far <= _CONVERGED:
-            return endings
-        settled_so_far = settled
 
+def ending_chances(moves: DataFrame) -> DataFrame:
+    """From counted `moves` between statuses, each status's chance of ever reaching each final one.
 
-def ending_chances(moves: DataFrame, max_direct_moves: int = MAX_DIRECT_MOVES) -> DataFrame:
-    """From counted `moves` between statuses, each status's chance of ever reaching each final one."""
-    moves = materialise(moves)
-    few = moves.take(max_direct_moves + 1)
-    if len(few) > max_direct_moves:
-        return _solve_by_joins(moves)
-    return moves.sparkSession.createDataFrame(_solve_directly(few))
+    Statuses are eliminated, many in each pass, until every move leads straight to one that is never left. A move that
+    returns to its own status only delays the outcome and is dropped. So the result is exact, and the number of passes
+    depends on how the statuses are connected, not on how slowly a loop drains. A status that leads nowhere has no row.
+    """
+    # Wrapped in a struct, the null status joins like any other.
+    at, to = (F.struct(F.col(name).alias("name")) for name in ("order_status", "next_status"))
+    moves = moves.select(at.alias("at"), to.alias("to"), F.col("moves").cast("double").alias("weight"))
+    with interim_tables(moves.sparkSession) as keep:
+        for seed in count():
+            moves = keep(moves.where((F.col("at") != F.col("to")) & (F.col("weight") > 0)))
+            if moves.join(moves.select(F.col("at").alias("to")), "to", "left_semi").isEmpty():
+                break
+            moves = _bypassed(moves, seed)
+        shares = (
+            (or_zero(F.sum(F.when(F.col("to.name") == final, F.col("weight")))) / F.sum("weight")).alias(f"p_{final}")
+            for final in FINAL_STATUSES
+        )
+        return materialise(moves.groupBy(F.col("at.name").alias("order_status")).agg(*shares))
 
 
 def open_order_outlook(versions: DataFrame) -> DataFrame:

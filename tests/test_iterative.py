@@ -9,6 +9,7 @@ from fractions import Fraction
 from itertools import combinations, count, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,8 +60,7 @@ def test_outlook(spark, messy, data_dir):
         assert_same_rows(estimates.open_order_outlook(spark, source), outlook_by_hand(source))
 
 
-@pytest.mark.parametrize("max_direct_moves", [100, 1], ids=["directly", "by joins"])
-def test_ending_chances_with_loops_dead_ends_and_a_null_status(spark, max_direct_moves):
+def test_ending_chances_with_loops_dead_ends_and_a_null_status(spark):
     moves = [
         ("placed", "completed", 500),
         ("placed", None, 1),
@@ -75,9 +75,19 @@ def test_ending_chances_with_loops_dead_ends_and_a_null_status(spark, max_direct
         {"order_status": F.lit(at).cast("string"), "next_status": F.lit(to).cast("string"), "moves": n}
         for at, to, n in moves
     )
-    found = {row[0]: row[1:] for row in rows(ending_chances(spark.range(1).select(as_rows(records)), max_direct_moves))}
+    found = {row[0]: row[1:] for row in rows(ending_chances(spark.range(1).select(as_rows(records))))}
     assert found["placed"] == pytest.approx((0.5 / 0.9995, 0.0005 / 0.9995), abs=1e-10)
-    assert found["ping"] == (0, 0)
+    assert found.get("ping", (0, 0)) == found.get("pong", (0, 0)) == (0, 0)
+
+
+def test_slowly_draining_loops_are_solved_among_thousands_of_status_pairs(spark):
+    moves = [("even", "odd", 999), ("odd", "even", 1000), ("even", "completed", 1)]
+    moves += [(f"ring {n}", f"ring {(n + 1) % 2000}", 10**9) for n in range(2000)]
+    moves += [("ring 0", "completed", 1), ("ring 0", "cancelled", 3)]
+    table = pa.table(dict(zip(("order_status", "next_status", "moves"), zip(*moves))))
+    found = {row[0]: row[1:] for row in rows(ending_chances(spark.createDataFrame(table)))}
+    assert found.pop("even") == found.pop("odd") == (1, 0)
+    assert list(found.values()) == [pytest.approx((0.25, 0.75), abs=1e-12)] * 2000
 
 
 def control_chart_by_hand(source):
