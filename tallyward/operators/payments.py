@@ -26,6 +26,8 @@ ALL_FAILED = "all_attempts_failed"
 FIRST_TIME = "first_time_success"
 RECOVERED = "recovered_after_retry"
 
+_ATTEMPTS_PER_PIECE = 100_000
+
 
 def succeeded() -> Column:
     """The attempt settled. A status with stray blanks does not count; the checks report it."""
@@ -118,8 +120,8 @@ def retry_attempt_curve(payments: DataFrame) -> DataFrame:
     """By the method first tried: how many orders got to their nth attempt, and how many paid or gave up there.
 
     A success rate that stays high on later attempts means that failures are transient and retries worth
-    prompting. Only failures before an order's first success count, each once. An attempt number at which no
-    order ended has no row.
+    prompting. Only failures before an order's first success count, each once. Every attempt number up to the last
+    has a row, also one at which all orders failed and tried again.
     """
     decided = payments.where(F.col("order_id").isNotNull() & (succeeded() | failed()))
     per_order = decided.groupBy("order_id").agg(
@@ -134,9 +136,22 @@ def retry_attempt_curve(payments: DataFrame) -> DataFrame:
     endings = tries.groupBy("payment_method", "attempt").agg(
         F.count_if("is_paid").alias("paid"), F.count_if(~F.col("is_paid")).alias("gave_up")
     )
-    this_far_or_further = Window.partitionBy("payment_method").orderBy(F.desc("attempt"))
-    trying = F.sum(F.col("paid") + F.col("gave_up")).over(this_far_or_further)
-    return endings.withColumn("orders_trying", trying).withColumn("success_rate", ratio("paid", "orders_trying"))
+    latest_first = Window.partitionBy("payment_method").orderBy(F.desc("attempt"))
+    stretches = endings.withColumns(
+        {
+            "orders_trying": F.sum(F.col("paid") + F.col("gave_up")).over(latest_first),
+            "first": F.lead("attempt", default=0).over(latest_first) + 1,
+        }
+    ).withColumnRenamed("attempt", "last")
+    # A bot's run can be millions of attempts long, so it is dealt out in pieces before it becomes rows.
+    piece, last, is_last = F.col("piece"), F.col("last"), F.col("attempt") == F.col("last")
+    return (
+        stretches.withColumn("piece", F.explode(F.sequence("first", last, F.lit(_ATTEMPTS_PER_PIECE))))
+        .repartition("piece")
+        .withColumn("attempt", F.explode(F.sequence(piece, F.least(piece + _ATTEMPTS_PER_PIECE - 1, last))))
+        .withColumns({name: F.when(is_last, F.col(name)).otherwise(0) for name in ("paid", "gave_up")})
+        .select(*endings.columns, "orders_trying", ratio("paid", "orders_trying").alias("success_rate"))
+    )
 
 
 def _failure_counts(never_recovered: Column) -> list[Column]:

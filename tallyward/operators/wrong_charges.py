@@ -26,7 +26,7 @@ PLACED_LIMIT_HOURS = 48
 
 AGE_BAND_DAYS = (30, 90, 180)
 
-_REASON_CODE = r"\A[a-z_]{1,40}\z"
+_WHITE_SPACE = r"[\x09-\x0D\pZ]"
 
 
 def stuck_placed_alerts(cash: DataFrame, as_of: datetime, limit_hours: float = PLACED_LIMIT_HOURS) -> DataFrame:
@@ -78,22 +78,22 @@ def refunds_owed_ageing(cash: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def refund_reason_breakdown(refunds: DataFrame, orders: DataFrame) -> DataFrame:
-    """Completed refunds of known orders by order status, refund currency and reason.
+    """All completed refunds by order status, refund currency and reason, with those of unknown orders apart.
 
-    It shows whether wrong charges are put right on purpose, or money only goes back as ordinary returns. Reasons
-    that are not a code are pooled as `free_text`.
+    It shows whether wrong charges are put right on purpose, or money only goes back as ordinary returns. A reason
+    code is any single word; reasons of several words are pooled as `free_text`.
     """
     given = F.trim("refund_reason")
     reason = (
         F.when(given.isNull() | (given == ""), "not_given")
-        .when(given.rlike(_REASON_CODE), given)
-        .otherwise("free_text")
+        .when(given.rlike(_WHITE_SPACE), "free_text")
+        .otherwise(given)
     )
     paid_out = refunds.where(completed()).select("order_id", "currency", "refund_amount", reason.alias("reason"))
-    all_reasons = Window.partitionBy("order_status", "currency")
+    all_reasons = Window.partitionBy("order_known", "order_status", "currency")
     return (
-        attach(paid_out, orders.select("order_id", "order_status"), "order_id", "inner")
-        .groupBy("order_status", "currency", "reason")
+        attach(paid_out, orders.select("order_id", "order_status", F.lit(True).alias("found")), "order_id")
+        .groupBy(F.isnotnull("found").alias("order_known"), "order_status", "currency", "reason")
         .agg(F.count("*").alias("refunds"), total_or_zero("refund_amount").alias("refunded"))
         .withColumn("share_pct", percent("refunded", F.sum("refunded").over(all_reasons)))
     )

@@ -1,14 +1,13 @@
 -- uses: completed_refunds, stg_orders
-SELECT *,
-       round((100 * refunded / nullif(sum(refunded) OVER (PARTITION BY order_status, currency), 0))::DECIMAL(38, 10), 1)
-           AS share_pct
+SELECT *, round((100 * refunded / nullif(sum(refunded) OVER all_reasons, 0))::DECIMAL(38, 10), 1) AS share_pct
 FROM (
-    SELECT order_status, r.currency,
+    SELECT o.order_id IS NOT NULL AS order_known, order_status, r.currency,
            CASE WHEN ifnull(trim(refund_reason, ' '), '') = '' THEN 'not_given'
-                WHEN regexp_full_match(refund_reason, ' *[a-z_]{1,40} *') THEN trim(refund_reason)
-                ELSE 'free_text' END AS reason,
+                WHEN regexp_matches(trim(refund_reason, ' '), '[\x09-\x0D\pZ]') THEN 'free_text'
+                ELSE trim(refund_reason, ' ') END AS reason,
            count(*) AS refunds, ifnull(sum(refund_amount), 0) AS refunded
     FROM completed_refunds r
-    JOIN stg_orders USING (order_id)
+    LEFT JOIN stg_orders o ON o.order_id = r.order_id
     GROUP BY ALL
 )
+WINDOW all_reasons AS (PARTITION BY order_known, order_status, currency)

@@ -15,4 +15,3 @@ SELECT first_method AS payment_method, attempt, count(*) FILTER (payment_status
        count(*) AS orders_trying, paid / orders_trying AS success_rate
 FROM until_paid
 GROUP BY first_method, attempt
-HAVING paid + gave_up > 0
