@@ -7,10 +7,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallyward.plans import audits, diagnostics, estimates, findings, loading, models, quality, review, upserts
+from tallyward.plans import (
+    audits,
+    diagnostics,
+    estimates,
+    findings,
+    loading,
+    models,
+    policies,
+    quality,
+    review,
+    upserts,
+)
 from tallyward.streaming import alerts, payments, revenue
 
-_BATCH = (review, loading, models, quality, diagnostics, findings, audits, upserts, estimates)
+_BATCH = (review, loading, models, quality, diagnostics, findings, audits, upserts, policies, estimates)
 _STREAMING = (payments, alerts, revenue)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

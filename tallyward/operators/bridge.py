@@ -6,7 +6,7 @@ own and never derived from the steps above it, so that a bridge that does not ba
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,76 +14,155 @@ from pyspark.sql import functions as F
 from tallyward.functions.frames import as_rows, named, union_all
 from tallyward.functions.joins import join_orders
 from tallyward.functions.money import as_total, or_zero, total, total_or_zero
+from tallyward.operators.ledger import charged
 from tallyward.operators.payments import of_settlement, succeeded
-from tallyward.operators.policy import CANCELLED_BUT_CHARGED, CHARGED_NOT_SHIPPED, PLACED_BUT_CHARGED, recognisable
+from tallyward.operators.policy import (
+    CANCELLED_BUT_CHARGED,
+    CHARGED_NOT_SHIPPED,
+    PLACED_BUT_CHARGED,
+    Policy,
+    recognisable,
+    withheld_categories,
+)
 
 # The steps that other reports quote.
 GATEWAY_STEP, DEFENSIBLE_STEP, NET_OF_FEES_STEP = 1, 7, 9
 
+# The report's line labels, by step.
+LINE_ITEMS = {
+    1: "Gateway total: all successful payments",
+    2: "Less: duplicate payment webhooks",
+    3: "Less: cancelled orders that were charged",
+    4: "Less: placed orders that were charged",
+    5: "Less: charged, no shipping evidence",
+    6: "Less: refunds on recognised orders",
+    7: "Defensible revenue (mixed currency)",
+    8: "Less: payment processing fees on recognised revenue",
+    9: "Revenue net of payment processing costs",
+    10: "Memo: fees paid on revenue that was not recognised (sunk)",
+}
 
-def verdict_amounts() -> dict[str, Column]:
+# The verdicts of steps 3 to 5, with the names of their totals.
+_STANDARD_DEDUCTIONS = {
+    CANCELLED_BUT_CHARGED: "cancelled_but_charged",
+    PLACED_BUT_CHARGED: "placed_but_charged",
+    CHARGED_NOT_SHIPPED: "no_shipping_evidence",
+}
+
+
+def _total_name(category: str) -> str:
+    return _STANDARD_DEDUCTIONS.get(category, f"withheld_{category.encode().hex()}")
+
+
+def further_deductions(policy: Policy) -> list[str]:
+    """The verdicts under which the policy can withhold money, beyond the three of the standard one."""
+    paid = [rule for rule in policy if isinstance(rule.test, Column) or rule.test != "no_payment"]
+    return [category for category in withheld_categories(paid) if category not in _STANDARD_DEDUCTIONS]
+
+
+def verdict_amounts(withheld: Sequence[str]) -> dict[str, Column]:
     """What the amounts under one verdict add to each total of the bridge; null where they add nothing."""
     category, paid, fee = F.col("revenue_category"), F.col("payment_amount"), F.col("gateway_fee")
     return {
-        "cancelled_but_charged": F.when(category == CANCELLED_BUT_CHARGED, paid),
-        "placed_but_charged": F.when(category == PLACED_BUT_CHARGED, paid),
-        "no_shipping_evidence": F.when(category == CHARGED_NOT_SHIPPED, paid),
-        "refunds": F.when(recognisable(), F.col("refund_amount")),
+        **{_total_name(name): F.when(category == name, paid) for name in (*_STANDARD_DEDUCTIONS, *withheld)},
+        "refunds": F.when(recognisable() & charged(), F.col("refund_amount")),
         "defensible_revenue": F.col("recognised_revenue"),
         "fees_recognised": F.when(recognisable(), fee),
         "fees_sunk": F.when(~recognisable(), fee),
     }
 
 
-def bridge_totals(revenue: DataFrame, payments: DataFrame, settled: DataFrame, *by: str) -> DataFrame:
-    """The totals of the bridge. The three inputs are summed apart and laid end to end, so no join is needed."""
+def _sums(names: Iterable[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _per_verdict(revenue: DataFrame, *by: str) -> DataFrame:
+    return revenue.groupBy(*by, "revenue_category").agg(
+        F.count("*").alias("rows"),
+        F.sum(F.when(charged(), F.col("refund_amount"))).alias("refund_amount"),
+        *_sums(["payment_amount", "gateway_fee", "recognised_revenue"]),
+    )
+
+
+def _with_gateway_total(parts: Iterable[DataFrame], payments: DataFrame, by: Sequence[str]) -> DataFrame:
+    logged = payments.where(succeeded()).groupBy(*by).agg(F.sum("payment_amount").alias("gateway_total"))
+    rows = union_all([logged, *parts])
+    return rows.groupBy(*by).agg(*_sums(name for name in rows.columns if name not in by))
 
-    def sums(names: Iterable[str]) -> list[Column]:
-        return [F.sum(name).alias(name) for name in names]
 
-    paid, rows = F.sum("payment_amount"), F.count("*")
-    per_verdict = revenue.groupBy(*by, "revenue_category").agg(
-        rows.alias("ledger_rows"), *sums(["payment_amount", "gateway_fee", "refund_amount", "recognised_revenue"])
+def bridge_totals(
+    revenue: DataFrame, payments: DataFrame, settled: DataFrame, withheld: Sequence[str], *by: str
+) -> DataFrame:
+    """The totals of the bridge from stored models, which are summed apart and laid end to end."""
+    settlements = settled.groupBy(*by).agg(
+        F.sum("payment_amount").alias("settled_total"), F.count("*").alias("settlements")
     )
-    parts = union_all(
-        [
-            payments.where(succeeded()).groupBy(*by).agg(paid.alias("gateway_total")),
-            settled.groupBy(*by).agg(paid.alias("settled_total"), rows.alias("settlements")),
-            per_verdict.select(*by, "ledger_rows", *named(verdict_amounts())),
-        ]
+    amounts = named({"ledger_rows": F.col("rows")} | verdict_amounts(withheld))
+    return _with_gateway_total([settlements, _per_verdict(revenue, *by).select(*by, *amounts)], payments, by)
+
+
+def one_pass_totals(judged: DataFrame, payments: DataFrame, withheld: Sequence[str], by_currency: bool) -> DataFrame:
+    """The same totals from the verdicts on `ledger_and_orphans`, so that the payments are deduplicated only once."""
+    by = ["currency"] if by_currency else []
+    cells = _per_verdict(judged, "in_ledger", "is_settlement", *by, *(f"payment_{name}" for name in by))
+    of_ledger = {"ledger_rows": F.col("rows")} | verdict_amounts(withheld)
+    of_settlements = {"settled_total": F.col("payment_amount"), "settlements": F.col("rows")}
+    # A cell counts once on each side that it belongs to, under that side's currency.
+    ledger_side = F.col("ledger_side")
+    sides = cells.withColumn("ledger_side", F.explode(F.lit([True, False])))
+    sides = sides.where(F.when(ledger_side, F.col("in_ledger")).otherwise(F.col("is_settlement"))).select(
+        *(F.when(ledger_side, F.col(name)).otherwise(F.col(f"payment_{name}")).alias(name) for name in by),
+        *(F.when(ledger_side, amount).alias(name) for name, amount in of_ledger.items()),
+        *(F.when(~ledger_side, amount).alias(name) for name, amount in of_settlements.items()),
     )
-    return parts.groupBy(*by).agg(*sums(name for name in parts.columns if name not in by))
+    return _with_gateway_total([sides], payments, by)
+
+
+def all_currencies(totals: DataFrame) -> DataFrame:
+    """Totals by currency added up, unconverted."""
+    return totals.agg(*_sums(totals.drop("currency").columns))
 
 
 def _duplicates() -> Column:
     return F.col("settled_total") - F.col("gateway_total")
 
 
-def bridge_lines(totals: DataFrame) -> DataFrame:
-    """The ten lines from one row of `bridge_totals`."""
+def _closing_steps(amount: Callable[[str], Column]) -> dict[int, Column]:
+    defensible, fees = amount("defensible_revenue"), amount("fees_recognised")
+    return {6: -amount("refunds"), 7: defensible, 8: -fees, 9: defensible - fees, 10: -amount("fees_sunk")}
+
+
+def bridge_lines(totals: DataFrame, policy: Policy) -> DataFrame:
+    """The ten lines from one row of totals. Each of the policy's `further_deductions` is one more line of step 5.
+
+    The bridge adds currencies unconverted; see `currency_lines` for true amounts.
+    """
 
     def of_orders(name: str) -> Column:
         return F.when(F.col("ledger_rows") > 0, or_zero(as_total(name)))
 
-    defensible, fees = of_orders("defensible_revenue"), of_orders("fees_recognised")
-
-    # The report's line labels, in the order of their steps.
-    lines = {
-        "Gateway total: all successful payments": F.col("gateway_total"),
-        "Less: duplicate payment webhooks": _duplicates(),
-        "Less: cancelled orders that were charged": -of_orders("cancelled_but_charged"),
-        "Less: placed orders that were charged": -of_orders("placed_but_charged"),
-        "Less: charged, no shipping evidence": -of_orders("no_shipping_evidence"),
-        "Less: refunds on recognised orders": -of_orders("refunds"),
-        "Defensible revenue (mixed currency)": defensible,
-        "Less: payment processing fees on recognised revenue": -fees,
-        "Revenue net of payment processing costs": defensible - fees,
-        "Memo: fees paid on revenue that was not recognised (sunk)": -of_orders("fees_sunk"),
-    }
+    deductions = {step: -of_orders(name) for step, name in enumerate(_STANDARD_DEDUCTIONS.values(), start=3)}
+    steps = {1: F.col("gateway_total"), 2: _duplicates()} | deductions | _closing_steps(of_orders)
+    lines = [(step, LINE_ITEMS[step], amount) for step, amount in steps.items()]
+    lines[5:5] = [(5, f"Less: {name}", -of_orders(_total_name(name))) for name in further_deductions(policy)]
+    return totals.select(
+        as_rows({"step": step, "line_item": label, "amount": as_total(amount)} for step, label, amount in lines)
+    )
+
+
+def category_lines(totals: DataFrame, withheld: Sequence[str]) -> DataFrame:
+    """The bridge with one line of step 3 for each withheld category in place of steps 3 to 5, and 0 for no amount."""
+
+    def amount(name: str) -> Column:
+        return or_zero(as_total(name))
+
+    steps = {1: amount("gateway_total"), 2: amount("settled_total") - amount("gateway_total")} | _closing_steps(amount)
+    lines = [(step, LINE_ITEMS[step], F.lit(None).cast("string"), value) for step, value in steps.items()]
+    lines[2:2] = [(3, f"Less: {name}", name, -amount(_total_name(name))) for name in withheld]
     return totals.select(
         as_rows(
-            {"step": step, "line_item": label, "amount": as_total(amount)}
-            for step, (label, amount) in enumerate(lines.items(), start=1)
+            {"step": step, "line_item": label, "revenue_category": category, "amount": as_total(value)}
+            for step, label, category, value in lines
         )
     )
 
@@ -93,31 +172,24 @@ def step_amount(step: int) -> Column:
     return total("amount", where=F.col("step") == step)
 
 
-def revenue_bridge(revenue: DataFrame, payments: DataFrame, settled: DataFrame) -> DataFrame:
-    """The ten-line bridge. It adds currencies unconverted; see `revenue_bridge_by_currency` for true amounts."""
-    return bridge_lines(bridge_totals(revenue, payments, settled))
-
-
-def revenue_bridge_by_currency(revenue: DataFrame, payments: DataFrame, settled: DataFrame) -> DataFrame:
+def currency_lines(totals: DataFrame, policy: Policy) -> DataFrame:
     """The bridge down to defensible revenue, as one row per currency that has both settlements and orders.
 
-    Gateway total and duplicates go by the payment's currency, everything else by the order's.
+    Gateway total and duplicates go by the payment's currency, everything else by the order's. If the policy has
+    `further_deductions`, a last column maps each of them to its amount.
     """
-    return currency_lines(bridge_totals(revenue, payments, settled, "currency"))
-
-
-def currency_lines(totals: DataFrame) -> DataFrame:
-    """The bridge by currency from `bridge_totals` by currency."""
-    deductions = ("cancelled_but_charged", "placed_but_charged", "no_shipping_evidence", "refunds")
     amounts = {
         "gateway_total": F.col("gateway_total"),
         "duplicate_webhooks": _duplicates(),
-        **{name: -or_zero(name) for name in deductions},
+        **{name: -or_zero(name) for name in (*_STANDARD_DEDUCTIONS.values(), "refunds")},
         "defensible_revenue": F.col("defensible_revenue"),
         "overstatement": F.col("gateway_total") - as_total("defensible_revenue"),
     }
+    columns = [as_total(amount).alias(name) for name, amount in amounts.items()]
+    if further := further_deductions(policy):
+        withheld = F.array(*(as_total(-or_zero(_total_name(name))) for name in further))
+        columns.append(F.map_from_arrays(F.lit(further), withheld).alias("further_deductions"))
     on_both_sides = F.col("currency").isNotNull() & (F.col("settlements") > 0) & (F.col("ledger_rows") > 0)
-    columns = (as_total(amount).alias(name) for name, amount in amounts.items())
     return totals.where(on_both_sides).select("currency", *columns)
 
 

@@ -6,10 +6,11 @@ shuffled once and the joins share that partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.functions.joins import fan_out, join_orders
+from tallyward.functions.frames import union_all
+from tallyward.functions.joins import fan_out, find_hot_keys, join_orders
 from tallyward.functions.money import as_total, or_zero, total
 
 LEDGER_COLUMNS = (
@@ -58,9 +59,8 @@ def refunds_per_order(refunds: DataFrame) -> DataFrame:
     )
 
 
-def with_settlement(orders: DataFrame, settled: DataFrame) -> DataFrame:
-    """The orders with the facts of their settlement, which are null if there is none."""
-    settlement = settled.select(
+def _settlement_facts(settled: DataFrame) -> DataFrame:
+    return settled.select(
         "order_id",
         "payment_id",
         "payment_amount",
@@ -69,14 +69,21 @@ def with_settlement(orders: DataFrame, settled: DataFrame) -> DataFrame:
         "gateway_fee",
         F.col("processed_at").alias("paid_at"),
     )
-    return join_orders(orders, settlement)
+
+
+def _with_refunds(orders: DataFrame, refunds: DataFrame) -> DataFrame:
+    refunded = refunds_per_order(refunds).withColumnRenamed("first_refunded_at", "refunded_at")
+    return join_orders(orders, refunded).withColumn("refund_amount", or_zero("refund_amount"))
+
+
+def with_settlement(orders: DataFrame, settled: DataFrame) -> DataFrame:
+    """The orders with the facts of their settlement, which are null if there is none."""
+    return join_orders(orders, _settlement_facts(settled))
 
 
 def order_cash(orders: DataFrame, settled: DataFrame, refunds: DataFrame) -> DataFrame:
     """One row per order with its settlement and its refund total, which is 0 if there is none."""
-    refunded = refunds_per_order(refunds).withColumnRenamed("first_refunded_at", "refunded_at")
-    cash = join_orders(with_settlement(orders, settled), refunded)
-    return cash.withColumn("refund_amount", or_zero("refund_amount"))
+    return _with_refunds(with_settlement(orders, settled), refunds)
 
 
 def detailed_ledger(orders: DataFrame, settled: DataFrame, refunds: DataFrame, shipping: DataFrame) -> DataFrame:
@@ -91,3 +98,20 @@ def detailed_ledger(orders: DataFrame, settled: DataFrame, refunds: DataFrame, s
 def order_ledger(orders: DataFrame, settled: DataFrame, refunds: DataFrame, shipping: DataFrame) -> DataFrame:
     """The detailed ledger cut down to the columns on which revenue is recognised."""
     return detailed_ledger(orders, settled, refunds, shipping).select(*LEDGER_COLUMNS)
+
+
+def ledger_and_orphans(orders: DataFrame, settled: DataFrame, refunds: DataFrame, shipping: DataFrame) -> DataFrame:
+    """The detailed ledger, marked `in_ledger`, and a row for each settlement without an order.
+
+    Every settlement is marked `is_settlement` in exactly one row, so one pass can total both the ledger and the
+    settlements. An order with very many shipments is kept out of a single task by listing the settlements apart.
+    """
+    if find_hot_keys(shipping.where(F.col("order_id").isNotNull()), F.col("order_id")) is not None:
+        ledger = detailed_ledger(orders, settled, refunds, shipping).withColumn("in_ledger", F.lit(True))
+        return union_all([ledger, _settlement_facts(settled).withColumn("is_settlement", F.lit(True))])
+    nth_row = F.row_number().over(Window.partitionBy("order_id").orderBy("order_id"))
+    shipped = join_orders(_with_refunds(orders, refunds), shipping).withColumn("nth_row", nth_row)
+    joined = join_orders(shipped, _settlement_facts(settled).withColumn("is_settlement", F.lit(True)), "full")
+    return joined.withColumns(
+        {"in_ledger": F.isnotnull("nth_row"), "is_settlement": F.col("is_settlement") & (or_zero("nth_row") <= 1)}
+    )

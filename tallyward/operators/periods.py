@@ -11,8 +11,8 @@ from tallyward.functions.frames import as_rows, named, union_all
 from tallyward.functions.joins import join_orders
 from tallyward.functions.money import as_total, or_zero, percent, ratio, total, total_or_zero
 from tallyward.functions.times import day_of, month_of, months_apart
-from tallyward.operators.ledger import completed
-from tallyward.operators.policy import recognisable
+from tallyward.operators.ledger import charged, completed, still_held
+from tallyward.operators.policy import CHARGED_NOT_SHIPPED, RECOGNISABLE, Policy, recognisable, verdict
 
 
 def _sales_with_refunds(revenue: DataFrame, refunds: DataFrame, *by: str) -> DataFrame:
@@ -126,33 +126,75 @@ def monthly_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def deferred_revenue_rollforward(sales: DataFrame) -> DataFrame:
-    """The balance of sales that are paid but not yet delivered, rolled forward by currency and month.
+def policy_restatement(ledger: DataFrame, old: Policy, new: Policy, current: DataFrame) -> DataFrame:
+    """Net revenue by currency and month of payment, and how much of its change is due to policy and to late data.
 
-    This is what would be deferred if revenue waited for delivery. An order counts once, at its first delivery.
-    If the carrier lost that time but the order is completed, its last update stands in for it.
+    `ledger` is what was reported under the `old` policy, and `current` the verdicts under the `new` one today.
     """
-    completed_at = F.when(F.col("order_status") == "completed", F.col("status_updated_at"))
+    keys = ["currency", month_of("paid_at").alias("month")]
+    before, adopted = (F.when(verdict(policy) == RECOGNISABLE, still_held()) for policy in (old, new))
+    after, withheld = F.when(recognisable(), still_held()), F.when(~recognisable(), F.col("payment_amount"))
+    states = union_all(
+        [
+            ledger.where(charged()).select(*keys, before.alias("before"), adopted.alias("adopted")),
+            current.where(charged()).select(*keys, after.alias("after"), withheld.alias("withheld")),
+        ]
+    )
+    before, adopted, after = map(total_or_zero, ("before", "adopted", "after"))
+    return states.groupBy("currency", "month").agg(
+        before.alias("net_before"),
+        as_total(adopted - before).alias("policy_effect"),
+        as_total(after - adopted).alias("late_data_effect"),
+        after.alias("net_after"),
+        total_or_zero("withheld").alias("withheld_after"),
+    )
+
+
+def deferred_revenue_rollforward(verdicts: DataFrame) -> DataFrame:
+    """The balance of orders that are paid but not yet delivered, for every month in which a currency is in use.
+
+    This is what would be deferred if revenue waited for delivery; `closing_unshipped` is the part for which the
+    carrier has no date at all. Cancelled and stalled orders are owed back, not deferred, and are left out. An order
+    counts once, at its first delivery. If it shipped and is completed but that time is lost, its last update stands in.
+    """
+    completed_at = F.when((F.col("order_status") == "completed") & recognisable(), F.col("status_updated_at"))
     per_order = (
-        sales.where(F.col("paid_at").isNotNull())
+        verdicts.where(F.col("paid_at").isNotNull() & F.col("revenue_category").isin(RECOGNISABLE, CHARGED_NOT_SHIPPED))
         .groupBy("order_id", "currency", "payment_amount", "paid_at")
-        .agg(F.coalesce(F.min("delivered_at"), F.min(completed_at)).alias("fulfilled_at"))
+        .agg(
+            F.coalesce(F.min("delivered_at"), F.min(completed_at)).alias("fulfilled_at"),
+            F.bool_or(recognisable()).alias("shipped"),
+        )
     )
     released_at = F.when(F.col("fulfilled_at").isNotNull(), F.greatest("paid_at", "fulfilled_at"))
     moves = as_rows([{"month": month_of("paid_at"), "is_in": True}, {"month": month_of(released_at), "is_in": False}])
     months = (
-        per_order.select("currency", "payment_amount", moves)
+        per_order.select("currency", "payment_amount", "shipped", moves)
         .where(F.col("month").isNotNull())
         .groupBy("currency", "month")
         .agg(
             total_or_zero("payment_amount", where=F.col("is_in")).alias("paid"),
             total_or_zero("payment_amount", where=~F.col("is_in")).alias("delivered"),
+            total_or_zero("payment_amount", where=~F.col("shipped")).alias("unshipped"),
         )
     )
-    change = as_total(F.col("paid") - F.col("delivered"))
-    closing = as_total(F.sum(change).over(Window.partitionBy("currency").orderBy("month")))
-    return months.select(
-        "currency", "month", as_total(closing - change).alias("opening"), "paid", "delivered", closing.alias("closing")
+    so_far = Window.partitionBy("currency").orderBy("month")
+    balances = months.withColumns(
+        {
+            "closing": as_total(F.sum(F.col("paid") - F.col("delivered")).over(so_far)),
+            "closing_unshipped": as_total(F.sum("unshipped").over(so_far)),
+            "quiet_months": or_zero(months_apart("month", F.lead("month").over(so_far)) - 1),
+        }
+    ).withColumn("later", F.explode(F.sequence(F.lit(0), F.col("quiet_months").cast("int"))))
+    paid, delivered = (or_zero(F.when(F.col("later") == 0, F.col(name))) for name in ("paid", "delivered"))
+    return balances.select(
+        "currency",
+        F.add_months("month", "later").alias("month"),
+        as_total(F.col("closing") - paid + delivered).alias("opening"),
+        paid.alias("paid"),
+        delivered.alias("delivered"),
+        "closing",
+        "closing_unshipped",
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.frames import as_rows, named, union_all
 from tallyward.functions.money import or_zero, total, total_or_zero
-from tallyward.operators.ledger import charged, still_held
+from tallyward.operators.ledger import still_held
 
 # The verdicts of the standard policy.
 RECOGNISABLE = "recognisable"
@@ -26,15 +26,17 @@ CATEGORIES = (RECOGNISABLE, CANCELLED_BUT_CHARGED, PLACED_BUT_CHARGED, CHARGED_N
 
 STATUS_TEST = "status_is"
 
+# The other named tests of a rule, as conditions on a ledger row.
+EVIDENCE_TESTS = {
+    "no_payment": "payment_amount IS NULL",
+    "no_ship_date": "shipped_at IS NULL",
+    "no_delivery_date": "delivered_at IS NULL",
+    "no_shipping_dates": "shipped_at IS NULL AND delivered_at IS NULL",
+}
+
 
 def _evidence_tests() -> dict[str, Column]:
-    no_ship_date, no_delivery_date = F.col("shipped_at").isNull(), F.col("delivered_at").isNull()
-    return {
-        "no_payment": ~charged(),
-        "no_ship_date": no_ship_date,
-        "no_delivery_date": no_delivery_date,
-        "no_shipping_dates": no_ship_date & no_delivery_date,
-    }
+    return {name: F.expr(condition) for name, condition in EVIDENCE_TESTS.items()}
 
 
 class Rule(NamedTuple):
@@ -54,10 +56,9 @@ class Rule(NamedTuple):
             return self.test
         if self.test == STATUS_TEST:
             return F.col("order_status") == self.value
-        tests = _evidence_tests()
-        if self.test not in tests:
-            raise ValueError(f"Unknown rule test {self.test!r}; expected one of {[STATUS_TEST, *tests]}")
-        return tests[self.test]
+        if self.test not in EVIDENCE_TESTS:
+            raise ValueError(f"Unknown rule test {self.test!r}; expected one of {[STATUS_TEST, *EVIDENCE_TESTS]}")
+        return F.expr(EVIDENCE_TESTS[self.test])
 
 
 Policy = Sequence[Rule]
@@ -74,6 +75,33 @@ STANDARD: Policy = (
 STRICT: Policy = (*STANDARD[:-1], Rule(CHARGED_NOT_SHIPPED, "no_ship_date"))
 
 
+def policies_in(rules: DataFrame, name: str | None = None) -> dict[str, list[Rule]]:
+    """The policies in Finance's rule table, or just the named one. The table is hand-written and read whole.
+
+    A rule with an unknown test keeps its category but never matches.
+    """
+    policies: dict[str, list[Rule]] = {}
+    chosen = rules if name is None else rules.where(F.col("policy_name") == name)
+    for row in sorted(chosen.collect(), key=lambda row: (row.policy_name, row.rule_order)):
+        known = row.rule_test in (STATUS_TEST, *EVIDENCE_TESTS)
+        test = (row.rule_test, row.rule_value) if known else (STATUS_TEST, None)
+        policies.setdefault(row.policy_name, []).append(Rule(row.revenue_category, *test))
+    return policies
+
+
+def named_rules(policy: Policy) -> list[Rule]:
+    """The rules, for a job that stores them or sees only which facts are missing. Raises on any free condition."""
+    for rule in policy:
+        if isinstance(rule.test, Column) or rule.test not in (STATUS_TEST, *EVIDENCE_TESTS):
+            raise ValueError(f"This job supports only the named rule tests {[STATUS_TEST, *EVIDENCE_TESTS]}")
+    return list(policy)
+
+
+def withheld_categories(policy: Policy) -> list[str]:
+    """The policy's verdicts other than recognisable, in the order of its rules."""
+    return list(dict.fromkeys(rule.category for rule in policy if rule.category != RECOGNISABLE))
+
+
 def recognisable() -> Column:
     """The ledger row counts as a sale."""
     return F.col("revenue_category") == RECOGNISABLE

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import LongType
 
-from tallyward.functions.frames import union_all
+from tallyward.functions.frames import as_rows, union_all
 from tallyward.functions.money import or_zero
 from tallyward.operators import checks
-from tallyward.operators.policy import CATEGORIES
+from tallyward.operators.bridge import further_deductions
+from tallyward.operators.policy import CATEGORIES, Policy, withheld_categories
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 CHECK_TYPES = ("unique", "not_null", "accepted_values", "relationships", "bridge_balances", "timestamp_order")
@@ -25,7 +28,7 @@ ORDER_STATUSES = ("completed", "confirmed", "cancelled", "placed")
 CURRENCIES = ("USD", "GBP", "EUR")
 PAYMENT_STATUSES = ("succeeded", "failed")
 
-_SIGHTING = "struct<check: int, in_parent: boolean, id: bigint, text: string>"
+_SIGHTING = "struct<check: int, in_parent: boolean, value: string>"
 
 
 @dataclass(frozen=True)
@@ -33,7 +36,7 @@ class Check:
     """One assertion about one column of a model.
 
     `accepted` belongs to `accepted_values` checks, and `parent` names the model that a `relationships` check
-    looks the column up in.
+    looks the column up in. With `within`, a `unique` check lets a value repeat where that other column differs.
     """
 
     relation: str
@@ -42,6 +45,7 @@ class Check:
     severity: str = ERROR
     accepted: tuple[str, ...] = ()
     parent: str | None = None
+    within: str | None = None
 
     def __post_init__(self) -> None:
         if self.check_type not in CHECK_TYPES:
@@ -90,6 +94,22 @@ SUITE = (
 )
 
 
+def suite_for(policy: Policy, by_category: bool = False) -> list[Check]:
+    """The suite for books kept under the policy: its verdicts are accepted, and each may have a line of the bridge.
+
+    `by_category` is for the bridge that lists all withheld verdicts under one step.
+    """
+
+    def adapted(check: Check) -> Check:
+        if check.name == "order_revenue.revenue_category.accepted_values":
+            return replace(check, accepted=(*CATEGORIES, *withheld_categories(policy)))
+        if check.name == "revenue_bridge.step.unique" and (by_category or further_deductions(policy)):
+            return replace(check, within="line_item")
+        return check
+
+    return [adapted(check) for check in SUITE]
+
+
 def select_checks(patterns: Iterable[str], suite: Sequence[Check] = SUITE) -> list[Check]:
     """The checks whose name, model or type matches one of the shell-style patterns; all if there is none."""
     chosen: set[Check] = set()
@@ -117,54 +137,78 @@ def _concerns(check: Check) -> Column:
     return F.isnotnull(check.column)
 
 
-def _sightings(relation: str, rows: DataFrame, suite: Mapping[int, Check]) -> DataFrame:
-    """In one pass over the relation, a row for each of its rows and each check that it concerns.
+def _id_failures(relations: Mapping[str, DataFrame], column: str, suite: Mapping[int, Check]) -> DataFrame:
+    """All uniqueness and relationship checks on one id column, from one count per id and relation."""
+    names = list(dict.fromkeys(name for check in suite.values() for name in (check.relation, check.parent) if name))
+    ids = union_all(relations[name].select(column, F.lit(place).alias("source")) for place, name in enumerate(names))
+    counts = ids.dropna().groupBy(column)
+    counts = counts.agg(*(F.count_if(F.col("source") == place).alias(name) for place, name in enumerate(names)))
 
-    Ids travel as numbers and any other value as text. Checks that only count rows need no value.
-    """
-    no_id, no_text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
-    records = []
-    for number, check in suite.items():
-        value = (no_id, no_text)
-        if check.check_type in ("unique", "accepted_values", "relationships"):
-            is_id = isinstance(rows.schema[check.column].dataType, IntegralType)
-            value = (F.col(check.column), no_text) if is_id else (no_id, F.col(check.column).cast("string"))
-        records.append(F.when(_concerns(check), F.struct(F.lit(number), F.lit(relation == check.parent), *value)))
-    sightings = F.array(*(record.cast(_SIGHTING) for record in records))
-    return rows.select(F.explode(sightings).alias("seen")).where(F.isnotnull("seen")).select("seen.*")
+    def failures(check: Check) -> Column:
+        if check.check_type == "unique":
+            return (F.col(check.relation) > 1).cast("bigint")
+        return F.when(F.col(check.parent) == 0, F.col(check.relation)).otherwise(0)
 
+    outcomes = [{"check": number, "failures": failures(check)} for number, check in suite.items()]
+    return counts.where(sum(outcome["failures"] for outcome in outcomes) > 0).select(as_rows(outcomes))
 
-def _all_sightings(relations: Mapping[str, DataFrame], suite: Sequence[Check]) -> Iterator[DataFrame]:
-    by_relation: dict[str, dict[int, Check]] = defaultdict(dict)
-    for number, check in enumerate(suite):
-        if check.check_type == "bridge_balances":
-            sighting = F.struct(F.lit(number), F.lit(False), F.lit(None), F.lit(None)).cast(_SIGHTING)
-            yield checks.check_bridge_balances(relations[check.relation]).select(F.inline(F.array(sighting)))
-        else:
-            for relation in filter(None, (check.relation, check.parent)):
-                by_relation[relation][number] = check
-    for relation, its_checks in by_relation.items():
-        yield _sightings(relation, relations[relation], its_checks)
 
+def _sightings(relation: str, rows: DataFrame, suite: Mapping[int, Check]) -> DataFrame:
+    """In one pass over the relation, a row for each of its rows and each check that it concerns."""
+    records = []
+    for number, check in suite.items():
+        value = F.col(check.column) if check.check_type in ("unique", "accepted_values", "relationships") else None
+        value = F.struct(check.column, check.within) if check.within else F.lit(value)
+        sighting = F.struct(F.lit(number), F.lit(relation == check.parent), value.cast("string"))
+        records.append(F.when(_concerns(check), sighting.cast(_SIGHTING)))
+    concerned = rows.where(reduce(or_, map(_concerns, suite.values())))
+    return concerned.select(F.inline(F.array(*records))).where(F.isnotnull("check"))
 
-def quality_report(relations: Mapping[str, DataFrame], suite: Sequence[Check] = SUITE) -> DataFrame:
-    """One row per check with its number of failures and its verdict.
 
-    Each model is read once, however many checks it has, and a single aggregation by check and value finds
-    repeats, orphans and unexpected values together.
-    """
+def _other_failures(relations: Mapping[str, DataFrame], suite: Mapping[int, Check]) -> DataFrame:
+    """The checks on codes, nulls and times. Of a large model, only the rows that fail are shuffled."""
 
     def of_type(wanted: str) -> Column:
-        return F.col("check").isin([number for number, check in enumerate(suite) if check.check_type == wanted])
+        return F.col("check").isin([number for number, check in suite.items() if check.check_type == wanted])
 
+    by_relation: dict[str, dict[int, Check]] = defaultdict(dict)
+    for number, check in suite.items():
+        for relation in filter(None, (check.relation, check.parent)):
+            by_relation[relation][number] = check
     occurrences = F.count("*")
     failures = (
         F.when(of_type("unique"), (occurrences > 1).cast("bigint"))
         .when(of_type("accepted_values"), 1)
         .when(~F.bool_or("in_parent"), occurrences)
     )
-    values = union_all(_all_sightings(relations, suite)).groupBy("check", "id", "text").agg(failures.alias("failures"))
-    failing = values.where(F.col("failures") > 0).groupBy("check").agg(F.sum("failures").alias("failures"))
+    seen = union_all(_sightings(name, relations[name], its_checks) for name, its_checks in by_relation.items())
+    return seen.groupBy("check", "value").agg(failures.alias("failures")).drop("value")
+
+
+def _failures(relations: Mapping[str, DataFrame], suite: Sequence[Check]) -> Iterator[DataFrame]:
+    on_ids: dict[str, dict[int, Check]] = defaultdict(dict)
+    others = {}
+    for number, check in enumerate(suite):
+        rows = relations[check.relation]
+        is_id = isinstance(rows.schema[check.column].dataType, LongType) and not check.within
+        if check.check_type == "bridge_balances":
+            yield checks.check_bridge_balances(rows).select(as_rows([{"check": number, "failures": 1}]))
+        elif check.check_type in ("unique", "relationships") and is_id:
+            on_ids[check.column][number] = check
+        else:
+            others[number] = check
+    yield from (_id_failures(relations, column, its_checks) for column, its_checks in on_ids.items())
+    if others:
+        yield _other_failures(relations, others)
+
+
+def quality_report(relations: Mapping[str, DataFrame], suite: Sequence[Check] = SUITE) -> DataFrame:
+    """One row per check with its number of failures and its verdict.
+
+    A model is scanned once for each of its checked ids and once for all its other checks, so pass costly ones stored.
+    """
+    failing = union_all(_failures(relations, suite)).where(F.col("failures") > 0)
+    failing = failing.groupBy("check").agg(F.sum("failures").alias("failures"))
 
     listing = [
         dict(check=number, relation=it.relation, column_name=it.column, check_type=it.check_type, severity=it.severity)

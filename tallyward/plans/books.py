@@ -120,20 +120,30 @@ class Books:
         return order_revenue(self.ledger, self.policy)
 
     @cached_property
-    def sales(self) -> DataFrame:
-        """The recognisable rows of the detailed ledger."""
+    def detailed_revenue(self) -> DataFrame:
+        """The verdicts with all that is known of each order, its settlement and its shipment."""
         detailed = ledger.detailed_ledger(self.orders, self.settled, self.refunds, self.shipping)
-        return order_revenue(detailed, self.policy).where(recognisable())
+        return order_revenue(detailed, self.policy)
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        """The recognisable rows of the detailed verdicts."""
+        return self.detailed_revenue.where(recognisable())
 
     @cached_property
     def bridge(self) -> DataFrame:
-        """The ten lines from the gateway's total to defensible revenue and fees."""
-        return bridge.revenue_bridge(self.revenue, self.payments, self.settled)
+        """The lines from the gateway's total to defensible revenue and fees."""
+        return bridge.bridge_lines(self._bridge_totals(by_currency=False), self.policy)
 
     @cached_property
     def bridge_by_currency(self) -> DataFrame:
         """The bridge as one row per currency."""
-        return bridge.revenue_bridge_by_currency(self.revenue, self.payments, self.settled)
+        return bridge.currency_lines(self._bridge_totals(by_currency=True), self.policy)
+
+    def _bridge_totals(self, by_currency: bool) -> DataFrame:
+        rows = ledger.ledger_and_orphans(self.orders, self.settled, self.refunds, self.shipping)
+        further = bridge.further_deductions(self.policy)
+        return bridge.one_pass_totals(order_revenue(rows, self.policy), self.payments, further, by_currency)
 
     @cached_property
     def monthly(self) -> DataFrame:
@@ -163,14 +173,9 @@ class SharedBooks(Books):
         return materialise(super().revenue.select("order_id", "currency", "paid_at", "revenue_category", *amounts))
 
     @cached_property
-    def currency_totals(self) -> DataFrame:
-        return materialise(bridge.bridge_totals(self.revenue, self.payments, self.settled, "currency"))
+    def _currency_totals(self) -> DataFrame:
+        further = bridge.further_deductions(self.policy)
+        return materialise(bridge.bridge_totals(self.revenue, self.payments, self.settled, further, "currency"))
 
-    @cached_property
-    def bridge(self) -> DataFrame:
-        totals = self.currency_totals.drop("currency")
-        return bridge.bridge_lines(totals.agg(*(F.sum(name).alias(name) for name in totals.columns)))
-
-    @cached_property
-    def bridge_by_currency(self) -> DataFrame:
-        return bridge.currency_lines(self.currency_totals)
+    def _bridge_totals(self, by_currency: bool) -> DataFrame:
+        return self._currency_totals if by_currency else bridge.all_currencies(self._currency_totals)

@@ -7,6 +7,9 @@ PERIOD_END = date(2024, 12, 31)
 # The moment at which freshness and open alerts are assessed.
 AS_OF = datetime(2025, 1, 4, 18)
 
+# Wrong charges are paid back once the refunds and disputes of February are known.
+PAYOUT_DAY = datetime(2025, 3, 1)
+
 # Predictions learn from the first three quarters and are tried on the fourth.
 TRAINING_CUTOFF = date(2024, 10, 1)
 

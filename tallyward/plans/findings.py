@@ -83,7 +83,7 @@ def policy_scenarios(spark: SparkSession, source: str) -> DataFrame:
 
 def deferred_revenue_rollforward(spark: SparkSession, source: str) -> DataFrame:
     """Roll forward the balance of paid but undelivered sales, which waiting for delivery would defer."""
-    return periods.deferred_revenue_rollforward(Books(spark, source).sales)
+    return periods.deferred_revenue_rollforward(Books(spark, source).detailed_revenue)
 
 
 def refund_period_spill(spark: SparkSession, source: str, period_end: date = PERIOD_END) -> DataFrame:

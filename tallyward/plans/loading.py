@@ -13,9 +13,9 @@ from tallyward.operators import backfill, diagnostics, quarantine, webhooks
 from tallyward.plans.books import Books
 from tallyward.session import side_by_side
 from tallyward.sources.feeds import load_feed, read_feed, require_declared_columns
+from tallyward.sources.partitioned import RangeTable
 from tallyward.sources.schemas import SCHEMAS, STORED_FEEDS
-from tallyward.sources.sinks import sink_table
-from tallyward.sources.tables import LogTable
+from tallyward.sources.sinks import sink_table, upkeep_folder
 from tallyward.sources.workspace import materialise, target_folder
 
 # The time by which a load is verified: a wrong unit shows in its range, while row counts still match.
@@ -107,11 +107,11 @@ def ingest_payment_webhooks(spark: SparkSession, source: str, target: str | None
     validated = webhooks.validate_deliveries(read_feed(spark, source, "payment_webhooks"))
     # Bodies are parsed once, and only those that will be quarantined are written out again.
     validated = materialise(validated.withColumn("body", F.when(~webhooks.accepted(), F.col("body"))))
-    folder = target_folder(spark, target)
+    folder = upkeep_folder(spark, target)
 
     def add_to(name: str, deliveries: DataFrame) -> DataFrame:
-        table = LogTable(spark, f"{folder}/{name}", initial=deliveries.limit(0))
-        table.append_new(deliveries, "delivery_id")
+        table = RangeTable(spark, f"{folder}/{name}", ["delivery_id"])
+        table.append_new(deliveries)
         return table.read()
 
     accepted = add_to("webhook_payments", webhooks.accepted_deliveries(validated))

@@ -9,12 +9,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.frames import named, union_all
+from tallyward.functions.frames import as_rows, named, union_all
 from tallyward.operators import ledger
 from tallyward.operators.policy import STANDARD, STRICT, Policy
 from tallyward.plans.books import MODELS, Books
+from tallyward.plans.loading import load_raw_feeds
+from tallyward.plans.views import view_statement
 from tallyward.session import side_by_side
-from tallyward.sources.sinks import sink_table, sink_view
+from tallyward.sources.catalog import CATALOG_PREFIX, database_folder, database_of, qualified, register_view
+from tallyward.sources.schemas import STORED_FEEDS
+from tallyward.sources.sinks import read_table, sink_table, sink_view
 from tallyward.sources.workspace import target_folder
 
 log = logging.getLogger(__name__)
@@ -109,9 +113,16 @@ def publish_as_table(
     return sink_table(Books(spark, source).model(model), model, target)
 
 
-def _publish(name: str, rows: DataFrame, target: str) -> DataFrame:
+def _publish(name: str, books: Books, rows: DataFrame, target: str) -> DataFrame:
     try:
-        published = sink_table(rows, name, target) if MODELS[name].is_table else sink_view(rows, name)
+        if MODELS[name].is_table:
+            published = sink_table(rows, name, target)
+        elif database := database_of(target):
+            statement = view_statement(name, database_of(books.source), books.policy)
+            register_view(books.spark, qualified(database, name), statement)
+            published = read_table(books.spark, target, name)
+        else:
+            published = sink_view(rows, name)
     except Exception:
         log.error("%s failed and is left as it was", name)
         raise
@@ -120,31 +131,78 @@ def _publish(name: str, rows: DataFrame, target: str) -> DataFrame:
 
 
 def publish_models(books: Books, shared: Books, names: Sequence[str], target: str) -> dict[str, DataFrame]:
-    """Publish the views over `books`, so that they store nothing, and write the tables from `shared`."""
+    """Publish the views over `books`, so that they store nothing, and write the tables from `shared`.
+
+    For a target in the catalog, the feeds of `books` must be in the catalog too.
+    """
     tables = {name for name, model in MODELS.items() if model.is_table}
     actions = {
-        name: partial(_publish, name, (shared if name in tables else books).model(name), target) for name in names
+        name: partial(_publish, name, books, (shared if name in tables else books).model(name), target)
+        for name in names
     }
     return side_by_side(books.spark, actions)
 
 
+def _build(spark: SparkSession, source: str, target: str, names: Sequence[str], policy: Policy) -> dict[str, DataFrame]:
+    """Publish the models and return their rows. Those just computed for the reports stand in for the views."""
+    if database := database_of(target):
+        database_folder(spark, database)
+        if not database_of(source):
+            load_raw_feeds(spark, source, target)
+            source = target
+    books = Books(spark, source, policy)
+    shared = books.shared_by(names)
+    published = publish_models(books, shared, names, target)
+    return published | shared.models(name for name in names if MODELS[name].layer == "intermediate")
+
+
 def build_revenue_models(
     spark: SparkSession, source: str, target: str | None = None, model: str | None = None, policy: Policy = STANDARD
 ) -> DataFrame:
-    """Build all ten models, or only the one named, and count the rows of what was published."""
-    names = list(MODELS) if model is None else [model]
-    books = Books(spark, source, policy)
-    published = publish_models(books, books.shared_by(names), names, target_folder(spark, target))
+    """Build all ten models, or only the one named, and count the rows of what was published.
+
+    Views in a catalog can read only tables, so delivered feeds are first loaded into a `catalog:` target.
+    """
+    built = _build(spark, source, target_folder(spark, target), list(MODELS) if model is None else [model], policy)
     return union_all(
         rows.agg(
-            *named(
-                {
-                    "model": name,
-                    "layer": MODELS[name].layer,
-                    "materialisation": "table" if MODELS[name].is_table else "view",
-                    "row_count": F.count("*"),
-                }
-            )
+            *named({"model": name, "layer": MODELS[name].layer, "materialisation": _materialisation(name)}),
+            F.count("*").alias("row_count"),
+        )
+        for name, rows in built.items()
+    )
+
+
+def publish_model_catalog(
+    spark: SparkSession, source: str, database: str = "revenue_books", policy: Policy = STANDARD
+) -> DataFrame:
+    """Publish the four feeds and ten models in a catalog database, and profile each column as a reader finds it.
+
+    The views follow the published feeds, while the reports stay frozen until the next run.
+    """
+    target = f"{CATALOG_PREFIX}{database}"
+    load_raw_feeds(spark, source, target)
+    _build(spark, target, target, list(MODELS), policy)
+    return union_all(_column_profile(name, read_table(spark, target, name)) for name in (*STORED_FEEDS, *MODELS))
+
+
+def _materialisation(name: str) -> str:
+    return "view" if name in MODELS and not MODELS[name].is_table else "table"
+
+
+def _column_profile(relation: str, rows: DataFrame) -> DataFrame:
+    counts = rows.agg(F.count("*").alias("row_count"), *(F.count(name).alias(name) for name in rows.columns))
+    return counts.select(
+        as_rows(
+            {
+                "relation": relation,
+                "column_name": name,
+                "materialisation": _materialisation(relation),
+                "position": position,
+                "data_type": data_type,
+                "row_count": F.col("row_count"),
+                "null_count": F.col("row_count") - F.col(name),
+            }
+            for position, (name, data_type) in enumerate(rows.dtypes, start=1)
         )
-        for name, rows in published.items()
     )

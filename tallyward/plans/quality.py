@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tallyward.functions.frames import union_all
 from tallyward.operators import checks, findings, freshness, quality
 from tallyward.operators.freshness import LIMITS, Limits
+from tallyward.operators.policy import STANDARD, Policy
 from tallyward.operators.quality import ERROR, PASS, SUITE, WARN, Check
-from tallyward.plans.books import MODELS, Books
+from tallyward.plans.books import MODELS, Books, SharedBooks
 from tallyward.plans.calendar import AS_OF
 from tallyward.sources.sinks import read_table
 
@@ -36,17 +37,17 @@ def require_no_errors(report: DataFrame, status: str = "status") -> dict[str, in
 
 
 def quality_report(
-    spark: SparkSession, source: str, select: Sequence[str] = (), built_in: str | None = None
+    spark: SparkSession, source: str, select: Sequence[str] = (), built_in: str | None = None, policy: Policy = STANDARD
 ) -> DataFrame:
     """Run all 41 checks, or those selected by name, model or type, and give each its verdict.
 
-    With `built_in`, the reports are tested as a build stored them in that folder instead of being computed anew.
+    With `built_in`, the reports are tested as a build stored them in that target instead of being computed anew.
     """
-    suite = quality.select_checks(select)
+    suite = quality.select_checks(select, quality.suite_for(policy))
     needed = [name for name in MODELS if any(name in (check.relation, check.parent) for check in suite)]
     stored = {name: read_table(spark, built_in, name) for name in needed if built_in and MODELS[name].is_table}
     computed = [name for name in needed if name not in stored]
-    return quality.quality_report(Books(spark, source).shared_by(computed).models(computed) | stored, suite)
+    return quality.quality_report(SharedBooks(spark, source, policy).models(computed) | stored, suite)
 
 
 def source_freshness(

@@ -15,6 +15,7 @@ from tallyward.plans.books import MODELS, Books
 from tallyward.plans.calendar import AS_OF
 from tallyward.plans.loading import load_raw_feeds
 from tallyward.plans.models import publish_models
+from tallyward.sources.catalog import database_of
 from tallyward.sources.sinks import sink_table
 from tallyward.sources.workspace import target_folder
 
@@ -28,7 +29,7 @@ def revenue_review_run(
     stopped is simply started again.
     """
     folder = target_folder(spark, target)
-    raw_area = f"{folder}/raw"
+    raw_area = folder if database_of(folder) else f"{folder}/raw"
     load_raw_feeds(spark, source, raw_area)
 
     books = Books(spark, raw_area, policy)
@@ -37,7 +38,7 @@ def revenue_review_run(
 
     # The intermediate views were just computed for the reports, so those rows stand in for them.
     built = published | shared.models(name for name, model in MODELS.items() if model.layer == "intermediate")
-    checks = sink_table(quality.quality_report(built), "quality_report", folder)
+    checks = sink_table(quality.quality_report(built, quality.suite_for(policy)), "quality_report", folder)
     feeds = sink_table(freshness.source_freshness(books.stored_feeds(), as_of), "source_freshness", folder)
     return sink_table(_summary(published["revenue_bridge"], checks, feeds), "revenue_review_run", folder)
 

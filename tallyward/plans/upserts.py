@@ -1,28 +1,32 @@
 """Jobs that keep stored tables current with the live order, payment and carrier messages.
 
-`source` holds the stored feeds and one batch of messages. Given the same `target`, a later run adds its batch
-to what earlier runs left there. Only the records that a batch mentions are written.
+`source` holds the stored feeds and one batch of messages. The first run on a `target` copies the stored feeds there,
+partitioned by ranges of their ids. Later runs take only the messages from `source`, and read and rewrite only the
+partitions that those touch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import union_all
-from tallyward.functions.joins import attach
-from tallyward.operators import changes, periods
+from tallyward.operators import changes, payouts, periods
 from tallyward.operators.ledger import order_ledger
-from tallyward.operators.payments import payments_deduplicated
-from tallyward.operators.policy import order_revenue
+from tallyward.operators.payments import payments_deduplicated, succeeded
+from tallyward.operators.policy import STANDARD, Policy, Rule, named_rules, order_revenue
+from tallyward.operators.wrong_charges import PLACED_LIMIT_HOURS
 from tallyward.plans.books import Books
+from tallyward.plans.calendar import PAYOUT_DAY
 from tallyward.session import side_by_side
-from tallyward.sources.tables import KeyedTable, LogTable
-from tallyward.sources.workspace import materialise, target_folder
+from tallyward.sources.partitioned import RangeTable
+from tallyward.sources.sinks import sink_table, upkeep_folder
+from tallyward.sources.workspace import interim_tables
 
 
 @dataclass(frozen=True)
@@ -85,42 +89,48 @@ SHIPPING = LiveFeed(
 LIVE_FEEDS = (ORDERS, PAYMENTS, SHIPPING)
 
 
-def _batch(feed: LiveFeed, books: Books) -> DataFrame:
-    """The messages reduced to one version per record. Stored, their true size decides how they are joined."""
-    return materialise(feed.merge(feed.messages(books)))
+def _seeded(table: RangeTable, rows: Callable[[], DataFrame]) -> RangeTable:
+    if not table.exists():
+        table.replace(rows())
+    return table
+
+
+def _merged_table(feed: LiveFeed, books: Books, path: str) -> RangeTable:
+    table = RangeTable(books.spark, path, [feed.key])
+    return _seeded(table, lambda: feed.stored(books).distinct() if feed.repeats else feed.stored(books))
 
 
 def _merge_into_table(feed: LiveFeed, books: Books, folder: str) -> DataFrame:
-    table = KeyedTable(books.spark, f"{folder}/merged_{feed.name}", [feed.key])
+    table = RangeTable(books.spark, f"{folder}/merged_{feed.name}", [feed.key])
     if not table.exists():
-        stored = feed.stored(books)
-        table.replace(stored.distinct() if feed.repeats else stored)
-    batch = _batch(feed, books)
-    table.upsert(feed.merge(table.lookup(batch).unionByName(batch)))
+        return table.replace(feed.merge(feed.versions(books)))
+    with interim_tables(books.spark) as keep:
+        # Stored, the batch's true size decides how it is joined.
+        batch = keep(feed.merge(feed.messages(books)))
+        table.upsert(feed.merge(table.lookup(batch).unionByName(batch)))
     return table.read()
 
 
 def _quarantine_keyless(feed: LiveFeed, books: Books, folder: str) -> None:
     keyless = books.feed(feed.message_feed).where(F.col(feed.key).isNull()).distinct()
-    quarantine = LogTable(books.spark, f"{folder}/quarantine/{feed.message_feed}", initial=keyless.limit(0))
-    quarantine.append_new(keyless, "change_id")
+    RangeTable(books.spark, f"{folder}/quarantine/{feed.message_feed}", ["change_id"]).append_new(keyless)
 
 
 def merge_payment_webhooks(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Upsert the accepted webhooks into the stored payment attempts, so that redelivery is harmless."""
-    return _merge_into_table(PAYMENTS, Books(spark, source), target_folder(spark, target))
+    return _merge_into_table(PAYMENTS, Books(spark, source), upkeep_folder(spark, target))
 
 
 def merge_order_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Upsert late and out-of-order versions into the stored orders, and quarantine those without an order id."""
-    books, folder = Books(spark, source), target_folder(spark, target)
+    books, folder = Books(spark, source), upkeep_folder(spark, target)
     _quarantine_keyless(ORDERS, books, folder)
     return _merge_into_table(ORDERS, books, folder)
 
 
 def merge_shipping_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Upsert carrier messages into the stored shipments, and quarantine those without a shipment id."""
-    books, folder = Books(spark, source), target_folder(spark, target)
+    books, folder = Books(spark, source), upkeep_folder(spark, target)
     _quarantine_keyless(SHIPPING, books, folder)
     return changes.shipment_facts(_merge_into_table(SHIPPING, books, folder))
 
@@ -131,76 +141,134 @@ def order_status_history(spark: SparkSession, source: str, target: str | None =
     Every message is logged, since a late one can split a period that earlier ones had merged.
     """
     books = Books(spark, source)
-    history = KeyedTable(spark, f"{target_folder(spark, target)}/order_status_history", ["order_id"], skewed=True)
+    history = RangeTable(spark, f"{upkeep_folder(spark, target)}/order_status_history", ["order_id"], skewed=True)
     facts = ("order_id", "order_status", "status_updated_at", "change_id")
-    messages = ORDERS.messages(books).select(*facts).distinct()
-    versions = LogTable(spark, f"{history.path}_inputs", initial=ORDERS.stored(books).select(*facts))
-    versions.append_new(messages, "change_id")
+    messages = ORDERS.messages(books).select(*facts).dropna(subset="order_id").distinct()
+    versions = RangeTable(spark, f"{history.path}_inputs", ["order_id", "change_id"], skewed=True)
+    _seeded(versions, lambda: ORDERS.stored(books).select(*facts)).append_new(messages)
     if history.exists():
-        history.upsert(changes.order_status_history(versions.matching(messages.select("order_id"))))
+        history.upsert(changes.order_status_history(versions.lookup(messages.select("order_id"))))
     else:
         history.replace(changes.order_status_history(versions.read()))
     return history.read()
 
 
-def _verdict_table(books: Books, folder: str) -> KeyedTable:
-    verdicts = KeyedTable(books.spark, f"{folder}/current_order_revenue", ["order_id"], skewed=True)
-    if not verdicts.exists():
-        verdicts.replace(books.revenue)
-    return verdicts
-
-
 class _Revision:
     """One batch on its way into one input of the verdicts.
 
-    The input is kept as revisions on top of the stored feed, which is not copied.
+    Payments and shipments are partitioned by their own ids, so a second table lists those ids by order. It only grows:
+    an entry left behind by a record that moved to another order costs a lookup and changes nothing.
     """
 
-    def __init__(self, feed: LiveFeed, books: Books, folder: str):
-        self._merge = feed.merge
-        self._table = KeyedTable(
-            books.spark, f"{folder}/{feed.name}", [feed.key], initial=feed.stored(books), skewed=feed.repeats
-        )
-        batch = _batch(feed, books)
-        self._contenders = materialise(self._table.lookup(batch)).unionByName(batch)
-        self.pending = self._table.prepare_upsert(feed.merge(self._contenders))
+    def __init__(self, feed: LiveFeed, books: Books, folder: str, keep: Callable[[DataFrame], DataFrame]):
+        self._feed, self._keep = feed, keep
+        self._table = _merged_table(feed, books, f"{folder}/{feed.name}")
+        self._by_order = None
+        if feed is not ORDERS:
+            index = RangeTable(books.spark, f"{folder}/{feed.name}_by_order", ["order_id", feed.key], skewed=True)
+            self._by_order = _seeded(index, lambda: self._entries(self._table.read()))
+        batch = keep(feed.merge(feed.messages(books)))
+        self._contenders = keep(self._table.lookup(batch)).unionByName(batch)
 
     def touched_orders(self) -> DataFrame:
         """The orders that the mentioned records belong to, and those that they belonged to before."""
         return self._contenders.select("order_id").dropna()
 
     def records_of(self, orders: DataFrame) -> DataFrame:
-        """All records of the touched `orders`, with the batch applied."""
-        return self._merge(self._table.matching(orders).unionByName(self.pending.rows))
-
-
-def _refresh(verdicts: KeyedTable, books: Books) -> None:
-    """Reclassify the orders that the batch touches.
-
-    The inputs take effect after the verdicts. Until then they still show the order that a payment or shipment
-    is leaving, so a run that is repeated after a stop revisits that order too.
+        """All records that bear on the touched `orders`, with the batch applied."""
+        keys = orders if self._by_order is None else self._keep(self._by_order.lookup(orders))
+        return self._feed.merge(self._table.lookup(keys).unionByName(self._contenders))
+
+    def apply(self) -> None:
+        revised = self._feed.merge(self._contenders)
+        if self._by_order is not None:
+            self._by_order.append_new(self._entries(revised))
+        self._table.upsert(revised)
+
+    def _entries(self, records: DataFrame) -> DataFrame:
+        """Failed attempts, of which a bot makes any number, decide no verdict and are not listed."""
+        relevant = records.where(succeeded()) if self._feed is PAYMENTS else records
+        return relevant.select("order_id", self._feed.key).dropna()
+
+
+class StoredVerdicts:
+    """The table of current verdicts in a target, which records the policy that they follow."""
+
+    def __init__(self, books: Books, folder: str):
+        self._books = books
+        self._table = RangeTable(books.spark, f"{folder}/current_order_revenue", ["order_id"], skewed=True)
+        if not self._table.exists():
+            self._table.replace(books.revenue, note=named_rules(books.policy))
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def policy(self) -> list[Rule]:
+        return [Rule(*rule) for rule in self._table.note()]
+
+    def adopt(self, policy: Policy) -> None:
+        """Judge all rows anew, unless they already follow the policy. Rows and rules take effect together."""
+        if named_rules(policy) != self.policy():
+            self._table.replace(order_revenue(self.read(), policy), note=named_rules(policy))
+
+    def refresh(self) -> None:
+        """Reclassify the orders that the batch of messages touches.
+
+        The inputs take effect after the verdicts. Until then they still show the order that a payment or shipment
+        is leaving, so a run that is repeated after a stop revisits that order too.
+        """
+        books, spark, inputs = self._books, self._books.spark, f"{self._table.path}_inputs"
+        refunds = RangeTable(spark, f"{inputs}/refunds", ["order_id"], skewed=True)
+        _seeded(refunds, lambda: books.refunds.select("order_id", "refund_status", "refund_amount", "refunded_at"))
+        with interim_tables(spark) as keep:
+            prepare = {feed: partial(_Revision, feed, books, inputs, keep) for feed in LIVE_FEEDS}
+            revisions = side_by_side(spark, prepare).values()
+            touched = keep(union_all(revision.touched_orders() for revision in revisions).distinct())
+            gather = {revision: partial(revision.records_of, touched) for revision in revisions}
+            orders, payments, shipping = side_by_side(spark, gather).values()
+            ledger = order_ledger(orders, payments_deduplicated(payments), refunds.lookup(touched), shipping)
+            self._table.upsert(order_revenue(ledger, self.policy()))
+            side_by_side(spark, {revision: revision.apply for revision in revisions})
+
+
+def refresh_order_revenue(
+    spark: SparkSession, source: str, target: str | None = None, policy: Policy | None = None
+) -> DataFrame:
+    """Bring the stored verdicts up to date with the live messages, without rebuilding untouched orders.
+
+    They keep the policy that is recorded with them, at first the standard one, unless `policy` names another.
     """
-    prepare = {feed: partial(_Revision, feed, books, f"{verdicts.path}_inputs") for feed in LIVE_FEEDS}
-    revisions = side_by_side(books.spark, prepare).values()
-    touched = materialise(union_all(revision.touched_orders() for revision in revisions).distinct())
-    orders, payments, shipping = (revision.records_of(touched) for revision in revisions)
-    refunds = attach(books.refunds, touched, "order_id", "left_semi")
-    verdicts.upsert(order_revenue(order_ledger(orders, payments_deduplicated(payments), refunds, shipping)))
-    for revision in revisions:
-        revision.pending.commit()
-
-
-def refresh_order_revenue(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Bring the stored verdicts up to date with the live messages, without rebuilding untouched orders."""
-    books = Books(spark, source)
-    verdicts = _verdict_table(books, target_folder(spark, target))
-    _refresh(verdicts, books)
+    verdicts = StoredVerdicts(Books(spark, source), upkeep_folder(spark, target))
+    if policy is not None:
+        verdicts.adopt(policy)
+    verdicts.refresh()
     return verdicts.read()
 
 
-def monthly_restatement(spark: SparkSession, source: str) -> DataFrame:
+def monthly_restatement(spark: SparkSession, source: str, policy: Policy = STANDARD) -> DataFrame:
     """Show how the live messages restate the months that were reported from the stored feeds."""
-    books = Books(spark, source)
+    books = Books(spark, source, policy)
     orders, payments, shipping = (feed.merge(feed.versions(books)) for feed in LIVE_FEEDS)
-    revised = order_revenue(order_ledger(orders, payments_deduplicated(payments), books.refunds, shipping))
+    revised = order_revenue(order_ledger(orders, payments_deduplicated(payments), books.refunds, shipping), policy)
     return periods.monthly_restatement(books.monthly, periods.revenue_by_month(revised, books.refunds))
+
+
+def refund_payout_run(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: datetime = PAYOUT_DAY,
+    limit_hours: float = PLACED_LIMIT_HOURS,
+) -> DataFrame:
+    """Instruct a refund of what is still owed on cancelled and stalled orders, at most once per order.
+
+    Instructions accumulate in `payout_instructions`. Orders with an undecided dispute go to `payouts_on_hold`.
+    """
+    books, folder = Books(spark, source), upkeep_folder(spark, target)
+    orders, payments = (feed.merge(feed.versions(books)) for feed in (ORDERS, PAYMENTS))
+    decided = payouts.refund_payouts(orders, payments, books.refunds, books.feed("chargebacks"), as_of, limit_hours)
+    decided = sink_table(decided, "refund_payout_run", folder)
+    instructions = RangeTable(spark, f"{folder}/payout_instructions", ["order_id"])
+    instructions.append_new(decided.where(F.col("action") == payouts.REFUND))
+    sink_table(decided.where(F.col("action") == payouts.HOLD), "payouts_on_hold", folder)
+    return decided

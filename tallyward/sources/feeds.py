@@ -9,17 +9,24 @@ A source is one of:
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from tallyward.functions.frames import union_all
 from tallyward.functions.times import from_epoch_micros
+from tallyward.sources.catalog import database_of, qualified
 from tallyward.sources.files import Location
-from tallyward.sources.schemas import SCHEMAS, TIME
+from tallyward.sources.schemas import AMOUNT, ID, SCHEMAS, TIME
+from tallyward.sources.sinks import sink_table
 from tallyward.sources.tables import Table
 
-CATALOG_PREFIX = "catalog:"
+# Values that a feed is unlikely to hold, by type. The last serves for text, dates, times and other numbers alike.
+_MARKERS = {ID: "-9000000000000000009", AMOUNT: "-9000000000000009"}
+_OTHER_MARKER = "1601"
 
 
 class FeedError(ValueError):
@@ -32,8 +39,8 @@ def _delivered_path(source: str, feed: str) -> str:
 
 def _stored(spark: SparkSession, source: str, feed: str) -> DataFrame | None:
     """The feed's table, if the source is a catalog database or a raw area."""
-    if str(source).startswith(CATALOG_PREFIX):
-        return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{feed}")
+    if database := database_of(source):
+        return spark.table(qualified(database, feed))
     table = Table(spark, f"{source}/{feed}")
     return table.read() if table.exists() else None
 
@@ -72,15 +79,36 @@ def stream_feed(spark: SparkSession, source: str, feed: str, files_per_batch: in
     return reader.parquet(path)
 
 
+def _absent_from_some_file(spark: SparkSession, path: str, schema: StructType) -> list[str]:
+    """The columns that some file with rows does not have, found on the executors.
+
+    Spark fills such a column with its default, and leaves real nulls alone. So a marker that turns up more often
+    when it is the default than when it is not comes from a missing column.
+    """
+    markers = {
+        field.name: f"CAST('{_MARKERS.get(field.dataType, _OTHER_MARKER)}' AS {field.dataType.simpleString()})"
+        for field in schema
+    }
+    is_marker = {name: F.col(name) == F.expr(marker) for name, marker in markers.items()}
+
+    def sightings(reading: StructType) -> dict[str, int]:
+        marked = spark.read.schema(reading).parquet(path).where(reduce(or_, is_marker.values()))
+        return marked.agg(*(F.count_if(found).alias(name) for name, found in is_marker.items())).first().asDict()
+
+    defaults = [StructField(name, schema[name].dataType, True, {"EXISTS_DEFAULT": it}) for name, it in markers.items()]
+    as_default = sightings(StructType(defaults))
+    as_value = sightings(schema) if any(as_default.values()) else as_default
+    return [name for name in schema.names if as_default[name] > as_value[name]]
+
+
 def require_declared_columns(spark: SparkSession, source: str, feed: str) -> None:
-    """Refuse a feed that lacks a column, or whose times are bare numbers or text.
+    """Refuse a feed that lacks a column in any of its files, or whose times are bare numbers or text.
 
     A declared schema would read a missing column as nulls, and a count without a unit can be off by a factor
     of a thousand while every row count still matches.
     """
-    delivered = _stored(spark, source, feed)
-    if delivered is None:
-        delivered = spark.read.option("mergeSchema", True).parquet(_delivered_path(source, feed))
+    stored, path = _stored(spark, source, feed), _delivered_path(source, feed)
+    delivered = spark.read.option("mergeSchema", True).parquet(path) if stored is None else stored
     found = {field.name.lower(): field.dataType for field in delivered.schema}
     missing = [name for name in SCHEMAS[feed].names if name not in found]
     if missing:
@@ -92,6 +120,8 @@ def require_declared_columns(spark: SparkSession, source: str, feed: str) -> Non
     ]
     if unitless:
         raise FeedError(f"{feed} has times without a unit in {', '.join(unitless)}")
+    if stored is None and (missing := _absent_from_some_file(spark, path, SCHEMAS[feed])):
+        raise FeedError(f"Some files of {feed} lack the columns {', '.join(missing)}")
 
 
 def load_feed(rows: DataFrame, feed: str, raw_area: str) -> DataFrame:
@@ -106,4 +136,4 @@ def load_feed(rows: DataFrame, feed: str, raw_area: str) -> DataFrame:
         if sent != kept:
             raise FeedError(f"{feed}: {sent} rows were sent but {kept} were stored")
 
-    return Table(rows.sparkSession, f"{raw_area}/{feed}").replace(_as_declared(rows, SCHEMAS[feed]), verify)
+    return sink_table(_as_declared(rows, SCHEMAS[feed]), feed, raw_area, verify)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +11,8 @@ class Location:
     """A file or folder, resolved with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._to_path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
@@ -24,9 +27,29 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
-    def create_empty_file(self) -> None:
-        """Create the file, failing if it exists."""
-        self._system.create(self._path, False).close()
+    def read(self) -> str:
+        """The text of a small file."""
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def claim(self, name: str, text: str) -> None:
+        """Create this folder with one file in it, all at once, or raise if someone else already has.
+
+        The folder is prepared under another name and then renamed. A file system that finds the name taken either
+        refuses or moves the draft inside, so exactly one of any number of rivals succeeds.
+        """
+        draft = f"_draft-{uuid4().hex}"
+        folder = self._to_path(self._path.getParent(), draft)
+        stream = self._system.create(self._to_path(folder, name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._system.rename(folder, self._path) or draft in self.names():
+            raise FileExistsError(f"Another job wrote {self._path.toString()} at the same time.")
 
     def create_temporary_folder(self) -> None:
         """Create a new folder that is removed again when the application ends."""

@@ -71,6 +71,9 @@ SCHEMAS = {
     "raw_shipping_changes": _schema(change_id=ID, **_SHIPMENT, received_at=TIME),
     "payment_webhooks": _schema(delivery_id=ID, payment_id=ID, order_id=ID, received_at=TIME, body=TEXT),
     "raw_order_backfill": _schema(**_ORDER, created_epoch=LongType(), updated_epoch=LongType()),
+    "chargebacks": _schema(
+        dispute_id=ID, payment_id=ID, raised_at=TIME, amount=AMOUNT, currency=TEXT, fee=AMOUNT, outcome=TEXT
+    ),
     "fx_rates": _schema(rate_date=DateType(), currency=TEXT, rate_type=TEXT, usd_rate=DecimalType(12, 6)),
     "recognition_rules": _schema(
         policy_name=TEXT, rule_order=IntegerType(), rule_test=TEXT, rule_value=TEXT, revenue_category=TEXT

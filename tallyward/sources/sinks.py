@@ -1,10 +1,13 @@
-"""Publishing a result as a view or as a table."""
+"""Publishing a result as a view or as a table. A target is a folder, or `catalog:<database>`."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.sources.tables import Table, open_table
+from tallyward.sources.catalog import database_folder, database_of, qualified, register_table
+from tallyward.sources.tables import Table
 from tallyward.sources.workspace import target_folder
 
 
@@ -14,12 +17,29 @@ def sink_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def sink_table(rows: DataFrame, name: str, target: str | None = None) -> DataFrame:
-    """Replace the table `name` under `target` whole and return it. It stays frozen until the next write."""
-    spark = rows.sparkSession
-    return Table(spark, f"{target_folder(spark, target)}/{name}").replace(rows)
+def sink_table(
+    rows: DataFrame, name: str, target: str | None = None, verify: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Replace the table `name` in `target` whole and return it. It stays frozen until the next write.
+
+    `verify` sees the stored rows before readers do. If it raises, the table stays as it was.
+    """
+    spark, database = rows.sparkSession, database_of(target)
+    table = Table(spark, f"{database_folder(spark, database) if database else target_folder(spark, target)}/{name}")
+    stored = table.replace(rows, verify)
+    if database:
+        register_table(spark, qualified(database, name), stored.schema, *table.folders())
+    return stored
 
 
 def read_table(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """The current rows of any table that a job stored under `target`."""
-    return open_table(spark, f"{target}/{name}").read()
+    """The current rows of any table that a job stored in `target`."""
+    database = database_of(target)
+    return spark.table(qualified(database, name)) if database else Table(spark, f"{target}/{name}").read()
+
+
+def upkeep_folder(spark: SparkSession, target: str | None) -> str:
+    """The folder of a job that changes its tables piece by piece, which a catalog entry could not follow."""
+    if database_of(target):
+        raise ValueError("Incremental and streaming jobs need a folder as their target.")
+    return target_folder(spark, target)

@@ -1,276 +1,116 @@
 """Parquet tables whose writes take effect completely or not at all.
 
-Spark's overwrite mode deletes the old rows before it writes the new ones, so a job that stops in between
-loses the table. Here every write goes to a new folder, which counts only once an empty file of the same name
-appears in `_commits`:
-
-    revenue_bridge/
-        00000001-full-3fa94c1e/part-*.parquet
-        00000002-full-9b07d2aa/part-*.parquet      (stopped half way; never read)
-        _commits/00000001-full-3fa94c1e
-
-A table is its latest full version plus the deltas committed since. It has one writer at a time.
+Spark's overwrite mode deletes the old rows before the new ones are in place, so a job that stops in between loses
+them. Here Spark writes to a new folder, and a small numbered file then names the folders that make up the table.
+Those folders hold exactly its current rows, as plain Parquet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+import json
+from collections.abc import Callable, Iterable
+from itertools import chain
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tallyward.functions.frames import union_all
-from tallyward.functions.joins import match
 from tallyward.sources.files import Location
 
-FULL, DELTA = "full", "delta"
-
-# Deltas make writes cheap and reads dearer; beyond this many they are folded into a new full version.
-MAX_DELTAS = 24
-
-
-class Commit(NamedTuple):
-    """One write. The `note` of a full version is its micro-batch, if any; that of an upsert is the table's key."""
-
-    version: int
-    kind: str
-    token: str
-    note: str = ""
+Folders = dict[str, list[str]]
 
-    @classmethod
-    def parse(cls, name: str) -> Commit:
-        version, *rest = name.split("-", 3)
-        return cls(int(version), *rest)
 
-    @property
-    def name(self) -> str:
-        return f"{self.version:08d}-{self.kind}-{self.token}-{self.note}".removesuffix("-")
+class Version(NamedTuple):
+    """A state of a table: its folders by partition, and whatever its writer noted beside the rows."""
 
-
-class PendingWrite(NamedTuple):
-    """Rows that are stored and can be read, but belong to the table only once `commit` is called."""
-
-    rows: DataFrame
-    commit: Callable[[], None]
+    number: int = 0
+    schema: dict | None = None
+    folders: Folders = {}
+    note: Any = None
+    ids_per_range: int | None = None
 
 
 class Table:
-    """A table that is replaced whole.
-
-    Until its first full version is written, the table starts from the `initial` rows, if any are given.
-    """
+    """A table that is replaced whole. Until its first write it reads as `initial`, if that is given."""
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
         self.spark = spark
         self.path = path
         self._initial = initial
-        self._schema = None if initial is None else initial.schema
-        self._written: list[Commit] = []
+        self._own: set[str] = set()
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return self._latest().number > 0
 
-    def last_batch_id(self) -> int | None:
-        """The micro-batch that last replaced the table."""
-        notes = [commit.note for commit in self._current() if commit.kind == FULL]
-        return int(notes[0]) if any(notes) else None
+    def note(self) -> Any:
+        """The JSON value that was stored with the rows when the table was last replaced."""
+        return self._latest().note
+
+    def folders(self) -> list[str]:
+        """Where any Parquet reader finds the current rows. All other folders of the table are superseded."""
+        return [f"{self.path}/{folder}" for folder in chain(*self._latest().folders.values())]
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the returned frame."""
-        return self._base_and_deltas()[0]
-
-    def matching(self, values: DataFrame) -> DataFrame:
-        """The current rows that agree with some row of `values` in all its columns."""
-        return _narrow(self.read(), values, skewed=True)
+        version = self._latest()
+        return self._scan(version, version.folders)
 
     def replace(
-        self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None, batch_id: int | None = None
+        self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None, note: Any = None
     ) -> DataFrame:
         """Make `rows` the whole table and return them as stored.
 
         `verify` sees the stored rows before readers do. If it raises, the table stays as it was.
         """
-        commit = self._stage(rows, FULL, "" if batch_id is None else str(batch_id))
-        stored = self._scan([commit], rows.schema)
+        previous = self._latest()
+        version = self._stage(rows, previous)._replace(note=note)
+        stored = self._scan(version, version.folders)
         if verify is not None:
             verify(stored)
-        self._remove_own_superseded()
-        self._commit(commit)
-        self._schema = rows.schema
+        self._commit(version, previous)
         return stored
 
-    def superseded(self) -> list[str]:
-        """Folders of replaced versions and abandoned writes, for whoever manages retention."""
-        names = [name for name in Location(self.spark, self.path).names() if name[0].isdigit()]
-        current = self._current()
-        return [
-            self._folder(commit)
-            for commit in sorted(map(Commit.parse, names))
-            if current and commit.version <= current[-1].version and commit not in current
-        ]
-
-    def _commits(self) -> list[Commit]:
-        return sorted(map(Commit.parse, Location(self.spark, f"{self.path}/_commits").names()))
-
-    def _current(self) -> list[Commit]:
-        commits = self._commits()
-        start = max((index for index, commit in enumerate(commits) if commit.kind == FULL), default=0)
-        return commits[start:]
-
-    def _base_and_deltas(self) -> tuple[DataFrame, list[Commit]]:
-        commits = self._current()
-        if commits and commits[0].kind == FULL:
-            return self._scan(commits[:1], self._schema), commits[1:]
-        if self._initial is not None:
-            return self._initial, commits
-        if not commits:
+    def _latest(self) -> Version:
+        numbers = [name for name in Location(self.spark, f"{self.path}/_versions").names() if name.isdigit()]
+        if not numbers:
+            return Version()
+        return Version(**json.loads(Location(self.spark, f"{self.path}/_versions/{max(numbers)}/table.json").read()))
+
+    def _scan(self, version: Version, partitions: Iterable[str]) -> DataFrame:
+        if version.schema is not None:
+            folders = [f"{self.path}/{folder}" for name in partitions for folder in version.folders.get(name, [])]
+            return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*folders)
+        if self._initial is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return self._scan(commits[:1], None).drop("_deleted").limit(0), commits
-
-    def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/{commit.name}"
-
-    def _marker(self, commit: Commit) -> Location:
-        return Location(self.spark, f"{self.path}/_commits/{commit.name}")
-
-    def _scan(self, commits: Sequence[Commit], schema: StructType | None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*map(self._folder, commits))
-
-    def _stage(self, rows: DataFrame, kind: str, note: str) -> Commit:
-        version = max((commit.version for commit in self._commits()), default=0) + 1
-        commit = Commit(version, kind, uuid4().hex[:8], note)
-        rows.write.parquet(self._folder(commit))
-        return commit
-
-    def _commit(self, commit: Commit) -> None:
-        if any(other.version >= commit.version for other in self._commits()):
-            raise RuntimeError(f"Another job wrote to {self.path} at the same time.")
-        self._marker(commit).create_empty_file()
-        self._written.append(commit)
-
-    def _compacted(self) -> DataFrame:
-        return self.read()
-
-    def _prepare_delta(self, rows: DataFrame, note: str = "") -> PendingWrite:
-        if len(self._current()) > MAX_DELTAS:
-            self.replace(self._compacted())
-        commit = self._stage(rows, DELTA, note)
-        return PendingWrite(self._scan([commit], rows.schema), lambda: self._commit(commit))
-
-    def _remove_own_superseded(self) -> None:
-        """Keep a long-running writer from piling up versions.
-
-        Only what this very object wrote is removed, and only a generation after it was replaced, so that
-        readers have had time to finish with it.
-        """
-        current = self._current() if self._written else []
-        for commit in [commit for commit in self._written if commit not in current]:
-            self._marker(commit).remove()
-            Location(self.spark, self._folder(commit)).remove()
-            self._written.remove(commit)
-
-
-class LogTable(Table):
-    """A table that grows by appended rows."""
-
-    def read(self) -> DataFrame:
-        base, deltas = self._base_and_deltas()
-        return base.unionByName(self._scan(deltas, base.schema)) if deltas else base
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add the rows and return just them, as stored."""
-        pending = self._prepare_delta(rows)
-        pending.commit()
-        return pending.rows
-
-    def append_new(self, rows: DataFrame, key: str) -> None:
-        """Append the rows whose key the table does not hold yet, which makes a repeated call harmless.
-
-        The table is narrowed to the new keys first, so that a small batch has it scanned rather than shuffled.
-        """
-        known = _narrow(self.read(), rows.select(key), skewed=False)
-        self.append(rows.join(known, key, "left_anti"))
-
-
-class KeyedTable(Table):
-    """A table in which a write replaces the rows of the keys it holds and touches no others.
-
-    `skewed` declares that a key may have any number of rows.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], initial: DataFrame | None = None, skewed: bool = False
-    ):
-        super().__init__(spark, path, initial)
-        self.key = list(key)
-        self._skewed = skewed
-
-    def read(self) -> DataFrame:
-        return self._resolve()
-
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in `keys`."""
-        return self._resolve(keys.select(*self.key))
-
-    def matching(self, values: DataFrame) -> DataFrame:
-        return self._resolve(values)
-
-    def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
-        """Insert or replace the keys of `rows`, and drop those keys of `delete` that `rows` lacks."""
-        self.prepare_upsert(rows, delete).commit()
-
-    def prepare_upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> PendingWrite:
-        """The first half of `upsert`, for callers that need the new rows beside those they will replace."""
-        delta = rows.withColumn("_deleted", F.lit(False))
-        if delete is not None:
-            delta = union_all([delta, delete.select(*self.key, F.lit(True).alias("_deleted"))])
-        pending = self._prepare_delta(delta, ".".join(self.key))
-        return PendingWrite(pending.rows.where(~F.col("_deleted")).drop("_deleted"), pending.commit)
-
-    def _compacted(self) -> DataFrame:
-        rows = self.read()
-        return rows.repartitionByRange(*self.key, F.xxhash64(*rows.columns))
-
-    def _resolve(self, wanted: DataFrame | None = None) -> DataFrame:
-        by_key = wanted is None or wanted.columns == self.key
+        return self._initial
 
-        def narrow(rows: DataFrame) -> DataFrame:
-            return rows if wanted is None else _narrow(rows, wanted, self._skewed or not by_key)
+    def _stage(self, rows: DataFrame, previous: Version) -> Version:
+        """Write the rows, and describe a next version that consists of them alone."""
+        version = previous._replace(number=previous.number + 1, schema=rows.schema.jsonValue())
+        return self._write(rows, f"{version.number:010d}-{uuid4().hex[:8]}", version)
 
-        base, deltas = self._base_and_deltas()
-        if not deltas:
-            return narrow(base)
-        schema = StructType([*base.schema, StructField("_deleted", BooleanType())])
-        changes = union_all(
-            self._scan([delta], schema).withColumn("_version", F.lit(delta.version)) for delta in deltas
-        )
-        # Only the key may narrow the changes this early: a row that stopped matching must still hide its past.
-        changes = narrow(changes) if by_key else changes
-        untouched = match(narrow(base), changes.select(*self.key), "left_anti", self._skewed)
-        if len(deltas) > 1:
-            newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-            changes = match(changes, newest, "left_semi", self._skewed)
-        current = changes.where(~F.col("_deleted")).select(*base.columns)
-        return untouched.unionByName(current if by_key else narrow(current))
+    def _write(self, rows: DataFrame, folder: str, version: Version) -> Version:
+        rows.write.parquet(f"{self.path}/{folder}")
+        self._own.add(folder)
+        return version._replace(folders={"": [folder]})
 
+    def _commit(self, version: Version, previous: Version) -> None:
+        """Of several writers that start from one version, the first to claim the next number wins."""
+        Location(self.spark, f"{self.path}/{_marker(version)}").claim("table.json", json.dumps(version._asdict()))
+        self._own.add(_marker(version))
+        if self._latest().number != version.number:
+            raise FileExistsError(f"Another job wrote to {self.path} at the same time.")
+        # A long-running writer clears away what it wrote itself, one version after readers last needed it.
+        for folder in self._own - _in_use(version) - _in_use(previous):
+            Location(self.spark, f"{self.path}/{folder}").remove()
+            self._own.remove(folder)
 
-def open_table(spark: SparkSession, path: str) -> Table:
-    """An existing table of any kind, for reading."""
-    table = LogTable(spark, path)
-    keys = [commit.note for commit in table._current() if commit.kind == DELTA]
-    return KeyedTable(spark, path, keys[0].split("."), skewed=True) if any(keys) else table
 
+def _marker(version: Version) -> str:
+    return f"_versions/{version.number:010d}"
 
-def _narrow(rows: DataFrame, values: DataFrame, skewed: bool) -> DataFrame:
-    """The rows that match `values`.
 
-    The lowest wanted value reaches the Parquet scan as a filter. Where ids rise over time, that skips the files
-    which are older than anything in a batch.
-    """
-    leading = values.columns[0]
-    recent = F.isnull(leading) | (F.col(leading) >= values.agg(F.min(leading)).scalar())
-    return match(rows.where(recent), values, "left_semi", skewed)
+def _in_use(version: Version) -> set[str]:
+    folders = set(chain(*version.folders.values()))
+    return {_marker(version), *folders, *(folder.partition("/")[0] for folder in folders)}

@@ -14,11 +14,16 @@ from tallyward.sources.files import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the whole application is one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if runs_locally(spark):
         return tempfile.gettempdir()
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
 

@@ -5,5 +5,7 @@ after a stop. By default it catches up with all files present and returns its ta
 "1 minute" it keeps running. `files_per_batch` limits the size of a micro-batch.
 
 No job sets a watermark: a row that is months late still changes the books, so none may be dropped. State is
-kept in RocksDB and in stored tables, where its size is not bound by executor memory.
+kept in RocksDB and in stored tables, where its size is not bound by executor memory. The number of RocksDB
+partitions is fixed when a job first starts: `state_partitions`, or else the session's shuffle partitions. Stored
+tables are partitioned by ranges of ids, and a micro-batch reads only the ranges that it touches.
 """

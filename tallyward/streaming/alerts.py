@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.frames import union_all
+from tallyward.functions.frames import empty_like, union_all
 from tallyward.functions.joins import attach
 from tallyward.operators.ledger import charged
 from tallyward.operators.payments import succeeded
@@ -41,20 +41,20 @@ def stream_cancelled_charges(
         .where(succeeded() & F.col("order_id").isNotNull())
         .select("payment_id", "order_id", "payment_amount", "currency", F.col("processed_at").alias("paid_at"))
     )
-    cancelled = job.log_table("cancellations", like=cancellations)
-    paid = job.log_table("charges", like=charges)
-    matches = job.log_table("matches", like=_as_matches(charges.join(cancellations, "order_id")))
+    cancelled = job.range_table("cancellations", ["order_id"], like=cancellations)
+    paid = job.range_table("charges", ["order_id"], like=charges, skewed=True)
+    matches = job.range_table("matches", ["payment_id"], like=_as_matches(charges.join(cancellations, "order_id")))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         # A replayed batch may store its sides twice, which the final deduplication absorbs.
         new_cancellations = cancelled.append(batch.where(F.isnull("payment_id")).select(*cancellations.columns))
-        waiting_charges = paid.matching(new_cancellations.select("order_id"))
+        waiting_charges = paid.lookup(new_cancellations)
         new_charges = paid.append(batch.where(F.isnotnull("payment_id")).select(*charges.columns))
         found = attach(waiting_charges, new_cancellations, "order_id", "inner").unionByName(
-            attach(new_charges, cancelled.matching(new_charges.select("order_id")), "order_id", "inner")
+            attach(new_charges, cancelled.lookup(new_charges), "order_id", "inner")
         )
         with cached(_as_matches(found).distinct()) as distinct_matches:
-            matches.append_new(distinct_matches, "payment_id")
+            matches.append_new(distinct_matches)
 
     job.run(matches=union_all([cancellations, charges]).writeStream.foreachBatch(apply))
     return matches.read()
@@ -84,7 +84,8 @@ def stream_stuck_placed_alerts(
     """Keep an alert for every charged order that stayed in `placed` too long, and note when it moved on.
 
     The clock is the latest update seen on any order, so an alert is raised without any further news of its own
-    order. Every status change is kept, because a late one can withdraw an alert or bring one back.
+    order. Every status change is kept, because a late one can withdraw an alert or bring one back. Besides the
+    orders that it mentions, a micro-batch looks only at those whose deadline is still ahead.
     """
     job = StreamJob("stream_stuck_placed_alerts", spark, source, target, files_per_batch, interval)
     updated_at, is_placed = F.col("status_updated_at"), F.col("order_status") == "placed"
@@ -105,17 +106,23 @@ def stream_stuck_placed_alerts(
     )
     news = union_all([changes, payments])
 
-    events = job.log_table("events", like=news)
-    no_alerts = _overstaying(events.read().limit(0), limit_hours)
-    watched = job.keyed_table("watched", ["order_id"], like=no_alerts)
-    alerts = job.table("alerts", no_alerts)
+    events = job.range_table("events", ["order_id"], like=news, skewed=True)
+    clock = job.table("clock", empty_like(news.select("clock")))
+    no_alerts = empty_like(_overstaying(empty_like(news), limit_hours))
+    waiting = job.table("waiting", no_alerts)
+    alerts = job.range_table("alerts", ["order_id"], like=no_alerts)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        # Only minima and maxima are taken from the events, so a replayed batch changes nothing.
-        touched = events.append(batch).select("order_id")
-        with cached(events.matching(touched)) as history:
-            watched.upsert(_overstaying(history, limit_hours), delete=watched.lookup(touched))
-        alerts.replace(watched.read().where(F.col("deadline") < events.read().agg(F.max("clock")).scalar()))
+        # Only minima and maxima are taken from the events, and an order stops waiting only once its alert is stored.
+        # So a replayed batch changes nothing.
+        added = events.append(batch)
+        now = clock.replace(clock.read().union(added.select("clock")).agg(F.max("clock").alias("clock")))
+        touched = added.select("order_id").distinct()
+        unchanged = waiting.read().join(touched, "order_id", "left_anti")
+        is_due = F.col("deadline") < now.scalar()
+        with cached(unchanged.unionByName(_overstaying(events.lookup(touched), limit_hours))) as watched:
+            alerts.upsert(watched.where(is_due), delete=alerts.lookup(touched))
+            waiting.replace(watched.where(~is_due))
 
     job.run(alerts=news.writeStream.foreachBatch(apply))
     return alerts.read()

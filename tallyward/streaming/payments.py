@@ -20,13 +20,14 @@ def stream_settlement_dedup(
     target: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each order's earliest settlement as attempts stream in, and quarantine successes without an order.
 
     Dropping duplicates would keep the first to arrive. An aggregate lets an earlier settlement win however late
     it comes.
     """
-    job = StreamJob("stream_settlement_dedup", spark, source, target, files_per_batch, interval)
+    job = StreamJob("stream_settlement_dedup", spark, source, target, files_per_batch, interval, state_partitions)
     successes = stg_payments(job.feed("raw_payments")).where(succeeded())
     has_order = F.col("order_id").isNotNull()
     survivors = (
@@ -35,14 +36,14 @@ def stream_settlement_dedup(
         .agg(of_settlement(F.struct(*SETTLEMENT_COLUMNS)).alias("survivor"))
         .select("survivor.*")
     )
-    settlements = job.keyed_table("settlements", ["order_id"], like=survivors)
-    quarantine = job.log_table("quarantine", like=successes)
+    settlements = job.range_table("settlements", ["order_id"], like=survivors)
+    quarantine = job.range_table("quarantine", ["payment_id"], like=successes)
 
     def keep(batch: DataFrame, _batch_id: int) -> None:
         settlements.upsert(batch)
 
     def set_aside(batch: DataFrame, _batch_id: int) -> None:
-        quarantine.append_new(batch.distinct(), "payment_id")
+        quarantine.append_new(batch.distinct())
 
     job.run(
         settlements=survivors.writeStream.outputMode("update").foreachBatch(keep),
@@ -57,9 +58,10 @@ def stream_gateway_health(
     target: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep hourly counts of rejected deliveries, redeliveries and failing payments in the webhook stream."""
-    job = StreamJob("stream_gateway_health", spark, source, target, files_per_batch, interval)
+    job = StreamJob("stream_gateway_health", spark, source, target, files_per_batch, interval, state_partitions)
     # An hour's rejected deliveries form one group, under a null attempt.
     is_attempt = F.col("attempt").isNotNull()
     per_attempt = (
@@ -81,7 +83,7 @@ def stream_gateway_health(
             ratio("failed_attempts", "attempts").alias("failure_rate"),
         )
 
-    return maintain_rollup(job, per_attempt, key=["hour_start", "attempt"], by=["hour_start"], present=present)
+    return maintain_rollup(job, per_attempt, key=["attempt", "hour_start"], by=["hour_start"], present=present)
 
 
 def stream_retry_recovery(
@@ -90,9 +92,10 @@ def stream_retry_recovery(
     target: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the share of failing orders that paid in the end, by the day of their first failure."""
-    job = StreamJob("stream_retry_recovery", spark, source, target, files_per_batch, interval)
+    job = StreamJob("stream_retry_recovery", spark, source, target, files_per_batch, interval, state_partitions)
     per_order = (
         stg_payments(job.feed("raw_payments"))
         .where(F.col("order_id").isNotNull() & (failed() | succeeded()))

@@ -11,13 +11,14 @@ from tallyward.functions.frames import empty_like, named, union_all
 from tallyward.functions.joins import attach
 from tallyward.functions.money import as_total, or_zero, total, total_or_zero
 from tallyward.functions.times import EPOCH, moment, month_of
-from tallyward.operators.bridge import bridge_lines, verdict_amounts
+from tallyward.operators.bridge import bridge_lines, further_deductions, verdict_amounts
 from tallyward.operators.ledger import charged, completed
 from tallyward.operators.payments import settlement_order, succeeded
-from tallyward.operators.policy import STANDARD, Policy, order_revenue
+from tallyward.operators.policy import STANDARD, Policy, Rule, named_rules, order_revenue
 from tallyward.operators.staging import stg_orders, stg_payments, stg_refunds, stg_shipping
 from tallyward.plans.books import Books
-from tallyward.sources.workspace import cached, materialise
+from tallyward.sources.partitioned import RangeTable
+from tallyward.sources.workspace import cached, scratch_folder
 from tallyward.streaming.rollup import maintain_rollup
 from tallyward.streaming.runner import StreamJob
 
@@ -35,19 +36,18 @@ def stream_refund_matching(
     """Post each arriving refund once to a journal, against the month of its sale as known when the job starts."""
     job = StreamJob("stream_refund_matching", spark, source, target, files_per_batch, interval)
     sale_months = Books(spark, source).sales.select("order_id", month_of("paid_at").alias("sale_month"))
-    sales = materialise(sale_months.distinct()).withColumn("recognised", F.lit(True))
+    sales = RangeTable(spark, f"{scratch_folder(spark)}/sales", ["order_id"])
+    sales.replace(sale_months.distinct().withColumn("recognised", F.lit(True)))
     refunds = (
         stg_refunds(job.feed("raw_refunds"))
         .where(completed())
         .select("refund_id", "order_id", "currency", "refund_amount", month_of("refunded_at").alias("booked_month"))
     )
-    journal = job.log_table("journal", like=_postings(empty_like(refunds), sales))
+    journal = job.range_table("journal", ["refund_id"], like=_postings(empty_like(refunds), sales.read()))
 
     def post(batch: DataFrame, _batch_id: int) -> None:
-        # Narrowing the sales to the batch first lets them be scanned rather than shuffled.
-        refunded_sales = sales.join(batch.select("order_id").distinct(), "order_id", "left_semi")
-        with cached(_postings(batch, refunded_sales).distinct()) as postings:
-            journal.append_new(postings, "refund_id")
+        with cached(batch.distinct()) as arrived:
+            journal.append_new(_postings(arrived, sales.lookup(arrived)))
 
     job.run(journal=refunds.writeStream.foreachBatch(post))
     return journal.read()
@@ -71,17 +71,24 @@ def stream_revenue_bridge(
     files_per_batch: int | None = None,
     interval: str | None = None,
     policy: Policy = STANDARD,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """Keep the ten lines of the revenue bridge current while all four feeds stream in, in any order.
+    """Keep the lines of the revenue bridge current while all four feeds stream in, in any order.
 
-    The policy may use the named rule tests only, and must stay the same for as long as the `target` is used.
+    The state remembers only whether a shipment has its dates, so a policy with a free condition is refused. So is
+    any other policy than the one with which the `target` was started.
     """
-    job = StreamJob("stream_revenue_bridge", spark, source, target, files_per_batch, interval)
+    job = StreamJob("stream_revenue_bridge", spark, source, target, files_per_batch, interval, state_partitions)
+    rules, recorded = named_rules(policy), job.table("policy", spark.range(0))
+    if not recorded.exists():
+        recorded.replace(recorded.read(), note=rules)
+    elif rules != [Rule(*rule) for rule in recorded.note()]:
+        raise ValueError(f"{job.folder} was started under another policy; use a new target.")
 
     def present(totals: DataFrame) -> DataFrame:
         # Taking back the last settled amount leaves 0, where a sum over no amounts is null.
         settled = F.when(F.col("settled_amounts") > 0, F.col("settled_total"))
-        return bridge_lines(totals.withColumn("settled_total", settled))
+        return bridge_lines(totals.withColumn("settled_total", settled), policy)
 
     contributions = _bridge_contributions(_order_states(job), policy)
     return maintain_rollup(job, contributions, key=["order_id"], by=[], present=present).orderBy("step")
@@ -133,7 +140,7 @@ def _bridge_contributions(states: DataFrame, policy: Policy) -> DataFrame:
         "*", "kind.*", "settlement.payment_amount", "settlement.gateway_fee"
     )
     once, weight = or_zero("nth_kind") == 0, F.col("weight")
-    amounts = {name: as_total(amount * weight) for name, amount in verdict_amounts().items()}
+    amounts = {name: as_total(amount * weight) for name, amount in verdict_amounts(further_deductions(policy)).items()}
     amounts |= {
         "ledger_rows": weight,
         "gateway_total": F.when(once, F.col("gateway_total")),

@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.frames import union_all
+from tallyward.functions.frames import empty_like, union_all
+from tallyward.sources.workspace import cached
 from tallyward.streaming.runner import StreamJob
 
 
@@ -20,7 +21,7 @@ def maintain_rollup(
 ) -> DataFrame:
     """Keep a report of totals current, and return it when the stream ends.
 
-    `contributions` is a streaming aggregate per `key`. Its columns other than `key` and `by` are summed per
+    `contributions` is a streaming aggregate per `key`, an id first. Its other columns are summed per
     `by`, and `present` turns those totals into the report. Spark cannot aggregate an updating stream again, so
     each micro-batch takes back what its keys contributed before and adds what they contribute now.
     """
@@ -31,17 +32,17 @@ def maintain_rollup(
             *(F.sum(name).cast(contributions.schema[name].dataType).alias(name) for name in measures)
         )
 
-    counted = job.keyed_table("contributions", key, like=contributions)
-    totals = job.table("totals", add_up(counted.read().limit(0)))
+    counted = job.range_table("contributions", key, like=contributions)
+    totals = job.table("totals", add_up(empty_like(contributions)))
     report = job.table("report", present(totals.read()))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # The totals take effect first and carry the batch's id: a replay skips them and safely repeats the rest.
-        revised = counted.prepare_upsert(batch)
-        if totals.last_batch_id() != batch_id:
-            taken_back = counted.lookup(revised.rows).withColumns({name: -F.col(name) for name in measures})
-            totals.replace(add_up(union_all([totals.read(), taken_back, revised.rows])), batch_id=batch_id)
-        revised.commit()
+        with cached(batch):
+            if totals.note() != batch_id:
+                taken_back = counted.lookup(batch).withColumns({name: -F.col(name) for name in measures})
+                totals.replace(add_up(union_all([totals.read(), taken_back, batch])), note=batch_id)
+            counted.upsert(batch)
         report.replace(present(totals.read()))
 
     job.run(contributions=contributions.writeStream.outputMode("update").foreachBatch(apply))

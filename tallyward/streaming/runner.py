@@ -8,12 +8,14 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyward.functions.frames import empty_like
 from tallyward.session import session_settings
 from tallyward.sources.feeds import stream_feed
-from tallyward.sources.tables import KeyedTable, LogTable, Table
-from tallyward.sources.workspace import target_folder
+from tallyward.sources.partitioned import RangeTable
+from tallyward.sources.sinks import upkeep_folder
+from tallyward.sources.tables import Table
+from tallyward.sources.workspace import runs_locally
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 1
 
 
@@ -28,10 +30,12 @@ class StreamJob:
         target: str | None,
         files_per_batch: int | None,
         interval: str | None,
+        state_partitions: int | None = None,
     ):
         self.spark = spark
-        self.folder = f"{target_folder(spark, target)}/{name}"
+        self.folder = f"{upkeep_folder(spark, target)}/{name}"
         self._source = source
+        self._state_partitions = state_partitions
         self._files_per_batch = files_per_batch
         self._trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
 
@@ -43,13 +47,9 @@ class StreamJob:
         """A table that each batch replaces, and that reads as `initial` before the first."""
         return Table(self.spark, f"{self.folder}/{name}", initial)
 
-    def keyed_table(self, name: str, key: Sequence[str], like: DataFrame) -> KeyedTable:
-        """A table for upserts, at first empty, with the columns of `like`."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", key, empty_like(like))
-
-    def log_table(self, name: str, like: DataFrame) -> LogTable:
-        """A table for appends, at first empty, with the columns of `like`."""
-        return LogTable(self.spark, f"{self.folder}/{name}", empty_like(like))
+    def range_table(self, name: str, key: Sequence[str], like: DataFrame, skewed: bool = False) -> RangeTable:
+        """A table for appends and upserts, at first empty, with the columns of `like`."""
+        return RangeTable(self.spark, f"{self.folder}/{name}", key, like, skewed)
 
     def run(self, **writers: DataStreamWriter) -> None:
         """Run the named queries until all have ended. If one fails, the others are stopped."""
@@ -72,6 +72,9 @@ class StreamJob:
             ),
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
         }
-        return {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+        # A cluster may start with next to no executors, so only a single machine's cores are a guide.
+        if runs_locally(self.spark):
+            defaults[_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
+        settings = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+        return settings | ({_PARTITIONS: str(self._state_partitions)} if self._state_partitions else {})

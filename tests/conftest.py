@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tallyward.functions.joins import HOT_KEY_SETTING
 from tallyward.session import build_session, session_settings
+from tallyward.sources.partitioned import IDS_PER_RANGE_SETTING
 from tests.feeds import write_feeds
 from tests.messy import messy_tables
 
@@ -29,6 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample data sets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to run the tests on the sample data sets.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -48,6 +51,13 @@ def target(tmp_path: Path) -> str:
     return str(tmp_path / "target")
 
 
+@pytest.fixture
+def small_ranges(spark: SparkSession) -> Iterator[None]:
+    """Give stored tables a partition for every hundred ids."""
+    with session_settings(spark, {IDS_PER_RANGE_SETTING: "100"}):
+        yield
+
+
 @pytest.fixture
 def hot_keys(spark: SparkSession) -> Iterator[None]:
     """Treat any key with three rows as hot, and keep the ranges that it is cut into apart."""

@@ -74,6 +74,17 @@ def shipment(shipment_id, order_id, shipped=DAY, delivered=DAY, carrier="Swift",
     )
 
 
+def dispute(dispute_id, payment_id, outcome="lost", amount="100", raised="2024-03-10", fee="15"):
+    return dict(dispute_id=dispute_id, payment_id=payment_id, raised_at=raised, amount=amount, fee=fee, outcome=outcome)
+
+
+def rules(policy_name, policy):
+    return [
+        dict(policy_name=policy_name, rule_order=nth, rule_test=test, rule_value=value, revenue_category=category)
+        for nth, (category, test, value) in enumerate(policy)
+    ]
+
+
 def change(change_id, record, received="2025-01-05"):
     return dict(change_id=change_id, received_at=received, **record)
 

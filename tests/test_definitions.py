@@ -14,7 +14,7 @@ from tests.compare import assert_as_defined
 DEFINED = [name for name in JOBS if name in defined_names()]
 
 # The other jobs that return rows even without input: the bridge as a view, and one row per profiled column.
-FIXED_LENGTHS = {"publish_as_view": 10, "approx_feed_profile": 32}
+FIXED_LENGTHS = {"publish_as_view": 10, "approx_feed_profile": 32, "publish_model_catalog": 111}
 
 # A zone with daylight saving, and the joins and hot-key routes that large inputs get.
 AWKWARD_SESSION = {
@@ -26,9 +26,9 @@ AWKWARD_SESSION = {
 
 
 @pytest.fixture(scope="module", params=["sample", "messy", "empty"])
-def comparisons(request, spark, data_dir, messy, feeds):
+def comparisons(request, spark, messy, feeds):
     """Compares the selected jobs several at a time, as a job this small leaves most cores idle."""
-    source = {"sample": str(data_dir / "sf0.001"), "messy": messy, "empty": feeds()}[request.param]
+    source = {"messy": messy, "empty": feeds()}.get(request.param) or f"{request.getfixturevalue('data_dir')}/sf0.001"
     settings = AWKWARD_SESSION if request.param == "messy" else {}
 
     def compare(name):

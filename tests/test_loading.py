@@ -17,7 +17,7 @@ from tallyward.sources.sinks import read_table
 from tallyward.sources.tables import Table
 from tests import nine_orders
 from tests.compare import assert_same_rows, rows
-from tests.feeds import as_arrow, order, payment
+from tests.feeds import as_arrow, deliver, order, payment
 from tests.stops import run_until
 
 STAGED = ("stg_orders", "stg_payments", "stg_refunds", "stg_shipping")
@@ -40,6 +40,16 @@ def test_a_feed_without_a_column_is_refused_before_anything_is_replaced(spark, f
     assert not Path(target).exists()
 
 
+@pytest.mark.parametrize("column", ["customer_id", "currency", "order_amount", "updated_at"])
+def test_a_feed_is_refused_if_just_one_file_lacks_a_column(spark, feeds, target, column):
+    source = feeds(raw_orders=[order(1, status="1601"), order(2) | {column: None}])
+    loading.load_raw(spark, source, target)
+    deliver(source, "raw_orders", as_arrow("raw_orders", [order(3)]).drop_columns(column))
+    with pytest.raises(FeedError, match=f"Some files of raw_orders lack the columns {column}$"):
+        loading.load_raw_feeds(spark, source, target)
+    assert read_feed(spark, target, "raw_orders").count() == 2
+
+
 def with_created_at(values):
     orders = as_arrow("raw_orders", [order(1)])
     return orders.set_column(orders.column_names.index("created_at"), "created_at", values)

@@ -9,7 +9,6 @@ import pytest
 from tallyward import Books
 from tallyward.operators import findings, periods, policy, treasury, webhooks
 from tallyward.session import session_settings
-from tallyward.sources.tables import KeyedTable
 from tests.compare import assert_as_defined
 
 
@@ -76,11 +75,9 @@ def test_shares_of_a_total_need_neither_a_global_window_nor_a_second_ledger(book
         assert not re.search("Window|Cartesian|NestedLoop|Broadcast|Python|raw_", plan(report, "formatted"))
 
 
-def test_a_lookup_pushes_its_lowest_key_into_the_scan(spark, target, plan):
-    table = KeyedTable(spark, target, ["id"])
-    table.replace(spark.range(100))
-    pushed = re.findall(r"PushedFilters: (.*)", plan(table.lookup(spark.range(90, 95)), "formatted"))
-    assert any("GreaterThanOrEqual(id" in filters for filters in pushed)
+def test_a_bridge_shuffles_each_feed_once(books, plan):
+    for bridge in (books.bridge, books.bridge_by_currency):
+        assert plan(bridge).count("Exchange hashpartitioning(order_id") == 4
 
 
 def test_a_webhook_body_is_parsed_and_validated_once(books, plan):

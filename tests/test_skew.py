@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.joins import HOT_KEY_SETTING, attach, fan_out, find_hot_keys
 from tallyward.operators.sequences import OrderedGroups
 from tallyward.session import session_settings
-from tallyward.sources.tables import KeyedTable
+from tallyward.sources.partitioned import RangeTable
 from tests.compare import assert_same_rows, rows
 
 HOT = 7
@@ -69,15 +69,15 @@ def test_joins_keep_a_hot_key_spread_out(facts, lookup):
 
 
 def test_stored_tables_keep_a_hot_key_spread_out(spark, facts, lookup, target):
-    by_key = KeyedTable(spark, f"{target}/by_key", ["key"], initial=facts, skewed=True)
-    by_id = KeyedTable(spark, f"{target}/by_id", ["id"], initial=facts)
-    for table in (by_key, by_id):
+    table = RangeTable(spark, target, ["key"], skewed=True)
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+        table.replace(facts)
         table.upsert(facts.where("key = 8"))
-        found = table.matching(lookup.select("key"))
-        assert_same_rows(table.read(), facts)
-        assert_same_rows(found, facts.where("key >= 5"))
-        assert largest_share_of_hot_key(table.read()) < 0.4
-        assert largest_share_of_hot_key(found) < 0.4
+    found = table.lookup(lookup)
+    assert_same_rows(table.read(), facts)
+    assert_same_rows(found, facts.where("key >= 5"))
+    assert largest_share_of_hot_key(table.read()) < 0.4
+    assert largest_share_of_hot_key(found) < 0.4
 
 
 def test_ordered_groups_equal_plain_windows(facts):

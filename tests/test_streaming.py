@@ -10,8 +10,9 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyward import STRICT, Books
+from tallyward import STRICT, Books, Rule
 from tallyward.jobs import JOBS
 from tallyward.sources.feeds import FeedError
 from tallyward.sources.sinks import read_table
@@ -34,7 +35,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_files_and_replayed_batches(spark, feeds, target, name):
+def test_shuffled_files_and_replayed_batches(spark, feeds, target, small_ranges, name):
     streamed, early_table, last_table = STREAMS[name]
     tables, draw = messy_tables(seed=3), random.Random(3)
     shuffled = {feed: draw.sample(tables[feed], len(tables[feed])) for feed in streamed}
@@ -80,8 +81,8 @@ def test_with_an_interval_the_job_keeps_picking_up_files(spark, feeds, target):
 
 
 def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, feeds, target):
-    payments.stream_settlement_dedup(spark, feeds(raw_payments=[payment(1, 7)]), target)
-    assert list(Path(target).rglob("*.changelog"))
+    payments.stream_settlement_dedup(spark, feeds(raw_payments=[payment(1, 7)]), target, state_partitions=5)
+    assert len(list(Path(target).rglob("*.changelog"))) == 5
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
@@ -104,9 +105,14 @@ def test_the_bridge_forgets_a_settlement_that_is_displaced_by_one_without_amount
     assert_as_defined(revenue.stream_revenue_bridge(spark, source, target), source, "revenue_bridge")
 
 
-def test_the_streamed_bridge_follows_the_policy(spark, messy):
-    streamed = revenue.stream_revenue_bridge(spark, messy, policy=STRICT)
-    assert rows(streamed) == rows(Books(spark, messy, STRICT).bridge) != rows(Books(spark, messy).bridge)
+def test_the_streamed_bridge_follows_the_policy(spark, messy, target):
+    policy = [Rule("deferred", "status_is", "confirmed"), *STRICT]
+    streamed = revenue.stream_revenue_bridge(spark, messy, target, policy=policy)
+    assert rows(streamed) == rows(Books(spark, messy, policy).bridge) != rows(Books(spark, messy).bridge)
+    with pytest.raises(ValueError, match="another policy"):
+        revenue.stream_revenue_bridge(spark, messy, target)
+    with pytest.raises(ValueError, match="named rule tests"):
+        revenue.stream_revenue_bridge(spark, messy, policy=[Rule("late", F.year("delivered_at") > 2024)])
 
 
 def test_the_life_of_an_alert(spark, feeds, target):

@@ -2,15 +2,17 @@ from __future__ import annotations
 
 import random
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyward.sources import tables
-from tallyward.sources.tables import KeyedTable, LogTable, Table
-from tallyward.sources.workspace import CHECKPOINT_SETTING, materialise, scratch_folder
+from tallyward.sources.partitioned import RangeTable
+from tallyward.sources.tables import Table
+from tallyward.sources.workspace import CHECKPOINT_SETTING, interim_tables, materialise, scratch_folder
 from tests.compare import assert_same_rows
 from tests.stops import run_until
 
@@ -42,7 +44,7 @@ def test_a_stopped_write_is_never_seen(spark, target):
     assert Table(spark, target).read().count() == 5
     Table(spark, target).replace(spark.range(3))
     assert Table(spark, target).read().count() == 3
-    assert len(Table(spark, target).superseded()) == 2
+    assert spark.read.parquet(*Table(spark, target).folders()).count() == 3
 
 
 def test_a_failed_verification_keeps_the_old_rows(spark, target):
@@ -56,11 +58,23 @@ def test_a_failed_verification_keeps_the_old_rows(spark, target):
 
 
 def test_a_writer_that_was_overtaken_fails(spark, target):
-    with pytest.raises(RuntimeError, match="at the same time"):
+    with pytest.raises(FileExistsError, match="at the same time"):
         Table(spark, target).replace(spark.range(2), verify=lambda _: Table(spark, target).replace(spark.range(7)))
     assert Table(spark, target).read().count() == 7
 
 
+def test_of_writers_that_commit_together_exactly_one_succeeds(spark, target):
+    together = Barrier(4)
+
+    def write(size):
+        return Table(spark, target).replace(spark.range(size), verify=lambda _: together.wait(120))
+
+    with ThreadPoolExecutor(4) as pool:
+        writes = [pool.submit(write, size) for size in range(4)]
+    (winner,) = [size for size, done in enumerate(writes) if not isinstance(done.exception(), FileExistsError)]
+    assert Table(spark, target).read().count() == writes[winner].result().count() == winner
+
+
 def test_a_writer_clears_away_only_its_own_old_versions(spark, target):
     Table(spark, target).replace(spark.range(1))
     earlier = versions(target)
@@ -72,17 +86,17 @@ def test_a_writer_clears_away_only_its_own_old_versions(spark, target):
 
 
 def test_appending_new_keys_twice_adds_them_once(spark, target):
-    log = LogTable(spark, target, initial=spark.range(2))
-    for _ in range(2):
-        log.append_new(spark.range(4), "id")
+    log = RangeTable(spark, target, ["id"])
+    for size in (2, 4, 4):
+        log.append_new(spark.range(size))
     assert_same_rows(log.read(), [(0,), (1,), (2,), (3,)])
 
 
-def test_upserts_and_deletes_behave_like_a_dictionary_across_compactions(spark, target, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_DELTAS", 3)
-    draw, keys = random.Random(3), [None, 0, 1, 2, 3, 4]
+def test_upserts_and_deletes_behave_like_a_dictionary(spark, target, small_ranges):
+    draw, keys = random.Random(3), [None, -(2**63), 1, 2, 3, 400, 2**63 - 1]
     expected = {1: [-1], 2: [-2, -3]}
-    table = KeyedTable(spark, target, ["key"], initial=pairs(spark, [(1, -1), (2, -2), (2, -3)]))
+    table = RangeTable(spark, target, ["key"])
+    table.replace(pairs(spark, [(1, -1), (2, -2), (2, -3)]))
     for step in range(10):
         written = {key: [step] * draw.randint(1, 2) for key in draw.sample(keys, 2)}
         deleted = draw.sample(keys, 2)
@@ -96,11 +110,26 @@ def test_upserts_and_deletes_behave_like_a_dictionary_across_compactions(spark,
     assert_same_rows(table.lookup(wanted), [(key, value) for key in (None, 3) for value in expected.get(key, [])])
 
 
-def test_matching_sees_a_row_only_under_its_current_value(spark, target):
-    table = KeyedTable(spark, target, ["key"], initial=pairs(spark, [(1, 10), (2, 10), (3, 20)]))
-    table.upsert(pairs(spark, [(1, 20), (3, 10), (4, 10)]))
-    table.upsert(pairs(spark, [(4, 30)]))
-    assert_same_rows(table.matching(pairs(spark, [(0, 10)]).select("value")), [(2, 10), (3, 10)])
+def test_a_batch_with_one_very_old_key_reads_and_writes_only_its_own_partitions(spark, target, small_ranges):
+    table = RangeTable(spark, target, ["key"])
+    table.replace(spark.range(1000).select(F.col("id").alias("key"), F.lit(0).alias("value")))
+    before = set(table.folders())
+    # The files of all partitions but the first are deliberately corrupted: any attempt to read them would fail.
+    for file in Path(target).glob("*/id_range=[1-9]/*.parquet"):
+        file.write_text("not Parquet")
+
+    batch = pairs(spark, [(3, 1), (1000, 1), (1001, 1)])
+    table.upsert(batch)
+    assert_same_rows(table.lookup(batch), batch)
+    assert {Path(folder).name for folder in before - set(table.folders())} == {"id_range=0"}
+    assert spark.read.parquet(*set(table.folders()) - before).count() == 102
+
+
+def test_interim_tables_go_when_their_job_is_done(spark):
+    with interim_tables(spark) as keep:
+        files = [Path(file.removeprefix("file://")) for file in keep(spark.range(3)).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert files and not any(file.exists() for file in files)
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):

@@ -6,15 +6,14 @@ import random
 from datetime import datetime
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from tallyward.jobs import JOBS
 from tallyward.plans import upserts
 from tallyward.sources.sinks import read_table
 from tests import nine_orders
-from tests.compare import assert_as_defined, rows
-from tests.feeds import change, order, settlement_body, shipment, webhook
+from tests.compare import assert_as_defined, assert_same_rows, rows
+from tests.feeds import change, dispute, failure, order, payment, refund, settlement_body, shipment, webhook
 from tests.messy import messy_tables
 from tests.stops import run_until
 
@@ -31,7 +30,7 @@ LIVE_FEEDS = ("raw_order_changes", "raw_shipping_changes", "payment_webhooks")
         "refresh_order_revenue",
     ],
 )
-def test_shuffled_and_repeated_batches_end_like_one(spark, feeds, target, name):
+def test_shuffled_and_repeated_batches_end_like_one(spark, feeds, target, small_ranges, name):
     tables, draw = messy_tables(seed=2), random.Random(2)
     shuffled = {feed: draw.sample(tables[feed], len(tables[feed])) for feed in LIVE_FEEDS}
     for part in (0, 1, 2, 0):
@@ -64,11 +63,49 @@ def moved_payment(feeds):
     return feeds(**nine_orders.with_extra(payment_webhooks=[webhook(1, 31, 7, settlement_body("80.00"))]))
 
 
-def test_a_refresh_writes_only_the_orders_it_touches(spark, moved_payment, target):
-    upserts.refresh_order_revenue(spark, moved_payment, target)
-    (delta,) = Path(target, "current_order_revenue").glob("*-delta-*")
-    assert sorted(pq.read_table(delta)["order_id"].to_pylist()) == [3, 7]
-    assert_as_defined(read_table(spark, target, "current_order_revenue"), moved_payment, "refresh_order_revenue")
+def test_a_refresh_rewrites_only_the_partitions_it_touches(spark, feeds, target, small_ranges):
+    ids = range(0, 500, 50)
+    stored = dict(
+        raw_orders=[order(n) for n in ids],
+        raw_payments=[payment(n, n) for n in ids],
+        raw_shipping=[shipment(n, n) for n in ids],
+    )
+    upserts.refresh_order_revenue(spark, feeds(**stored), target)
+    before = set(Path(target).rglob("id_range=*"))
+    late = [change(1, order(0, "cancelled", updated="2025-01-05")), change(2, order(900))]
+    source = feeds(**stored, raw_order_changes=late, payment_webhooks=[webhook(1, 900, 900, settlement_body())])
+    upserts.refresh_order_revenue(spark, source, target)
+    assert {folder.name for folder in set(Path(target).rglob("id_range=*")) - before} == {"id_range=0", "id_range=9"}
+    assert_as_defined(read_table(spark, target, "current_order_revenue"), source, "refresh_order_revenue")
+
+
+def test_later_runs_do_not_depend_on_what_became_of_the_stored_feed(spark, feeds, target):
+    upserts.order_status_history(spark, feeds(raw_orders=[order(1, "placed")]), target)
+    moved_on = order(1, "completed", updated="2025-01-05")
+    source = feeds(raw_orders=[moved_on], raw_order_changes=[change(1, moved_on)])
+    history = upserts.order_status_history(spark, source, target).orderBy("valid_from")
+    assert rows(history, "order_status") == [("placed",), ("completed",)]
+
+
+def test_payouts_net_off_refunds_and_disputes_and_are_instructed_once(spark, feeds, target):
+    source = feeds(
+        raw_orders=[
+            *(order(n, "cancelled") for n in (1, 2, 3)),
+            order(4, "placed", created="2025-02-26 23:59:59"),
+            order(5, "placed", created="2025-02-27"),
+        ],
+        raw_payments=[*(payment(n, n) for n in range(1, 6)), failure(30, 3)],
+        raw_refunds=[*[refund(1, 1, "30", status="pending")] * 2, refund(2, 1, status="rejected"), refund(3, 2, "50")],
+        chargebacks=[dispute(1, 1, "Won"), *[dispute(2, 2, "LOST", "60")] * 2, dispute(3, 30, None), dispute(4, None)],
+    )
+    run_until(lambda: upserts.refund_payout_run(spark, source, target), "payout_instructions", committed=True)
+    decided = upserts.refund_payout_run(spark, source, target)
+    assert_same_rows(
+        decided.select("order_id", "refunded", "charged_back", "amount_due", "action"),
+        [(1, 30, 0, 70, "refund"), (2, 50, 60, 0, "settled"), (3, 0, 0, 100, "hold"), (4, 0, 0, 100, "refund")],
+    )
+    assert sorted(rows(read_table(spark, target, "payout_instructions"), "order_id")) == [(1,), (4,)]
+    assert rows(read_table(spark, target, "payouts_on_hold"), "order_id") == [(3,)]
 
 
 @pytest.mark.parametrize("table", ["current_order_revenue", "inputs/payments", "inputs/orders"])
