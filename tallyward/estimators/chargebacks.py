@@ -1,7 +1,7 @@
 """The chargebacks to expect from wrongly charged customers, to decide whom to refund first.
 
-How likely a charge is to be returned in the ordinary course is learned from the feeds. No feed records
-disputes, so how customers react is a set of stated assumptions, to be replaced by the acquirer's figures.
+How likely a charge is to be returned in the ordinary course is learned from the feeds. How customers react
+is a set of stated assumptions, which `dispute_experience` measures from the register of disputes.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from math import exp
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyward.functions.joins import join_orders
 from tallyward.functions.money import or_zero, ratio, total
-from tallyward.functions.times import day_of
-from tallyward.operators.ledger import still_held
+from tallyward.functions.times import day_of, moment
+from tallyward.operators.ledger import completed, order_cash, still_held
+from tallyward.operators.payments import payments_deduplicated
 from tallyward.operators.wrong_charges import UNFULFILLED_STATUSES
 from tallyward.sources.workspace import materialise
 
@@ -54,31 +56,78 @@ def _chance_never_returned(charges: DataFrame) -> DataFrame:
     )
 
 
-def chargeback_exposure(cash: DataFrame, as_of: datetime, assumptions: DisputeAssumptions | None = None) -> DataFrame:
-    """One row per customer and currency with money owed, the highest expected loss first.
+def _wrong_charges(orders: DataFrame, payments: DataFrame, refunds: DataFrame, as_of: datetime) -> DataFrame:
+    """The charges on unfulfilled orders as they stood at `as_of`, with the day on which refunds first covered them."""
+
+    def known(*times: str) -> Column:
+        return F.coalesce(F.coalesce(*times) <= moment(as_of), F.lit(True))
+
+    refunds = refunds.where(completed() & known("refunded_at", "requested_at"))
+    settled = payments_deduplicated(payments.where(known("processed_at", "attempted_at")))
+    unfulfilled = orders.where(F.col("order_status").isin(*UNFULFILLED_STATUSES))
+    charges = order_cash(unfulfilled, settled, refunds).where(F.col("payment_amount") > 0)
+
+    # An order has at most one row per day here, however many refunds it has.
+    day = F.coalesce(day_of(F.coalesce("refunded_at", "requested_at")), F.lit(as_of.date()))
+    refund_days = refunds.groupBy("order_id", day.alias("day")).agg(total("refund_amount").alias("refunded"))
+    so_far = F.sum("refunded").over(Window.partitionBy("order_id").orderBy("day"))
+    charged_on, owed = day_of(F.coalesce("paid_at", "ordered_at")).alias("charged_on"), still_held().alias("owed")
+    return (
+        join_orders(charges, refund_days.withColumn("so_far", so_far))
+        .groupBy("order_id", "customer_id", "currency", "order_status", charged_on, owed)
+        .agg(F.min(F.when(F.col("so_far") >= F.col("payment_amount"), F.col("day"))).alias("cleared_on"))
+    )
+
+
+def dispute_experience(
+    orders: DataFrame, payments: DataFrame, refunds: DataFrame, disputes: DataFrame, as_of: datetime, min_age_days: int
+) -> DataFrame:
+    """Per unfulfilled status: how many unreturned charges were disputed by `as_of`, how soon, and at what fee.
+
+    Only charges at least `min_age_days` old count, since customers take months to act. An order counts once, with its
+    first dispute of any of its payments. The figures are those that `DisputeAssumptions` asks for.
+    """
+    raised = disputes.where(F.col("raised_at") <= moment(as_of)).groupBy("payment_id")
+    first = raised.agg(F.min(F.struct("raised_at", "dispute_id", "fee")).alias("first"))
+    first = first.join(payments.select("payment_id", "order_id").distinct(), "payment_id")
+    first = first.groupBy("order_id").agg(F.min("first").alias("first"))
+    seasoned = (F.col("owed") > 0) & (F.datediff(F.lit(as_of.date()), "charged_on") >= min_age_days)
+    delay = F.datediff(day_of("first.raised_at"), "charged_on")
+    return (
+        join_orders(_wrong_charges(orders, payments, refunds, as_of).where(seasoned), first)
+        .groupBy("order_status")
+        .agg(
+            F.count("*").alias("unreturned_charges"),
+            F.count("first").alias("disputed"),
+            ratio(F.count("first"), F.count("*")).alias("dispute_rate"),
+            F.avg(F.when(delay >= 0, delay)).alias("mean_delay_days"),
+            F.avg(F.col("first.fee").cast("double")).alias("mean_fee"),
+        )
+    )
+
+
+def chargeback_exposure(
+    orders: DataFrame,
+    payments: DataFrame,
+    refunds: DataFrame,
+    as_of: datetime,
+    assumptions: DisputeAssumptions | None = None,
+) -> DataFrame:
+    """One row per customer and currency with money owed at `as_of`, the highest expected loss first.
 
     `expected_loss` is the disputed amounts plus dispute fees. The amount is owed in any case, so what refunding
     now saves is `avoidable_fees`; `saving_per_unit_refunded` ranks customers when cash for refunds is short.
-    A charge without a usable date is taken as new, which is the cautious reading.
+    Payments and refunds after `as_of` play no part. A charge without a usable date is taken as new, which is the
+    cautious reading.
     """
     assumed = assumptions or DisputeAssumptions()
-    returned = still_held() <= 0
-    observed_until = F.coalesce(F.when(returned, day_of("refunded_at")), F.lit(as_of.date()))
-    days = or_zero(F.datediff(observed_until, day_of(F.coalesce("paid_at", "ordered_at"))))
-    charges = materialise(
-        cash.where(F.col("order_status").isin(*UNFULFILLED_STATUSES) & (F.col("payment_amount") > 0)).select(
-            "customer_id",
-            "currency",
-            "order_status",
-            still_held().alias("owed"),
-            returned.alias("returned"),
-            F.greatest(F.lit(0), F.least(days, F.lit(assumed.window_days))).alias("days"),
-        )
-    )
+    cleared = F.col("owed") <= 0
+    days = F.greatest(F.datediff(F.when(cleared, F.col("cleared_on")).otherwise(as_of.date()), "charged_on"), F.lit(0))
+    # A refund after the dispute window prevents no dispute, so a charge is observed only until the window closes.
+    observed = {"returned": cleared & (days <= assumed.window_days), "days": F.least(days, F.lit(assumed.window_days))}
+    charges = materialise(_wrong_charges(orders, payments, refunds, as_of).withColumns(observed))
     # The life table has at most one row per status and day of the dispute window.
-    unreturned = charges.where(~F.col("returned")).join(
-        F.broadcast(_chance_never_returned(charges)), ["order_status", "days"]
-    )
+    unreturned = charges.where(~cleared).join(F.broadcast(_chance_never_returned(charges)), ["order_status", "days"])
     chance = F.col("p_unreturned") * assumed.chance(F.col("order_status"), F.col("days"))
     return (
         unreturned.groupBy("customer_id", "currency")

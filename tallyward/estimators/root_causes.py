@@ -1,7 +1,7 @@
 """Searching for the segments in which each kind of leakage concentrates.
 
 Even rates everywhere mean one defect in shared systems and one fix. A segment that stands out means a local
-cause. Every combination of up to three dimensions is tested, from a single pass over the feeds.
+cause. Every combination of the five dimensions is tested, from a single pass over the feeds.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ from tallyward.operators.policy import (
 DIMENSIONS = ("currency", "payment_method", "carrier", "amount_band", "period")
 AMOUNT_BAND_EDGES = (25, 50, 100, 250)
 
+# The carrier of an order without a shipment. A shipment that names no carrier is `unknown`, like any missing code.
+NO_SHIPMENT = "No shipment"
+
 
 def _charged_orders(orders: DataFrame, payments: DataFrame, refunds: DataFrame, shipping: DataFrame) -> DataFrame:
     """One row per charged order with its verdict. Any of its shipments is evidence; the first names the carrier."""
@@ -43,13 +46,13 @@ def _charged_orders(orders: DataFrame, payments: DataFrame, refunds: DataFrame,
         .select("order_id", "successes", "logged", "kept.*")
     )
     shipments = shipping.groupBy("order_id").agg(
-        F.min_by("carrier", "shipment_id").alias("carrier"),
+        F.coalesce(F.min_by("carrier", "shipment_id"), F.lit("unknown")).alias("carrier"),
         F.min("shipped_at").alias("shipped_at"),
         F.min("delivered_at").alias("delivered_at"),
     )
     paid = join_orders(orders, settlements.where(charged()), "inner")
     facts = join_orders(join_orders(paid, refunds_per_order(refunds)), shipments)
-    return facts.withColumn("revenue_category", verdict(STANDARD))
+    return facts.fillna({"carrier": NO_SHIPMENT}).withColumn("revenue_category", verdict(STANDARD))
 
 
 def _segments(charged_orders: DataFrame, max_depth: int) -> DataFrame:
@@ -71,13 +74,11 @@ def _segments(charged_orders: DataFrame, max_depth: int) -> DataFrame:
     figures = (dict(leak=kind, leaking=F.col(f"{kind}_orders"), amount=F.col(f"{kind}_amount")) for kind in kinds)
     per_kind = cells.withColumn("period", month_label("period")).select(*DIMENSIONS, "orders", as_rows(figures))
     sets = [["leak", *chosen] for depth in range(max_depth + 1) for chosen in combinations(DIMENSIONS, depth)]
-    segments = per_kind.groupingSets(sets, "leak", *DIMENSIONS).agg(
+    return per_kind.groupingSets(sets, "leak", *DIMENSIONS).agg(
         F.sum("orders").alias("charged_orders"),
         F.sum("leaking").alias("leaking_orders"),
         total_or_zero("amount").alias("leaked_amount"),
     )
-    # Having no carrier follows from being cancelled, so it must not be offered as a cause.
-    return segments.where(~F.col("carrier").eqNullSafe("unknown"))
 
 
 def _log_likelihood(leaking: Column, orders: Column) -> Column:
@@ -92,7 +93,8 @@ def _with_peers(segments: DataFrame) -> DataFrame:
     """
     varied = F.col("varied")
     fixed = [F.when(varied != name, F.col(name)) for name in DIMENSIONS]
-    peers = Window.partitionBy("leak", varied, *fixed)
+    # Having no shipment follows from being cancelled and is no cause, so it is never compared with the carriers.
+    peers = Window.partitionBy("leak", varied, F.col("carrier") == NO_SHIPMENT, *fixed)
     own_dimensions = F.array_compact(F.array(*(F.when(F.col(name).isNotNull(), name) for name in DIMENSIONS)))
     orders, leaking = F.col("charged_orders"), F.col("leaking_orders")
     peer_orders, peer_leaking = F.col("peer_orders"), F.col("peer_leaking")
@@ -118,7 +120,7 @@ def leakage_root_cause_search(
     payments: DataFrame,
     refunds: DataFrame,
     shipping: DataFrame,
-    max_depth: int = 3,
+    max_depth: int = len(DIMENSIONS),
     false_alarm_rate: float = 0.05,
     min_lift: float = 1.2,
 ) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.estimators import chargebacks, control_limits, fee_schedule, forecast, outlook, predictions, root_causes
 from tallyward.estimators.chargebacks import DisputeAssumptions
+from tallyward.estimators.root_causes import DIMENSIONS
 from tallyward.operators import reorders
 from tallyward.plans.books import Books
-from tallyward.plans.calendar import AS_OF, FORECAST_ORIGIN, TRAINING_CUTOFF
+from tallyward.plans.calendar import AS_OF, FORECAST_ORIGIN, PAYOUT_DAY, TRAINING_CUTOFF
 from tallyward.plans.upserts import ORDERS
 
 
@@ -31,7 +32,7 @@ def leakage_control_limits(spark: SparkSession, source: str) -> DataFrame:
     return control_limits.leakage_control_limits(books.orders, books.payments)
 
 
-def leakage_root_cause_search(spark: SparkSession, source: str, max_depth: int = 3) -> DataFrame:
+def leakage_root_cause_search(spark: SparkSession, source: str, max_depth: int = len(DIMENSIONS)) -> DataFrame:
     """Search currency, method, carrier, amount and month for segments that explain each kind of leakage."""
     books = Books(spark, source)
     return root_causes.leakage_root_cause_search(books.orders, books.payments, books.refunds, books.shipping, max_depth)
@@ -41,7 +42,17 @@ def chargeback_exposure(
     spark: SparkSession, source: str, as_of: datetime = AS_OF, assumptions: DisputeAssumptions | None = None
 ) -> DataFrame:
     """Estimate the chargebacks to expect from wrongly charged customers, those to refund first on top."""
-    return chargebacks.chargeback_exposure(Books(spark, source).cash, as_of, assumptions)
+    books = Books(spark, source)
+    return chargebacks.chargeback_exposure(books.orders, books.payments, books.refunds, as_of, assumptions)
+
+
+def dispute_experience(
+    spark: SparkSession, source: str, as_of: datetime = PAYOUT_DAY, min_age_days: int = 180
+) -> DataFrame:
+    """Measure how often and how soon wrongly charged customers really dispute, to calibrate `chargeback_exposure`."""
+    books = Books(spark, source)
+    disputes = books.feed("chargebacks")
+    return chargebacks.dispute_experience(books.orders, books.payments, books.refunds, disputes, as_of, min_age_days)
 
 
 def payment_recovery_model(spark: SparkSession, source: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:

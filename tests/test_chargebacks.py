@@ -6,14 +6,14 @@ from math import exp
 import pytest
 
 from tallyward.estimators.chargebacks import DisputeAssumptions
-from tallyward.plans.estimates import chargeback_exposure
+from tallyward.plans.estimates import chargeback_exposure, dispute_experience
 from tests.compare import assert_same_rows, defined_rows, rows
-from tests.feeds import order, payment, refund
+from tests.feeds import dispute, order, payment, refund
 
 
 def test_exposure_covers_exactly_the_customers_who_are_owed(spark, messy):
     columns = ("customer_id", "currency", "orders", "amount_owed")
-    result = chargeback_exposure(spark, messy).collect()
+    result = chargeback_exposure(spark, messy, as_of=datetime(9999, 1, 1)).collect()
     owed = defined_rows(messy, "customer_refunds_owed")
     assert_same_rows(*([[row[name] for name in columns] for row in side] for side in (result, owed)))
     assert all(0 <= row.expected_chargebacks <= row.orders for row in result)
@@ -41,3 +41,38 @@ def test_refunds_on_their_way_and_expired_windows_lower_the_exposure(spark, feed
         pytest.approx((3, dispute / 2, 60 * dispute)),
         (2, 0, 0),
     ]
+
+
+def test_nothing_after_the_assessment_changes_the_exposure(spark, feeds):
+    orders, june = [order(n, "cancelled", customer=n) for n in (1, 2)], payment(1, 1, at="2024-06-01")
+    known = feeds(raw_orders=orders, raw_payments=[june])
+    with_future = feeds(
+        raw_orders=orders,
+        raw_payments=[june, payment(2, 2, at="2024-07-01")],
+        raw_refunds=[refund(1, 1, "100", "2024-09-01")],
+    )
+    then, with_hindsight = (chargeback_exposure(spark, feed, datetime(2024, 6, 30)) for feed in (known, with_future))
+    assert rows(with_hindsight, "customer_id", "amount_owed") == [(1, 100)]
+    assert_same_rows(with_hindsight, then)
+
+
+@pytest.mark.parametrize(("cleared_on", "expected"), [("2024-03-01", 0), ("2024-12-01", 1 - exp(-1))])
+def test_only_a_refund_that_clears_the_balance_inside_the_window_averts_disputes(spark, feeds, cleared_on, expected):
+    source = feeds(
+        raw_orders=[order(n, "cancelled", customer=n) for n in (1, 2)],
+        raw_payments=[payment(1, 1, at="2024-01-01"), payment(2, 2, at="2024-12-01")],
+        raw_refunds=[refund(1, 1, "10", "2024-01-02"), refund(2, 1, "90", cleared_on)],
+    )
+    assumed = DisputeAssumptions(cancelled_rate=1, mean_delay_days=90, window_days=120)
+    result = chargeback_exposure(spark, source, datetime(2024, 12, 31), assumed)
+    assert rows(result, "customer_id", "expected_chargebacks") == [(2, pytest.approx(expected))]
+
+
+def test_dispute_rates_count_old_unreturned_charges_once(spark, feeds):
+    source = feeds(
+        raw_orders=[*(order(n, "cancelled") for n in (1, 2, 3, 4)), order(5)],
+        raw_payments=[*(payment(n, n) for n in (1, 2, 3, 5)), payment(4, 4, at="2025-01-01"), payment(11, 1)],
+        raw_refunds=[refund(1, 3, "100")],
+        chargebacks=[dispute(1, 11, raised="2024-01-30", fee="20"), *(dispute(1 + n, n) for n in (1, 3, 4, 5))],
+    )
+    assert rows(dispute_experience(spark, source)) == [("cancelled", 2, 1, 0.5, 20, 20)]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 from tallyward.estimators.root_causes import DIMENSIONS
 from tallyward.plans.estimates import leakage_root_cause_search
@@ -51,3 +52,16 @@ def test_segments_count_each_charged_order_once(spark, messy):
         ]
         leaked = [other["payment_amount"] for other in members if other["order_status"] == "cancelled"]
         assert (row.charged_orders, row.leaking_orders, row.leaked_amount) == (len(members), len(leaked), sum(leaked))
+
+
+def test_a_cause_in_four_dimensions_is_found_also_if_its_carrier_is_missing(spark, feeds):
+    cells = product(["USD", "GBP"], ["card", "wallet"], ["swift", None], ["10", "300"], range(200))
+    tables = {"raw_orders": [], "raw_payments": [], "raw_shipping": []}
+    for n, (currency, method, carrier, amount, nth) in enumerate(cells):
+        doubled = nth < (80 if (currency, method, carrier, amount) == ("GBP", "wallet", None, "300") else 4)
+        tables["raw_orders"].append(order(n, amount=amount, currency=currency))
+        tables["raw_payments"] += [payment(2 * n + again, n, amount=amount, method=method) for again in {0, doubled}]
+        tables["raw_shipping"].append(shipment(n, n, carrier=carrier))
+    causes = leakage_root_cause_search(spark, feeds(**tables)).where("finding = 'root_cause'").collect()
+    worst = segment(max(causes, key=lambda row: row.leak_rate))
+    assert worst == {"currency": "GBP", "payment_method": "wallet", "carrier": "unknown", "amount_band": "250 or more"}
