@@ -156,7 +156,7 @@ def _gains(pairs: np.ndarray, before: np.ndarray, after: np.ndarray, loops: floa
     other_classes = growth(pairs, after) + growth(pairs.T, before)
     np.fill_diagonal(other_classes, 0)
     same_class = growth(pairs.diagonal(), before + after + loops)
-    return other_classes.sum(axis=1) + same_class - 2 * growth(pairs.sum(axis=1), after.sum() + loops)
+    return other_classes.sum(axis=1) + same_class - 2 * growth(pairs.sum(axis=1) + before, after.sum() + loops)
 
 
 class _Tokens(NamedTuple):

@@ -71,7 +71,8 @@ def test_main_text(extracted, name):
 def test_tag_soup_gives_trimmed_lines(spark):
     chance = random.Random(1)
     tags = "p div li td tr table a b article main form nav h1 svg br script".split()
-    parts = [*(f"<{t}>" for t in tags), *(f"</{t}>" for t in tags), "<a href=x>", "<b class=ad>", "<", "&", *" a,\n" * 9]
+    parts = [f"<{end}{tag}>" for tag in tags for end in ("", "/")]
+    parts += ["<a href=x>", "<b class=ad>", "<", "&", *" a,\n" * 9]
     pages = frame(spark, [("".join(chance.choices(parts, k=40)),) for _ in range(3000)], "html string")
     for (text,) in rows(extract_text(pages)):
         assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

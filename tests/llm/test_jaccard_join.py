@@ -37,7 +37,8 @@ def edited(chance, text, vocabulary):
 
 
 @pytest.mark.parametrize(
-    ("similarity", "vocabulary", "length"), [(Similarity(), 50, 45), (Similarity(words=1, threshold=0.7, orders=5), 30, 9)]
+    ("similarity", "vocabulary", "length"),
+    [(Similarity(), 50, 45), (Similarity(words=1, threshold=0.7, orders=5), 30, 9)],
 )
 def test_classes_match_brute_force(spark, similarity, vocabulary, length):
     chance = random.Random(1)

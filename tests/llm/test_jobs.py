@@ -18,7 +18,8 @@ JOBS = {
     queries.url_verdicts: ("pages", "page_id:bigint,host:string,path:string,rule:string,verdict:string"),
     queries.class_model_scores: (
         "documents",
-        "doc_id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint,train_tokens:bigint,base_score:double,score:double",
+        "doc_id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint,train_tokens:bigint,"
+        "base_score:double,score:double",
     ),
     queries.near_duplicates: ("documents", "doc_id:bigint,n_shingles:bigint,component_id:bigint"),
     queries.balanced_shards: (
