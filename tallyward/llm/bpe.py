@@ -76,7 +76,8 @@ def encode(
     """The id and the token `ids` of every document. Each match of the pattern is encoded by itself.
 
     `replay_bytes` of text share one replay; it trades memory for speed and never changes a result. Strings that
-    look like special tokens are ordinary text. Among equal pairs that overlap, the leftmost merges first.
+    look like special tokens are ordinary text. Among equal pairs that overlap, the leftmost merges first. Which
+    characters are letters or digits follows the Unicode version of the installed `regex` package.
 
     A null or empty text has no ids, and a text or word of any length is encoded whole. There is one row for each
     row, whether its id is null or repeated, so an empty table gives an empty one. Other columns are ignored.

@@ -145,6 +145,23 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     return assessed.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", reasons)
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        url_verdicts,
+        page_texts,
+        quality_verdicts,
+        toxicity_scores,
+        class_model_scores,
+        near_duplicates,
+        nearest_neighbours,
+        byte_bpe_round_trip,
+        packed_pieces,
+        balanced_shards,
+    )
+}
+
+
 def _held_out(folds: int) -> Column:
     """One fold of the documents, chosen by id alone so that it stays the same as the corpus grows."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 2, F.lit(False))

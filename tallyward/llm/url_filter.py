@@ -65,12 +65,12 @@ def declared_aliases(pages: DataFrame, url_column: str = "url", html_column: str
     tag = F.col("tag")
     canonical = F.when(_attribute(tag, "rel").rlike(r"(?i)(^|\s)canonical(\s|$)"), _attribute(tag, "href"))
     refresh = F.regexp_extract(_attribute(tag, "content"), r"""(?i)[;,]\s*url\s*=\s*['"]?([^'"]*)""", 1)
-    reference = F.trim(canonical.when(F.lower(_attribute(tag, "http-equiv")) == "refresh", refresh))
+    href = F.trim(canonical.when(F.lower(_attribute(tag, "http-equiv")) == "refresh", refresh))
     return (
         pages.select(F.col(url_column).cast("string").alias("source"), F.explode_outer(tags).alias("tag"))
-        .select("source", F.replace(reference, F.lit("&amp;"), F.lit("&")).alias("reference"))
-        .where(F.col("source").isNotNull() & (F.col("reference") != ""))
-        .select("source", _resolve(F.col("source"), F.col("reference")).alias("target"))
+        .select("source", F.replace(href, F.lit("&amp;"), F.lit("&")).alias("href"))
+        .where(F.col("source").isNotNull() & (F.col("href") != ""))
+        .select("source", _resolve(F.col("source"), F.col("href")).alias("target"))
     )
 
 
@@ -154,10 +154,10 @@ def _attribute(tag: Column, name: str) -> Column:
     return F.btrim(value, F.lit("\"'"))
 
 
-def _resolve(base: Column, reference: Column) -> Column:
-    """The absolute URL that a reference on the page at `base` points to, after RFC 3986."""
+def _resolve(base: Column, href: Column) -> Column:
+    """The absolute URL that a link on the page at `base` points to, after RFC 3986."""
     origin = F.regexp_extract(base, "^[^/?#]*//[^/?#]*", 0)
-    own_path = F.regexp_extract(reference, "^[^?#]*", 0)
+    own_path = F.regexp_extract(href, "^[^?#]*", 0)
     folder = F.concat(F.regexp_replace(path_of(base), "/[^/]*$", ""), F.lit("/"))
     path = (
         F.when(own_path == "", path_of(base))
@@ -172,8 +172,8 @@ def _resolve(base: Column, reference: Column) -> Column:
     segments = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
     plain_path = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), descend), "/")
     return (
-        F.when(reference.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
-        .when(reference.startswith("//"), F.concat(F.regexp_extract(base, "^[^:/?#]*:", 0), reference))
-        .when(reference.startswith("#"), base)
-        .when(origin != "", F.concat(origin, plain_path, F.regexp_extract(reference, "(?s)[?#].*", 0)))
+        F.when(href.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), href)
+        .when(href.startswith("//"), F.concat(F.regexp_extract(base, "^[^:/?#]*:", 0), href))
+        .when(href.startswith("#"), base)
+        .when(origin != "", F.concat(origin, plain_path, F.regexp_extract(href, "(?s)[?#].*", 0)))
     )
