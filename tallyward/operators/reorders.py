@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.frames import union_all
 from tallyward.operators.payments import ALL_FAILED, FIRST_TIME, RECOVERED, with_attempts
 from tallyward.operators.sequences import OrderedGroups
-from tallyward.sources.workspace import materialise
+from tallyward.sources.workspace import interim_tables, materialise
 
 REORDER_WINDOW_HOURS = 168
 
@@ -44,13 +44,14 @@ def reorder_chains(orders: DataFrame, payments: DataFrame, window_hours: float =
     reaches, so a chain of n orders takes log n passes. No two unfinished orders share a target, so the joins
     are never skewed.
     """
-    links = materialise(_first_links(orders, payments, window_hours))
-    finished = [links.where(~F.col("onward"))]
-    while not (unfinished := links.where("onward")).isEmpty():
-        targets = union_all([*finished, unfinished]).withColumnRenamed("order_id", "via")
-        jumping = unfinished.select("order_id", F.col("final_order_id").alias("via"), F.col("hops").alias("so_far"))
-        jumped = jumping.join(targets, "via").withColumn("hops", F.col("so_far") + F.col("hops"))
-        links = materialise(jumped.select(*links.columns))
-        finished.append(links.where(~F.col("onward")))
-    recovered = F.col("final_outcome").isin(FIRST_TIME, RECOVERED)
-    return union_all(finished).drop("onward").withColumn("recovered", recovered)
+    with interim_tables(orders.sparkSession) as keep:
+        links = keep(_first_links(orders, payments, window_hours))
+        finished = [links.where(~F.col("onward"))]
+        while not (unfinished := links.where("onward")).isEmpty():
+            targets = union_all([*finished, unfinished]).withColumnRenamed("order_id", "via")
+            jumping = unfinished.select("order_id", F.col("final_order_id").alias("via"), F.col("hops").alias("so_far"))
+            jumped = jumping.join(targets, "via").withColumn("hops", F.col("so_far") + F.col("hops"))
+            links = keep(jumped.select(*links.columns))
+            finished.append(links.where(~F.col("onward")))
+        chains = materialise(union_all(finished).drop("onward"))
+    return chains.withColumn("recovered", F.col("final_outcome").isin(FIRST_TIME, RECOVERED))
