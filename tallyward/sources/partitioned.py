@@ -20,6 +20,9 @@ DEFAULT_IDS_PER_RANGE = 100_000
 # Ranges this far apart share a partition, which bounds the number of folders however sparse the ids are.
 MAX_PARTITIONS = 10_000
 
+# A partition that has had this many appends is rewritten as one, so that reading it does not get slower and slower.
+APPENDS_PER_REWRITE = 32
+
 
 class RangeTable(Table):
     """A table with the given `key`, partitioned by its first column, an integer id.
@@ -44,6 +47,8 @@ class RangeTable(Table):
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows as new files in their partitions, and return just them, as stored."""
         previous = self._latest()
+        if crowded := {name for name, folders in previous.folders.items() if len(folders) >= APPENDS_PER_REWRITE}:
+            previous = self._rewrite(crowded, self._scan(previous, crowded), previous)
         added = self._stage(rows, previous)
         grown = {name: previous.folders.get(name, []) + folders for name, folders in added.folders.items()}
         self._commit(added._replace(folders=previous.folders | grown), previous)
@@ -57,15 +62,20 @@ class RangeTable(Table):
         """Insert or replace the keys of `rows`, and drop those keys of `delete` that `rows` lacks."""
         previous = self._latest()
         if not previous.folders:
-            self._commit(self._stage(rows, previous), previous)
+            self._rewrite(set(), rows, previous)
             return
         with cached(rows):
             keys = rows.select(*self.key) if delete is None else rows.select(*self.key).union(delete.select(*self.key))
             if touched := self._touched(keys, previous):
                 kept = match(self._scan(previous, touched), keys, "left_anti", self._skewed)
-                rewritten = self._stage(kept.unionByName(rows), previous)
-                others = {name: folders for name, folders in previous.folders.items() if name not in touched}
-                self._commit(rewritten._replace(folders=others | rewritten.folders), previous)
+                self._rewrite(touched, kept.unionByName(rows), previous)
+
+    def _rewrite(self, partitions: set[str], rows: DataFrame, previous: Version) -> Version:
+        written = self._stage(rows, previous)
+        others = {name: folders for name, folders in previous.folders.items() if name not in partitions}
+        version = written._replace(folders=others | written.folders)
+        self._commit(version, previous)
+        return version
 
     def _range(self, version: Version) -> Column:
         number = F.call_function("div", F.coalesce(self.key[0], F.lit(0)), F.lit(version.ids_per_range))

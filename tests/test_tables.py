@@ -85,11 +85,13 @@ def test_a_writer_clears_away_only_its_own_old_versions(spark, target):
     assert len(versions(target) - earlier) == 2
 
 
-def test_appending_new_keys_twice_adds_them_once(spark, target):
+def test_appending_new_keys_twice_adds_them_once_and_small_files_are_gathered(spark, target, monkeypatch):
+    monkeypatch.setattr("tallyward.sources.partitioned.APPENDS_PER_REWRITE", 2)
     log = RangeTable(spark, target, ["id"])
-    for size in (2, 4, 4):
+    for size in (2, 3, 4, 4):
         log.append_new(spark.range(size))
     assert_same_rows(log.read(), [(0,), (1,), (2,), (3,)])
+    assert len(log.folders()) == 1
 
 
 def test_upserts_and_deletes_behave_like_a_dictionary(spark, target, small_ranges):
