@@ -9,8 +9,9 @@ Three things keep the work linear where the similar pairs are not:
 * Shingles found in one document only come first in every order and match nothing. A document with a prefix full of
   them, which is most of any corpus, is finished as soon as the shingles are counted.
 * Equal sets are joined through one representative.
-* The documents under a prefix token are first compared with one hub. After that only the pairs that would still
-  connect two components are examined, so a large group of near copies is never expanded into its pairs.
+* The documents under a prefix token are first compared with one hub, and while many candidates remain, with their
+  most promising partner. Only the pairs that would then still connect two components are all examined, so a large
+  group of near copies is not expanded into its pairs.
 
 Shingles are compared as 64-bit hashes. Nothing else is approximate, and no candidate is dropped to save work.
 """
@@ -36,6 +37,9 @@ from tallyward.llm.components import connected_components, with_component
 from tallyward.llm.storage import Store, interim, store
 from tallyward.llm.text import hash_strings, offsets_of, scramble, split_words, text_or_empty
 
+# Examining this many pairs costs about as much as scheduling one more pass to avoid them.
+_PAIRS_PER_PASS = 200_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -94,8 +98,8 @@ def near_duplicate_classes(
         postings = keep(attach(postings, keep(_hubs(postings, similarity)), "token", "inner"))
 
         stars = connected_components(_links(keep(_hub_pairs(postings, similarity)), sets, similarity), keep)
-        remaining = _links(keep(_stray_pairs(postings, stars, similarity, keep)), sets, similarity)
-        components = connected_components(stars.union(remaining).union(copies.select("id", "first")), keep)
+        edges = _completed(stars, postings, sets, similarity, keep)
+        components = connected_components(edges.union(copies.select("id", "first")), keep)
         classes = store(with_component(profiles.select("id", "size"), components, "id"))
     return classes.toDF(id_column, "n_shingles", "component_id")
 
@@ -186,12 +190,16 @@ def _describe_sets(similarity: Similarity, block: pa.Table, answers: Arrays) ->
     )
 
 
+def _slack(one: Column, other: Column, similarity: Similarity) -> Column:
+    return F.least(one["rest"], other["rest"]) - similarity.overlap_needed(one["size"], other["size"])
+
+
 def _could_link(one: Column, other: Column, similarity: Similarity) -> Column:
     """Whether two postings of a token leave enough shingles, from that token on, for their sets to link.
 
     This holds at the first shared token of every pair that does link.
     """
-    return F.least(one["rest"], other["rest"]) >= similarity.overlap_needed(one["size"], other["size"])
+    return _slack(one, other, similarity) >= 0
 
 
 def _hubs(postings: DataFrame, similarity: Similarity) -> DataFrame:
@@ -210,11 +218,27 @@ def _hub_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
     return postings.where(promising).select(F.col("hub.id").alias("one"), F.col("id").alias("other")).distinct()
 
 
-def _stray_pairs(postings: DataFrame, components: DataFrame, similarity: Similarity, keep: Store) -> DataFrame:
-    """All candidates whose two sides are in different components. One side is a stray: not in its hub's component.
-
-    A stray first meets the distinct shapes (size and rest) under its token, and then only the postings of those
-    shapes that it could link with. Strays under a passage that thousands of documents share thus meet few of them.
+def _completed(
+    components: DataFrame, postings: DataFrame, sets: DataFrame, similarity: Similarity, keep: Store
+) -> DataFrame:
+    """Edges that connect all that is linked: the components so far, and every link between two of them."""
+    affordable, open_before = postings.count() + _PAIRS_PER_PASS, None
+    while True:
+        probes, unsettled = _probes(postings, components, similarity, keep)
+        open_pairs = probes.agg(F.sum("postings")).first()[0] or 0
+        if open_pairs <= affordable or open_pairs == open_before:
+            return components.union(_links(keep(_all_partners(probes, unsettled)), sets, similarity))
+        found = _links(keep(_best_partners(probes, similarity)), sets, similarity)
+        components, open_before = connected_components(components.union(found), keep), open_pairs
+
+
+def _probes(
+    postings: DataFrame, components: DataFrame, similarity: Similarity, keep: Store
+) -> tuple[DataFrame, DataFrame]:
+    """Each stray beside each shape that it could link with, and the postings of all tokens that have a stray.
+
+    A stray is a posting outside its hub's component; every candidate between two components has one. A shape sums up
+    a token's postings of equal size and rest, so a stray under a passage that thousands share meets few rows.
     """
     hub_labelled = with_component(postings.withColumn("hub", F.col("hub.id")), components, "hub")
     labelled = with_component(hub_labelled.withColumnRenamed("component", "hub_component"), components, "id")
@@ -223,12 +247,24 @@ def _stray_pairs(postings: DataFrame, components: DataFrame, similarity: Similar
     strays = labelled.where("is_stray").select("token", F.struct("id", "component", "size", "rest").alias("stray"))
 
     unsettled = keep(attach(labelled, keep(strays.select("token").distinct()), "token", "inner"))
-    only_component = F.when(F.min("component") == F.max("component"), F.min("component"))
-    shapes = unsettled.groupBy("token", "size", "rest").agg(only_component.alias("only_component"))
-    probes = strays.join(shapes, "token").where(
-        _could_link(F.col("stray"), F.struct("size", "rest"), similarity)
-        & ~F.col("stray.component").eqNullSafe(F.col("only_component"))
+    member = F.struct("component", "id")
+    shapes = unsettled.groupBy("token", "size", "rest").agg(
+        F.count("*").alias("postings"), F.min(member).alias("first"), F.max(member).alias("last")
     )
+    own = F.col("stray.component")
+    partner = F.coalesce(*(F.when(F.col(f"{end}.component") != own, F.col(f"{end}.id")) for end in ("first", "last")))
+    probes = strays.join(shapes, "token").withColumn("partner", partner).drop("first", "last")
+    promising = F.col("partner").isNotNull() & _could_link(F.col("stray"), F.struct("size", "rest"), similarity)
+    return probes.where(promising), unsettled
+
+
+def _best_partners(probes: DataFrame, similarity: Similarity) -> DataFrame:
+    slack = _slack(F.col("stray"), F.struct("size", "rest"), similarity)
+    best = F.min(F.struct(-slack, "partner"))["partner"].alias("other")
+    return probes.groupBy(F.col("stray.id").alias("one"), "token").agg(best).drop("token").distinct()
+
+
+def _all_partners(probes: DataFrame, unsettled: DataFrame) -> DataFrame:
     # Two strays find each other twice.
     once = ~F.col("is_stray") | (F.col("stray.component") < F.col("component"))
     pairs = probes.join(unsettled, ["token", "size", "rest"]).where(once)

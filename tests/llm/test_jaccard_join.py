@@ -57,14 +57,30 @@ def test_classes_match_brute_force(spark, similarity, vocabulary, length):
     assert_same_rows(found, expected)
 
 
-def test_large_groups_and_shared_passages_are_not_expanded_into_pairs(spark, hot_keys, monkeypatch):
-    chance, candidates, verify = random.Random(2), [], jaccard_join._links
+@pytest.fixture
+def candidates(monkeypatch):
+    """The number of pairs in each batch that is sent to be filtered and verified."""
+    counts, verify = [], jaccard_join._links
 
     def counting(pairs, *arguments):
-        candidates.append(pairs.count())
+        counts.append(pairs.count())
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(jaccard_join, "_links", counting)
+    return counts
+
+
+def test_a_large_group_is_not_expanded_even_if_its_hubs_are_mere_excerpts(spark, candidates):
+    original = [f"w{number}" for number in range(100)]
+    excerpts = [" ".join(original[start : start + 5]) for start in range(96)]
+    near_copies = [" ".join([*original, *[f"n{number}"] * (1 + number % 4)]) for number in range(1000)]
+    classes = near_duplicate_classes(documents(spark, enumerate([*excerpts, *near_copies])))
+    assert dict(rows(classes, "doc_id", "component_id")) == {key: min(key, 96) for key in range(1096)}
+    assert candidates[0] == 0 and sum(candidates) < 5000
+
+
+def test_large_groups_and_shared_passages_are_not_expanded_into_pairs(spark, hot_keys, candidates):
+    chance = random.Random(2)
     original, passage = prose(chance, 200), prose(chance, 84)
     near_copies = [edited(chance, original, 5000) for _ in range(1000)]
     quoting = [f"{passage} n{number} {prose(chance, 19)}" for number in range(1000)]
