@@ -10,6 +10,7 @@ loss against packing the whole corpus at once is about one part-filled sequence
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil, isqrt
@@ -25,10 +26,23 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from tallyward.llm.storage import store
-from tallyward.llm.text import concatenate, offsets_of, rebatch, single, split_words, text_or_empty, to_binary
+from tallyward.llm.text import (
+    concatenate,
+    from_binary,
+    offsets_of,
+    rebatch,
+    single,
+    slices,
+    split_words,
+    text_or_empty,
+    to_binary,
+)
 
 ID_BYTES = 4
 
+# Bytes of text whose distinct words are tokenized together.
+_BATCH_BYTES = 48 << 20
+
 Rule = Literal["residual_norm", "dot_product"]
 
 
@@ -73,10 +87,11 @@ def tokenize(
 
     def tokenize_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for part in rebatch(batches, "text"):
+        for batch in rebatch(batches, "text", _BATCH_BYTES):
             encoder = encoder or _Encoder(definition)
-            ids = pc.binary_join_element_wise(encoder.encode(single(part["text"])), end, b"")
-            yield pa.record_batch({"id": single(part["id"]), "ids": ids})
+            parts = [batch[part] for part in slices(batch["text"])]
+            for part, ids in zip(parts, encoder.encode([single(part["text"]) for part in parts]), strict=True):
+                yield pa.record_batch({"id": single(part["id"]), "ids": pc.binary_join_element_wise(ids, end, b"")})
 
     schema = StructType([rows.schema["id"], StructField("ids", BinaryType())])
     return rows.mapInArrow(tokenize_all, schema).withColumnRenamed("id", id_column)
@@ -162,47 +177,61 @@ def best_fit(lengths: np.ndarray, capacity: Capacity, rule: Rule) -> tuple[np.nd
 
 
 class _Encoder:
-    """A tokenizer that encodes each distinct word of a task once, where that cannot change the ids.
+    """A tokenizer that encodes each distinct word of a batch once, where that cannot change the ids.
 
     That is so if it folds case, drops white space and ends words before punctuation, which a probe establishes.
     Any other tokenizer is given whole texts. So is a text in which folding case early could matter: one that seems
     to spell out a special token, or has a letter that Unicode normalisation might join with a mark.
     """
 
-    _PROBE = " The  quick\tBROWN fox's den,\r\nÉtang. No.42 costs 3,50€... well-known\x0b(end).\x0c"
-    _MAX_CACHED_WORDS = 1_000_000
+    _PROBE = " The  quick\tBROWN fox's den,\r\nÉtang. No.42: costs 3,50€... été!? well-known; dogs' a_\x0b(end).\x0c"
+    _WORDS_PER_CALL = 200
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[str, bytes] = {}
         special = (rf"\Q{token}\E" for token in self._tokenizer.get_added_tokens_decoder().values())
         self._delicate = "|".join([r"[a-z]\pM", *special])
-        self._wordwise = self._by_word(pa.array([self._PROBE])).equals(self._whole([self._PROBE]))
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        self._word_ends = [number for token, number in self._tokenizer.get_vocab().items() if token.endswith(suffix)]
+        probe = pa.array([self._PROBE])
+        self._wordwise = next(self._by_word([probe])).equals(self._whole(probe))
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def encode(self, parts: Sequence[pa.Array]) -> Iterator[pa.Array]:
+        """The ids of the texts in each part of a batch."""
         if not self._wordwise:
-            return self._whole(texts.to_pylist())
-        delicate = pc.match_substring_regex(texts, self._delicate, ignore_case=True)
-        return pc.replace_with_mask(self._by_word(texts), delicate, self._whole(texts.filter(delicate).to_pylist()))
-
-    def _whole(self, texts: list[str]) -> pa.Array:
-        # One text at a time, since the batch call would start a thread for every core of the machine in each task.
-        lengths, ids = [], []
-        for text in texts:
-            own = self._tokenizer.encode(text, add_special_tokens=False).ids
-            lengths.append(len(own))
-            ids += own
+            yield from map(self._whole, parts)
+            return
+        for texts, ids in zip(parts, self._by_word(parts), strict=True):
+            delicate = pc.match_substring_regex(texts, self._delicate, ignore_case=True)
+            yield pc.replace_with_mask(ids, delicate, self._whole(texts.filter(delicate)))
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        # One text at a time, since a larger batch would occupy every core of the machine from within one task.
+        lengths, ids = [], array("I")
+        for text in texts.to_numpy(zero_copy_only=False):
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            lengths.append(len(encoding))
+            ids.fromlist(encoding.ids)
         return to_binary(np.array(ids, "<u4"), offsets_of(lengths))
 
-    def _by_word(self, texts: pa.Array) -> pa.Array:
-        if len(self._cache) > self._MAX_CACHED_WORDS:
-            self._cache.clear()
-        written = split_words(pc.ascii_lower(texts))
-        bare = split_words(pc.replace_substring_regex(written.vocabulary, "([a-z])([.,])$", r"\1 \2"))
-        words = bare.vocabulary.to_numpy(zero_copy_only=False)
-        new = [word for word in words if word not in self._cache]
-        self._cache.update(zip(new, self._whole(new).to_numpy(zero_copy_only=False)))
-        ids = pa.array([self._cache[word] for word in words], pa.binary())
-        return concatenate(concatenate(ids, bare.codes, bare.offsets), written.codes, written.offsets)
+    def _by_word(self, parts: Sequence[pa.Array]) -> Iterator[pa.Array]:
+        split = [split_words(pc.ascii_lower(texts)) for texts in parts]
+        written = pa.concat_arrays([words.vocabulary for words in split]).dictionary_encode()
+        bare = split_words(pc.replace_substring_regex(written.dictionary, r"([a-zß-öø-ÿ])([[:punct:]]+)$", r"\1 \2"))
+        ids = concatenate(self._each_word(bare.vocabulary), bare.codes, bare.offsets).take(written.indices)
+        for words, start in zip(split, offsets_of([len(words.vocabulary) for words in split])):
+            yield concatenate(ids[start:], words.codes, words.offsets)
+
+    def _each_word(self, words: pa.Array) -> pa.Array:
+        """A call costs more than a word, so words of letters go many at a time if their tokens show where each ends."""
+        is_plain = pc.utf8_is_alpha(words)
+        plain, is_other = words.filter(is_plain), pc.invert(is_plain)
+        calls = pa.array([*range(0, len(plain), self._WORDS_PER_CALL), len(plain)], pa.int32())
+        ids, _ = from_binary(self._whole(pc.binary_join(pa.ListArray.from_arrays(calls, plain), " ")), "<u4")
+        ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
+        if len(ends) != len(plain):
+            return self._whole(words)
+        found = pc.replace_with_mask(pa.nulls(len(words), pa.binary()), is_plain, to_binary(ids, np.append(0, ends)))
+        return pc.replace_with_mask(found, is_other, self._whole(words.filter(is_other)))

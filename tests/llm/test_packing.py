@@ -56,6 +56,7 @@ def test_a_pool_is_packed_almost_without_waste():
 def test_pieces_hold_the_ids_of_the_tokenizer(spark, name):
     chance, library = random.Random(1), Tokenizer.from_file(str(tokenizer_file(name)))
     noise = ["".join(chance.choices("aAJHTsSl'.,!9 \n ̱́̌Σé", k=30)) for _ in range(500)]
+    noise += ["".join(chance.choices("aATsSl'.,!?;9  \nΣéİ漢ǅ", k=30)) for _ in range(500)]
     texts = with_odd_rows([prose(chance, 20_000), *noise])
     pieces = cut_pieces(tokenize(documents(spark, texts), tokenizer_file(name), end_id=1))
     expected = []
