@@ -234,7 +234,7 @@ def _main_text(html: str) -> str:
 
 
 def _prune_suspects(page: _Page) -> None:
-    """Prune what looks like furniture, unless it wraps the page's main element or its headline and most text."""
+    """Prune what looks like furniture, unless it wraps the page's main element, or its headline and its story."""
     landmark = next((element for element in page.elements if element.tag == "main"), None)
     headlines = [paragraph.element for paragraph in page.paragraphs if paragraph.element.tag == "h1"]
     prose = dict.fromkeys(page.elements, 0)
@@ -243,7 +243,8 @@ def _prune_suspects(page: _Page) -> None:
     for element in reversed(page.elements[1:]):
         prose[element.parent] += prose[element]
     for element in page.elements[1:]:
-        wraps_story = headlines and element.holds(headlines[-1]) and 2 * prose[element] > prose[page.elements[0]]
+        has_story = element.named_content or 2 * prose[element] > prose[page.elements[0]]
+        wraps_story = has_story and headlines and element.holds(headlines[-1])
         is_wrapper = element.tag != "header" and (wraps_story or (landmark and element.holds(landmark)))
         element.pruned |= element.parent.pruned or (element.suspect and element.tag in _BLOCKS and not is_wrapper)
 
@@ -291,6 +292,8 @@ def _accompanies(element: _Element, best: _Element) -> bool:
         return element.number < best.number
     if element.tag in _PARAGRAPHS:
         return element.chars >= _SIBLING_PARAGRAPH_CHARS
+    if element.tag == best.tag == "section":
+        return True
     return element.score >= _SIBLING_SHARE * best.score and element.named_content >= best.named_content
 
 

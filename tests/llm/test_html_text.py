@@ -36,12 +36,17 @@ CASES = {
         TEXT,
     ),
     "sections of one article": (f"<article><section>{STORY}</section><section>End</section></article>", f"{TEXT}\nEnd"),
+    "sections without an article": (f"<section>{STORY}</section><section>End</section><p>Imprint", f"{TEXT}\nEnd"),
     "furniture inside the article": (
         f"<article>{STORY}<div class='ad'>Buy</div><form>Mail <button>Go</button></form>{LINKS}"
         f"<p hidden>x</p><p style='display: none'>y</p><section class='comments'>{REMARKS}</section></article>",
         TEXT,
     ),
     "wrappers that look like furniture": (f"<form><div class='with-sidebar'><div>{STORY}</div></div></form>", TEXT),
+    "an article whose class looks like furniture": (
+        f"<article class='post has-comments'>{STORY}</article><div id=comments>{REMARKS}</div>",
+        TEXT,
+    ),
     "a short article beats long furniture": (f"<div class=ad>{ONE}</div><article><p>Hi.</article>", "Hi."),
     "scripts, styles and comments": (
         '<style>p{x:0}</style><script>var t="</p><p>no";</script><p title="a>b">a<!-- <p>no</p> -->b</p>',
