@@ -4,6 +4,8 @@ The smallest capacity at which a greedy fill needs no more than the given shards
 rows are cut where that fill cuts them. The search never sees all groups. It knows the running size at some group
 boundaries, assumes the best of the stretches between them, and asks Spark for more detail only where a cut falls
 in such a stretch. Once every cut is at a known boundary, the optimistic capacity is the true one.
+
+A greedy fill leaves all spare room to the last shard, so the cuts are finally eased back within that capacity.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ def assign_shards(
 
     Rows with the same `group` share a shard, shards are consecutive ranges of groups, and no other such partition
     has a smaller largest shard. A group too large to share a shard stands alone, and the capacity is then the
-    smallest that serves the rest. Shards at the end stay empty if the groups are too few or too coarse for them.
+    smallest that serves the rest. Shards stay empty if the groups are too few or too coarse for them.
 
     Null is a group like any other and comes first; a null or negative size counts as 0. Rows that tie in `order`,
     repeated rows among them, take neighbouring slots. An empty table gives an empty one. All columns are kept,
@@ -52,7 +54,8 @@ def assign_shards(
         totals = {"groups": F.lit(1), "size": F.col("size"), "rows": F.col("rows")}
         boundaries, starts = _running_totals(groups, ["group"], totals, keep)
         look_up = _boundary_reader(keep(boundaries.select(*Boundary._fields)))
-        cuts = minimax_cuts(Boundary(*(starts[name][-1] for name in Boundary._fields)), shards, look_up)
+        end = Boundary(*(starts[name][-1] for name in Boundary._fields))
+        cuts = eased(minimax_cuts(end, shards, look_up), end, shards, look_up)
         numbered, starts = _running_totals(keyed, list(keys), {"position": F.lit(1)}, store)
 
     # Each range of rows is told only of the cuts that concern it.
@@ -105,6 +108,27 @@ def minimax_cuts(
         known = sorted({*known, *look_up(sorted(wanted))})
 
 
+def eased(
+    cuts: list[Boundary], end: Boundary, shards: int, look_up: Callable[[list[int]], list[Boundary]], reach: int = 512
+) -> list[Boundary]:
+    """Move greedy cuts back by up to `reach` groups, last cut first, to share out the spare room.
+
+    No shard grows beyond the largest shared one. What precedes a cut still fits, because it has only become less.
+    """
+    edges = [Boundary(0, 0, 0), *cuts, *[end] * (shards - len(cuts))]
+    capacity = max((high.size - low.size for low, high in pairwise(edges) if high.groups - low.groups > 1), default=0)
+    nearby = {number for edge in edges for number in range(max(edge.groups - reach, 1), edge.groups)}
+    known = sorted({*edges, *look_up(sorted(nearby))})
+    for shard in reversed(range(1, shards)):
+        # Room is shared only back to the last group that stands alone.
+        first = next((at for at in range(shard, 0, -1) if edges[at].size - edges[at - 1].size > capacity), 0)
+        stop, latest = edges[shard + 1].size, min(edges[shard : shard + 2])
+        ideal = stop - (stop - edges[first].size) / (shard + 1 - first)
+        options = known[bisect_left(known, stop - capacity, key=lambda edge: edge.size) : bisect_left(known, latest)]
+        edges[shard] = min([latest, *options], key=lambda option: abs(option.size - ideal))
+    return edges[1:-1]
+
+
 def _fill(
     known: list[Boundary], sizes: list[int], capacity: int, shards: int
 ) -> tuple[list[Boundary], set[tuple[int, int]]] | None:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyward.llm.sharding import Boundary, assign_shards, minimax_cuts, write_shards
+from tallyward.llm.sharding import Boundary, assign_shards, eased, minimax_cuts, write_shards
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpus import documents, prose, with_odd_rows
 
@@ -26,7 +26,7 @@ def smallest_largest_shard(sizes, shards):
     return best(0, shards)
 
 
-def shard_sizes(sizes, shards, detail, asked=None):
+def shard_sizes(sizes, shards, detail, asked=None, ease=False):
     boundaries = [Boundary(groups, size, groups) for groups, size in enumerate([0, *accumulate(sizes)])]
 
     def look_up(groups):
@@ -35,16 +35,23 @@ def shard_sizes(sizes, shards, detail, asked=None):
         return [boundaries[number] for number in groups]
 
     cuts = minimax_cuts(boundaries[-1], shards, look_up, detail)
+    cuts = eased(cuts, boundaries[-1], shards, look_up, detail) if ease else cuts
     return [after.size - before.size for before, after in pairwise([boundaries[0], *cuts, boundaries[-1]])]
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.integers(0, 9) | st.integers(0, 300), max_size=40), st.integers(1, 7), st.integers(2, 5))
 def test_the_cuts_are_optimal_however_little_is_looked_up(sizes, shards, detail):
-    found = shard_sizes(sizes, shards, detail)
-    assert len(found) <= shards and min(found) >= 0
-    assert max(found) == smallest_largest_shard(sizes, shards)
-    assert found == shard_sizes(sizes, shards, 1000)
+    greedy = shard_sizes(sizes, shards, detail)
+    assert greedy == shard_sizes(sizes, shards, 1000)
+    for found in (greedy, shard_sizes(sizes, shards, detail, ease=True)):
+        assert len(found) <= shards and min(found) >= 0
+        assert max(found) == smallest_largest_shard(sizes, shards)
+
+
+def test_spare_room_is_shared_out():
+    assert shard_sizes([1] * 13, 6, 512) == [3, 3, 3, 3, 1]
+    assert sorted(shard_sizes([1] * 13, 6, 512, ease=True)) == [2, 2, 2, 2, 2, 3]
 
 
 def test_the_search_reads_few_of_many_groups():
@@ -54,7 +61,7 @@ def test_the_search_reads_few_of_many_groups():
 
 
 def test_a_huge_group_does_not_starve_the_other_shards():
-    assert shard_sizes([1] * 6 + [100] + [1] * 6, 5, 512) == [3, 3, 100, 3, 3]
+    assert shard_sizes([1] * 6 + [100] + [1] * 6, 5, 512, ease=True) == [3, 3, 100, 3, 3]
 
 
 def test_groups_stay_whole_and_slots_are_gapless(spark, hot_keys):
