@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import pairwise
 
 import pytest
 
@@ -45,6 +48,7 @@ JOBS = {
 @pytest.fixture(scope="module")
 def results(spark, data_dir):
     """Runs the jobs several at a time, as a job this small leaves most cores idle."""
+    tokenizer_file(queries.PACKING_TOKENIZER)
     with ThreadPoolExecutor(4) as pool:
         yield {job: pool.submit(lambda job=job: store(job(spark.newSession(), f"{data_dir}/sf0.001"))) for job in JOBS}
 
@@ -65,7 +69,7 @@ def write_corpus(spark, folder, given, marks):
     frame(spark, marks, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
 
 
-def test_each_stage_removes_what_it_should_and_nothing_else(spark, target):
+def test_each_stage_removes_what_it_should_and_nothing_else(spark, target, monkeypatch):
     chance = random.Random(1)
     clean = [*(prose(chance, 80) for _ in range(99)), prose(chance, 10_000)]
     # The insults are made-up words.
@@ -75,18 +79,21 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, target):
     given = with_odd_rows([*clean, *toxic, *junk, *copies])
     write_corpus(spark, target, given, [(key, int(key >= 100)) for key in range(125)])
 
-    docs = queries.read_corpus_table(spark, target, "documents")
-    columns, expected = docs.columns, [key for key, _ in given]
-    removals = [range(100, 130), [*range(130, 140), *range(150, 157)], [*range(140, 150), 0]]
-    for (_, stage), removed in zip(corpus_pipeline.STAGES, removals):
-        docs = store(stage(spark, docs, target))
-        for key in removed:
-            expected.remove(key)
-        assert docs.columns == columns
-        assert_same_rows(docs.select("doc_id"), zip(expected))
+    inputs = []
+
+    def watched(stage, spark, docs, folder):
+        inputs.append(rows(docs))
+        return stage(spark, docs, folder)
 
+    stages = [(name, partial(watched, stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     packed = corpus_pipeline.run(spark, target)
-    assert_same_rows(packed.where("piece = 0").select("doc_id"), zip(expected))
+
+    removals = [range(100, 130), [*range(130, 140), *range(150, 157)], [0, *range(140, 150)]]
+    for (before, after), removed in zip(pairwise(map(Counter, inputs)), removals, strict=True):
+        assert after <= before
+        assert sorted(row[0] for row in (before - after).elements()) == list(removed)
+    assert_same_rows(packed.where("piece = 0").select("doc_id"), [row[:1] for row in inputs[-1]])
     assert packed.where("piece > 0").count() > 0
     assert packed.where("offset + length > 4096 OR octet_length(ids) != 4 * length").isEmpty()
 
