@@ -7,7 +7,6 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyward.operators import bridge, ledger, payments, periods, staging
 from tallyward.operators.policy import STANDARD, Policy, order_revenue, recognisable
