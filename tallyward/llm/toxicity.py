@@ -42,6 +42,9 @@ IDENTITY_TERMS = (
 FEATURE_BITS = 24
 STEM_LETTERS = 4
 
+_STEPS_PER_SCREENING = 100
+_FIRST_FEATURES = 100
+
 
 @dataclass(frozen=True)
 class Training:
@@ -57,7 +60,7 @@ class Training:
     swaps: int = 2
     fairness: float = 1.0
     sparsity: float = 0.3
-    steps: int = 500
+    steps: int = 1200
 
 
 class ToxicityModel(NamedTuple):
@@ -211,7 +214,7 @@ def _evidence(examples: _Sparse, labels: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _fit(examples: _Sparse, labels: np.ndarray, pairs: _Sparse, training: Training) -> ToxicityModel:
-    """Minimise log loss, pairing penalty and L1 penalty by accelerated projected gradient descent.
+    """Minimise log loss, pairing penalty and L1 penalty, some steps at a time on the features that can move.
 
     A feature's L1 penalty falls with the evidence for it, so that a real insult is preferred to a word that merely
     occurs in the same few texts.
@@ -219,26 +222,58 @@ def _fit(examples: _Sparse, labels: np.ndarray, pairs: _Sparse, training: Traini
     if not labels.any():
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
     features, evidence = _evidence(examples, labels)
-    examples, pairs, width = examples.restricted_to(features), pairs.restricted_to(features), len(features)
-    penalty = training.sparsity * np.sqrt(len(labels)) / (1 + evidence) ** 3
-    pairing = 2 * training.fairness / (training.swaps + 1)
-
-    # Steps that are safe together: by Cauchy-Schwarz these bound the curvature, for any positive scale.
-    scale = evidence**2 + 1e-3
-    sizes = pairs._replace(values=np.abs(pairs.values))
-    reach = (examples.times(scale) + 1) / 4
-    curvature = examples.transposed_times(reach, width) + pairing * sizes.transposed_times(sizes.times(scale), width)
-    steps = np.append(scale / curvature, 1 / reach.sum())
-
-    current = ahead = np.append(np.zeros(width), np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
-    for step in range(training.steps):
-        errors = _sigmoid(examples.times(ahead) + ahead[-1]) - labels
-        slope = examples.transposed_times(errors, width) + pairing * pairs.transposed_times(pairs.times(ahead), width)
-        moved = ahead - steps * np.append(slope + penalty, errors.sum())
-        moved[:-1] = np.maximum(moved[:-1], 0)
-        current, ahead = moved, moved + step / (step + 3) * (moved - current)
-    used = current[:-1] > 0
-    return ToxicityModel(features[used].astype(np.int64), current[:-1][used], float(current[-1]))
+    loss = _Loss(examples.restricted_to(features), labels, pairs.restricted_to(features), evidence, training)
+    weights = np.append(np.zeros(len(features)), np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
+    for done in range(0, training.steps, _STEPS_PER_SCREENING):
+        slope = loss.slope(weights)[:-1]
+        # Only the most pressing features enter at first; once they have weights, few others still want any.
+        pressing = np.argsort(slope / loss.penalty)[: _FIRST_FEATURES + 2 * np.count_nonzero(weights)]
+        moving = np.union1d(np.flatnonzero(weights[:-1]), pressing[slope[pressing] < 0])
+        with_bias = np.append(moving, -1)
+        steps = min(_STEPS_PER_SCREENING, training.steps - done)
+        weights[with_bias] = loss.restricted_to(moving).descend(weights[with_bias], steps)
+    used = weights[:-1] > 0
+    return ToxicityModel(features[used].astype(np.int64), weights[:-1][used], float(weights[-1]))
+
+
+class _Loss(NamedTuple):
+    """The objective, as a function of the features' weights followed by the bias."""
+
+    examples: _Sparse
+    labels: np.ndarray
+    pairs: _Sparse
+    evidence: np.ndarray
+    training: Training
+
+    @property
+    def penalty(self) -> np.ndarray:
+        return self.training.sparsity * np.sqrt(len(self.labels)) / (1 + self.evidence) ** 3
+
+    def restricted_to(self, features: np.ndarray) -> _Loss:
+        examples, pairs = self.examples.restricted_to(features), self.pairs.restricted_to(features)
+        return self._replace(examples=examples, pairs=pairs, evidence=self.evidence[features])
+
+    def slope(self, weights: np.ndarray) -> np.ndarray:
+        errors = _sigmoid(self.examples.times(weights) + weights[-1]) - self.labels
+        of_errors = self.examples.transposed_times(errors, len(self.evidence))
+        return np.append(of_errors + self._pairing_slope(self.pairs, weights) + self.penalty, errors.sum())
+
+    def descend(self, weights: np.ndarray, steps: int) -> np.ndarray:
+        """Accelerated projected gradient descent, with step sizes from a Cauchy-Schwarz bound on the curvature."""
+        scale = self.evidence**2 + 1e-3
+        reach = (self.examples.times(scale) + 1) / 4
+        of_pairs = self._pairing_slope(self.pairs._replace(values=np.abs(self.pairs.values)), scale)
+        sizes = np.append(scale / (self.examples.transposed_times(reach, len(scale)) + of_pairs), 1 / reach.sum())
+        ahead = weights
+        for step in range(steps):
+            moved = ahead - sizes * self.slope(ahead)
+            moved[:-1] = np.maximum(moved[:-1], 0)
+            weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
+        return weights
+
+    def _pairing_slope(self, pairs: _Sparse, weights: np.ndarray) -> np.ndarray:
+        strength = 2 * self.training.fairness / (self.training.swaps + 1)
+        return strength * pairs.transposed_times(pairs.times(weights), len(self.evidence))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
