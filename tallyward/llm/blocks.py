@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.llm.text import release_memory
+
 # Bytes of text per block. A task needs about thirty times as much memory. It never changes a result.
 BLOCK_BYTES_SETTING = "spark.tallyward.blockBytes"
 DEFAULT_BLOCK_BYTES = 4 << 20
@@ -49,6 +51,7 @@ def consult_corpus(docs: DataFrame, ask: Step, answer: Step, finish: Step) -> Da
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(count)))
 
     def ask_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        release_memory()
         keys, entries = ask.function(block)
         return _parcels(entries, ((keys >> 32) * count >> 32).astype(np.int64), key[0].as_py())
 
@@ -84,6 +87,7 @@ def _parcels(arrays: Arrays, receivers: np.ndarray, sender: int) -> pa.Table:
 
 def _opened(parcels: pa.Table) -> tuple[Arrays, np.ndarray]:
     """The entries of all parcels in the order of their senders, and the sender of each."""
+    release_memory()
     parcels = parcels.sort_by("sender")
     names = parcels.column_names[2:]
     senders = np.repeat(parcels["sender"].to_numpy(), pc.list_value_length(parcels[names[0]]).to_numpy())

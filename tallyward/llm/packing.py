@@ -31,6 +31,7 @@ from tallyward.llm.text import (
     from_binary,
     offsets_of,
     rebatch,
+    release_memory,
     single,
     slices,
     split_words,
@@ -90,7 +91,7 @@ def tokenize(
         for batch in rebatch(batches, "text", _BATCH_BYTES):
             encoder = encoder or _Encoder(definition)
             parts = [batch[part] for part in slices(batch["text"])]
-            for part, ids in zip(parts, encoder.encode([single(part["text"]) for part in parts]), strict=True):
+            for part, ids in zip(parts, encoder.encode([part["text"] for part in parts]), strict=True):
                 yield pa.record_batch({"id": single(part["id"]), "ids": pc.binary_join_element_wise(ids, end, b"")})
 
     schema = StructType([rows.schema["id"], StructField("ids", BinaryType())])
@@ -134,6 +135,7 @@ def pack(
     pools = max(1, ceil(pieces.count() / pool_pieces))
 
     def pack_pool(pool: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        release_memory()
         rows = rows.sort_by([("length", "descending"), *((key, "ascending") for key in keys)])
         sequences, offsets = best_fit(rows["length"].fill_null(0).to_numpy(), capacity, rule)
         rows = rows.append_column("sequence_id", pa.array(sequences * pools + pool[0].as_py()))
@@ -198,12 +200,12 @@ class _Encoder:
         probe = pa.array([self._PROBE])
         self._wordwise = next(self._by_word([probe])).equals(self._whole(probe))
 
-    def encode(self, parts: Sequence[pa.Array]) -> Iterator[pa.Array]:
+    def encode(self, parts: Sequence[pa.ChunkedArray]) -> Iterator[pa.Array]:
         """The ids of the texts in each part of a batch."""
         if not self._wordwise:
-            yield from map(self._whole, parts)
+            yield from map(self._whole, map(single, parts))
             return
-        for texts, ids in zip(parts, self._by_word(parts), strict=True):
+        for texts, ids in zip(map(single, parts), self._by_word(parts), strict=True):
             delicate = pc.match_substring_regex(texts, self._delicate, ignore_case=True)
             yield pc.replace_with_mask(ids, delicate, self._whole(texts.filter(delicate)))
 
@@ -216,13 +218,17 @@ class _Encoder:
             ids.fromlist(encoding.ids)
         return to_binary(np.array(ids, "<u4"), offsets_of(lengths))
 
-    def _by_word(self, parts: Sequence[pa.Array]) -> Iterator[pa.Array]:
+    def _by_word(self, parts: Sequence[pa.Array | pa.ChunkedArray]) -> Iterator[pa.Array]:
         split = [split_words(pc.ascii_lower(texts)) for texts in parts]
+        release_memory()
         written = pa.concat_arrays([words.vocabulary for words in split]).dictionary_encode()
+        release_memory()
         bare = split_words(pc.replace_substring_regex(written.dictionary, r"([a-zß-öø-ÿ])([[:punct:]]+)$", r"\1 \2"))
-        ids = concatenate(self._each_word(bare.vocabulary), bare.codes, bare.offsets).take(written.indices)
+        release_memory()
+        ids = concatenate(self._each_word(bare.vocabulary), bare.codes, bare.offsets)
         for words, start in zip(split, offsets_of([len(words.vocabulary) for words in split])):
-            yield concatenate(ids[start:], words.codes, words.offsets)
+            release_memory()
+            yield concatenate(ids, written.indices[start:].to_numpy()[words.codes], words.offsets)
 
     def _each_word(self, words: pa.Array) -> pa.Array:
         """A call costs more than a word, so words of letters go many at a time if their tokens show where each ends."""

@@ -12,18 +12,22 @@ from tallyward.sources.workspace import interim_tables, materialise
 
 Store = Callable[[DataFrame], DataFrame]
 
-# Once a step is stored nothing reads its shuffle files again, and they can be as large as the corpus.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Once a step is stored nothing reads its shuffle files again, and they can be as large as the corpus.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches on their way to Python are held outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them until the application ends."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialise(rows)
 
 
 @contextmanager
 def interim(spark: SparkSession) -> Iterator[Store]:
     """A `store` whose tables last until the block ends."""
-    with session_settings(spark, _FREE_SHUFFLE_FILES), interim_tables(spark) as keep:
+    with session_settings(spark, _STEP_SETTINGS), interim_tables(spark) as keep:
         yield keep

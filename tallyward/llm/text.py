@@ -91,11 +91,22 @@ def concatenate(pieces: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> pa.
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces.take(codes)), b"")
 
 
-def slices(values: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES) -> list[slice]:
+def release_memory() -> None:
+    """Hand freed memory back, since workers outlive their tasks and an executor's limit counts what they hoard.
+
+    Arrow's own allocator gives up only part of it, so the process is left on the system's.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+    pa.system_memory_pool().release_unused()
+
+
+def slices(values: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut strings or binary values into stretches of about `max_bytes`. No value is ever split."""
     starts = offsets_of(pc.binary_length(values).fill_null(0).to_numpy())[:-1]
     firsts = np.flatnonzero(np.diff(starts // max_bytes, prepend=-1))
-    return [slice(first, last) for first, last in pairwise([*firsts.tolist(), len(values)])]
+    yield from (slice(first, last) for first, last in pairwise([*firsts.tolist(), len(values)]))
+    release_memory()
 
 
 def rebatch(batches: Iterable[pa.RecordBatch], name: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Table]:
@@ -110,3 +121,4 @@ def rebatch(batches: Iterable[pa.RecordBatch], name: str, max_bytes: int = SLICE
                 held, size = [], 0
     if held:
         yield pa.Table.from_batches(held)
+    release_memory()

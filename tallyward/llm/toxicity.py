@@ -25,7 +25,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import first_per_key
-from tallyward.llm.text import hash_strings, offsets_of, owners, rebatch, single, slices, split_words, text_or_empty
+from tallyward.llm.text import (
+    hash_strings,
+    offsets_of,
+    owners,
+    rebatch,
+    release_memory,
+    single,
+    slices,
+    split_words,
+    text_or_empty,
+)
 
 # Terms for groups of people. Those in one tuple can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -117,8 +127,12 @@ def fit_toxicity(
     keyed = examples.select(F.xxhash64("id").alias("key"), "label", "text")
     rows = keyed.mapInArrow(featurise, "key long, label double, columns array<int>, values array<float>")
     rows = rows.toArrow().sort_by([("label", "ascending"), ("key", "ascending")])
+    release_memory()
     targets = rows["label"].drop_null().to_numpy()
-    return _fit(_Sparse.from_table(rows[: len(targets)]), targets, _Sparse.from_table(rows[len(targets) :]), training)
+    labelled, pairs = _Sparse.from_table(rows[: len(targets)]), _Sparse.from_table(rows[len(targets) :])
+    del rows
+    release_memory()
+    return _fit(labelled, targets, pairs, training)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_column: str = "text") -> DataFrame:
