@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.llm.storage import use_small_batches
 from tallyward.llm.text import release_memory
 
 # Bytes of text per block. A task needs about thirty times as much memory. It never changes a result.
@@ -47,6 +48,7 @@ def consult_corpus(docs: DataFrame, ask: Step, answer: Step, finish: Step) -> Da
       with one answer for each of them.
     * `finish(block, arrays)` gets the answers in the order of the block's keys and returns a table.
     """
+    use_small_batches(docs.sparkSession)
     count = _block_count(docs)
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(count)))
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from tallyward.llm.storage import store
+from tallyward.llm.storage import store, use_small_batches
 from tallyward.llm.text import (
     concatenate,
     from_binary,
@@ -82,6 +82,7 @@ def tokenize(
     has the end id alone, and no text is truncated. There is one row for each row, whether its id is null or
     repeated. Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     end = end_id.to_bytes(ID_BYTES, "little")
     rows = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
@@ -131,6 +132,7 @@ def pack(
     """
     if rule not in ("residual_norm", "dot_product"):
         raise ValueError(f"Unknown rule {rule!r}; choose residual_norm or dot_product.")
+    use_small_batches(pieces.sparkSession)
     pieces = store(pieces.drop("sequence_id", "offset"))
     pools = max(1, ceil(pieces.count() / pool_pieces))
 

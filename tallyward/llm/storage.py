@@ -12,12 +12,20 @@ from tallyward.sources.workspace import interim_tables, materialise
 
 Store = Callable[[DataFrame], DataFrame]
 
-_STEP_SETTINGS = {
-    # Once a step is stored nothing reads its shuffle files again, and they can be as large as the corpus.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Batches on their way to Python are held outside the executor's heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
-}
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# Once a step is stored nothing reads its shuffle files again, and they can be as large as the corpus.
+_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send rows to Python 2 MB at a time, unless the session has chosen a size. No result depends on it.
+
+    A batch is held several times over outside the executor's heap. The setting is read when a frame is evaluated,
+    which is after its operator has returned, so it stays on the session.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "2m")
 
 
 def store(rows: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import first_per_key
+from tallyward.llm.storage import use_small_batches
 from tallyward.llm.text import (
     hash_strings,
     offsets_of,
@@ -109,6 +110,7 @@ def fit_toxicity(
     with its first text in sort order, and as toxic if any of its labels says so. Without toxic examples, as with
     empty tables, no text is found toxic. Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     label = F.col(label_column).cast("double")
     usable = labels.where(F.col(id_column).isNotNull() & label.isin(0.0, 1.0))
     sample = usable.groupBy(F.col(id_column).alias("id")).agg(F.max(label).alias("label"))
@@ -137,6 +139,7 @@ def fit_toxicity(
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_column: str = "text") -> DataFrame:
     """The rows that score below the threshold, repeated or not, with exactly the columns that they came with."""
+    use_small_batches(docs.sparkSession)
     return docs.where(model.score(text_column) < threshold)
 
 
