@@ -11,11 +11,12 @@ loss against packing the whole corpus at once is about one part-filled sequence
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from math import ceil, isqrt
 from pathlib import Path
-from typing import Literal
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,13 @@ from tokenizers import Tokenizer
 
 from tallyward.llm.storage import store, use_small_batches
 from tallyward.llm.text import (
+    Words,
     concatenate,
     from_binary,
     offsets_of,
     rebatch,
     release_memory,
     single,
-    slices,
     split_words,
     text_or_empty,
     to_binary,
@@ -44,6 +45,9 @@ ID_BYTES = 4
 # Bytes of text whose distinct words are tokenized together.
 _BATCH_BYTES = 48 << 20
 
+# A batch's words are looked up in so many shares, as one hash table of them all would be larger than the text.
+_WORD_SHARES = 16
+
 Rule = Literal["residual_norm", "dot_product"]
 
 
@@ -88,12 +92,12 @@ def tokenize(
     rows = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
 
     def tokenize_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in rebatch(batches, "text", _BATCH_BYTES):
-            encoder = encoder or _Encoder(definition)
-            parts = [batch[part] for part in slices(batch["text"])]
-            for part, ids in zip(parts, encoder.encode([part["text"] for part in parts]), strict=True):
-                yield pa.record_batch({"id": single(part["id"]), "ids": pc.binary_join_element_wise(ids, end, b"")})
+        parts = rebatch(batches, "text")
+        first = next(parts, None)
+        if first is not None:
+            for keys, ids in _Encoder(definition).encode(chain([first], parts)):
+                yield pa.record_batch({"id": keys, "ids": pc.binary_join_element_wise(ids, end, b"")})
+        release_memory()
 
     schema = StructType([rows.schema["id"], StructField("ids", BinaryType())])
     return rows.mapInArrow(tokenize_all, schema).withColumnRenamed("id", id_column)
@@ -138,10 +142,12 @@ def pack(
 
     def pack_pool(pool: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         release_memory()
-        rows = rows.sort_by([("length", "descending"), *((key, "ascending") for key in keys)])
-        sequences, offsets = best_fit(rows["length"].fill_null(0).to_numpy(), capacity, rule)
-        rows = rows.append_column("sequence_id", pa.array(sequences * pools + pool[0].as_py()))
-        return rows.append_column("offset", pa.array(offsets))
+        order = pc.sort_indices(rows, [("length", "descending"), *((key, "ascending") for key in keys)]).to_numpy()
+        sequences, offsets = best_fit(rows["length"].fill_null(0).to_numpy()[order], capacity, rule)
+        # The rows stay as they came, so that their token ids are not copied.
+        turns = order.argsort()
+        rows = rows.append_column("sequence_id", pa.array(sequences[turns] * pools + pool[0].as_py()))
+        return rows.append_column("offset", pa.array(offsets[turns]))
 
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     return pieces.groupBy(F.pmod(F.xxhash64(*keys, "length"), F.lit(pools))).applyInArrow(pack_pool, schema)
@@ -180,6 +186,15 @@ def best_fit(lengths: np.ndarray, capacity: Capacity, rule: Rule) -> tuple[np.nd
     return sequences, offsets
 
 
+class _Pending(NamedTuple):
+    """What is held of some texts until their batch is complete: their words, and the ids of the delicate ones."""
+
+    keys: pa.Array
+    words: Words
+    is_delicate: pa.Array
+    delicate_ids: pa.Array
+
+
 class _Encoder:
     """A tokenizer that encodes each distinct word of a batch once, where that cannot change the ids.
 
@@ -200,16 +215,29 @@ class _Encoder:
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
         self._word_ends = [number for token, number in self._tokenizer.get_vocab().items() if token.endswith(suffix)]
         probe = pa.array([self._PROBE])
-        self._wordwise = next(self._by_word([probe])).equals(self._whole(probe))
-
-    def encode(self, parts: Sequence[pa.ChunkedArray]) -> Iterator[pa.Array]:
-        """The ids of the texts in each part of a batch."""
-        if not self._wordwise:
-            yield from map(self._whole, map(single, parts))
-            return
-        for texts, ids in zip(map(single, parts), self._by_word(parts), strict=True):
-            delicate = pc.match_substring_regex(texts, self._delicate, ignore_case=True)
-            yield pc.replace_with_mask(ids, delicate, self._whole(texts.filter(delicate)))
+        self._wordwise = next(self._by_word([split_words(pc.ascii_lower(probe))])).equals(self._whole(probe))
+
+    def encode(self, parts: Iterable[pa.Table]) -> Iterator[tuple[pa.Array, pa.Array]]:
+        """For each table of `id` and `text`: that id, and the token ids of the text."""
+        batch, size = [], 0
+        for part in parts:
+            keys, texts = single(part["id"]), single(part["text"])
+            if not self._wordwise:
+                yield keys, self._whole(texts)
+                continue
+            is_delicate = pc.match_substring_regex(texts, self._delicate, ignore_case=True)
+            words = split_words(pc.ascii_lower(texts))
+            batch.append(_Pending(keys, words, is_delicate, self._whole(texts.filter(is_delicate))))
+            size += part.nbytes
+            if size >= _BATCH_BYTES:
+                yield from self._finished(batch)
+                batch, size = [], 0
+        if batch:
+            yield from self._finished(batch)
+
+    def _finished(self, batch: Sequence[_Pending]) -> Iterator[tuple[pa.Array, pa.Array]]:
+        for part, ids in zip(batch, self._by_word([part.words for part in batch]), strict=True):
+            yield part.keys, pc.replace_with_mask(ids, part.is_delicate, part.delicate_ids)
 
     def _whole(self, texts: pa.Array) -> pa.Array:
         # One text at a time, since a larger batch would occupy every core of the machine from within one task.
@@ -220,17 +248,26 @@ class _Encoder:
             ids.fromlist(encoding.ids)
         return to_binary(np.array(ids, "<u4"), offsets_of(lengths))
 
-    def _by_word(self, parts: Sequence[pa.Array | pa.ChunkedArray]) -> Iterator[pa.Array]:
-        split = [split_words(pc.ascii_lower(texts)) for texts in parts]
-        release_memory()
-        written = pa.concat_arrays([words.vocabulary for words in split]).dictionary_encode()
-        release_memory()
-        bare = split_words(pc.replace_substring_regex(written.dictionary, r"([a-zß-öø-ÿ])([[:punct:]]+)$", r"\1 \2"))
-        release_memory()
-        ids = concatenate(self._each_word(bare.vocabulary), bare.codes, bare.offsets)
-        for words, start in zip(split, offsets_of([len(words.vocabulary) for words in split])):
+    def _by_word(self, parts: Sequence[Words]) -> Iterator[pa.Array]:
+        ids, places = self._written_words(pa.concat_arrays([words.vocabulary for words in parts]))
+        for words, start in zip(parts, offsets_of([len(words.vocabulary) for words in parts])):
+            release_memory()
+            yield concatenate(ids, places[start:][words.codes], words.offsets)
+
+    def _written_words(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The ids of the distinct words, punctuation included, and the place of each word among them."""
+        # Going by the first letters keeps a word in one share with its punctuated forms.
+        shares = pc.utf8_slice_codeunits(words, 0, 2).dictionary_encode().indices.to_numpy() % _WORD_SHARES
+        found, places = [pa.array([], pa.binary())], np.empty(len(words), np.int32)
+        for share in np.unique(shares):
+            members = np.flatnonzero(shares == share)
+            written = words.take(members).dictionary_encode()
+            spaced = pc.replace_substring_regex(written.dictionary, r"([a-zß-öø-ÿ])([[:punct:]]+)$", r"\1 \2")
+            bare = split_words(spaced)
+            places[members] = written.indices.to_numpy() + sum(map(len, found))
+            found.append(concatenate(self._each_word(bare.vocabulary), bare.codes, bare.offsets))
             release_memory()
-            yield concatenate(ids, written.indices[start:].to_numpy()[words.codes], words.offsets)
+        return pa.concat_arrays(found), places
 
     def _each_word(self, words: pa.Array) -> pa.Array:
         """A call costs more than a word, so words of letters go many at a time if their tokens show where each ends."""
