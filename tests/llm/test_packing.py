@@ -6,15 +6,17 @@ from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tallyward.llm import packing
 from tallyward.llm.packing import Capacity, assemble, best_fit, cut_pieces, pack, tokenize
 from tests.compare import assert_same_rows, rows
-from tests.llm.corpus import documents, frame, prose, tokenizer_file, with_odd_rows
+from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, tokenizer_file, with_odd_rows
 
 
 def as_bytes(ids):
@@ -67,6 +69,18 @@ def test_pieces_hold_the_ids_of_the_tokenizer(spark, name):
     assert_same_rows(pieces, expected)
 
 
+@pytest.mark.parametrize("batch_bytes", [1, 3000, 1 << 20])
+def test_ids_do_not_depend_on_which_texts_share_a_batch(monkeypatch, batch_bytes):
+    monkeypatch.setattr(packing, "_BATCH_BYTES", batch_bytes)
+    chance, library = random.Random(3), Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json")))
+    texts = [*(f"{prose(chance, 200)}." for _ in range(9)), *ODD_TEXTS[1:]]
+    parts = [pa.table({"id": [key, -key], "text": [text, text.upper()]}) for key, text in enumerate(texts)]
+    for part, (keys, ids) in zip(parts, packing._Encoder(library.to_str()).encode(parts), strict=True):
+        expected = library.encode_batch(part["text"].to_pylist(), add_special_tokens=False)
+        assert keys.to_pylist() == part["id"].to_pylist()
+        assert ids.to_pylist() == [as_bytes(encoding.ids) for encoding in expected]
+
+
 def test_sequences_respect_every_limit_and_lose_nothing(spark):
     chance, capacity = random.Random(2), Capacity(tokens=64, documents=5, attention=40**2)
     given_ids = [(key, as_bytes([key or 0] * chance.randint(1, 90))) for key in [*range(300), None]]
