@@ -6,8 +6,8 @@ identity is swapped or left out, and the squared difference of their logits is a
 logit pairing; Garg et al., 2019).
 
 The model is a sparse logistic regression on hashed words and word stems. Its weights are never negative, so abuse
-cannot be hidden by surrounding it with harmless text. Features are made on the executors, the fit sees a bounded
-sample, and scoring is one map over the scan.
+cannot be hidden by surrounding it with harmless text. Features are made and screened on the executors, the fit sees
+those that tell in a bounded sample, and scoring is one map over the scan.
 """
 
 from __future__ import annotations
@@ -25,13 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import first_per_key
-from tallyward.llm.storage import use_small_batches
+from tallyward.llm.storage import interim, use_small_batches
 from tallyward.llm.text import (
     hash_strings,
     offsets_of,
     owners,
     rebatch,
-    release_memory,
     single,
     slices,
     split_words,
@@ -56,13 +55,16 @@ STEM_LETTERS = 4
 _STEPS_PER_SCREENING = 100
 _FIRST_FEATURES = 100
 
+# Rows without a label are the differences of counterfactual pairs. The key makes the order of sums repeatable.
+_EXAMPLE = "key long, label double, columns array<int>, values array<float>"
+
 
 @dataclass(frozen=True)
 class Training:
     """How the classifier is fitted.
 
     At most `max_examples` labelled rows, chosen by a hash of their id, are learned from; their ids are broadcast and
-    their features collected. Each gets `swaps` counterfactuals with other identities and one with none.
+    their telling features collected. Each gets `swaps` counterfactuals with other identities and one with none.
     `fairness` weighs the pairing penalty, with 0 for a plain classifier, and `sparsity` the L1 penalty.
     """
 
@@ -125,16 +127,16 @@ def fit_toxicity(
             for changed, differences in _counterfactual_differences(plain, training):
                 yield differences.to_batch(keys[changed], pa.nulls(len(changed), pa.float64()))
 
-    # Rows without a label are the differences of counterfactual pairs. The key makes the order of sums repeatable.
     keyed = examples.select(F.xxhash64("id").alias("key"), "label", "text")
-    rows = keyed.mapInArrow(featurise, "key long, label double, columns array<int>, values array<float>")
-    rows = rows.toArrow().sort_by([("label", "ascending"), ("key", "ascending")])
-    release_memory()
+    with interim(docs.sparkSession) as keep:
+        featurised = keep(keyed.mapInArrow(featurise, _EXAMPLE))
+        features, evidence = _evidence(featurised.where(F.col("label").isNotNull()))
+        rows = _restricted(featurised, features).toArrow().sort_by([("label", "ascending"), ("key", "ascending")])
     targets = rows["label"].drop_null().to_numpy()
+    if not targets.any():
+        return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
     labelled, pairs = _Sparse.from_table(rows[: len(targets)]), _Sparse.from_table(rows[len(targets) :])
-    del rows
-    release_memory()
-    return _fit(labelled, targets, pairs, training)
+    return _fit(_Loss(labelled, targets, pairs, evidence, training), features)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_column: str = "text") -> DataFrame:
@@ -152,7 +154,7 @@ class _Sparse(NamedTuple):
     height: int
 
     @classmethod
-    def from_table(cls, table: pa.Table) -> _Sparse:
+    def from_table(cls, table: pa.Table | pa.RecordBatch) -> _Sparse:
         rows = np.repeat(np.arange(len(table), dtype=np.int32), pc.list_value_length(table["columns"]).to_numpy())
         return cls(rows, *(pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values")), len(table))
 
@@ -219,27 +221,35 @@ def _counterfactual_differences(plain: pa.Array, training: Training) -> Iterator
         yield changed, _Sparse(*np.divmod(cells[change != 0], 1 << FEATURE_BITS), change[change != 0], len(changed))
 
 
-def _evidence(examples: _Sparse, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that are surely commoner in toxic texts, and a lower confidence bound of that log ratio."""
-    in_toxic = labels.astype(bool)[examples.rows]
-    features, toxic = np.unique(examples.columns[in_toxic], return_counts=True)
-    in_clean = np.sort(examples.columns[~in_toxic])
-    clean = in_clean.searchsorted(features, "right") - in_clean.searchsorted(features, "left")
-    ratio = np.log((toxic + 0.5) / (labels.sum() + 1)) - np.log((clean + 0.5) / ((1 - labels).sum() + 1))
-    bound = ratio - 2 * np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))
-    return features[bound > 0], bound[bound > 0]
+def _evidence(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The features that are surely commoner in toxic texts, ascending, and a lower bound of that log ratio."""
+    counts = F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")
+    texts = labelled.agg(*counts).first()
+    toxic, clean = F.col("toxic") + 0.5, F.col("clean") + 0.5
+    bound = F.log(toxic / (texts.toxic + 1)) - F.log(clean / (texts.clean + 1)) - 2 * F.sqrt(1 / toxic + 1 / clean)
+    by_feature = labelled.select("label", F.explode("columns").alias("feature")).groupBy("feature").agg(*counts)
+    telling = by_feature.where((F.col("toxic") > 0) & (bound > 0)).select("feature", bound.alias("bound"))
+    features, bounds = telling.toArrow().sort_by("feature").columns
+    return features.to_numpy(), bounds.to_numpy()
+
+
+def _restricted(examples: DataFrame, features: np.ndarray) -> DataFrame:
+    """The examples with only these features, renumbered from 0."""
 
+    def restrict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _Sparse.from_table(batch).restricted_to(features).to_batch(batch["key"], batch["label"])
 
-def _fit(examples: _Sparse, labels: np.ndarray, pairs: _Sparse, training: Training) -> ToxicityModel:
+    return examples.mapInArrow(restrict, _EXAMPLE)
+
+
+def _fit(loss: _Loss, features: np.ndarray) -> ToxicityModel:
     """Minimise log loss, pairing penalty and L1 penalty, some steps at a time on the features that can move.
 
     A feature's L1 penalty falls with the evidence for it, so that a real insult is preferred to a word that merely
     occurs in the same few texts.
     """
-    if not labels.any():
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
-    features, evidence = _evidence(examples, labels)
-    loss = _Loss(examples.restricted_to(features), labels, pairs.restricted_to(features), evidence, training)
+    labels, training = loss.labels, loss.training
     weights = np.append(np.zeros(len(features)), np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
     for done in range(0, training.steps, _STEPS_PER_SCREENING):
         slope = loss.slope(weights)[:-1]
