@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.llm.blocks import Arrays, Step, consult_corpus
-from tallyward.llm.storage import interim, store
+from tallyward.llm.storage import interim, store, use_small_batches
 from tallyward.llm.text import from_binary, hash_strings, rebatch, slices, split_words, text_or_empty, to_binary
 
 # The class of the end token, which also precedes a text's first word, and that of rare and unseen words.
@@ -76,6 +76,7 @@ def score_documents(
     nothing is known and all scores are still finite; an empty table gives an empty one. A word whose best classes
     tie stays where it is. Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     trained_on = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
     rows = docs.select(
         F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"), trained_on.alias("trained_on")

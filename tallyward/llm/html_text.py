@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.llm.storage import use_small_batches
 from tallyward.llm.text import text_or_empty
 
 # Element names by their part in HTML.
@@ -90,6 +91,7 @@ def extract_text(pages: DataFrame, html_column: str = "html", text_column: str =
 
     There is one row for each row, repeated or not. Other columns are kept, except one already named `text_column`.
     """
+    use_small_batches(pages.sparkSession)
     extracted = pages.withColumn(text_column, main_text(html_column))
     return extracted if html_column == text_column else extracted.drop(html_column)
 

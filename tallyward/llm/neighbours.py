@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tallyward.llm.storage import store
+from tallyward.llm.storage import store, use_small_batches
 from tallyward.llm.text import from_binary, to_binary
 
 # The most numbers in a matrix of estimates.
@@ -133,6 +133,7 @@ def build_index(
     A vector takes no part if its id is null, if it is null, empty or zero, if it has a null or non-finite component,
     or if its length is not the commonest one (the shortest, of equally common ones). Other columns are ignored.
     """
+    use_small_batches(vectors.sparkSession)
     usable = _usable(vectors, id_column, vector_column)
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     dimensions, size = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
