@@ -20,6 +20,9 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # Bounds what is collected and broadcast. Any key beyond the largest thousand holds under 0.1% of the rows.
 MAX_HOT_KEYS = 1_000
 
+# Bounds the bitmap that `screen` broadcasts to two million words. A prime, so that evenly spaced ids use all its bits.
+SCREEN_BITS = 134_217_689
+
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _BYTES_PER_ROW = 32
 
@@ -80,6 +83,20 @@ def fan_out(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     return ordinary.unionByName(children.where(hot).join(F.broadcast(parents.where(hot)), key))
 
 
+def screen(rows: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, split the rows into those whose integer `key` may be among `ids`, and all others.
+
+    The ids are broadcast as a bitmap of bounded size, however many there are. Several can share a bit, so the first
+    part still needs an exact join.
+    """
+    position = F.pmod(F.coalesce(F.col(key).cast("bigint"), F.lit(0)), F.lit(SCREEN_BITS))
+    word = F.shiftright(position, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (position % 64).cast("int"))
+    bitmap = F.broadcast(ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(bitmap, marked, "left_semi"), rows.join(bitmap, marked, "left_anti")
+
+
 def match(rows: DataFrame, values: DataFrame, how: str, skewed: bool) -> DataFrame:
     """Semi or anti join on all columns of `values`, in which null is a value like any other.
 

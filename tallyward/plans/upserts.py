@@ -33,7 +33,8 @@ from tallyward.sources.workspace import interim_tables
 class LiveFeed:
     """A stored feed, the messages that revise it, and how the two are merged.
 
-    `repeats` says that the stored feed can hold any number of copies of a row.
+    `repeats` says that the stored feed can hold any number of copies of a row, and `details` names the columns that no
+    verdict depends on.
     """
 
     name: str
@@ -44,6 +45,7 @@ class LiveFeed:
     stage_messages: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
     repeats: bool = False
+    details: tuple[str, ...] = ()
 
     def stored(self, books: Books) -> DataFrame:
         """The stored feed in the shape of the merged table."""
@@ -76,6 +78,7 @@ PAYMENTS = LiveFeed(
     stage_messages=changes.webhook_versions,
     merge=changes.merge_payments,
     repeats=True,
+    details=("currency", "payment_method", "attempted_at"),
 )
 SHIPPING = LiveFeed(
     name="shipping",
@@ -85,6 +88,14 @@ SHIPPING = LiveFeed(
     stage_stored=changes.shipment_versions,
     stage_messages=changes.shipment_versions,
     merge=changes.merge_shipments,
+    details=(
+        "carrier",
+        "carrier_change_id",
+        "shipping_cost",
+        "shipping_cost_change_id",
+        "shipment_status",
+        "shipment_status_change_id",
+    ),
 )
 LIVE_FEEDS = (ORDERS, PAYMENTS, SHIPPING)
 
@@ -95,11 +106,6 @@ def _seeded(table: RangeTable, rows: Callable[[], DataFrame]) -> RangeTable:
     return table
 
 
-def _merged_table(feed: LiveFeed, books: Books, path: str) -> RangeTable:
-    table = RangeTable(books.spark, path, [feed.key])
-    return _seeded(table, lambda: feed.stored(books).distinct() if feed.repeats else feed.stored(books))
-
-
 def _merge_into_table(feed: LiveFeed, books: Books, folder: str) -> DataFrame:
     table = RangeTable(books.spark, f"{folder}/merged_{feed.name}", [feed.key])
     if not table.exists():
@@ -158,17 +164,21 @@ class _Revision:
 
     Payments and shipments are partitioned by their own ids, so a second table lists those ids by order. It only grows:
     an entry left behind by a record that moved to another order costs a lookup and changes nothing.
+
+    The first batch looks its records up in the stored feed, so that the input is written once, with that batch applied.
     """
 
     def __init__(self, feed: LiveFeed, books: Books, folder: str, keep: Callable[[DataFrame], DataFrame]):
         self._feed, self._keep = feed, keep
-        self._table = _merged_table(feed, books, f"{folder}/{feed.name}")
+        stored = feed.stored(books).drop(*feed.details)
+        self._table = RangeTable(books.spark, f"{folder}/{feed.name}", [feed.key], skewed=feed.repeats, seed=stored)
         self._by_order = None
         if feed is not ORDERS:
             index = RangeTable(books.spark, f"{folder}/{feed.name}_by_order", ["order_id", feed.key], skewed=True)
             self._by_order = _seeded(index, lambda: self._entries(self._table.read()))
         batch = keep(feed.merge(feed.messages(books)))
-        self._contenders = keep(self._table.lookup(batch)).unionByName(batch)
+        known = keep(self._table.lookup(batch))
+        self._columns, self._contenders = known.columns, union_all([known, batch])
 
     def touched_orders(self) -> DataFrame:
         """The orders that the mentioned records belong to, and those that they belonged to before."""
@@ -177,10 +187,10 @@ class _Revision:
     def records_of(self, orders: DataFrame) -> DataFrame:
         """All records that bear on the touched `orders`, with the batch applied."""
         keys = orders if self._by_order is None else self._keep(self._by_order.lookup(orders))
-        return self._feed.merge(self._table.lookup(keys).unionByName(self._contenders))
+        return self._feed.merge(union_all([self._table.lookup(keys), self._contenders]))
 
     def apply(self) -> None:
-        revised = self._feed.merge(self._contenders)
+        revised = self._keep(self._feed.merge(self._contenders).select(*self._columns))
         if self._by_order is not None:
             self._by_order.append_new(self._entries(revised))
         self._table.upsert(revised)

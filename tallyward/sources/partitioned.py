@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import empty_like
-from tallyward.functions.joins import match
+from tallyward.functions.joins import match, screen
 from tallyward.sources.files import Location
 from tallyward.sources.tables import Table, Version
 from tallyward.sources.workspace import cached
@@ -23,30 +23,43 @@ MAX_PARTITIONS = 10_000
 # A partition that has had this many appends is rewritten as one, so that reading it does not get slower and slower.
 APPENDS_PER_REWRITE = 32
 
+# An upsert adds a file to each partition that it touches. At this many on average, it gathers them into one again.
+FILES_PER_GATHERING = 8
+
 
 class RangeTable(Table):
     """A table with the given `key`, partitioned by its first column, an integer id.
 
-    Until its first write it is empty, with the columns of `like`. `skewed` declares that an id may have any
-    number of rows.
+    Until its first write it is empty, with the columns of `like`, or else holds the rows of `seed`, which the first
+    append or upsert stores along with its own. `skewed` declares that an id may have any number of rows.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], like: DataFrame | None = None, skewed: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        like: DataFrame | None = None,
+        skewed: bool = False,
+        seed: DataFrame | None = None,
     ):
-        super().__init__(spark, path, None if like is None else empty_like(like))
+        super().__init__(spark, path, seed if like is None else empty_like(like))
         self.key = list(key)
         self._skewed = skewed
+        self._has_seed = seed is not None
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with some row of `keys` in the id, and in any other key column that it has."""
         version = self._latest()
         keys = keys.select(*(name for name in self.key if name in keys.columns))
-        return match(self._scan(version, self._touched(keys, version)), keys, "left_semi", self._skewed)
+        candidates, _ = screen(self._scan(version, self._touched(keys, version)), keys, self.key[0])
+        return match(candidates, keys, "left_semi", self._skewed)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows as new files in their partitions, and return just them, as stored."""
         previous = self._latest()
+        if self._awaits_seed(previous):
+            previous = self._rewrite(set(), self._initial, previous)
         if crowded := {name for name, folders in previous.folders.items() if len(folders) >= APPENDS_PER_REWRITE}:
             previous = self._rewrite(crowded, self._scan(previous, crowded), previous)
         added = self._stage(rows, previous)
@@ -56,22 +69,42 @@ class RangeTable(Table):
 
     def append_new(self, rows: DataFrame) -> None:
         """Append the rows whose key the table does not hold yet, which makes a repeated call harmless."""
-        self.append(match(rows, self.lookup(rows).select(*self.key), "left_anti", False) if self.exists() else rows)
+        if self._has_seed or self.exists():
+            rows = match(rows, self.lookup(rows).select(*self.key), "left_anti", False)
+        self.append(rows)
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
-        """Insert or replace the keys of `rows`, and drop those keys of `delete` that `rows` lacks."""
+        """Insert or replace the keys of `rows`, and drop those keys of `delete` that `rows` lacks.
+
+        The other rows of the touched partitions are copied by the tasks that read them, without a shuffle.
+        """
         previous = self._latest()
-        if not previous.folders:
+        seeding = self._awaits_seed(previous)
+        if not (previous.folders or seeding):
             self._rewrite(set(), rows, previous)
             return
         with cached(rows):
             keys = rows.select(*self.key) if delete is None else rows.select(*self.key).union(delete.select(*self.key))
-            if touched := self._touched(keys, previous):
-                kept = match(self._scan(previous, touched), keys, "left_anti", self._skewed)
-                self._rewrite(touched, kept.unionByName(rows), previous)
-
-    def _rewrite(self, partitions: set[str], rows: DataFrame, previous: Version) -> Version:
-        written = self._stage(rows, previous)
+            touched = self._touched(keys, previous)
+            if not (touched or seeding):
+                # An empty batch writes no rows, but takes a version like any other.
+                self._commit(previous._replace(number=previous.number + 1), previous)
+                return
+            stored = self._scan(previous, touched)
+            candidates, unaffected = screen(stored, keys, self.key[0])
+            moved = match(candidates, keys, "left_anti", self._skewed).unionByName(rows)
+            if seeding or len(stored.inputFiles()) >= FILES_PER_GATHERING * len(touched):
+                self._rewrite(touched, unaffected.unionByName(moved), previous)
+            else:
+                self._rewrite(touched, moved, previous, in_place=unaffected)
+
+    def _awaits_seed(self, version: Version) -> bool:
+        return self._has_seed and version.number == 0
+
+    def _rewrite(
+        self, partitions: set[str], rows: DataFrame, previous: Version, in_place: DataFrame | None = None
+    ) -> Version:
+        written = self._stage(rows, previous, in_place)
         others = {name: folders for name, folders in previous.folders.items() if name not in partitions}
         version = written._replace(folders=others | written.folders)
         self._commit(version, previous)
@@ -86,12 +119,17 @@ class RangeTable(Table):
             return set()
         return {f"id_range={number}" for (number,) in keys.select(self._range(version)).distinct().collect()}
 
-    def _write(self, rows: DataFrame, folder: str, version: Version) -> Version:
+    def _stage(self, rows: DataFrame, previous: Version, in_place: DataFrame | None = None) -> Version:
+        """Gather the rows by partition and write them. Those `in_place` come from its files and stay as they lie."""
         configured = int(self.spark.conf.get(IDS_PER_RANGE_SETTING, str(DEFAULT_IDS_PER_RANGE)))
-        version = version._replace(ids_per_range=version.ids_per_range or configured)
+        previous = previous._replace(ids_per_range=previous.ids_per_range or configured)
         # Rebalancing gives a partition one file, or several tasks and files if it is large.
-        ranged = rows.withColumn("id_range", self._range(version)).hint("rebalance", "id_range")
-        ranged.write.partitionBy("id_range").parquet(f"{self.path}/{folder}")
+        gathered = rows.withColumn("id_range", self._range(previous)).hint("rebalance", "id_range").drop("id_range")
+        return super()._stage(gathered if in_place is None else in_place.unionByName(gathered), previous)
+
+    def _write(self, rows: DataFrame, folder: str, version: Version) -> Version:
+        ranged = rows.withColumn("id_range", self._range(version))
+        ranged.write.partitionBy("id_range").parquet(f"{self.path}/{folder}", compression="zstd")
         names = [name for name in Location(self.spark, f"{self.path}/{folder}").names() if name.startswith("id_range=")]
         self._own.update([folder, *(f"{folder}/{name}" for name in names)])
         return version._replace(folders={name: [f"{folder}/{name}"] for name in names})

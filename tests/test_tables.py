@@ -6,15 +6,18 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from threading import Barrier
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyward.functions.joins import SCREEN_BITS, match
 from tallyward.sources.partitioned import RangeTable
 from tallyward.sources.tables import Table
 from tallyward.sources.workspace import CHECKPOINT_SETTING, interim_tables, materialise, scratch_folder
 from tests.compare import assert_same_rows
 from tests.stops import run_until
+from tests.traffic import gathered_rows
 
 
 def pairs(spark, values):
@@ -127,6 +130,41 @@ def test_a_batch_with_one_very_old_key_reads_and_writes_only_its_own_partitions(
     assert spark.read.parquet(*set(table.folders()) - before).count() == 102
 
 
+def test_a_scattered_batch_joins_and_shuffles_only_its_own_rows(spark, target, small_ranges):
+    table = RangeTable(spark, target, ["key"])
+    table.replace(spark.range(500).select(F.col("id").alias("key"), F.lit(0).alias("value")))
+    batch = pairs(spark, [(key, 1) for key in range(63, 500, 100)])
+    with gathered_rows() as gathered, patch("tallyward.sources.partitioned.match", wraps=match) as joins:
+        table.upsert(batch)
+        assert_same_rows(table.lookup(batch), batch)
+    assert [call.args[0].count() for call in joins.call_args_list] == [5, 5]
+    assert gathered.total() == 5
+    assert_same_rows(table.read(), [(key, int(key % 100 == 63)) for key in range(500)])
+
+
+def test_ids_that_share_a_bit_of_the_screen_are_told_apart(spark, target):
+    others = [(key, 0) for key in (None, -SCREEN_BITS, SCREEN_BITS, SCREEN_BITS)]
+    table = RangeTable(spark, target, ["key"], seed=pairs(spark, [(0, 0), *others]))
+    batch = pairs(spark, [(0, 1)])
+    assert_same_rows(table.lookup(batch), [(0, 0)])
+    table.upsert(batch)
+    assert_same_rows(Table(spark, target).read(), [(0, 1), *others])
+
+
+def test_the_first_append_stores_the_seed_too(spark, target):
+    RangeTable(spark, target, ["id"], seed=spark.range(2)).append_new(spark.range(1, 3))
+    assert_same_rows(Table(spark, target).read(), [(0,), (1,), (2,)])
+
+
+def test_the_files_that_upserts_add_are_gathered_again(spark, target, monkeypatch):
+    monkeypatch.setattr("tallyward.sources.partitioned.FILES_PER_GATHERING", 2)
+    table = RangeTable(spark, target, ["id"])
+    for key in range(3):
+        table.upsert(spark.range(key, key + 1))
+    assert_same_rows(table.read(), [(0,), (1,), (2,)])
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_interim_tables_go_when_their_job_is_done(spark):
     with interim_tables(spark) as keep:
         files = [Path(file.removeprefix("file://")) for file in keep(spark.range(3)).inputFiles()]

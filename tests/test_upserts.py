@@ -16,6 +16,7 @@ from tests.compare import assert_as_defined, assert_same_rows, rows
 from tests.feeds import change, dispute, failure, order, payment, refund, settlement_body, shipment, webhook
 from tests.messy import messy_tables
 from tests.stops import run_until
+from tests.traffic import gathered_rows
 
 LIVE_FEEDS = ("raw_order_changes", "raw_shipping_changes", "payment_webhooks")
 
@@ -79,6 +80,22 @@ def test_a_refresh_rewrites_only_the_partitions_it_touches(spark, feeds, target,
     assert_as_defined(read_table(spark, target, "current_order_revenue"), source, "refresh_order_revenue")
 
 
+def test_a_first_refresh_gathers_each_stored_row_once(spark, feeds, target):
+    ids = range(50)
+    source = feeds(
+        raw_orders=[order(n) for n in ids],
+        raw_payments=[payment(n, n) for n in ids],
+        raw_shipping=[shipment(n, n) for n in ids],
+        raw_order_changes=[change(1, order(1, "cancelled", updated="2025-01-05"))],
+        payment_webhooks=[webhook(1, 2, 2, settlement_body("80.00"))],
+        raw_shipping_changes=[change(1, shipment(3, 3, None, "2025-01-02"))],
+    )
+    with gathered_rows() as gathered:
+        refreshed = upserts.refresh_order_revenue(spark, source, target)
+    assert [gathered[name] for name in ("orders", "payments", "shipping", "current_order_revenue")] == [50, 50, 50, 53]
+    assert_as_defined(refreshed, source, "refresh_order_revenue")
+
+
 def test_later_runs_do_not_depend_on_what_became_of_the_stored_feed(spark, feeds, target):
     upserts.order_status_history(spark, feeds(raw_orders=[order(1, "placed")]), target)
     moved_on = order(1, "completed", updated="2025-01-05")
@@ -116,5 +133,11 @@ def test_a_stopped_refresh_still_corrects_the_order_that_a_payment_left(spark, f
     assert_as_defined(refreshed, moved_payment, "refresh_order_revenue")
 
 
+def test_a_first_refresh_that_stopped_before_it_stored_an_input_is_completed(spark, moved_payment, target):
+    run_until(lambda: upserts.refresh_order_revenue(spark, moved_payment, target), "inputs/payments")
+    refreshed = upserts.refresh_order_revenue(spark, moved_payment, target)
+    assert_as_defined(refreshed, moved_payment, "refresh_order_revenue")
+
+
 def test_without_messages_nothing_is_restated(spark, feeds):
     assert rows(upserts.monthly_restatement(spark, feeds(**nine_orders.TABLES)), "restatement") == [(0,)] * 3
