@@ -111,6 +111,8 @@ def adopt_recognition_policy(
         changed = verdicts.read().where(before != after)
         changes.replace(changed.select(*LEDGER_COLUMNS, before.alias("category_before"), after.alias("category_after")))
     verdicts.adopt(policy)
+    # Verdicts that this run stored have met no message yet, so they hold the reported ledger ready made.
+    reported = verdicts.read() if verdicts.is_new else books.ledger
     verdicts.refresh()
-    restatement = periods.policy_restatement(books.ledger, STANDARD, policy, verdicts.read())
+    restatement = periods.policy_restatement(reported, STANDARD, policy, verdicts.read())
     return sink_table(restatement, "policy_restatement", folder).orderBy("currency", "month")

@@ -207,7 +207,8 @@ class StoredVerdicts:
     def __init__(self, books: Books, folder: str):
         self._books = books
         self._table = RangeTable(books.spark, f"{folder}/current_order_revenue", ["order_id"], skewed=True)
-        if not self._table.exists():
+        self.is_new = not self._table.exists()
+        if self.is_new:
             self._table.replace(books.revenue, note=named_rules(books.policy))
 
     def read(self) -> DataFrame:
@@ -219,7 +220,7 @@ class StoredVerdicts:
     def adopt(self, policy: Policy) -> None:
         """Judge all rows anew, unless they already follow the policy. Rows and rules take effect together."""
         if named_rules(policy) != self.policy():
-            self._table.replace(order_revenue(self.read(), policy), note=named_rules(policy))
+            self._table.recompute(partial(order_revenue, policy=policy), note=named_rules(policy))
 
     def refresh(self) -> None:
         """Reclassify the orders that the batch of messages touches.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,6 +99,15 @@ class RangeTable(Table):
             else:
                 self._rewrite(touched, moved, previous, in_place=unaffected)
 
+    def recompute(self, transform: Callable[[DataFrame], DataFrame], note: Any = None) -> None:
+        """Replace the table by a transformation of each row that keeps its id, and so needs no shuffle."""
+        previous = self._latest()
+        if not previous.folders:
+            self.replace(transform(self.read()), note=note)
+            return
+        written = super()._stage(transform(self._scan(previous, previous.folders)), previous)
+        self._commit(written._replace(note=note), previous)
+
     def _awaits_seed(self, version: Version) -> bool:
         return self._has_seed and version.number == 0
 

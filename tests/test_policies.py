@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyward import STANDARD, Books, Rule
+from tallyward.operators import periods
 from tallyward.plans import models, policies, quality, upserts
 from tallyward.plans.books import MODELS
 from tallyward.plans.loading import load_raw
@@ -19,6 +21,7 @@ from tests import nine_orders
 from tests.compare import amounts, assert_as_defined, assert_same_rows, defined_rows, rows
 from tests.feeds import change, order, refund, rules, shipment
 from tests.stops import run_until
+from tests.traffic import gathered_rows
 
 DEFER_CONFIRMED = [*STANDARD, Rule("deferred", "status_is", "confirmed")]
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
@@ -91,6 +94,16 @@ def test_adoption_is_told_from_late_data_and_survives_stops_and_later_runs(spark
     assert rows(changes, "order_id", "category_before", "category_after") == [(3, "recognisable", "deferred")]
 
 
+def test_adoption_neither_shuffles_the_verdicts_again_nor_rebuilds_the_ledger(spark, feeds, target):
+    source = feeds(**nine_orders.with_extra(recognition_rules=rules("confirmed_deferred", DEFER_CONFIRMED)))
+    restating = patch.object(periods, "policy_restatement", wraps=periods.policy_restatement)
+    with gathered_rows() as gathered, restating as restate:
+        restatement = policies.adopt_recognition_policy(spark, source, target)
+    assert gathered["current_order_revenue"] == 9
+    assert all("/current_order_revenue/" in file for file in restate.call_args.args[0].inputFiles())
+    assert rows(restatement, "net_before", "policy_effect") == [(0, 0), (80, -80), (225, 0), (0, 0)]
+
+
 def test_another_session_reads_the_published_catalog_by_name(spark, messy, feeds):
     spark.sql("CREATE DATABASE published")
     spark.range(3).write.saveAsTable("published.other")
