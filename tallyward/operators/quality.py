@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tallyward.functions.frames import as_rows, union_all
+from tallyward.functions.groups import aggregate_per_id
 from tallyward.functions.money import or_zero
 from tallyward.operators import checks
 from tallyward.operators.bridge import further_deductions
@@ -141,8 +142,8 @@ def _id_failures(relations: Mapping[str, DataFrame], column: str, suite: Mapping
     """All uniqueness and relationship checks on one id column, from one count per id and relation."""
     names = list(dict.fromkeys(name for check in suite.values() for name in (check.relation, check.parent) if name))
     ids = union_all(relations[name].select(column, F.lit(place).alias("source")) for place, name in enumerate(names))
-    counts = ids.dropna().groupBy(column)
-    counts = counts.agg(*(F.count_if(F.col("source") == place).alias(name) for place, name in enumerate(names)))
+    occurrences = [F.count_if(F.col("source") == place).alias(name) for place, name in enumerate(names)]
+    counts = aggregate_per_id(ids, column, *occurrences)
 
     def failures(check: Check) -> Column:
         if check.check_type == "unique":
@@ -205,7 +206,7 @@ def _failures(relations: Mapping[str, DataFrame], suite: Sequence[Check]) -> Ite
 def quality_report(relations: Mapping[str, DataFrame], suite: Sequence[Check] = SUITE) -> DataFrame:
     """One row per check with its number of failures and its verdict.
 
-    A model is scanned once for each of its checked ids and once for all its other checks, so pass costly ones stored.
+    A model is read several times for each checked id and once for all its other checks, so pass costly ones stored.
     """
     failing = union_all(_failures(relations, suite)).where(F.col("failures") > 0)
     failing = failing.groupBy("check").agg(F.sum("failures").alias("failures"))

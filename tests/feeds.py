@@ -125,6 +125,15 @@ def deliver(source: str | Path, feed: str, rows: Sequence[Mapping] | pa.Table) -
     (folder / f".{name}").rename(folder / name)
 
 
+def plain_sales(count: int) -> dict[str, list]:
+    """The feeds of that many orders that were each paid and shipped once."""
+    return {
+        "raw_orders": [order(n) for n in range(count)],
+        "raw_payments": [payment(n, n) for n in range(count)],
+        "raw_shipping": [shipment(n, n) for n in range(count)],
+    }
+
+
 def write_feeds(source: Path, tables: Mapping[str, Sequence[Mapping] | pa.Table]) -> str:
     for feed in SCHEMAS:
         deliver(source, feed, tables.get(feed, []))

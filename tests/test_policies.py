@@ -19,9 +19,9 @@ from tallyward.sources.schemas import STORED_FEEDS
 from tallyward.sources.sinks import read_table, sink_table
 from tests import nine_orders
 from tests.compare import amounts, assert_as_defined, assert_same_rows, defined_rows, rows
-from tests.feeds import change, order, refund, rules, shipment
+from tests.feeds import change, order, plain_sales, refund, rules, shipment
 from tests.stops import run_until
-from tests.traffic import gathered_rows
+from tests.traffic import gathered_rows, ids_per_task
 
 DEFER_CONFIRMED = [*STANDARD, Rule("deferred", "status_is", "confirmed")]
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
@@ -104,6 +104,14 @@ def test_adoption_neither_shuffles_the_verdicts_again_nor_rebuilds_the_ledger(sp
     assert rows(restatement, "net_before", "policy_effect") == [(0, 0), (80, -80), (225, 0), (0, 0)]
 
 
+def test_a_review_spreads_the_ids_of_each_policy_over_tasks(spark, feeds):
+    source = feeds(**plain_sales(300), recognition_rules=rules("confirmed_deferred", DEFER_CONFIRMED))
+    with ids_per_task(spark, 100) as sizes:
+        review = policies.policy_review_run(spark, source)
+    assert max(sizes) < 150
+    assert rows(review.where("step = 7"), "amount", "unexplained", "checks_failed") == [(30_000, 0, 0)]
+
+
 def test_another_session_reads_the_published_catalog_by_name(spark, messy, feeds):
     spark.sql("CREATE DATABASE published")
     spark.range(3).write.saveAsTable("published.other")

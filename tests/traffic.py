@@ -1,4 +1,4 @@
-"""Watching how many rows a job moves."""
+"""Watching how many rows a job moves, and how many it hands to one task."""
 
 from __future__ import annotations
 
@@ -8,8 +8,11 @@ from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyward.functions.groups import ROWS_PER_TASK_SETTING, aggregate_per_id
+from tallyward.session import session_settings
 from tallyward.sources.partitioned import RangeTable
 
 
@@ -24,3 +27,20 @@ def gathered_rows() -> Iterator[Counter[str]]:
 
     with patch.object(RangeTable, "_stage", counting):
         yield counts
+
+
+@contextmanager
+def ids_per_task(spark: SparkSession, limit: int) -> Iterator[list[int]]:
+    """How many ids each task of the checks within the block counts, when it is meant to get `limit` rows."""
+    sizes = []
+
+    def counting(*arguments: object) -> DataFrame:
+        counts = aggregate_per_id(*arguments)
+        sizes.extend(size for _, size in counts.groupBy(F.spark_partition_id()).count().collect())
+        return counts
+
+    with (
+        session_settings(spark, {ROWS_PER_TASK_SETTING: str(limit)}),
+        patch("tallyward.operators.quality.aggregate_per_id", counting),
+    ):
+        yield sizes
