@@ -8,13 +8,16 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyward.functions.joins import HOT_KEY_SETTING
 from tallyward.operators import checks
 from tallyward.operators.freshness import LIMITS
 from tallyward.operators.quality import SUITE, Check, quality_report, select_checks
 from tallyward.plans import quality
+from tallyward.session import session_settings
 from tests import nine_orders
-from tests.compare import rows
-from tests.feeds import failure, order, payment, refund, shipment
+from tests.compare import assert_as_defined, rows
+from tests.feeds import failure, order, payment, plain_sales, refund, shipment
+from tests.traffic import ids_per_task
 
 CLOCK_SKEW = {"stg_orders.status_updated_at.timestamp_order": 1}
 IMBALANCE = {"revenue_bridge.amount.bridge_balances": 1}
@@ -55,6 +58,17 @@ def test_each_defect_fails_its_checks(spark, feeds, extra, expected):
     assert failures(report) == CLOCK_SKEW | expected
 
 
+def test_ids_are_counted_in_small_tasks_and_hot_ones_still_fail_their_checks(spark, feeds):
+    tables = plain_sales(300)
+    tables["raw_payments"] += [*[failure(900, 404)] * 60, failure(901, None), failure(902, 405)]
+    tables["raw_shipping"].append(shipment(900, 1))
+    source = feeds(**tables)
+    with session_settings(spark, {HOT_KEY_SETTING: "20"}), ids_per_task(spark, 100) as sizes:
+        report = quality.quality_report(spark, source)
+    assert max(sizes) < 150
+    assert_as_defined(report, source, "quality_report")
+
+
 def test_checks_apply_to_any_relation(spark):
     labels = spark.range(5).select(F.when(F.col("id") < 3, "same").alias("label"))
     suite = [Check("labels", "label", "unique"), Check("labels", "label", "not_null", severity="warn")]
