@@ -12,8 +12,9 @@ from tallyward.plans.books import MODELS
 from tallyward.sources.sinks import read_table
 from tests import nine_orders
 from tests.compare import amounts, assert_as_defined, rows
-from tests.feeds import order
+from tests.feeds import order, plain_sales
 from tests.stops import run_until
+from tests.traffic import ids_per_task
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +62,10 @@ def test_a_stopped_review_ends_like_an_unbroken_one(spark, source, target):
     assert rows(run()) == [(*amounts("835 305 530 293.37"), 40, 1, 0, 0, "warn")]
     assert read_table(spark, target, "quality_report").count() == 41
     assert read_table(spark, target, "raw/raw_payments").count() == 13
+
+
+def test_a_review_counts_the_ids_of_its_models_in_small_tasks(spark, feeds, target):
+    with ids_per_task(spark, 100) as sizes:
+        summary = review.revenue_review_run(spark, feeds(**plain_sales(300)), target)
+    assert max(sizes) < 150
+    assert rows(summary, "checks_passed", "checks_failed") == [(41, 0)]
