@@ -1,35 +1,45 @@
-"""Aggregation over about as many groups as there are rows, with bounded memory in each task."""
+"""Work on about as many groups as there are rows, with bounded memory in each task."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions.frames import union_all
 from tallyward.functions.joins import find_hot_keys
 
-# About how many rows, and so at most how many groups, one task aggregates.
+# About how many rows, and so at most how many groups, one task aggregates, sorts or joins.
 ROWS_PER_TASK_SETTING = "spark.tallyward.idRowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
 
 
-def aggregate_per_id(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """The aggregates of each `key` that is not null. This counts the rows first, to choose the number of tasks.
-
-    Adaptive execution sizes tasks by compressed bytes. Bare ids shrink so much that it would hand one task a hash
-    table of over ten million. Only hot ids gain from being aggregated before the shuffle, so only they are.
-    """
-    per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    tasks = ceil(rows.count() / per_task)
-    rows = rows.where(F.col(key).isNotNull())
+def in_bounded_tasks(step: Callable[..., DataFrame], key: str, *inputs: DataFrame) -> DataFrame:
+    """The rows of `step(*inputs)`, for a step that treats each `key` on its own, from tasks of bounded size.
 
-    def aggregated(part: DataFrame) -> DataFrame:
-        return part.groupBy(key).agg(*aggregates)
+    Adaptive execution sizes tasks by compressed bytes, and makes no more of them than there are shuffle partitions.
+    Here their number follows the rows instead. The inputs are counted and sampled first, so pass costly ones stored.
 
+    Only hot keys gain from being reduced before the shuffle, so their rows reach the step where they were read.
+    """
+    keys = union_all(rows.select(key) for rows in inputs)
+    spark = keys.sparkSession
+    tasks = ceil(keys.count() / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK))))
     if tasks <= 1:
-        return aggregated(rows)
-    hot = find_hot_keys(rows, F.col(key))
+        return step(*inputs)
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+    hot = find_hot_keys(keys, F.col(key))
     if hot is None:
-        return aggregated(rows.repartition(tasks, key))
-    return aggregated(rows.where(~hot).repartition(tasks, key)).unionByName(aggregated(rows.where(hot)))
+        return step(*(rows.repartition(tasks, key) for rows in inputs))
+    ordinary = step(*(rows.where(~hot).repartition(tasks, key) for rows in inputs))
+    return ordinary.unionByName(step(*(rows.where(hot) for rows in inputs)))
+
+
+def aggregate_per_id(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """The aggregates of each `key` that is not null. This counts the rows first, to choose the number of tasks.
+
+    Bare ids compress so well that adaptive execution would hand one task a hash table of over ten million.
+    """
+    return in_bounded_tasks(lambda part: part.where(F.col(key).isNotNull()).groupBy(key).agg(*aggregates), key, rows)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.frames import as_rows, named, union_all
+from tallyward.functions.groups import in_bounded_tasks
 from tallyward.functions.joins import join_orders
 from tallyward.functions.money import as_total, or_zero, percent, ratio, total, total_or_zero
 from tallyward.functions.times import day_of, month_of, months_apart
@@ -15,45 +16,56 @@ from tallyward.operators.ledger import charged, completed, still_held
 from tallyward.operators.policy import CHARGED_NOT_SHIPPED, RECOGNISABLE, Policy, recognisable, verdict
 
 
-def _sales_with_refunds(revenue: DataFrame, refunds: DataFrame, *by: str) -> DataFrame:
+def _refund_days(refunds: DataFrame) -> DataFrame:
+    return (
+        refunds.where(completed())
+        .groupBy("order_id", day_of("refunded_at").alias("booked_on"))
+        .agg(F.count("*").alias("refunds"), total("refund_amount").alias("refunded"))
+        .withColumn("nth_day", F.row_number().over(Window.partitionBy("order_id").orderBy("booked_on")))
+    )
+
+
+def _sales_with_refunds(revenue: DataFrame, refunds: DataFrame, *by: str, stored: bool = False) -> DataFrame:
     """One row per recognisable order and day on which it was refunded, or one row if it never was.
 
     `gross` is filled in one row of each order. `refunds` and `refunded` count a refund once for each of the
     order's ledger rows, as the ledger itself does. Both sides are reduced per order before they meet, so an
     order with many shipments and many refunds does not multiply them.
     """
-    sales = (
-        revenue.where(recognisable())
-        .groupBy("order_id", month_of("paid_at").alias("sale_month"), *by)
-        .agg(F.count("*").alias("sale_rows"), total("payment_amount").alias("gross"))
-    )
-    refund_days = (
-        refunds.where(completed())
-        .groupBy("order_id", day_of("refunded_at").alias("booked_on"))
-        .agg(F.count("*").alias("refunds"), total("refund_amount").alias("refunded"))
-        .withColumn("nth_day", F.row_number().over(Window.partitionBy("order_id").orderBy("booked_on")))
-    )
-    return join_orders(sales, refund_days).select(
-        *by,
-        "sale_month",
-        "booked_on",
-        F.when(or_zero("nth_day") <= 1, F.col("gross")).alias("gross"),
-        or_zero(F.col("refunds") * F.col("sale_rows")).alias("refunds"),
-        as_total(F.col("refunded") * F.col("sale_rows")).alias("refunded"),
-    )
 
+    def matched(verdicts: DataFrame, refund_days: DataFrame) -> DataFrame:
+        sales = (
+            verdicts.where(recognisable())
+            .groupBy("order_id", month_of("paid_at").alias("sale_month"), *by)
+            .agg(F.count("*").alias("sale_rows"), total("payment_amount").alias("gross"))
+        )
+        return join_orders(sales, refund_days).select(
+            *by,
+            "sale_month",
+            "booked_on",
+            F.when(or_zero("nth_day") <= 1, F.col("gross")).alias("gross"),
+            or_zero(F.col("refunds") * F.col("sale_rows")).alias("refunds"),
+            as_total(F.col("refunded") * F.col("sale_rows")).alias("refunded"),
+        )
+
+    if stored:
+        return in_bounded_tasks(matched, "order_id", revenue, in_bounded_tasks(_refund_days, "order_id", refunds))
+    return matched(revenue, _refund_days(refunds))
 
-def revenue_by_month(revenue: DataFrame, refunds: DataFrame) -> DataFrame:
+
+def revenue_by_month(revenue: DataFrame, refunds: DataFrame, stored: bool = False) -> DataFrame:
     """Monthly revenue with refunds as booked and with refunds matched to the month of their sale.
 
     A positive distortion means that the month was understated. Undated sales or refunds give one row of zeros
     with a null month, which fails the check on that column.
+
+    If both inputs are `stored`, and so cheap to count, sales meet their refunds in tasks of bounded size.
     """
     refunded, nothing = F.col("refunded"), as_total(F.lit(None))
     was_refunded = F.col("refunds") > 0
     at_sale = dict(month=F.col("sale_month"), gross=F.col("gross"), booked=nothing, matched=refunded, keep=True)
     at_refund = dict(month=month_of("booked_on"), gross=nothing, booked=refunded, matched=nothing, keep=was_refunded)
-    entries = _sales_with_refunds(revenue, refunds).select(as_rows([at_sale, at_refund]))
+    entries = _sales_with_refunds(revenue, refunds, stored=stored).select(as_rows([at_sale, at_refund]))
     dated = F.col("month").isNotNull()
     gross, booked, matched = (total_or_zero(name, where=dated) for name in ("gross", "booked", "matched"))
     amounts = {

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyward.functions.groups import in_bounded_tasks
 from tallyward.operators import bridge, ledger, payments, periods, staging
 from tallyward.operators.policy import STANDARD, Policy, order_revenue, recognisable
 from tallyward.sources.feeds import read_feed
@@ -101,7 +102,7 @@ class Books:
     @cached_property
     def attempts(self) -> DataFrame:
         """One row per order with its attempt counts and their outcome."""
-        return payments.order_attempts(self.orders, self.payments)
+        return in_bounded_tasks(payments.order_attempts, "order_id", self.orders, self.payments)
 
     @cached_property
     def cash(self) -> DataFrame:
@@ -159,12 +160,17 @@ class SharedBooks(Books):
     """Books for several reports at once, which would otherwise each repeat the shuffles of the ledger.
 
     What they have in common is computed on first use into scratch storage, with only the columns that the
-    reports and their checks read.
+    reports and their checks read. Each step thus starts from stored rows, and takes more tasks as they grow.
     """
 
     @cached_property
     def settled(self) -> DataFrame:
-        return materialise(super().settled.drop("attempted_at"))
+        settled = in_bounded_tasks(payments.payments_deduplicated, "order_id", self.payments)
+        return materialise(settled.drop("attempted_at"))
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        return in_bounded_tasks(ledger.order_ledger, "order_id", self.orders, self.settled, self.refunds, self.shipping)
 
     @cached_property
     def revenue(self) -> DataFrame:
@@ -178,3 +184,7 @@ class SharedBooks(Books):
 
     def _bridge_totals(self, by_currency: bool) -> DataFrame:
         return self._currency_totals if by_currency else bridge.all_currencies(self._currency_totals)
+
+    @cached_property
+    def monthly(self) -> DataFrame:
+        return periods.revenue_by_month(self.revenue, self.refunds, stored=True)

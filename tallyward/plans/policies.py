@@ -70,7 +70,7 @@ def _review(name: str, policy: Policy, books: Books, ledger: DataFrame, checked:
         "order_revenue": revenue,
         "revenue_bridge": stored("revenue_bridge", bridge.category_lines(bridge.all_currencies(totals), withheld)),
         "revenue_bridge_by_currency": stored("revenue_bridge_by_currency", bridge.currency_lines(totals, policy)),
-        "revenue_by_month": stored("revenue_by_month", periods.revenue_by_month(revenue, books.refunds)),
+        "revenue_by_month": stored("revenue_by_month", periods.revenue_by_month(revenue, books.refunds, stored=True)),
     }
     suite = [check for check in quality.suite_for(policy, by_category=True) if check.relation in models]
     checks = stored("quality_report", checked.unionByName(quality.quality_report(models, suite)))

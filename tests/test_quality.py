@@ -8,16 +8,18 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyward.functions.groups import ROWS_PER_TASK_SETTING
 from tallyward.functions.joins import HOT_KEY_SETTING
 from tallyward.operators import checks
 from tallyward.operators.freshness import LIMITS
 from tallyward.operators.quality import SUITE, Check, quality_report, select_checks
 from tallyward.plans import quality
+from tallyward.plans.books import Books, SharedBooks
 from tallyward.session import session_settings
 from tests import nine_orders
-from tests.compare import assert_as_defined, rows
+from tests.compare import assert_as_defined, assert_same_rows, rows
 from tests.feeds import failure, order, payment, plain_sales, refund, shipment
-from tests.traffic import ids_per_task
+from tests.traffic import ids_per_task, orders_per_task
 
 CLOCK_SKEW = {"stg_orders.status_updated_at.timestamp_order": 1}
 IMBALANCE = {"revenue_bridge.amount.bridge_balances": 1}
@@ -69,6 +71,29 @@ def test_ids_are_counted_in_small_tasks_and_hot_ones_still_fail_their_checks(spa
     assert_as_defined(report, source, "quality_report")
 
 
+@pytest.mark.parametrize("orders", [200, 800])
+def test_the_checked_models_are_computed_in_small_tasks_however_many_orders_there_are(spark, feeds, orders):
+    with orders_per_task(spark, 100) as largest:
+        report = quality.quality_report(spark, feeds(**plain_sales(orders)))
+    assert set(largest) == {"settlements", "ledger", "attempts", "sales"}
+    assert {step: size for step, size in largest.items() if size >= 150} == {}
+    assert rows(report, "status") == [("pass",)] * 41
+
+
+def test_small_tasks_leave_the_models_of_hot_null_and_repeated_orders_unchanged(spark, feeds):
+    tables = plain_sales(100)
+    tables["raw_orders"] += [order(4), order(None)]
+    tables["raw_payments"] += [*[failure(900, 1)] * 30, *(payment(1000 + n, None) for n in range(30)), payment(901, 5)]
+    tables["raw_refunds"] = [*(refund(n, 2, "1") for n in range(30)), refund(31, 3), refund(32, 6), refund(33, None)]
+    tables["raw_shipping"] += [*(shipment(900 + n, 3) for n in range(30)), shipment(999, None)]
+    source = feeds(**tables)
+    with session_settings(spark, {HOT_KEY_SETTING: "20", ROWS_PER_TASK_SETTING: "50"}):
+        shared = SharedBooks(spark, source)
+        spread = {name: getattr(shared, name) for name in ("ledger", "attempts", "bridge", "monthly")}
+    for name, model in spread.items():
+        assert_same_rows(model, getattr(Books(spark, source), name))
+
+
 def test_checks_apply_to_any_relation(spark):
     labels = spark.range(5).select(F.when(F.col("id") < 3, "same").alias("label"))
     suite = [Check("labels", "label", "unique"), Check("labels", "label", "not_null", severity="warn")]

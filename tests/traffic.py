@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.groups import ROWS_PER_TASK_SETTING, aggregate_per_id
+from tallyward.operators import payments, periods
+from tallyward.plans import books
 from tallyward.session import session_settings
 from tallyward.sources.partitioned import RangeTable
 
@@ -44,3 +46,30 @@ def ids_per_task(spark: SparkSession, limit: int) -> Iterator[list[int]]:
         patch("tallyward.operators.quality.aggregate_per_id", counting),
     ):
         yield sizes
+
+
+@contextmanager
+def orders_per_task(spark: SparkSession, limit: int) -> Iterator[Counter[str]]:
+    """By step of the books, the most rows that one task yields within the block, when it is meant to get `limit`."""
+    materialise, largest = books.materialise, Counter()
+
+    def watched(step: str, rows: DataFrame) -> DataFrame:
+        for _, size in rows.groupBy(F.spark_partition_id()).count().collect():
+            largest[step] = max(largest[step], size)
+        return rows
+
+    def watching(step: str, compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        return lambda *inputs, **options: watched(step, compute(*inputs, **options))
+
+    def storing(rows: DataFrame) -> DataFrame:
+        if "order_id" in rows.columns:
+            watched("ledger" if "revenue_category" in rows.columns else "settlements", rows)
+        return materialise(rows)
+
+    with (
+        session_settings(spark, {ROWS_PER_TASK_SETTING: str(limit)}),
+        patch.object(books, "materialise", storing),
+        patch.object(payments, "order_attempts", watching("attempts", payments.order_attempts)),
+        patch.object(periods, "_sales_with_refunds", watching("sales", periods._sales_with_refunds)),
+    ):
+        yield largest
