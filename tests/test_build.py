@@ -14,7 +14,7 @@ from tests import nine_orders
 from tests.compare import amounts, assert_as_defined, rows
 from tests.feeds import order, plain_sales
 from tests.stops import run_until
-from tests.traffic import ids_per_task
+from tests.traffic import ids_per_task, orders_per_task
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +69,12 @@ def test_a_review_counts_the_ids_of_its_models_in_small_tasks(spark, feeds, targ
         summary = review.revenue_review_run(spark, feeds(**plain_sales(300)), target)
     assert max(sizes) < 150
     assert rows(summary, "checks_passed", "checks_failed") == [(41, 0)]
+
+
+def test_a_review_builds_its_models_in_small_tasks(spark, feeds, target):
+    source = feeds(**plain_sales(400))
+    with orders_per_task(spark, 100) as largest:
+        summary = review.revenue_review_run(spark, source, target)
+    assert set(largest) == {"settlements", "ledger", "attempts", "sales"}
+    assert {step: size for step, size in largest.items() if size >= 150} == {}
+    assert_as_defined(summary, source, "revenue_review_run")
