@@ -16,13 +16,19 @@ ROWS_PER_TASK_SETTING = "spark.tallyward.idRowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
 
 
-def in_bounded_tasks(step: Callable[..., DataFrame], key: str, *inputs: DataFrame) -> DataFrame:
+def in_bounded_tasks(
+    step: Callable[..., DataFrame],
+    key: str,
+    *inputs: DataFrame,
+    shortlist: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """The rows of `step(*inputs)`, for a step that treats each `key` on its own, from tasks of bounded size.
 
     Adaptive execution sizes tasks by compressed bytes, and makes no more of them than there are shuffle partitions.
     Here their number follows the rows instead. The inputs are counted and sampled first, so pass costly ones stored.
 
     Only hot keys gain from being reduced before the shuffle, so their rows reach the step where they were read.
+    A step that sorts would hold them all there, so give it a `shortlist` that keeps only those it can need.
     """
     keys = union_all(rows.select(key) for rows in inputs)
     spark = keys.sparkSession
@@ -34,7 +40,7 @@ def in_bounded_tasks(step: Callable[..., DataFrame], key: str, *inputs: DataFram
     if hot is None:
         return step(*(rows.repartition(tasks, key) for rows in inputs))
     ordinary = step(*(rows.where(~hot).repartition(tasks, key) for rows in inputs))
-    return ordinary.unionByName(step(*(rows.where(hot) for rows in inputs)))
+    return ordinary.unionByName(step(*(shortlist(rows.where(hot)) for rows in inputs)))
 
 
 def aggregate_per_id(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:

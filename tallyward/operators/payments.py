@@ -59,6 +59,24 @@ def payments_deduplicated(payments: DataFrame) -> DataFrame:
     return first_per_key(successes, ["order_id"], settlement_order())
 
 
+def settlement_candidates(payments: DataFrame) -> DataFrame:
+    """The successes that come first in `settlement_order`, without copies, for orders with too many to sort.
+
+    Each order's earliest time and then its lowest id are aggregated and broadcast, so pass only a few orders.
+    """
+    firsts = {
+        "processed_at": F.min("processed_at"),
+        # Unlike a missing time, a missing id sorts first.
+        "payment_id": F.when(F.every(F.isnotnull("payment_id")), F.min("payment_id")),
+    }
+    candidates = payments.where(succeeded())
+    for name, first in firsts.items():
+        per_order = candidates.groupBy(F.col("order_id").alias("_order")).agg(first.alias("_first"))
+        is_first = F.col("order_id").eqNullSafe(F.col("_order")) & F.col(name).eqNullSafe(F.col("_first"))
+        candidates = candidates.join(F.broadcast(per_order), is_first, "left_semi")
+    return candidates.distinct()
+
+
 def with_attempts(orders: DataFrame, payments: DataFrame, *more: Column) -> DataFrame:
     """The orders with their attempt counts, their outcome and any `more` aggregates of their attempts.
 

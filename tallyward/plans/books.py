@@ -165,7 +165,9 @@ class SharedBooks(Books):
 
     @cached_property
     def settled(self) -> DataFrame:
-        settled = in_bounded_tasks(payments.payments_deduplicated, "order_id", self.payments)
+        settled = in_bounded_tasks(
+            payments.payments_deduplicated, "order_id", self.payments, shortlist=payments.settlement_candidates
+        )
         return materialise(settled.drop("attempted_at"))
 
     @cached_property

@@ -8,13 +8,13 @@ from pathlib import Path
 import pytest
 
 from tallyward.plans import models, quality, review
-from tallyward.plans.books import MODELS
+from tallyward.plans.books import MODELS, SharedBooks
 from tallyward.sources.sinks import read_table
 from tests import nine_orders
-from tests.compare import amounts, assert_as_defined, rows
-from tests.feeds import order, plain_sales
+from tests.compare import amounts, assert_as_defined, assert_same_rows, rows
+from tests.feeds import failure, order, payment, plain_sales
 from tests.stops import run_until
-from tests.traffic import ids_per_task, orders_per_task
+from tests.traffic import ids_per_task, orders_per_task, sorted_payments_per_task
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +78,36 @@ def test_a_review_builds_its_models_in_small_tasks(spark, feeds, target):
     assert set(largest) == {"settlements", "ledger", "attempts", "sales"}
     assert {step: size for step, size in largest.items() if size >= 150} == {}
     assert_as_defined(summary, source, "revenue_review_run")
+
+
+def test_a_review_does_not_sort_a_burst_of_payments_in_one_task(spark, feeds, target):
+    tables = plain_sales(20)
+    tables["raw_payments"] += [payment(1000 + n, 1) for n in range(600)]
+    source = feeds(**tables)
+    with sorted_payments_per_task(spark, 100) as sizes:
+        summary = review.revenue_review_run(spark, source, target)
+    assert max(sizes) <= 100
+    assert_as_defined(summary, source, "revenue_review_run")
+
+
+def test_bursts_settle_on_their_earliest_success_despite_ties_copies_and_nulls(spark, feeds):
+    early = "2024-01-02"
+    attempts = [
+        *(payment(1000 + n, 1) for n in range(200)),
+        failure(10, 1, at="2024-01-01"),
+        payment(11, 1, at=None),
+        payment(1501, 1, at=early),
+        payment(1500, 1, at=early),
+        *(payment(2200 - n, 2, at=None) for n in range(200)),
+        *[payment(3000, 3)] * 200,
+        *(payment(4000 + n, 4) for n in range(200)),
+        payment(None, 4),
+        payment(5000, 5),
+        *(failure(6000 + n, 6) for n in range(200)),
+        *(payment(7000 + n, None) for n in range(200)),
+    ]
+    with sorted_payments_per_task(spark, 100) as sizes:
+        settled = SharedBooks(spark, feeds(raw_payments=attempts)).settled
+    expected = [(1, 1500), (2, 2001), (3, 3000), (4, None), (5, 5000), (None, 7000)]
+    assert_same_rows(rows(settled, "order_id", "payment_id"), expected)
+    assert max(sizes) <= 100

@@ -11,7 +11,8 @@ from unittest.mock import patch
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.groups import ROWS_PER_TASK_SETTING, aggregate_per_id
+from tallyward.functions.groups import ROWS_PER_TASK_SETTING, aggregate_per_id, in_bounded_tasks
+from tallyward.functions.joins import HOT_KEY_SETTING
 from tallyward.operators import payments, periods
 from tallyward.plans import books
 from tallyward.session import session_settings
@@ -73,3 +74,23 @@ def orders_per_task(spark: SparkSession, limit: int) -> Iterator[Counter[str]]:
         patch.object(periods, "_sales_with_refunds", watching("sales", periods._sales_with_refunds)),
     ):
         yield largest
+
+
+@contextmanager
+def sorted_payments_per_task(spark: SparkSession, limit: int) -> Iterator[list[int]]:
+    """How many payments each task sorts for the shared books within the block, when it is meant to get `limit`."""
+    first_per_key, sizes = payments.first_per_key, []
+
+    def counting(rows: DataFrame, *arguments: object) -> DataFrame:
+        sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return first_per_key(rows, *arguments)
+
+    def watching(*arguments: object, **options: object) -> DataFrame:
+        with patch.object(payments, "first_per_key", counting):
+            return in_bounded_tasks(*arguments, **options)
+
+    with (
+        session_settings(spark, {ROWS_PER_TASK_SETTING: str(limit), HOT_KEY_SETTING: str(limit // 10)}),
+        patch.object(books, "in_bounded_tasks", watching),
+    ):
+        yield sizes
