@@ -21,6 +21,7 @@ def in_bounded_tasks(
     key: str,
     *inputs: DataFrame,
     shortlist: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    weight: int = 1,
 ) -> DataFrame:
     """The rows of `step(*inputs)`, for a step that treats each `key` on its own, from tasks of bounded size.
 
@@ -29,13 +30,14 @@ def in_bounded_tasks(
 
     Only hot keys gain from being reduced before the shuffle, so their rows reach the step where they were read.
     A step that sorts would hold them all there, so give it a `shortlist` that keeps only those it can need.
+    A step that holds wide rows gets `weight` times the tasks.
     """
     keys = union_all(rows.select(key) for rows in inputs)
     spark = keys.sparkSession
-    tasks = ceil(keys.count() / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK))))
+    tasks = ceil(weight * keys.count() / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK))))
     if tasks <= 1:
         return step(*inputs)
-    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+    tasks = max(tasks, weight * spark.sparkContext.defaultParallelism)
     hot = find_hot_keys(keys, F.col(key))
     if hot is None:
         return step(*(rows.repartition(tasks, key) for rows in inputs))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,23 +50,26 @@ def _sales_with_refunds(revenue: DataFrame, refunds: DataFrame, *by: str, stored
         )
 
     if stored:
-        return in_bounded_tasks(matched, "order_id", revenue, in_bounded_tasks(_refund_days, "order_id", refunds))
+        refund_days = in_bounded_tasks(_refund_days, "order_id", refunds)
+        # Further keys widen each sale that a task holds, so it gets fewer of them.
+        return in_bounded_tasks(matched, "order_id", revenue, refund_days, weight=2 if by else 1)
     return matched(revenue, _refund_days(refunds))
 
 
-def revenue_by_month(revenue: DataFrame, refunds: DataFrame, stored: bool = False) -> DataFrame:
+def revenue_by_month(revenue: DataFrame, refunds: DataFrame, stored: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """Monthly revenue with refunds as booked and with refunds matched to the month of their sale.
 
     A positive distortion means that the month was understated. Undated sales or refunds give one row of zeros
     with a null month, which fails the check on that column.
 
     If both inputs are `stored`, and so cheap to count, sales meet their refunds in tasks of bounded size.
+    `by` splits the report by further columns of `revenue`, into parts that `monthly_totals` adds up again.
     """
     refunded, nothing = F.col("refunded"), as_total(F.lit(None))
     was_refunded = F.col("refunds") > 0
     at_sale = dict(month=F.col("sale_month"), gross=F.col("gross"), booked=nothing, matched=refunded, keep=True)
     at_refund = dict(month=month_of("booked_on"), gross=nothing, booked=refunded, matched=nothing, keep=was_refunded)
-    entries = _sales_with_refunds(revenue, refunds, stored=stored).select(as_rows([at_sale, at_refund]))
+    entries = _sales_with_refunds(revenue, refunds, *by, stored=stored).select(*by, as_rows([at_sale, at_refund]))
     dated = F.col("month").isNotNull()
     gross, booked, matched = (total_or_zero(name, where=dated) for name in ("gross", "booked", "matched"))
     amounts = {
@@ -76,7 +80,12 @@ def revenue_by_month(revenue: DataFrame, refunds: DataFrame, stored: bool = Fals
         "net_matched": as_total(gross - matched),
         "distortion": as_total(booked - matched),
     }
-    return entries.where("keep").groupBy("month").agg(*named(amounts))
+    return entries.where("keep").groupBy(*by, "month").agg(*named(amounts))
+
+
+def monthly_totals(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The monthly report of the sales in `parts`, which are rows of one that was split `by` these columns."""
+    return parts.groupBy("month").agg(*(total_or_zero(name).alias(name) for name in parts.drop("month", *by).columns))
 
 
 def refund_period_spill(revenue: DataFrame, refunds: DataFrame, period_end: date) -> DataFrame:

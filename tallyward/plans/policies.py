@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import logging
 import re
-from functools import partial
+from collections.abc import Mapping
+from functools import partial, reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +16,18 @@ from tallyward.functions.frames import union_all
 from tallyward.functions.money import as_total, total
 from tallyward.operators import bridge, periods, quality
 from tallyward.operators.ledger import LEDGER_COLUMNS
-from tallyward.operators.policy import STANDARD, Policy, order_revenue, policies_in, verdict, withheld_categories
+from tallyward.operators.policy import (
+    PROFILE_COLUMNS,
+    RECOGNISABLE,
+    STANDARD,
+    Policy,
+    on_profiles,
+    order_revenue,
+    policies_in,
+    verdict,
+    with_profile,
+    withheld_categories,
+)
 from tallyward.plans.books import MODELS, Books, SharedBooks
 from tallyward.plans.upserts import StoredVerdicts
 from tallyward.session import side_by_side
@@ -29,6 +43,15 @@ _REVIEW_COLUMNS = (
 )
 
 
+class _Groundwork(NamedTuple):
+    """What the reviews of all policies draw on, computed once and stored."""
+
+    ledger: DataFrame
+    checked: DataFrame
+    totals_by_policy: DataFrame
+    months_by_profile: DataFrame
+
+
 def policy_review_run(
     spark: SparkSession,
     source: str,
@@ -47,33 +70,73 @@ def policy_review_run(
         log.warning("There are no rules for %s", policy_name or "any policy")
         return spark.createDataFrame([], _REVIEW_COLUMNS)
 
-    # The ledger, and the checks that do not look at verdicts, are the same under every policy.
     books, folder = SharedBooks(spark, source), target_folder(spark, target)
     ledger = materialise(books.ledger)
-    common = [name for name, model in MODELS.items() if not model.reads_ledger]
-    suite = [check for check in quality.SUITE if check.relation in common]
-    checked = materialise(quality.quality_report(books.models(common), suite))
-    reviews = {name: partial(_review, name, policies[name], books, ledger, checked, folder) for name in policies}
+    shared = _Groundwork(
+        ledger,
+        materialise(_common_checks(books, ledger)),
+        materialise(_totals_by_policy(books, ledger, policies)),
+        materialise(_months_by_profile(books, ledger, policies)),
+    )
+    reviews = {name: partial(_review, name, policies[name], shared, folder) for name in policies}
     return union_all(side_by_side(spark, reviews).values()).orderBy("policy_name", "step", "revenue_category")
 
 
-def _review(name: str, policy: Policy, books: Books, ledger: DataFrame, checked: DataFrame, target: str) -> DataFrame:
+def _is_common(check: quality.Check) -> bool:
+    """The check looks at no verdict, so its outcome is the same under every policy."""
+    on_ledger = check.relation == "order_revenue" and check.column in LEDGER_COLUMNS
+    return on_ledger or not MODELS[check.relation].reads_ledger
+
+
+def _common_checks(books: Books, ledger: DataFrame) -> DataFrame:
+    models = books.models(name for name, model in MODELS.items() if not model.reads_ledger)
+    return quality.quality_report(models | {"order_revenue": ledger}, list(filter(_is_common, quality.SUITE)))
+
+
+def _totals_by_policy(books: Books, ledger: DataFrame, policies: Mapping[str, Policy]) -> DataFrame:
+    """The bridge's totals by policy and currency. Its three sources are summed before any policy looks at them."""
+
+    def for_every_policy(rows: DataFrame, *by: str) -> DataFrame:
+        summed = rows.groupBy(*by).agg(F.sum("payment_amount").alias("payment_amount"))
+        return summed.withColumn("policy_name", F.explode(F.lit(list(policies))))
+
+    sums = [total(name).alias(name) for name in ("payment_amount", "gateway_fee", "refund_amount")]
+    profiles = materialise(with_profile(ledger).groupBy("currency", *PROFILE_COLUMNS).agg(*sums))
+    revenue = union_all(
+        order_revenue(profiles, on_profiles(policy)).withColumn("policy_name", F.lit(name))
+        for name, policy in policies.items()
+    )
+    payments = for_every_policy(books.payments, "currency", "payment_status")
+    settled = for_every_policy(books.settled, "currency")
+    withheld = withheld_categories([rule for policy in policies.values() for rule in policy])
+    return bridge.bridge_totals(revenue, payments, settled, withheld, "policy_name", "currency")
+
+
+def _months_by_profile(books: Books, ledger: DataFrame, policies: Mapping[str, Policy]) -> DataFrame:
+    """The monthly report of each profile that some policy recognises, so that sales meet their refunds only once."""
+    is_sale = reduce(or_, (verdict(policy) == RECOGNISABLE for policy in policies.values()))
+    sales = with_profile(ledger).withColumn("revenue_category", F.when(is_sale, RECOGNISABLE))
+    return periods.revenue_by_month(sales, books.refunds, stored=True, by=PROFILE_COLUMNS)
+
+
+def _review(name: str, policy: Policy, shared: _Groundwork, target: str) -> DataFrame:
     folder_name = re.sub(r"[^a-z0-9_]|_(?=x)|^_", lambda odd: f"_x{ord(odd[0]):06x}", name) or "_x"
 
     def stored(table: str, rows: DataFrame) -> DataFrame:
         return sink_table(rows, f"policies/{folder_name}/{table}", target)
 
     withheld = withheld_categories(policy)
-    revenue = stored("order_revenue", order_revenue(ledger, policy))
-    totals = materialise(bridge.bridge_totals(revenue, books.payments, books.settled, withheld, "currency"))
+    revenue = stored("order_revenue", order_revenue(shared.ledger, policy))
+    totals = shared.totals_by_policy.where(F.col("policy_name") == name).drop("policy_name")
+    months = shared.months_by_profile.where(verdict(on_profiles(policy)) == RECOGNISABLE)
     models = {
         "order_revenue": revenue,
         "revenue_bridge": stored("revenue_bridge", bridge.category_lines(bridge.all_currencies(totals), withheld)),
         "revenue_bridge_by_currency": stored("revenue_bridge_by_currency", bridge.currency_lines(totals, policy)),
-        "revenue_by_month": stored("revenue_by_month", periods.revenue_by_month(revenue, books.refunds, stored=True)),
+        "revenue_by_month": stored("revenue_by_month", periods.monthly_totals(months, PROFILE_COLUMNS)),
     }
-    suite = [check for check in quality.suite_for(policy, by_category=True) if check.relation in models]
-    checks = stored("quality_report", checked.unionByName(quality.quality_report(models, suite)))
+    suite = [check for check in quality.suite_for(policy, by_category=True) if not _is_common(check)]
+    checks = stored("quality_report", shared.checked.unionByName(quality.quality_report(models, suite)))
 
     lines, step = models["revenue_bridge"], F.col("step")
     unexplained = total("amount", where=step < bridge.DEFENSIBLE_STEP) - bridge.step_amount(bridge.DEFENSIBLE_STEP)

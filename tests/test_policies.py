@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyward import STANDARD, Books, Rule
 from tallyward.operators import periods
+from tallyward.operators.policy import STRICT
 from tallyward.plans import models, policies, quality, upserts
 from tallyward.plans.books import MODELS
 from tallyward.plans.loading import load_raw
@@ -19,9 +20,9 @@ from tallyward.sources.schemas import STORED_FEEDS
 from tallyward.sources.sinks import read_table, sink_table
 from tests import nine_orders
 from tests.compare import amounts, assert_as_defined, assert_same_rows, defined_rows, rows
-from tests.feeds import change, order, plain_sales, refund, rules, shipment
+from tests.feeds import change, order, payment, plain_sales, refund, rules, shipment
 from tests.stops import run_until
-from tests.traffic import gathered_rows, ids_per_task
+from tests.traffic import gathered_rows, ids_per_task, rows_read
 
 DEFER_CONFIRMED = [*STANDARD, Rule("deferred", "status_is", "confirmed")]
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
@@ -76,6 +77,40 @@ def test_a_review_of_dirty_feeds_agrees_with_the_scenarios_and_leaves_the_same_g
         assert row.checks_failed > 0
 
 
+def test_a_further_policy_reads_only_to_write_and_check_its_verdicts(spark, feeds):
+    orders, strict = 2000, rules("strict", STRICT)
+    one, two = (
+        rows_read(spark, policies.policy_review_run, feeds(**plain_sales(orders), recognition_rules=table))
+        for table in (strict, strict + rules("deferring", DEFER_CONFIRMED))
+    )
+    assert orders <= two - one < 2.5 * orders
+
+
+ODD_ROWS = nine_orders.with_extra(
+    raw_orders=[order(20, None, currency=None), *[order(21, "confirmed")] * 2, order(22), order(23), order(None)],
+    raw_payments=[payment(200, 20), *[payment(210, 21)] * 2, payment(220, 22, amount=None), payment(240, None)],
+    raw_refunds=[refund(20, 21, at="2024-06-01"), refund(21, 21, None, None), refund(22, 22), refund(23, 23)],
+    raw_shipping=[shipment(20, 20), shipment(21, 21), shipment(22, 21, None), shipment(23, 21, None, None)],
+)
+
+
+@pytest.mark.parametrize("tables", [ODD_ROWS, {}], ids=["odd", "empty"])
+def test_policies_reviewed_together_get_the_tables_of_their_own_books(spark, feeds, target, tables):
+    reviewed = {"strict": STRICT, "deferring": DEFER_CONFIRMED, "lenient": [Rule("held", "status_is", "placed")]}
+    source = feeds(**tables | {"recognition_rules": [row for item in reviewed.items() for row in rules(*item)]})
+    policies.policy_review_run(spark, source, target)
+    for name, policy in reviewed.items():
+        books, folder = Books(spark, source, policy), f"{target}/policies/{name}"
+        for table in ("revenue_by_month", "revenue_bridge_by_currency"):
+            assert read_table(spark, folder, table).dtypes == books.model(table).dtypes
+            assert_same_rows(read_table(spark, folder, table), books.model(table))
+    # Unlike the usual bridge, that of a review has 0 where there is nothing to add up.
+    filled = ("revenue_bridge", "amount", "not_null", "error", 0, "pass")
+    usual = rows(quality.quality_report(spark, source, policy=DEFER_CONFIRMED))
+    expected = [filled if check[:3] == filled[:3] else check for check in usual]
+    assert_same_rows(read_table(spark, target, "policies/deferring/quality_report"), expected)
+
+
 def test_adoption_is_told_from_late_data_and_survives_stops_and_later_runs(spark, feeds, target, caplog):
     tables = nine_orders.with_extra(recognition_rules=rules("confirmed_deferred", DEFER_CONFIRMED))
     source = feeds(**tables, raw_shipping_changes=[change(1, shipment(4, 4))])

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,20 @@ from tallyward.session import session_settings
 from tallyward.sources.partitioned import RangeTable
 
 
+def rows_read(spark: SparkSession, job: Callable[..., object], *arguments: object) -> int:
+    """Run the job and tell how many rows its tasks read from storage, each row as often as it was read."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job(spark, *arguments)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 @contextmanager
 def gathered_rows() -> Iterator[Counter[str]]:
     """By table name, the rows that the writes within the block shuffle into their partitions."""
