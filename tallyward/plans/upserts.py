@@ -8,6 +8,7 @@ partitions that those touch.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -26,7 +27,7 @@ from tallyward.plans.calendar import PAYOUT_DAY
 from tallyward.session import side_by_side
 from tallyward.sources.partitioned import RangeTable
 from tallyward.sources.sinks import sink_table, upkeep_folder
-from tallyward.sources.workspace import interim_tables
+from tallyward.sources.workspace import cached, interim_tables
 
 
 @dataclass(frozen=True)
@@ -166,18 +167,22 @@ class _Revision:
     an entry left behind by a record that moved to another order costs a lookup and changes nothing.
 
     The first batch looks its records up in the stored feed, so that the input is written once, with that batch applied.
+    The candidates that a search finds stay in `caches`, so that the write after it need not search the table again.
     """
 
-    def __init__(self, feed: LiveFeed, books: Books, folder: str, keep: Callable[[DataFrame], DataFrame]):
-        self._feed, self._keep = feed, keep
+    def __init__(
+        self, feed: LiveFeed, books: Books, folder: str, keep: Callable[[DataFrame], DataFrame], caches: ExitStack
+    ):
+        self._feed, self._keep, self._caches = feed, keep, caches
         stored = feed.stored(books).drop(*feed.details)
         self._table = RangeTable(books.spark, f"{folder}/{feed.name}", [feed.key], skewed=feed.repeats, seed=stored)
-        self._by_order = None
+        self._by_order = self._listed = None
         if feed is not ORDERS:
             index = RangeTable(books.spark, f"{folder}/{feed.name}_by_order", ["order_id", feed.key], skewed=True)
             self._by_order = _seeded(index, lambda: self._entries(self._table.read()))
         batch = keep(feed.merge(feed.messages(books)))
-        known = keep(self._table.lookup(batch))
+        self._nearby = self._search(self._table, batch)
+        known = keep(self._table.lookup(batch, self._nearby))
         self._columns, self._contenders = known.columns, union_all([known, batch])
 
     def touched_orders(self) -> DataFrame:
@@ -186,14 +191,20 @@ class _Revision:
 
     def records_of(self, orders: DataFrame) -> DataFrame:
         """All records that bear on the touched `orders`, with the batch applied."""
-        keys = orders if self._by_order is None else self._keep(self._by_order.lookup(orders))
+        keys = orders
+        if self._by_order is not None:
+            self._listed = self._search(self._by_order, orders)
+            keys = self._keep(self._by_order.lookup(orders, self._listed))
         return self._feed.merge(union_all([self._table.lookup(keys), self._contenders]))
 
     def apply(self) -> None:
         revised = self._keep(self._feed.merge(self._contenders).select(*self._columns))
         if self._by_order is not None:
-            self._by_order.append_new(self._entries(revised))
-        self._table.upsert(revised)
+            self._by_order.append_new(self._entries(revised), self._listed)
+        self._table.upsert(revised, among=self._nearby)
+
+    def _search(self, table: RangeTable, keys: DataFrame) -> DataFrame:
+        return self._caches.enter_context(cached(table.candidates(keys)))
 
     def _entries(self, records: DataFrame) -> DataFrame:
         """Failed attempts, of which a bot makes any number, decide no verdict and are not listed."""
@@ -231,14 +242,15 @@ class StoredVerdicts:
         books, spark, inputs = self._books, self._books.spark, f"{self._table.path}_inputs"
         refunds = RangeTable(spark, f"{inputs}/refunds", ["order_id"], skewed=True)
         _seeded(refunds, lambda: books.refunds.select("order_id", "refund_status", "refund_amount", "refunded_at"))
-        with interim_tables(spark) as keep:
-            prepare = {feed: partial(_Revision, feed, books, inputs, keep) for feed in LIVE_FEEDS}
+        with interim_tables(spark) as keep, ExitStack() as caches:
+            prepare = {feed: partial(_Revision, feed, books, inputs, keep, caches) for feed in LIVE_FEEDS}
             revisions = side_by_side(spark, prepare).values()
             touched = keep(union_all(revision.touched_orders() for revision in revisions).distinct())
             gather = {revision: partial(revision.records_of, touched) for revision in revisions}
             orders, payments, shipping = side_by_side(spark, gather).values()
             ledger = order_ledger(orders, payments_deduplicated(payments), refunds.lookup(touched), shipping)
-            self._table.upsert(order_revenue(ledger, self.policy()))
+            with cached(self._table.candidates(touched)) as outdated:
+                self._table.upsert(order_revenue(ledger, self.policy()), among=outdated)
             side_by_side(spark, {revision: revision.apply for revision in revisions})
 
 

@@ -49,12 +49,20 @@ class RangeTable(Table):
         self._skewed = skewed
         self._has_seed = seed is not None
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with some row of `keys` in the id, and in any other key column that it has."""
+    def candidates(self, keys: DataFrame) -> DataFrame:
+        """The rows whose id may be among those of `keys`, from one scan of the partitions that they touch.
+
+        Cached and passed as `among`, they spare a lookup, append or upsert its own search of the table. They serve for
+        these keys or any part of them, until the table is next written.
+        """
         version = self._latest()
-        keys = keys.select(*(name for name in self.key if name in keys.columns))
         candidates, _ = screen(self._scan(version, self._touched(keys, version)), keys, self.key[0])
-        return match(candidates, keys, "left_semi", self._skewed)
+        return candidates
+
+    def lookup(self, keys: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        """The rows that agree with some row of `keys` in the id, and in any other key column that it has."""
+        keys = keys.select(*(name for name in self.key if name in keys.columns))
+        return match(self.candidates(keys) if among is None else among, keys, "left_semi", self._skewed)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows as new files in their partitions, and return just them, as stored."""
@@ -68,13 +76,13 @@ class RangeTable(Table):
         self._commit(added._replace(folders=previous.folders | grown), previous)
         return self._scan(added, added.folders)
 
-    def append_new(self, rows: DataFrame) -> None:
+    def append_new(self, rows: DataFrame, among: DataFrame | None = None) -> None:
         """Append the rows whose key the table does not hold yet, which makes a repeated call harmless."""
         if self._has_seed or self.exists():
-            rows = match(rows, self.lookup(rows).select(*self.key), "left_anti", False)
+            rows = match(rows, self.lookup(rows, among).select(*self.key), "left_anti", False)
         self.append(rows)
 
-    def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, delete: DataFrame | None = None, among: DataFrame | None = None) -> None:
         """Insert or replace the keys of `rows`, and drop those keys of `delete` that `rows` lacks.
 
         The other rows of the touched partitions are copied by the tasks that read them, without a shuffle.
@@ -93,6 +101,10 @@ class RangeTable(Table):
                 return
             stored = self._scan(previous, touched)
             candidates, unaffected = screen(stored, keys, self.key[0])
+            if among is not None:
+                # They can reach into partitions that stay as they are, and of which no row may be written.
+                rewritten = among if seeding else among.where(self._partition(previous).isin(touched))
+                candidates, _ = screen(rewritten, keys, self.key[0])
             moved = match(candidates, keys, "left_anti", self._skewed).unionByName(rows)
             if seeding or len(stored.inputFiles()) >= FILES_PER_GATHERING * len(touched):
                 self._rewrite(touched, unaffected.unionByName(moved), previous)
@@ -124,6 +136,9 @@ class RangeTable(Table):
         number = F.call_function("div", F.coalesce(self.key[0], F.lit(0)), F.lit(version.ids_per_range))
         return F.pmod(number, F.lit(MAX_PARTITIONS))
 
+    def _partition(self, version: Version) -> Column:
+        return F.concat(F.lit("id_range="), self._range(version).cast("string"))
+
     def _touched(self, keys: DataFrame, version: Version) -> set[str]:
         if not version.folders:
             return set()

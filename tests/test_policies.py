@@ -20,7 +20,7 @@ from tallyward.sources.schemas import STORED_FEEDS
 from tallyward.sources.sinks import read_table, sink_table
 from tests import nine_orders
 from tests.compare import amounts, assert_as_defined, assert_same_rows, defined_rows, rows
-from tests.feeds import change, order, payment, plain_sales, refund, rules, shipment
+from tests.feeds import change, order, payment, plain_sales, refund, rules, settlement_body, shipment, webhook
 from tests.stops import run_until
 from tests.traffic import gathered_rows, ids_per_task, rows_read
 
@@ -139,6 +139,21 @@ def test_adoption_neither_shuffles_the_verdicts_again_nor_rebuilds_the_ledger(sp
     assert rows(restatement, "net_before", "policy_effect") == [(0, 0), (80, -80), (225, 0), (0, 0)]
 
 
+def test_adoption_does_not_search_a_table_again_to_write_it(spark, feeds, target):
+    orders = 2000
+    source = feeds(
+        **plain_sales(orders),
+        recognition_rules=rules("confirmed_deferred", DEFER_CONFIRMED),
+        raw_order_changes=[change(1, order(1, "confirmed", updated="2025-01-05"))],
+        payment_webhooks=[webhook(1, 2, 2, settlement_body("80.00", at="2024-01-11T10:00:00"))],
+        raw_shipping_changes=[change(1, shipment(3, 3, None, "2025-01-02"))],
+    )
+    # Passes: six over the verdicts, five each over payments and shipments, four over orders, one over each index.
+    assert rows_read(spark, policies.adopt_recognition_policy, source, target) < 22.5 * orders
+    restatement = read_table(spark, target, "policy_restatement")
+    assert rows(restatement, "net_before", "late_data_effect", "withheld_after") == [(100 * orders, -120, 100)]
+
+
 def test_a_review_spreads_the_ids_of_each_policy_over_tasks(spark, feeds):
     source = feeds(**plain_sales(300), recognition_rules=rules("confirmed_deferred", DEFER_CONFIRMED))
     with ids_per_task(spark, 100) as sizes:

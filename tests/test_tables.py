@@ -11,10 +11,10 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from tallyward.functions.joins import SCREEN_BITS, match
+from tallyward.functions.joins import DEFAULT_HOT_KEY_ROWS, SCREEN_BITS, find_hot_keys, match
 from tallyward.sources.partitioned import RangeTable
 from tallyward.sources.tables import Table
-from tallyward.sources.workspace import CHECKPOINT_SETTING, interim_tables, materialise, scratch_folder
+from tallyward.sources.workspace import CHECKPOINT_SETTING, cached, interim_tables, materialise, scratch_folder
 from tests.compare import assert_same_rows
 from tests.stops import run_until
 from tests.traffic import gathered_rows
@@ -151,6 +151,28 @@ def test_ids_that_share_a_bit_of_the_screen_are_told_apart(spark, target):
     assert_same_rows(Table(spark, target).read(), [(0, 1), *others])
 
 
+@pytest.mark.parametrize("written", [True, False], ids=["stored", "seed"])
+def test_candidates_serve_an_upsert_of_some_of_their_keys(spark, target, small_ranges, written):
+    # Null and SCREEN_BITS share their bit with 0, and the latter lies in a partition that the upsert leaves alone.
+    others = [(key, 0) for key in (None, 1, 1, 2, SCREEN_BITS, SCREEN_BITS + 5)]
+    seed = pairs(spark, [(0, 0), (0, 0), *others])
+    table = RangeTable(spark, target, ["key"], seed=seed)
+    if written:
+        table.replace(seed)
+    batch = pairs(spark, [(0, 1), (3, 1)])
+    with cached(table.candidates(pairs(spark, [(key, 0) for key in (0, 1, 3, SCREEN_BITS)]))) as nearby:
+        assert_same_rows(table.lookup(batch, nearby), [(0, 0), (0, 0)])
+        table.upsert(batch, among=nearby)
+    assert_same_rows(table.read(), [(0, 1), (3, 1), *others])
+
+
+def test_a_hot_id_is_still_noticed_among_candidates_that_are_all_copies(spark, target):
+    copies = spark.range(3 * DEFAULT_HOT_KEY_ROWS).select(F.lit(7).cast("bigint").alias("key"), F.lit(0).alias("value"))
+    table = RangeTable(spark, target, ["key"], skewed=True, seed=materialise(copies))
+    with cached(table.candidates(pairs(spark, [(7, 1)]))) as nearby:
+        assert find_hot_keys(nearby, F.col("key")) is not None
+
+
 def test_the_first_append_stores_the_seed_too(spark, target):
     RangeTable(spark, target, ["id"], seed=spark.range(2)).append_new(spark.range(1, 3))
     assert_same_rows(Table(spark, target).read(), [(0,), (1,), (2,)])
