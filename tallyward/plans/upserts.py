@@ -29,6 +29,8 @@ from tallyward.sources.partitioned import RangeTable
 from tallyward.sources.sinks import sink_table, upkeep_folder
 from tallyward.sources.workspace import cached, interim_tables
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class LiveFeed:
@@ -161,29 +163,52 @@ def order_status_history(spark: SparkSession, source: str, target: str | None =
 
 
 class _Revision:
-    """One batch on its way into one input of the verdicts.
-
-    Payments and shipments are partitioned by their own ids, so a second table lists those ids by order. It only grows:
-    an entry left behind by a record that moved to another order costs a lookup and changes nothing.
+    """One batch on its way into one input of the verdicts: first `touched_orders`, then `records_of`, then `apply`.
 
     The first batch looks its records up in the stored feed, so that the input is written once, with that batch applied.
     The candidates that a search finds stay in `caches`, so that the write after it need not search the table again.
     """
 
-    def __init__(
-        self, feed: LiveFeed, books: Books, folder: str, keep: Callable[[DataFrame], DataFrame], caches: ExitStack
-    ):
+    def __init__(self, feed: LiveFeed, books: Books, folder: str, keep: Keep, caches: ExitStack):
         self._feed, self._keep, self._caches = feed, keep, caches
         stored = feed.stored(books).drop(*feed.details)
         self._table = RangeTable(books.spark, f"{folder}/{feed.name}", [feed.key], skewed=feed.repeats, seed=stored)
-        self._by_order = self._listed = None
-        if feed is not ORDERS:
-            index = RangeTable(books.spark, f"{folder}/{feed.name}_by_order", ["order_id", feed.key], skewed=True)
-            self._by_order = _seeded(index, lambda: self._entries(self._table.read()))
-        batch = keep(feed.merge(feed.messages(books)))
-        self._nearby = self._search(self._table, batch)
-        known = keep(self._table.lookup(batch, self._nearby))
-        self._columns, self._contenders = known.columns, union_all([known, batch])
+        self._columns = stored.columns
+        self._batch = keep(feed.merge(feed.messages(books)))
+
+    def _search(self, table: RangeTable, keys: DataFrame) -> DataFrame:
+        return self._caches.enter_context(cached(table.candidates(keys)))
+
+
+class _OrderRevision(_Revision):
+    """The batch's orders are among the touched ones, so one search and one merge serve both verdicts and input."""
+
+    def touched_orders(self) -> DataFrame:
+        return self._batch.select("order_id")
+
+    def records_of(self, orders: DataFrame) -> DataFrame:
+        """The touched `orders`, with the batch applied."""
+        self._nearby = self._search(self._table, orders)
+        versions = [self._table.lookup(orders, self._nearby), self._batch.withColumn("from_batch", F.lit(True))]
+        self._merged = self._keep(self._feed.merge(union_all(versions)))
+        return self._merged.select(*self._columns)
+
+    def apply(self) -> None:
+        self._table.upsert(self._merged.where("from_batch").select(*self._columns), among=self._nearby)
+
+
+class _IndexedRevision(_Revision):
+    """Payments and shipments are partitioned by their own ids, so a second table lists those ids by order.
+
+    It only grows: an entry left behind by a record that moved to another order costs a lookup and changes nothing.
+    """
+
+    def __init__(self, feed: LiveFeed, books: Books, folder: str, keep: Keep, caches: ExitStack):
+        super().__init__(feed, books, folder, keep, caches)
+        index = RangeTable(books.spark, f"{folder}/{feed.name}_by_order", ["order_id", feed.key], skewed=True)
+        self._by_order = _seeded(index, lambda: self._entries(self._table.read()))
+        self._nearby = self._search(self._table, self._batch)
+        self._contenders = union_all([keep(self._table.lookup(self._batch, self._nearby)), self._batch])
 
     def touched_orders(self) -> DataFrame:
         """The orders that the mentioned records belong to, and those that they belonged to before."""
@@ -191,27 +216,26 @@ class _Revision:
 
     def records_of(self, orders: DataFrame) -> DataFrame:
         """All records that bear on the touched `orders`, with the batch applied."""
-        keys = orders
-        if self._by_order is not None:
-            self._listed = self._search(self._by_order, orders)
-            keys = self._keep(self._by_order.lookup(orders, self._listed))
-        return self._feed.merge(union_all([self._table.lookup(keys), self._contenders]))
+        self._listed = self._search(self._by_order, orders)
+        keys = self._keep(self._by_order.lookup(orders, self._listed))
+        # Where ids repeat, the lookup samples its candidates before it joins them.
+        among = self._search(self._table, keys) if self._feed.repeats else None
+        return self._feed.merge(union_all([self._table.lookup(keys, among), self._contenders]))
 
     def apply(self) -> None:
         revised = self._keep(self._feed.merge(self._contenders).select(*self._columns))
-        if self._by_order is not None:
-            self._by_order.append_new(self._entries(revised), self._listed)
+        self._by_order.append_new(self._entries(revised), self._listed)
         self._table.upsert(revised, among=self._nearby)
 
-    def _search(self, table: RangeTable, keys: DataFrame) -> DataFrame:
-        return self._caches.enter_context(cached(table.candidates(keys)))
-
     def _entries(self, records: DataFrame) -> DataFrame:
         """Failed attempts, of which a bot makes any number, decide no verdict and are not listed."""
         relevant = records.where(succeeded()) if self._feed is PAYMENTS else records
         return relevant.select("order_id", self._feed.key).dropna()
 
 
+_REVISIONS = {ORDERS: _OrderRevision, PAYMENTS: _IndexedRevision, SHIPPING: _IndexedRevision}
+
+
 class StoredVerdicts:
     """The table of current verdicts in a target, which records the policy that they follow."""
 
@@ -243,14 +267,17 @@ class StoredVerdicts:
         refunds = RangeTable(spark, f"{inputs}/refunds", ["order_id"], skewed=True)
         _seeded(refunds, lambda: books.refunds.select("order_id", "refund_status", "refund_amount", "refunded_at"))
         with interim_tables(spark) as keep, ExitStack() as caches:
-            prepare = {feed: partial(_Revision, feed, books, inputs, keep, caches) for feed in LIVE_FEEDS}
+            prepare = {feed: partial(_REVISIONS[feed], feed, books, inputs, keep, caches) for feed in LIVE_FEEDS}
             revisions = side_by_side(spark, prepare).values()
             touched = keep(union_all(revision.touched_orders() for revision in revisions).distinct())
             gather = {revision: partial(revision.records_of, touched) for revision in revisions}
             orders, payments, shipping = side_by_side(spark, gather).values()
-            ledger = order_ledger(orders, payments_deduplicated(payments), refunds.lookup(touched), shipping)
+            # The ledger samples the shipments before it joins them, which would look them up and merge them twice.
+            with cached(shipping.select("order_id", "shipped_at", "delivered_at")) as evidence:
+                ledger = order_ledger(orders, payments_deduplicated(payments), refunds.lookup(touched), evidence)
+                rejudged = keep(order_revenue(ledger, self.policy()))
             with cached(self._table.candidates(touched)) as outdated:
-                self._table.upsert(order_revenue(ledger, self.policy()), among=outdated)
+                self._table.upsert(rejudged, among=outdated)
             side_by_side(spark, {revision: revision.apply for revision in revisions})
 
 

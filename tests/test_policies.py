@@ -148,8 +148,8 @@ def test_adoption_does_not_search_a_table_again_to_write_it(spark, feeds, target
         payment_webhooks=[webhook(1, 2, 2, settlement_body("80.00", at="2024-01-11T10:00:00"))],
         raw_shipping_changes=[change(1, shipment(3, 3, None, "2025-01-02"))],
     )
-    # Passes: six over the verdicts, five each over payments and shipments, four over orders, one over each index.
-    assert rows_read(spark, policies.adopt_recognition_policy, source, target) < 22.5 * orders
+    # Passes: six over the verdicts, five each over payments and shipments, three over orders, one over each index.
+    assert rows_read(spark, policies.adopt_recognition_policy, source, target) < 21.5 * orders
     restatement = read_table(spark, target, "policy_restatement")
     assert rows(restatement, "net_before", "late_data_effect", "withheld_after") == [(100 * orders, -120, 100)]
 

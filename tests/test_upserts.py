@@ -8,15 +8,28 @@ from pathlib import Path
 
 import pytest
 
+from tallyward.functions.joins import HOT_KEY_SETTING
 from tallyward.jobs import JOBS
 from tallyward.plans import upserts
+from tallyward.session import session_settings
 from tallyward.sources.sinks import read_table
 from tests import nine_orders
 from tests.compare import assert_as_defined, assert_same_rows, rows
-from tests.feeds import change, dispute, failure, order, payment, refund, settlement_body, shipment, webhook
+from tests.feeds import (
+    change,
+    dispute,
+    failure,
+    order,
+    payment,
+    plain_sales,
+    refund,
+    settlement_body,
+    shipment,
+    webhook,
+)
 from tests.messy import messy_tables
 from tests.stops import run_until
-from tests.traffic import gathered_rows
+from tests.traffic import gathered_rows, rows_read
 
 LIVE_FEEDS = ("raw_order_changes", "raw_shipping_changes", "payment_webhooks")
 
@@ -96,6 +109,42 @@ def test_a_first_refresh_gathers_each_stored_row_once(spark, feeds, target):
     assert_as_defined(refreshed, source, "refresh_order_revenue")
 
 
+def test_a_refresh_looks_up_the_records_of_touched_orders_once(spark, feeds, target):
+    orders = 2000
+    upserts.refresh_order_revenue(spark, feeds(**plain_sales(orders)), target)
+    source = feeds(
+        **plain_sales(orders),
+        raw_order_changes=[change(1, order(1, "cancelled", updated="2025-01-05"))],
+        payment_webhooks=[webhook(1, 2, 2, settlement_body("80.00"))],
+        raw_shipping_changes=[change(1, shipment(3, 3, None, "2025-01-02"))],
+    )
+    # With this limit the tables are large enough to be sampled for hot keys.
+    with session_settings(spark, {HOT_KEY_SETTING: "20"}):
+        read = rows_read(spark, upserts.refresh_order_revenue, source, target)
+    # Passes: three each over payments and shipments, two each over orders and verdicts, one over each index.
+    assert orders < read < 12.5 * orders
+    assert_as_defined(read_table(spark, target, "current_order_revenue"), source, "refresh_order_revenue")
+
+
+def test_repeated_keyless_and_outdated_orders_leave_later_batches_right(spark, feeds, target):
+    stored = dict(
+        raw_orders=[*[order(1)] * 2, order(2, None, updated=None), order(3), order(None)],
+        raw_payments=[*[payment(1, 1)] * 2, payment(2, 2), payment(3, 3), payment(4, None)],
+    )
+    messages = [
+        change(1, order(1, "cancelled", updated="2023-01-01")),
+        *[change(2, order(2, "placed", updated=None))] * 2,
+        change(None, order(3, "cancelled", updated="2025-01-05")),
+        change(4, order(None, "cancelled")),
+    ]
+    upserts.refresh_order_revenue(spark, feeds(**stored, raw_order_changes=messages), target)
+    shipped = feeds(raw_shipping_changes=[change(n, shipment(n, n)) for n in (1, 2, 3)])
+    assert_same_rows(
+        upserts.refresh_order_revenue(spark, shipped, target).select("order_id", "revenue_category"),
+        [(None, "never_charged"), (1, "recognisable"), (2, "placed_but_charged"), (3, "cancelled_but_charged")],
+    )
+
+
 def test_later_runs_do_not_depend_on_what_became_of_the_stored_feed(spark, feeds, target):
     upserts.order_status_history(spark, feeds(raw_orders=[order(1, "placed")]), target)
     moved_on = order(1, "completed", updated="2025-01-05")
